@@ -3,3 +3,20 @@
 Queries that store something take ``out_dir``. Without it they use a new folder in the cluster's shared
 checkpoint folder; given the same one again, they resume or update what is there.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from airloom.queries import cleaning, features, files, jobs, models, monitoring, places, streams
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the query modules, by name."""
+    return {
+        name: function
+        for module in (jobs, files, cleaning, places, features, models, monitoring, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
