@@ -36,7 +36,9 @@ def whole_number(text: Column, data_type: str) -> Column:
     It goes through a decimal because a double would corrupt ids above 2**53.
     """
     exact = text.try_cast("decimal(38,19)")
-    return F.when(text.rlike(_MODEST_NUMBER), F.when(exact % 1 == 0, exact.try_cast(data_type)))
+    # The decimal alone would take a tiny number such as 1e-30 for 0.
+    is_whole = (exact % 1 == 0) & (exact.cast("double") == text.try_cast("double"))
+    return F.when(text.rlike(_MODEST_NUMBER), F.when(is_whole, exact.try_cast(data_type)))
 
 
 def drop_invalid_utf8(payload: Column) -> Column:

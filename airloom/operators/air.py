@@ -5,17 +5,15 @@ from pyspark.sql import Column, DataFrame
 from airloom.domain import SERIES_HOUR
 from airloom.operators.catalogs import PLACE
 from airloom.operators.keys import look_up, snapshot_scope
-from airloom.operators.readings import valid_readings
+from airloom.operators.readings import pack_hours, valid_readings
 
 AIR_COLUMNS = ["row_id", *SERIES_HOUR, "valor", "nom_estacion", "altitud", *PLACE]
 
 
-def clean_air(wide: DataFrame, stations: DataFrame, since: Column | None = None) -> DataFrame:
-    """The valid readings with all columns of ``stations``, which are null for a station that it lacks.
+def clean_air(wide: DataFrame, sites: DataFrame, since: Column | None = None) -> DataFrame:
+    """The valid readings with their station's name, altitude and place, which are null if it is unlisted.
 
     Stations are joined to the days, before those become 24 times as many hours.
     """
-    days = look_up(wide, stations, [*snapshot_scope(wide, stations), "estacion"], "left")
-    columns = [*snapshot_scope(wide), *AIR_COLUMNS]
-    further = [name for name in stations.columns if name not in columns]
-    return valid_readings(days, since).select(*columns, *further)
+    days = look_up(pack_hours(wide), sites, [*snapshot_scope(wide, sites), "estacion"], "left")
+    return valid_readings(days, since).select(*snapshot_scope(wide), *AIR_COLUMNS)

@@ -13,9 +13,10 @@ from airloom.functions.times import calendar_parts, months_before, naive, years_
 from airloom.operators.air import AIR_COLUMNS, clean_air
 from airloom.operators.catalogs import Sites
 from airloom.operators.keys import snapshot_scope
-from airloom.operators.readings import live_cutoff
+from airloom.operators.readings import DAY, fold_into_days, live_cutoff, pack_hours, valid_readings, with_hour_of
 from airloom.operators.traffic import traffic_readings, weighted_traffic
-from airloom.operators.weather import STATION_DETAILS, assign_weather, clean_weather, weather_hours, with_weather
+from airloom.operators.weather import STATION_DETAILS, assign_weather, clean_weather, weather_days, weather_hours
+from airloom.session import side_by_side
 from airloom.sources.scratch import materialize
 
 FEED_NAMES = ("air", "weather", "traffic")
@@ -63,20 +64,44 @@ def hourly_dataset(feeds: Feeds, sites: Sites, live_hours: int = LIVE_HOURS) ->
     never see each other's rows. All those in ``feeds`` are taken to be ready.
     """
     since = live_cutoff(live_hours)
-    weather = materialize(weather_hours(feeds.weather, since))
-    reporting = feeds.air.select("snapshot_ts", "estacion").distinct()
-    stations = reporting.join(sites.air, [*snapshot_scope(sites.air), "estacion"])
-    stations = materialize(assign_weather(stations, weather, sites.weather))
-    traffic = materialize(weighted_traffic(traffic_readings(feeds.traffic), sites.air, sites.traffic))
+    station = ["snapshot_ts", "estacion"]
+
+    def prepare_weather() -> tuple[DataFrame, DataFrame]:
+        by_day = materialize(weather_days(feeds.weather, since))
+        reporting = feeds.air.select(*station).distinct().join(sites.air, [*snapshot_scope(sites.air), "estacion"])
+        return by_day, materialize(assign_weather(reporting, by_day, sites.weather))
+
+    def prepare_traffic() -> DataFrame:
+        sums = weighted_traffic(traffic_readings(feeds.traffic), sites.air, sites.traffic)
+        return materialize(fold_into_days(sums.withColumnRenamed("fecha", "ts"), station, TRAFFIC_SUMS, "traffic"))
+
+    (weather, stations), traffic = side_by_side(feeds.air.sparkSession, prepare_weather, prepare_traffic)
+    days = pack_hours(feeds.air).join(traffic, [*station, *DAY], "left")
     return (
-        with_weather(clean_air(feeds.air, stations, since), weather)
+        _readings_with_weather(days, stations, weather, since)
         .where(present(["valor", *WEATHER]))
-        .join(traffic.withColumnRenamed("fecha", "ts"), ["snapshot_ts", "estacion", "ts"], "left")
-        .select("snapshot_ts", *_COLUMNS, *TRAFFIC_SUMS)
+        .transform(with_hour_of, "traffic")
+        .selectExpr("snapshot_ts", *_COLUMNS, *TRAFFIC_SUMS)
         .withColumns(calendar_parts(F.col("ts")))
     )
 
 
+def _readings_with_weather(air: DataFrame, stations: DataFrame, weather: DataFrame, since: Column) -> DataFrame:
+    """The valid readings with their station and the weather of exactly their hour; no other stands in.
+
+    All joins are made on days. The weather station's details are kept only beside a weather row.
+    """
+    scope = snapshot_scope(air)
+    days = (
+        pack_hours(air)
+        .join(stations, [*scope, "estacion"], "left")
+        .join(weather, [*scope, "estacion_meteo", *DAY], "left")
+    )
+    has_weather = F.coalesce(*WEATHER).isNotNull()
+    readings = with_hour_of(valid_readings(days, since), "weather")
+    return readings.withColumns({name: F.when(has_weather, F.col(name)) for name in STATION_DETAILS})
+
+
 class History:
     """The stages from the yearly archives to the dataset of the ``months`` before ``as_of``.
 
@@ -106,23 +131,45 @@ class History:
 
     def weather_clean(self) -> DataFrame:
         """The capable stations' hourly weather in the needed years' files, whatever its date."""
-        return clean_weather(self._weather_hours, self._weather_sites)
+        return clean_weather(weather_hours(self.weather_raw), self._weather_sites)
 
     def nearest(self) -> DataFrame:
         """The reporting air stations that were assigned a weather station."""
-        reporting = self.air_clean().select("estacion").distinct()
+        reporting = valid_readings(self.air_raw).select("estacion").distinct()
         return self._stations.where(F.col("estacion_meteo").isNotNull()).join(reporting, "estacion", "left_semi")
 
     def dataset(self) -> DataFrame:
         """The air readings from the cut-off on with their hour's weather. Incomplete rows stay."""
-        air = clean_air(self.air_raw, self._stations, naive(self.cutoff))
-        return with_weather(air, self._weather_hours).select(*_COLUMNS).withColumns(calendar_parts(F.col("ts")))
+        readings = _readings_with_weather(self.air_raw, self._stations, self._weather_days, naive(self.cutoff))
+        return readings.selectExpr(*_COLUMNS).withColumns(calendar_parts(F.col("ts")))
+
+    def row_counts(self) -> DataFrame:
+        """The ``n_rows`` of each ``stage`` up to the dataset, counted without building any of them in full."""
+        by_station = valid_readings(self.air_raw).groupBy("estacion").agg(
+            F.count("*").alias("valid"), F.count_if(F.col("ts") >= naive(self.cutoff)).alias("recent")
+        )
+        capable_days = self._weather_days.join(self._weather_sites.where("capable"), "estacion_meteo", "left_semi")
+        return as_stage_rows(
+            self.air_raw.agg(F.count("*").alias("air_raw")),
+            self.weather_raw.agg(F.count("*").alias("weather_raw")),
+            capable_days.agg(F.sum(F.size("weather")).alias("weather_clean")),
+            by_station.join(self._stations, "estacion", "left").agg(
+                F.sum("valid").alias("air_clean"),
+                F.count("estacion_meteo").alias("nearest"),
+                F.sum("recent").alias("historical"),
+            ),
+        )
 
     @cached_property
-    def _weather_hours(self) -> DataFrame:
+    def _weather_days(self) -> DataFrame:
         # No cut-off here: a weather station is a candidate however old its readings are.
-        return materialize(weather_hours(self.weather_raw))
+        return materialize(weather_days(self.weather_raw))
 
     @cached_property
     def _stations(self) -> DataFrame:
-        return materialize(assign_weather(self._air_sites, self._weather_hours, self._weather_sites))
+        return materialize(assign_weather(self._air_sites, self._weather_days, self._weather_sites))
+
+
+def as_stage_rows(*counts: DataFrame) -> DataFrame:
+    """Turn single rows of counts, whose columns are named for stages, into rows of ``stage`` and ``n_rows``."""
+    return reduce(DataFrame.union, [row.unpivot([], row.columns, "stage", "n_rows") for row in counts]).fillna(0)

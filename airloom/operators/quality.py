@@ -1,22 +1,24 @@
 """Reports on what the feeds hold and on what cleaning takes out of them."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom.domain import LIVE_HOURS, SERIES, SERIES_HOUR, TARGET_CODE, VALID_FLAG, WEATHER
 from airloom.functions.predicates import present
 from airloom.functions.times import hours, seconds_between
-from airloom.operators.datasets import History
+from airloom.operators.datasets import History, as_stage_rows
 from airloom.operators.features import usable_readings, with_features
 from airloom.operators.keys import first_loaded, look_up
-from airloom.operators.readings import SERIES_DAY, first_valid_rows, unpivot_hours
+from airloom.operators.readings import SERIES_DAY, first_valid_rows, pack_hours, unpivot_hours
+
+STAGES = [
+    "air_raw", "weather_raw", "air_clean", "weather_clean", "nearest", "historical", "usable", "features", "target",
+]
 
 
 def rejected_readings(wide: DataFrame) -> DataFrame:
     """The readings that validation discards, as they were sent, each with the first reason that applies."""
-    days = look_up(wide, first_valid_rows(wide), SERIES_DAY, "left")
+    days = look_up(pack_hours(wide), first_valid_rows(wide), SERIES_DAY, "left")
     reason = (
         F.when(~present(SERIES), "no_key")
         .when(F.col("ts").isNull(), "bad_date")
@@ -99,34 +101,14 @@ def unplaced_sources(feed: DataFrame, feed_code: str, sites: DataFrame, site_cod
     )
 
 
-def count_rows(stages: dict[str, DataFrame]) -> DataFrame:
-    """The ``n_rows`` of each named ``stage``, all counted in one job."""
-    counts = [rows.select(F.lit(name).alias("stage"), F.count("*").alias("n_rows")) for name, rows in stages.items()]
-    return reduce(DataFrame.union, counts)
-
-
-def cleaning_stages(history: History) -> dict[str, DataFrame]:
-    """The stages that come before the history dataset, by name and in order."""
-    return {
-        "air_raw": history.air_raw,
-        "weather_raw": history.weather_raw,
-        "air_clean": history.air_clean(),
-        "weather_clean": history.weather_clean(),
-        "nearest": history.nearest(),
-    }
-
-
 def stage_row_counts(history: History, code: int = TARGET_CODE) -> DataFrame:
     """How many rows survive each stage from the archives to the features of the target code."""
-    dataset = history.dataset()
-    stages = cleaning_stages(history) | {"historical": dataset}
     complete = F.col("complete")
-    # The last three stages only filter one another, so they share a pass.
-    filters = {"usable": F.lit(True), "features": complete, "target": complete & (F.col("magnitud") == code)}
-    last_counts = (
-        with_features(usable_readings(dataset))
-        .agg(*[F.count_if(condition).alias(name) for name, condition in filters.items()])
-        .unpivot([], list(filters), "stage", "n_rows")
+    feature_counts = with_features(usable_readings(history.dataset())).agg(
+        F.count("*").alias("usable"),
+        F.count_if(complete).alias("features"),
+        F.count_if(complete & (F.col("magnitud") == code)).alias("target"),
     )
-    stage_no = F.array_position(F.lit([*stages, *filters]), F.col("stage")).cast("int")
-    return count_rows(stages).union(last_counts).select(stage_no.alias("stage_no"), "stage", "n_rows")
+    stage_no = F.array_position(F.lit(STAGES), F.col("stage")).cast("int")
+    counts = history.row_counts().union(as_stage_rows(feature_counts))
+    return counts.select(stage_no.alias("stage_no"), "stage", "n_rows")

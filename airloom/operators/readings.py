@@ -1,4 +1,6 @@
-"""From wide daily rows to hourly readings. Every step here works on streams as well."""
+"""Between wide daily rows and hourly readings."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +10,34 @@ from airloom.functions.parsing import number
 from airloom.functions.predicates import present
 from airloom.functions.times import hours, midnight
 
-SERIES_DAY = [*SERIES, "ano", "mes", "dia"]
+DAY = ["ano", "mes", "dia"]
+SERIES_DAY = [*SERIES, *DAY]
 VERSIONED_VALUE = "struct<snapshot_ts timestamp_ntz, earliness bigint, valor double>"
 
-_HOUR_STRUCTS = ", ".join(
-    f"struct({hour} AS hora, h{hour:02d} AS raw_value, v{hour:02d} AS validacion)" for hour in HOURS
-)
+
+def pack_hours(wide: DataFrame) -> DataFrame:
+    """Replace a wide row's 48 hour columns by the arrays ``raw_values`` and ``flags``, unless that is done.
+
+    This belongs before any join or shuffle: the code that Spark generates for rows of 60 columns is too long
+    for the JIT compiler, and then runs several times slower.
+    """
+    if "raw_values" in wide.columns:
+        return wide
+    return wide.selectExpr(
+        *[f"`{name}`" for name in wide.columns if name not in HOUR_COLUMNS],
+        f"array({', '.join(HOUR_COLUMNS[0::2])}) AS raw_values",
+        f"array({', '.join(HOUR_COLUMNS[1::2])}) AS flags",
+    )
+
+
+def spread_over_cores(scanned: DataFrame) -> DataFrame:
+    """Share out a stored wide table that is too small to be split by size; each of its rows is 24 readings."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    days = pack_hours(scanned)
+    if scanned.select("row_id").rdd.getNumPartitions() >= cores:
+        return days
+    # Rows loaded together stay together, so that tasks can still combine them before the next shuffle.
+    return days.repartition(cores, F.shiftright("row_id", 8))
 
 
 def unpivot_hours(wide: DataFrame) -> DataFrame:
@@ -31,11 +55,30 @@ def valid_readings(wide: DataFrame, since: Column | None = None) -> DataFrame:
     Their ``valor`` may still be null or negative.
     """
     days = _with_day_start(wide).where(present([*SERIES, "day_start"]))
-    keep = F.col("validacion") == VALID_FLAG
-    if since is not None:
-        days = days.where(F.col("day_start") >= since - hours(len(HOURS)))
-        keep &= F.col("ts") >= since
-    return _hourly(days).where(keep)
+    is_valid = F.col("validacion") == VALID_FLAG
+    if since is None:
+        return _hourly(days).where(is_valid)
+    too_early = F.col("too_early")
+    days = days.withColumn("too_early", since - F.col("day_start")).where(too_early <= hours(len(HOURS)))
+    return _hourly(days).where(is_valid & (hours(F.col("hora")) >= too_early)).drop("too_early")
+
+
+def fold_into_days(hourly: DataFrame, keys: Sequence[str], values: Sequence[str], name: str) -> DataFrame:
+    """Gather a table with one row for each key and hour into a map from ``hora`` to ``values`` for each day.
+
+    Days are those of wide rows, which end with the next midnight. Joining the result to wide rows, and
+    looking hours up after the unpivot, shuffles a twenty-fourth of the rows that a join by hour would.
+    """
+    start = F.col("ts") - hours(1)
+    day = [part(start).alias(column) for part, column in zip((F.year, F.month, F.day), DAY)]
+    entries = F.collect_list(F.struct(F.hour(start) + 1, F.struct(*values)))
+    return hourly.groupBy(*keys, *day).agg(F.map_from_entries(entries).alias(name))
+
+
+def with_hour_of(readings: DataFrame, name: str) -> DataFrame:
+    """Replace a map from ``fold_into_days`` by its values for each reading's hour, null if it has none."""
+    # As a generator the look-up is made once; as columns it would be repeated in every filter on them.
+    return readings.select("*", F.inline(F.array(F.col(name)[F.col("hora")]))).drop(name)
 
 
 def first_valid_rows(wide: DataFrame) -> DataFrame:
@@ -43,9 +86,10 @@ def first_valid_rows(wide: DataFrame) -> DataFrame:
 
     Finding repeats among days spares shuffling 24 times as many readings.
     """
-    firsts = ", ".join(f"min(row_id) FILTER (WHERE v{hour:02d} = '{VALID_FLAG}')" for hour in HOURS)
+    firsts = ", ".join(f"min(row_id) FILTER (WHERE flags[{hour - 1}] = '{VALID_FLAG}')" for hour in HOURS)
     return (
-        wide.groupBy(*SERIES_DAY)
+        pack_hours(wide)
+        .groupBy(*SERIES_DAY)
         .agg(F.expr(f"array({firsts})").alias("first_valid"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
         .drop("copies")
@@ -63,13 +107,19 @@ def versioned_value() -> Column:
 
 
 def _with_day_start(wide: DataFrame) -> DataFrame:
-    return wide.withColumn("day_start", midnight(F.col("ano"), F.col("mes"), F.col("dia")))
+    return pack_hours(wide).withColumn("day_start", midnight(*map(F.col, DAY)))
 
 
 def _hourly(days: DataFrame) -> DataFrame:
-    carried = [name for name in days.columns if name not in {*HOUR_COLUMNS, "ano", "mes", "dia"}]
+    index = F.col("hour_index")
+    reading = {
+        "hora": index + 1,
+        "ts": F.col("day_start") + hours(index + 1),
+        "valor": number(F.col("raw_value")),
+        "validacion": F.get("flags", index),
+    }
     return (
-        days.selectExpr(*carried, f"inline(array({_HOUR_STRUCTS}))")
-        .withColumns({"ts": F.col("day_start") + hours(F.col("hora")), "valor": number(F.col("raw_value"))})
-        .drop("day_start")
+        days.select("*", F.posexplode("raw_values").alias("hour_index", "raw_value"))
+        .withColumns(reading)
+        .drop(*DAY, "day_start", "raw_values", "flags", "hour_index")
     )

@@ -1,6 +1,7 @@
 """Exact spatial joins as equi-joins on grid cells. Both sides have positions ``st_x`` and ``st_y``."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,12 +58,11 @@ def nearest_join(
     """
     spots = materialize(sites.groupBy(*scope, "st_x", "st_y").agg(F.min(site_id).alias(site_id)))
     search = points.select(*scope, point_id, "st_x", "st_y", _cell(0).alias("cell"))
-    level = 0
-    while level < _DEEPEST_LEVEL and _fullest_cell(spots, scope, level) > cell_capacity:
-        level += 1
-        search = _descend(search, _boxes(spots, scope, level), scope, point_id)
+    levels = _search_levels(spots, scope, cell_capacity)
+    for coarse, fine in pairwise(levels):
+        search = _descend(search, _boxes(spots, scope, coarse, fine), scope, point_id)
 
-    members = spots.groupBy(*scope, _cell(level).alias("cell")).agg(
+    members = spots.groupBy(*scope, _cell(levels[-1]).alias("cell")).agg(
         F.collect_list(F.struct("st_x", "st_y", site_id)).alias("members")
     )
     offers = F.transform(
@@ -82,19 +82,34 @@ def _distance_to(x: Column, y: Column) -> Column:
     return distance(x - F.col("st_x"), y - F.col("st_y"))
 
 
-def _cell(level: int) -> Column:
-    width = _WORLD_M / _CUTS**level
+def _cell(level: Column | int) -> Column:
+    width = _WORLD_M / F.pow(F.lit(_CUTS), level)
     return F.struct(*[F.floor((F.col(axis) + _WORLD_M / 2) / width).alias(axis) for axis in ("st_x", "st_y")])
 
 
-def _fullest_cell(spots: DataFrame, scope: Sequence[str], level: int) -> int:
-    return spots.groupBy(*scope, _cell(level)).count().agg(F.max("count")).first()[0] or 0
+def _search_levels(spots: DataFrame, scope: Sequence[str], capacity: int) -> list[int]:
+    """The levels to visit: from 0 to the first whose cells all fit, past those with too few cells to matter."""
+    if spots.groupBy(*scope).count().where(F.col("count") > capacity).isEmpty():
+        return [0]
+    grids = (
+        spots.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(_DEEPEST_LEVEL))))
+        .groupBy("level", *scope, _cell(F.col("level")))
+        .count()
+        .groupBy("level", *scope)
+        .agg(F.max("count").alias("fullest"), F.count("*").alias("cells"))
+        .groupBy("level")
+        .agg(F.max("fullest").alias("fullest"), F.max("cells").alias("cells"))
+        .collect()
+    )
+    last = min((grid.level for grid in grids if grid.fullest <= capacity), default=_DEEPEST_LEVEL)
+    first = max((grid.level for grid in grids if grid.cells <= capacity and grid.level <= last), default=1)
+    return [0, *range(first, last + 1)]
 
 
-def _boxes(spots: DataFrame, scope: Sequence[str], level: int) -> DataFrame:
-    """For each cell one level up, its occupied cells (at most 64) with the bounding box of their sites."""
+def _boxes(spots: DataFrame, scope: Sequence[str], coarse: int, fine: int) -> DataFrame:
+    """For each coarse cell, the few occupied fine cells within it and the bounding box of their sites."""
     return (
-        spots.groupBy(*scope, _cell(level - 1).alias("cell"), _cell(level).alias("child"))
+        spots.groupBy(*scope, _cell(coarse).alias("cell"), _cell(fine).alias("child"))
         .agg(
             F.min("st_x").alias("west"),
             F.max("st_x").alias("east"),

@@ -110,10 +110,7 @@ def shared_sensor_groups(stations: DataFrame, sensors: DataFrame, radius_m: floa
     Gives each placed station its group's lowest code as ``group_id``, ``n_stations`` and ``n_sensors``.
     """
     stations = materialize(placed(stations).select("estacion", *PLACE))
-    nodes = stations.groupBy(*_SPOT).agg(F.min("estacion").alias("node"))
-    served = materialize(
-        look_up(_sensors_near_spots(stations, sensors, radius_m), nodes, _SPOT).select("idelem", "node")
-    )
+    served = _sensors_near_spots(stations, sensors, radius_m)
     # Linking a sensor's spots to the lowest of them connects as much as linking all their pairs would.
     hubs = served.groupBy("idelem").agg(F.min("node").alias("hub"))
     roots = connected_components(look_up(served, hubs, ["idelem"]).select("node", "hub"))
@@ -121,7 +118,7 @@ def shared_sensor_groups(stations: DataFrame, sensors: DataFrame, radius_m: floa
     def in_groups(rows: DataFrame) -> DataFrame:
         return rows.join(roots, "node", "left").withColumn("group_id", F.coalesce("root", "node"))
 
-    members = in_groups(look_up(stations, nodes, _SPOT))
+    members = in_groups(look_up(stations, _spots(stations).select(*_SPOT, "node"), _SPOT))
     sizes = (
         members.select("group_id", F.lit(True).alias("is_station"))
         .union(in_groups(hubs.withColumnRenamed("hub", "node")).select("group_id", F.lit(False)))
@@ -131,11 +128,16 @@ def shared_sensor_groups(stations: DataFrame, sensors: DataFrame, radius_m: floa
     return look_up(members, sizes, ["group_id"]).select("estacion", "group_id", "n_stations", "n_sensors")
 
 
+def _spots(stations: DataFrame) -> DataFrame:
+    """The distinct places of the stations, each with the lowest code on it as ``node``."""
+    position = [F.min(axis).alias(axis) for axis in ("st_x", "st_y")]
+    return placed(stations).groupBy(*snapshot_scope(stations), *_SPOT).agg(F.min("estacion").alias("node"), *position)
+
+
 def _sensors_near_spots(stations: DataFrame, sensors: DataFrame, radius_m: float) -> DataFrame:
     scope = snapshot_scope(stations, sensors)
-    spots = placed(stations).groupBy(*scope, *_SPOT).agg(F.min("st_x").alias("st_x"), F.min("st_y").alias("st_y"))
     sites = placed(sensors).select(*scope, F.col("id").alias("idelem"), "st_x", "st_y")
-    return radius_join(spots, sites, radius_m, scope).drop("st_x", "st_y")
+    return materialize(radius_join(_spots(stations), sites, radius_m, scope).drop("st_x", "st_y"))
 
 
 def _for_each_station(by_spot: DataFrame, stations: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airloom.domain import WEATHER, WEATHER_CODES
 from airloom.operators.catalogs import placed
 from airloom.operators.keys import look_up, snapshot_scope
-from airloom.operators.readings import valid_readings
+from airloom.operators.readings import fold_into_days, valid_readings
 from airloom.operators.spatial import nearest_join
 
 STATION_DETAILS = ["altitud_meteo", "nom_estacion_meteo"]
@@ -38,6 +38,11 @@ def weather_hours(wide: DataFrame, since: Column | None = None) -> DataFrame:
     )
 
 
+def weather_days(wide: DataFrame, since: Column | None = None) -> DataFrame:
+    """The ``weather_hours`` as one row for each station and day, with the hours in the map ``weather``."""
+    return fold_into_days(weather_hours(wide, since), [*snapshot_scope(wide), "estacion_meteo"], WEATHER, "weather")
+
+
 def clean_weather(hourly: DataFrame, sites: DataFrame) -> DataFrame:
     """The ``weather_hours`` of the stations that measure all six variables, with the stations' details."""
     stations = sites.where("capable").drop("capable").withColumnsRenamed(_PLACE_NAMES)
@@ -46,26 +51,15 @@ def clean_weather(hourly: DataFrame, sites: DataFrame) -> DataFrame:
     return look_up(hourly, stations, keys).select(*hourly.columns, *details)
 
 
-def assign_weather(stations: DataFrame, hourly: DataFrame, sites: DataFrame) -> DataFrame:
-    """Give each air station its nearest capable weather station among those with any row in ``hourly``.
+def assign_weather(stations: DataFrame, weather: DataFrame, sites: DataFrame) -> DataFrame:
+    """Give each air station its nearest capable weather station among those with any row in ``weather``.
 
     Adds ``estacion_meteo``, ``distance_to_meteo`` and that station's details, all null where the air
     station has no position or there is no candidate. With snapshots, the choice is made in each anew.
     """
-    scope = snapshot_scope(stations, hourly)
-    site_keys = [*snapshot_scope(hourly, sites), "estacion_meteo"]
-    candidates = hourly.select(*scope, "estacion_meteo").distinct().join(placed(sites).where("capable"), site_keys)
+    scope = snapshot_scope(stations, weather)
+    site_keys = [*snapshot_scope(weather, sites), "estacion_meteo"]
+    candidates = weather.select(*scope, "estacion_meteo").distinct().join(placed(sites).where("capable"), site_keys)
     nearest = nearest_join(placed(stations), candidates, "estacion", "estacion_meteo", scope)
     chosen = look_up(nearest, sites.select(*site_keys, *STATION_DETAILS), site_keys)
     return stations.join(chosen.withColumnRenamed("dist_m", "distance_to_meteo"), [*scope, "estacion"], "left")
-
-
-def with_weather(readings: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Add the assigned station's weather of exactly the reading's hour; no other hour or station stands in.
-
-    The station's details are kept only beside a weather row. Since the hour is part of the key, a weather
-    station that serves much of the network is still spread over many tasks.
-    """
-    joined = readings.join(hourly, [*snapshot_scope(readings, hourly), "estacion_meteo", "ts"], "left")
-    has_row = F.coalesce(*WEATHER).isNotNull()
-    return joined.withColumns({name: F.when(has_row, F.col(name)) for name in STATION_DETAILS})

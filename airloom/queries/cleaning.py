@@ -16,14 +16,14 @@ from airloom.queries.inputs import AS_OF, Inputs, workspace_at
 
 def unpivot_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The air archive's wide daily rows as typed hourly rows, none left out."""
-    hourly = readings.unpivot_hours(Inputs(spark, data_dir)["air_archive"])
+    hourly = readings.unpivot_hours(Inputs(spark, data_dir).days("air_archive"))
     return hourly.select("row_id", "hora", *SERIES_HOUR, "valor", "validacion")
 
 
 def clean_air(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each air snapshot's valid readings of its last 48 hours, with station details."""
     inputs = Inputs(spark, data_dir)
-    return air.clean_air(inputs["air_feed"], inputs.air_sites(), readings.live_cutoff())
+    return air.clean_air(inputs.days("air_feed"), inputs.air_sites(), readings.live_cutoff())
 
 
 def clean_air_history(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -34,7 +34,7 @@ def clean_air_history(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weather snapshot's last 48 hours, one row for each fully equipped station and hour."""
     inputs = Inputs(spark, data_dir)
-    hourly = weather.weather_hours(inputs["weather_feed"], readings.live_cutoff())
+    hourly = weather.weather_hours(inputs.days("weather_feed"), readings.live_cutoff())
     return weather.clean_weather(hourly, inputs.weather_sites())
 
 
@@ -57,13 +57,13 @@ def dedup_readings(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 def upsert_live_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the air snapshots into a stored table of current readings that starts from the archive."""
     inputs = Inputs(spark, data_dir)
-    return upkeep.upsert_live_readings(inputs["air_archive"], inputs["air_feed"], workspace_at(spark, out_dir))
+    return upkeep.upsert_live_readings(inputs.days("air_archive"), inputs.days("air_feed"), workspace_at(spark, out_dir))
 
 
 def rejected_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the archived air readings that validation discards, each with its reason."""
     quarantine = workspace_at(spark, out_dir).table("quarantine")
-    quarantine.replace(quality.rejected_readings(Inputs(spark, data_dir)["air_archive"]))
+    quarantine.replace(quality.rejected_readings(Inputs(spark, data_dir).days("air_archive")))
     return quarantine.read()
 
 
@@ -75,13 +75,13 @@ def stage_row_counts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 def series_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stations measure which codes, over what span, and whether each series has a model."""
     inputs = Inputs(spark, data_dir)
-    valid = readings.valid_readings(inputs["air_archive"])
+    valid = readings.valid_readings(inputs.days("air_archive"))
     return quality.series_inventory(valid, active_models(inputs["station_models"]))
 
 
 def reading_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late live air readings first turn valid, and how they change from snapshot to snapshot."""
-    return quality.reading_revisions(readings.valid_readings(Inputs(spark, data_dir)["air_feed"]))
+    return quality.reading_revisions(readings.valid_readings(Inputs(spark, data_dir).days("air_feed")))
 
 
 def weather_coverage(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -102,7 +102,7 @@ def unplaced_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pollutant's estimated monthly distribution over the network."""
-    return sketches.reading_quantiles(readings.valid_readings(Inputs(spark, data_dir)["air_archive"]))
+    return sketches.reading_quantiles(readings.valid_readings(Inputs(spark, data_dir).days("air_archive")))
 
 
 def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:

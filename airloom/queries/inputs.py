@@ -8,6 +8,7 @@ from airloom.domain import HISTORY_MONTHS
 from airloom.operators import catalogs
 from airloom.operators.datasets import FEED_NAMES, Feeds, History
 from airloom.operators.features import build_features, of_series
+from airloom.operators.readings import spread_over_cores
 from airloom.plans.workspace import Workspace
 from airloom.sources.scratch import scratch_folder
 from airloom.sources.tables import Tables
@@ -19,6 +20,10 @@ AS_OF = datetime(2026, 4, 1)
 class Inputs(Tables):
     """A data folder with the combinations of its tables that several queries start from."""
 
+    def days(self, name: str) -> DataFrame:
+        """One of the four wide tables, ready to be unpivoted."""
+        return spread_over_cores(self[name])
+
     def air_sites(self) -> DataFrame:
         return catalogs.air_sites(self["air_stations"])
 
@@ -32,13 +37,13 @@ class Inputs(Tables):
         return catalogs.Sites.from_catalogs(self["air_stations"], self["weather_stations"], self["traffic_sensors"])
 
     def feeds(self) -> Feeds:
-        return Feeds(*[self[f"{name}_feed"] for name in FEED_NAMES])
+        return Feeds(self.days("air_feed"), self.days("weather_feed"), self["traffic_feed"])
 
     def feed_streams(self, files_per_batch: int | None = None) -> Feeds:
         return Feeds(*[self.stream(f"{name}_feed", files_per_batch) for name in FEED_NAMES])
 
     def history(self, as_of: datetime, months: int = HISTORY_MONTHS) -> History:
-        archives = self["air_archive"], self["weather_archive"]
+        archives = self.days("air_archive"), self.days("weather_archive")
         return History(*archives, self.air_sites(), self.weather_sites(), as_of, months)
 
     def target_features(self, as_of: datetime) -> DataFrame:

@@ -120,7 +120,7 @@ def unscored_hours(
     """For each station and recent day, how many measured hours never got a prediction."""
     inputs = Inputs(spark, data_dir)
     since = naive(as_of - timedelta(days=days))
-    readings = valid_readings(of_series(inputs["air_archive"]), since)
+    readings = valid_readings(of_series(inputs.days("air_archive")), since)
     return log_audit.unscored_hours(readings, of_series(inputs["prediction_log"]).where(F.col("ts") >= since))
 
 

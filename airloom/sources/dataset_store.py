@@ -1,5 +1,6 @@
 """Where finished datasets are published for the jobs that come next."""
 
+import re
 import uuid
 from collections.abc import Iterable
 from datetime import datetime
@@ -8,48 +9,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airloom.functions.times import naive
 from airloom.sources.folder import Folder
 from airloom.sources.published import Journal, PublishedTable, empty_table
 
-# Characters of a run id that are written as "_" in its folder name.
-_UNSAFE = ":+."
-
 
 def folder_name(run_id: str) -> str:
-    """A run id in the form that names its folder."""
-    return run_id.translate(str.maketrans(_UNSAFE, "_" * len(_UNSAFE)))
+    """A run id in the form that names its folder, with ``_`` for ``:``, ``+``, ``.`` and the like."""
+    return re.sub(r"[^\w-]", "_", run_id)
 
 
 class SnapshotDatasets:
     """The hourly datasets: one Parquet folder for each snapshot, named by the id of its run."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._table = PublishedTable(spark, location, partition_by="run_id")
+        self._table = PublishedTable(spark, location, partition_by="run_id", gather=False)
 
     def publish(self, dataset: DataFrame, snapshots: Iterable[datetime], run_id: str | None = None) -> None:
         """Replace the datasets of these snapshots, also where no rows are left, and keep all others.
 
         A run is named after its snapshot's time, unless a scheduler gives ``run_id`` for a single one.
         """
-        times = [_iso(snapshot) for snapshot in snapshots]
-        if run_id and len(times) > 1:
+        names = {snapshot: folder_name(run_id or snapshot.isoformat()) for snapshot in snapshots}
+        if run_id and len(names) > 1:
             raise ValueError("a run id names the dataset of one snapshot")
-        run = F.lit(run_id) if run_id else F.translate(F.col("snapshot_ts").cast("string"), " ", "T")
-        earlier = self._runs()
-        written = {time: folder_name(run_id or time) for time in times}
-        replaced = {*written.values(), *(earlier[time] for time in times if time in earlier)}
+        earlier, written = self._runs(), {snapshot.isoformat(): name for snapshot, name in names.items()}
+        replaced = {*written.values(), *(earlier[time] for time in written if time in earlier)}
         runs = {time: name for time, name in earlier.items() if name not in replaced} | written
-        self._table.replace(
-            dataset.withColumn("run_id", F.translate(run, _UNSAFE, "_" * len(_UNSAFE))),
-            replaced,
-            runs=runs,
-            latest=runs[max(runs)] if runs else None,
-        )
+        by_time = F.create_map(*[item for time, name in names.items() for item in (naive(time), F.lit(name))])
+        rows = dataset.withColumn("run_id", by_time.cast("map<timestamp_ntz, string>")[F.col("snapshot_ts")])
+        self._table.replace(rows, replaced, runs=runs, latest=runs[max(runs)] if runs else None)
 
     def read(self, snapshots: Iterable[datetime] | None = None) -> DataFrame:
         """The rows of some published snapshots, or of all."""
         runs = self._runs()
-        wanted = None if snapshots is None else [runs.get(_iso(snapshot)) for snapshot in snapshots]
+        wanted = None if snapshots is None else [runs.get(snapshot.isoformat()) for snapshot in snapshots]
         return self._table.read(wanted).drop("run_id")
 
     def read_latest(self) -> DataFrame:
@@ -64,11 +58,6 @@ class SnapshotDatasets:
         return self._table.note("runs", {})
 
 
-def _iso(snapshot: datetime) -> str:
-    """ISO 8601 with the fraction as Spark prints it, which is without trailing zeros."""
-    return snapshot.isoformat().rstrip("0") if snapshot.microsecond else snapshot.isoformat()
-
-
 class StationDatasets:
     """One Parquet dataset for each station.
 

@@ -12,6 +12,7 @@ from airloom.domain import HOUR_COLUMNS, TRAFFIC, WEATHER_CODES
 from airloom.functions.parsing import drop_invalid_utf8, whole_number
 from airloom.functions.predicates import matches_glob
 from airloom.functions.times import snapshot_time
+from airloom.session import side_by_side
 from airloom.sources.formats import csv_records, json_records, xml_records
 from airloom.sources.published import PublishedTable
 from airloom.sources.scratch import materialize
@@ -31,7 +32,7 @@ _WHOLE_NUMBER_TYPES = {
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Layout:
     """One kind of file: how it splits into records, and the name that each column has in it."""
 
@@ -125,17 +126,16 @@ class ParsedFiles:
     """The records of some files. Every file is parsed once, however often its records are used."""
 
     def __init__(self, files: DataFrame, layouts: Sequence[Layout]):
-        union = partial(DataFrame.unionByName, allowMissingColumns=True)
-        self._rows = materialize(reduce(union, (_parse(files, layout) for layout in layouts)))
+        parsed = side_by_side(files.sparkSession, *[partial(_parse, files, layout) for layout in layouts])
+        self._by_layout = dict(zip(layouts, parsed))
+        self._rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parsed)
 
     def records(self, layout: Layout | None = None) -> DataFrame:
         """The records of one layout, or of all, with the columns of the matching input table.
 
         ``row_id`` orders them by file and then by their place in it, like the load order of a table.
         """
-        rows = self._rows.where(F.col("record_no").isNotNull())
-        if layout:
-            rows = rows.where(layout.applies()).selectExpr(*FILE_COLUMNS, "record_no", *layout.columns)
+        rows = (self._by_layout[layout] if layout else self._rows).where(F.col("record_no").isNotNull())
         row_id = F.col("file_id").cast("decimal(19,0)") * 2**31 + F.col("record_no")
         return rows.drop("problem").withColumns(
             {"row_id": row_id, "snapshot_ts": snapshot_time(F.col("snapshot_id"))}
@@ -177,4 +177,4 @@ def _parse(files: DataFrame, layout: Layout) -> DataFrame:
         *[f"nullif(record.`{name}`, '') AS {column}" for column, name in layout.columns.items()],
     )
     ids = {name: kind for name, kind in _WHOLE_NUMBER_TYPES.items() if name in layout.columns}
-    return records.withColumns({name: whole_number(F.col(name), kind) for name, kind in ids.items()})
+    return materialize(records.withColumns({name: whole_number(F.col(name), kind) for name, kind in ids.items()}))

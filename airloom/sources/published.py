@@ -48,18 +48,27 @@ class Journal:
 class PublishedTable:
     """A Parquet table, optionally partitioned by one non-null column such as a day or a run id.
 
+    With ``gather``, a shuffle gives each partition few files while still splitting a large one over many
+    tasks. It is not worth its cost where a write usually fills a single partition.
+
     Keyword arguments of the write methods are notes that are recorded in the same step as the rows, for
     example the number of the micro-batch that they came from.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: str | None = None, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str | None = None,
+        partition_by: str | None = None,
+        gather: bool = True,
     ):
         self._spark = spark
         self._folder = Folder(spark, location)
         self._journal = Journal(spark, location)
         self._schema = schema
         self._partition_by = partition_by
+        self._gather = gather
 
     def __str__(self) -> str:
         return self._folder.uri
@@ -128,12 +137,9 @@ class PublishedTable:
 
     def _publish(self, rows: DataFrame, kept: list[str], notes: dict) -> None:
         name = f"write=w{uuid.uuid4().hex}"
-        if self._partition_by:
-            # Rebalancing gives each partition few files, yet splits a large one over many tasks.
-            writer = rows.hint("rebalance", self._partition_by).write.partitionBy(self._partition_by)
-        else:
-            writer = rows.write
-        writer.parquet(self._folder / name)
+        if self._partition_by and self._gather:
+            rows = rows.hint("rebalance", self._partition_by)
+        rows.write.parquet(self._folder / name, partitionBy=self._partition_by)
         written = self._folder.glob(f"{name}/{self._partition_by}=*") if self._partition_by else [name]
         self._journal.record(folders=kept + written, last_written=written, schema=rows.schema.jsonValue(), **notes)
 

@@ -55,8 +55,6 @@ SCHEMAS = {
     ),
 }
 
-_WIDE_TABLES = {"air_feed", "air_archive", "weather_feed", "weather_archive"}
-
 
 @dataclass(frozen=True)
 class Tables:
@@ -66,8 +64,7 @@ class Tables:
     data_dir: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
-        return spread_over_cores(table) if name in _WIDE_TABLES else table
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, those that appear later included."""
@@ -76,9 +73,3 @@ class Tables:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Only as a pattern does the file source accept a single file as well as a folder.
         return reader.parquet(f"{escape_glob(self.data_dir)}/{{{name}.parquet}}")
-
-
-def spread_over_cores(wide: DataFrame) -> DataFrame:
-    """Share out a wide table that is too small to be split by size; each of its rows is 24 readings."""
-    cores = wide.sparkSession.sparkContext.defaultParallelism
-    return wide if wide.rdd.getNumPartitions() >= cores else wide.repartition(cores, "row_id")

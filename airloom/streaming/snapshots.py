@@ -11,10 +11,10 @@ from airloom.domain import TARGET_CODE
 from airloom.operators.catalogs import Sites
 from airloom.operators.datasets import FEED_NAMES, Feeds, hourly_dataset
 from airloom.operators.features import of_series
+from airloom.operators.readings import spread_over_cores
 from airloom.plans.hourly import score_snapshots
 from airloom.plans.workspace import Workspace
 from airloom.sources.scratch import materialize
-from airloom.sources.tables import spread_over_cores
 from airloom.streaming.job import StreamJob, lacks_batch
 
 
