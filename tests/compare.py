@@ -22,10 +22,10 @@ def sql_result(name: str, data_dir: str | Path) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list) -> None:
-    """Columns, types and rows must agree. ``expected`` may be a list of tuples, which takes the same types."""
+    """Columns, types and rows must agree. A list of tuples or dicts takes the columns and types of ``actual``."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     if isinstance(expected, list):
-        rows = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
+        rows = [r if isinstance(r, dict) else dict(zip(actual.column_names, r, strict=True)) for r in expected]
         expected = pa.Table.from_pylist(rows, pa.schema([(f.name, f.type) for f in actual.schema]))
     expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert actual.column_names == expected.column_names
