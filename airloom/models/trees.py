@@ -11,7 +11,7 @@ from airloom.domain import MODEL_INPUTS
 
 _LEAF = -1
 # Trees are grown and walked side by side, in batches of about this many (tree, row) pairs.
-_PAIRS_PER_BATCH = 40_000
+_PAIRS_PER_BATCH = 25_000
 
 
 @dataclass(frozen=True)
@@ -81,9 +81,10 @@ class Forest(NamedTuple):
 
 def grow_forest(inputs: np.ndarray, labels: np.ndarray, tree_numbers: range, settings: ForestSettings) -> pa.ListArray:
     """Grow some of a forest's trees, each on its own bootstrap sample, and return them in the stored form."""
-    ranks = np.arange(1, settings.bins) * len(labels) // settings.bins
-    cuts = np.sort(inputs, axis=0)[ranks].T
-    binned = np.stack([np.searchsorted(cut, column) for cut, column in zip(cuts, inputs.T)], axis=1).astype(np.uint8)
+    quantile_ranks = np.arange(1, settings.bins) * len(labels) // settings.bins
+    cuts = np.sort(inputs, axis=0)[quantile_ranks].T
+    binned = np.column_stack([np.searchsorted(cut, column) for cut, column in zip(cuts, inputs.T)])
+    binned = binned.astype(np.min_scalar_type(settings.bins))
     step = max(1, _PAIRS_PER_BATCH // len(labels))
     batches = []
     for first in range(0, len(tree_numbers), step):
@@ -94,7 +95,7 @@ def grow_forest(inputs: np.ndarray, labels: np.ndarray, tree_numbers: range, set
 
 
 def _grow_batch(binned, cuts, labels, n_trees, settings, random) -> Forest:
-    """Grow trees level by level. A drawn row is a ``(node, row, weight)``; nodes count within their level."""
+    """Grow trees level by level. Nodes are numbered within their level, and ``tree`` names each one's tree."""
     n_rows = len(labels)
     draws = random.integers(n_rows, size=(n_trees, n_rows)) + n_rows * np.arange(n_trees)[:, None]
     times_drawn = np.bincount(draws.ravel())
@@ -102,29 +103,30 @@ def _grow_batch(binned, cuts, labels, n_trees, settings, random) -> Forest:
     node, row, weight = drawn // n_rows, drawn % n_rows, times_drawn[drawn].astype(float)
     tree, levels, n_nodes = np.arange(n_trees), [], 0
     while len(tree):
-        value = np.bincount(node, weight * labels[row]) / np.bincount(node, weight)
+        size = np.bincount(node, weight)
+        value = np.bincount(node, weight * labels[row]) / size
         feature, cut = np.full(len(tree), _LEAF), np.zeros(len(tree), dtype=int)
-        large = (np.bincount(node, weight) >= 2 * settings.min_leaf) & (len(levels) < settings.max_depth)
-        if large.any():
-            inside = large[node]
-            node, row, weight = node[inside], row[inside], weight[inside]
+        divisible = (size >= 2 * settings.min_leaf) & (len(levels) < settings.max_depth)
+        if divisible.any():
+            node, row, weight = _within(divisible, node, row, weight)
             residual = weight * (labels[row] - value[node])
-            among_large = (np.cumsum(large) - 1)[node]
-            feature[large], cut[large] = _best_splits(binned, among_large, row, weight, residual, settings, random)
-        splits = feature != _LEAF
-        left_child = 2 * (np.cumsum(splits) - 1)
+            renumbered = (np.cumsum(divisible) - 1)[node]
+            best = _best_splits(binned, renumbered, row, weight, residual, settings, random)
+            feature[divisible], cut[divisible] = best
+        divided = feature != _LEAF
+        left_child = 2 * (np.cumsum(divided) - 1)
         n_nodes += len(tree)
-        levels.append((tree, feature, cuts[feature, cut], np.where(splits, n_nodes + left_child, 0), value))
-        inside = splits[node]
-        node, row, weight = node[inside], row[inside], weight[inside]
+        levels.append((tree, feature, cuts[feature, cut], np.where(divided, n_nodes + left_child, 0), value))
+        node, row, weight = _within(divided, node, row, weight)
         node = left_child[node] + (binned[row, feature[node]] > cut[node])
-        tree = np.repeat(tree[splits], 2)
+        tree = np.repeat(tree[divided], 2)
+    return _tree_by_tree(*map(np.concatenate, zip(*levels)))
 
-    tree, feature, threshold, left, value = map(np.concatenate, zip(*levels))
-    by_tree = np.argsort(tree, kind="stable")
-    starts = np.searchsorted(tree[by_tree], np.arange(n_trees))
-    left = (np.argsort(by_tree)[left] - starts[tree])[by_tree]
-    return Forest(starts, feature[by_tree], threshold[by_tree], left, left + 1, value[by_tree])
+
+def _within(chosen: np.ndarray, node: np.ndarray, row: np.ndarray, weight: np.ndarray) -> tuple:
+    """The drawn rows that lie in the chosen nodes."""
+    inside = slice(None) if chosen.all() else np.flatnonzero(chosen[node])
+    return node[inside], row[inside], weight[inside]
 
 
 def _best_splits(binned, node, row, weight, residual, settings, random) -> tuple[np.ndarray, np.ndarray]:
@@ -132,17 +134,28 @@ def _best_splits(binned, node, row, weight, residual, settings, random) -> tuple
     n_nodes, n_inputs, bins = node.max() + 1, binned.shape[1], settings.bins
     n_tried = max(1, int(n_inputs * settings.input_share))
     tried = np.argsort(random.random((n_nodes, n_inputs)), axis=1)[:, :n_tried].T.copy()
-    best_gain, best_input, best_cut = np.zeros(n_nodes), np.full(n_nodes, _LEAF), np.zeros(n_nodes, dtype=int)
-    row_start, nodes = row * n_inputs, np.arange(n_nodes)
-    for candidate in tried:
-        cell = binned.take(row_start + candidate.take(node)).astype(int) * n_nodes + node
-        below = np.bincount(cell, weight, bins * n_nodes).reshape(bins, n_nodes).cumsum(axis=0)
-        excess = np.bincount(cell, residual, bins * n_nodes).reshape(bins, n_nodes).cumsum(axis=0)
-        above = below[-1] - below
-        allowed = np.minimum(below, above) >= settings.min_leaf
-        gain = allowed * excess * excess / np.maximum(below * above, 1)
-        cut = gain.argmax(axis=0)
-        gain = gain[cut, nodes]
-        better = gain > best_gain
-        best_gain[better], best_input[better], best_cut[better] = gain[better], candidate[better], cut[better]
-    return best_input, best_cut
+    # Single precision is enough to rank splits, once the residuals are scaled into its range.
+    residual = residual / (np.abs(residual).max() or 1)
+    below, excess = sums = np.empty((2, bins, n_tried, n_nodes), dtype=np.float32)
+    row_start = row * n_inputs
+    for attempt, candidate in enumerate(tried):
+        cell = binned.take(row_start + candidate.take(node)) * n_nodes + node
+        below[:, attempt] = np.bincount(cell, weight, bins * n_nodes).reshape(bins, -1)
+        excess[:, attempt] = np.bincount(cell, residual, bins * n_nodes).reshape(bins, -1)
+    for cut in range(1, bins):
+        sums[:, cut] += sums[:, cut - 1]
+
+    balance = below * (below[-1] - below)
+    leaves_fit = balance >= settings.min_leaf * (below[-1] - settings.min_leaf)
+    gain = excess * excess * leaves_fit / np.maximum(balance, 1)
+    nodes, best = np.arange(n_nodes), gain.max(axis=0).argmax(axis=0)
+    gain = gain[:, best, nodes]
+    return np.where(gain.max(axis=0) > 0, tried[best, nodes], _LEAF), gain.argmax(axis=0)
+
+
+def _tree_by_tree(tree, feature, threshold, left, value) -> Forest:
+    """Reorder nodes that are listed level by level, and count their links from their own tree's root."""
+    order = np.argsort(tree, kind="stable")
+    starts = np.searchsorted(tree[order], np.arange(tree.max() + 1))
+    left = (np.argsort(order)[left] - starts[tree])[order]
+    return Forest(starts, feature[order], threshold[order], left, left + 1, value[order])
