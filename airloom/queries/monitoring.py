@@ -14,7 +14,7 @@ from airloom.operators.monitoring import in_period
 from airloom.operators.readings import valid_readings
 from airloom.plans.report import refresh_report
 from airloom.queries.inputs import AS_OF, Inputs, workspace_at
-from airloom.sources.sql_table import PredictionSqlTable, in_process_database
+from airloom.sources.sql_table import PredictionSqlTable
 
 _REPORT_COLUMNS = [
     "estacion", "station_name", "rmse", "mae", "alerts", "predictions", "n_rows", "last_ts", "colour",
@@ -102,7 +102,7 @@ def prediction_sql_table(spark: SparkSession, data_dir: str, url: str | None = N
 
     Without a URL it uses an in-memory database that only this process sees.
     """
-    table = PredictionSqlTable(spark, url or in_process_database(spark))
+    table = PredictionSqlTable(spark, url) if url else PredictionSqlTable.in_process(spark)
     table.append(Inputs(spark, data_dir)["prediction_log"])
     return table.read()
 

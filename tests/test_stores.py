@@ -13,7 +13,7 @@ from airloom.models.selection import forests_of
 from airloom.sources.dataset_store import StationDatasets
 from airloom.sources.published import Journal, PublishedTable
 from airloom.sources.scratch import materialize, scratch_scope, shared_folder
-from airloom.sources.sql_table import PredictionSqlTable, in_process_database
+from airloom.sources.sql_table import PredictionSqlTable
 from tests.builders import START, at, frame, stopped_before_commit, stump
 from tests.compare import assert_same_rows
 
@@ -103,7 +103,10 @@ def test_the_log_takes_each_hour_once(spark, workspace):
 
 def test_the_registry_replaces_by_age_and_never_local_by_published(spark, workspace):
     def models(*described):
-        rows = [(n, station, 12, origin, at(hour), None, [stump("t", n, 0, 1)]) for n, station, origin, hour in described]
+        rows = [
+            (number, station, 12, origin, at(hour), None, [stump("t", number, 0, 1)])
+            for number, station, origin, hour in described
+        ]
         return frame(spark, "station_models", rows)
 
     registry = workspace.registry
@@ -120,21 +123,31 @@ def test_the_registry_replaces_by_age_and_never_local_by_published(spark, worksp
         registry.add_missing(third)
         serving = forests_of(first.union(second).union(third)).where("model_id IN (2, 3, 7)")
         assert sorted(registry.forests().collect()) == sorted(serving.collect())
-        assert_same_rows(registry.entries().select("estacion", "model_id", "n_nodes"), [(1, 3, 3), (2, 2, 3), (3, 7, 3)])
+        entries = registry.entries().select("estacion", "model_id", "n_nodes")
+        assert_same_rows(entries, [(1, 3, 3), (2, 2, 3), (3, 7, 3)])
         assert registry.versions().count() == 6
 
 
 def test_the_sql_table_appends_and_returns_rows_unchanged(spark):
     skipped_hour, repeated_hour = datetime(2026, 3, 29, 2, 30, 0, 123456), datetime(2025, 10, 26, 0, 30)
     rows = [(2**63 - 1, 12, skipped_hour, repeated_hour, 0.1 + 0.2, 5e-324), (1, 12, START, START, None, -1e308)]
-    table = PredictionSqlTable(spark, in_process_database(spark))
+    table = PredictionSqlTable.in_process(spark)
     table.append(frame(spark, "prediction_log", rows))
     table.append(frame(spark, "prediction_log", [rows[0], (2, 12, START, START, math.nan, math.inf)]))
     assert_same_rows(table.read(), frame(spark, "prediction_log", [*rows, rows[0], (2, 12, START, START, None, None)]))
 
 
+@pytest.mark.parametrize("time_type", ["timestamp_ntz", "varchar(26)"])
+def test_ranges_of_time_return_each_sql_row_once(spark, time_type):
+    rows = frame(spark, "prediction_log", [(1, 12, at(hour / 7), START, hour, None) for hour in range(57)])
+    table = PredictionSqlTable.in_process(spark, time_type)
+    table.append(rows)
+    assert table.read(connections=8).rdd.getNumPartitions() == 8
+    assert_same_rows(table.read(connections=8), rows)
+
+
 def test_rows_of_a_repeated_task_never_reach_the_sql_table(spark, monkeypatch):
-    table, insert = PredictionSqlTable(spark, in_process_database(spark)), PredictionSqlTable._insert
+    table, insert = PredictionSqlTable.in_process(spark), PredictionSqlTable._insert
     repeats = [2, 1]
 
     def insert_as_if_retried(self, rows, name):
