@@ -21,7 +21,7 @@ def finite(value: Column) -> Column:
 
 
 def number(text: Column) -> Column:
-    """A finite decimal such as ``00023``, ``+12`` or ``1.5e1``, with any spaces round it."""
+    """A finite decimal such as ``00023``, ``+12`` or ``1.5e1``, which may be padded with spaces."""
     return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
 
 

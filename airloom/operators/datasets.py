@@ -58,7 +58,7 @@ class Feeds:
 
 
 def hourly_dataset(feeds: Feeds, sites: Sites, live_hours: int = LIVE_HOURS) -> DataFrame:
-    """Each snapshot's live air readings with the nearest station's weather and the traffic about them.
+    """Each snapshot's live air readings with the nearest station's weather and the traffic near them.
 
     A reading needs a value and all six weather variables, while the traffic sums may be null. Snapshots
     never see each other's rows. All those in ``feeds`` are taken to be ready.

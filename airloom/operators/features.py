@@ -23,6 +23,7 @@ from airloom.operators.keys import first_loaded, snapshot_scope
 LAGS = (1, 2, 3, 4, 6, 12, 24)
 WINDOWS = (3, 6, 12, 24)
 DIFFERENCES = {"valor_diff1": (1, 2), "valor_diff24": (1, 24)}
+WIND = ("vv", "dv")
 WARM_UP_ROWS = max(*LAGS, *WINDOWS)
 
 CALENDAR_COLUMNS = [
@@ -69,36 +70,32 @@ def with_calendar(rows: DataFrame) -> DataFrame:
     return rows.withColumns(columns)
 
 
-def with_earlier_values(readings: DataFrame) -> DataFrame:
+def with_earlier_values(readings: DataFrame, also_previous: Sequence[str] = ()) -> DataFrame:
     """Add the lags, differences and rolling statistics of ``valor``, each null until enough rows precede.
 
     They count rows, not hours, so they step over gaps, and they never see the row's own value. Spark would
-    re-add a sliding frame for every row without code generation; arithmetic on lags is twice as fast.
+    re-add a sliding frame for every row without code generation; arithmetic on lags is twice as fast. The
+    columns in ``also_previous`` get a lag of one row.
     """
     order = in_time_order(readings)
     # NaN stands for "no such row" meanwhile: null checks on 24 lags make the code too long for the JIT.
     valor = F.coalesce("valor", F.lit(math.nan))
     earlier = {f"_back{lag}": F.lag(valor, lag, math.nan).over(order) for lag in range(1, WARM_UP_ROWS + 1)}
+    previous = {f"{name}_lag1": F.lag(name).over(order) for name in also_previous}
     derived = {
         **{f"valor_lag{lag}": f"_back{lag}" for lag in LAGS},
         **{name: f"_back{a} - _back{b}" for name, (a, b) in DIFFERENCES.items()},
         **{f"valor_roll{size}": f"{_lag_sum(size, '{0}')} / {size}" for size in WINDOWS},
         **{f"valor_std{size}": _deviation(size) for size in WINDOWS},
     }
-    return readings.withColumns(earlier).selectExpr(
-        *readings.columns, *(f"nanvl({value}, NULL) AS {name}" for name, value in derived.items())
+    return readings.withColumns(earlier | previous).selectExpr(
+        *readings.columns, *previous, *(f"nanvl({value}, NULL) AS {name}" for name, value in derived.items())
     )
 
 
-def with_earlier_wind(readings: DataFrame) -> DataFrame:
-    """Add the wind speed and direction of the series' previous row."""
-    order = in_time_order(readings)
-    return readings.withColumns({f"{name}_lag1": F.lag(name).over(order) for name in ("vv", "dv")})
-
-
 def with_features(usable: DataFrame) -> DataFrame:
     """Add all derived columns to ``usable_readings``, and ``complete``: whether a model can use the row."""
-    rows = with_calendar(with_earlier_values(with_earlier_wind(usable)))
+    rows = with_calendar(with_earlier_values(usable, WIND))
     return rows.withColumn("complete", F.col("described") & present(["t", f"valor_lag{WARM_UP_ROWS}"]))
 
 

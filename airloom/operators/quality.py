@@ -1,6 +1,6 @@
 """Reports on what the feeds hold and on what cleaning takes out of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airloom.domain import LIVE_HOURS, SERIES, SERIES_HOUR, TARGET_CODE, VALID_FLAG, WEATHER
@@ -14,6 +14,7 @@ from airloom.operators.readings import SERIES_DAY, first_valid_rows, pack_hours,
 STAGES = [
     "air_raw", "weather_raw", "air_clean", "weather_clean", "nearest", "historical", "usable", "features", "target",
 ]
+STUCK_HOURS = 12
 
 
 def rejected_readings(wide: DataFrame) -> DataFrame:
@@ -29,7 +30,8 @@ def rejected_readings(wide: DataFrame) -> DataFrame:
     )
     return (
         unpivot_hours(days)
-        .select("row_id", "hora", *SERIES_HOUR, "raw_value", F.col("validacion").alias("raw_flag"), reason.alias("reason"))
+        .withColumns({"raw_flag": F.col("validacion"), "reason": reason})
+        .select("row_id", "hora", *SERIES_HOUR, "raw_value", "raw_flag", "reason")
         .where(F.col("reason").isNotNull())
     )
 
@@ -61,6 +63,23 @@ def reading_revisions(readings: DataFrame, live_hours: int = LIVE_HOURS) -> Data
     )
 
 
+def stuck_runs(readings: DataFrame, min_hours: int = STUCK_HOURS) -> DataFrame:
+    """The runs of consecutive hours in which a series repeats one sound value, as a frozen sensor does.
+
+    Validation lets them through, and a model predicts them from its lags, so they raise no alert.
+    """
+    firsts = first_loaded(readings.select("row_id", *SERIES_HOUR, "valor"), SERIES_HOUR).where(F.col("valor") >= 0)
+    # Within a run, the time and the rank among equal values advance together.
+    rank = F.row_number().over(Window.partitionBy(*SERIES, "valor").orderBy("ts"))
+    return (
+        firsts.withColumn("run", F.col("ts") - hours(rank))
+        .groupBy(*SERIES, "valor", "run")
+        .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n_hours"))
+        .where(F.col("n_hours") >= min_hours)
+        .drop("run")
+    )
+
+
 def weather_coverage(dataset: DataFrame) -> DataFrame:
     """For each station and month, how many of its hours have all, some or none of the weather variables."""
     complete, none = F.col("complete"), F.col("none")

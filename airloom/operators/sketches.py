@@ -52,20 +52,17 @@ def active_sensors(readings: DataFrame) -> DataFrame:
 
 def log_repeats(log: DataFrame) -> DataFrame:
     """For each day and for ``all``, the log's rows beside its estimated distinct predictions and stations."""
-    daily = log.groupBy(F.col("ts").cast("date").alias("day")).agg(
+    daily = log.groupBy(F.col("ts").cast("date").alias("period")).agg(
         F.count("*").alias("n_rows"),
         _sketch(F.xxhash64(*SERIES_HOUR)).alias("n_distinct"),
         _sketch(F.col("estacion")).alias("n_stations"),
     )
-    estimates = [
-        F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name)
-        for name in ("n_distinct", "n_stations")
-    ]
-    return (
-        daily.withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))
-        .groupBy("period")
-        .agg(F.sum("n_rows").alias("n_rows"), *estimates)
+    sketches = ("n_distinct", "n_stations")
+    overall = daily.select(
+        F.lit("all"), F.zeroifnull(F.sum("n_rows")), *[F.theta_union_agg(name, _SKETCH_BITS) for name in sketches]
     )
+    periods = daily.withColumn("period", F.col("period").cast("string")).union(overall)
+    return periods.withColumns({name: F.theta_sketch_estimate(name) for name in sketches})
 
 
 def _quantiles(value: Column) -> list[Column]:

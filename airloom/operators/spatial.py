@@ -21,7 +21,7 @@ def radius_join(points: DataFrame, sites: DataFrame, radius_m: float, scope: Seq
     """Pair each point with the sites at most ``radius_m`` away that agree with it on ``scope``.
 
     The result has the points' columns, the sites' other than their position, and ``dist_m``. Cells are as
-    wide as the radius, so a point only meets the sites of the nine cells about it, each of them once.
+    wide as the radius, so a point only meets the sites of the nine cells around it, each of them once.
     """
 
     def cell(axis: str) -> Column:

@@ -1,4 +1,4 @@
-"""Traffic readings, and the traffic about each air station.
+"""Traffic readings, and the traffic near each air station.
 
 Stations with the same coordinates see the same traffic. Sums are therefore computed once for each
 *spot* and handed to its stations last, so a crowd of sites on one spot never multiplies the readings.

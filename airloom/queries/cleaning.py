@@ -56,8 +56,8 @@ def dedup_readings(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 def upsert_live_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the air snapshots into a stored table of current readings that starts from the archive."""
-    inputs = Inputs(spark, data_dir)
-    return upkeep.upsert_live_readings(inputs.days("air_archive"), inputs.days("air_feed"), workspace_at(spark, out_dir))
+    inputs, workspace = Inputs(spark, data_dir), workspace_at(spark, out_dir)
+    return upkeep.upsert_live_readings(inputs.days("air_archive"), inputs.days("air_feed"), workspace)
 
 
 def rejected_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -84,6 +84,11 @@ def reading_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reading_revisions(readings.valid_readings(Inputs(spark, data_dir).days("air_feed")))
 
 
+def stuck_sensor_runs(spark: SparkSession, data_dir: str, min_hours: int = quality.STUCK_HOURS) -> DataFrame:
+    """The stretches in which an archived series repeats one value for half a day or more."""
+    return quality.stuck_runs(readings.valid_readings(Inputs(spark, data_dir).days("air_archive")), min_hours)
+
+
 def weather_coverage(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """For each station and month, how many hours lack some or all of their weather."""
     return quality.weather_coverage(Inputs(spark, data_dir).history(as_of).dataset())

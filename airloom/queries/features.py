@@ -22,7 +22,7 @@ def calendar_features(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 
 def lag_features(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every usable reading with its series' earlier values, earlier wind and their differences."""
-    rows = features.with_earlier_values(features.with_earlier_wind(dedup_readings(spark, data_dir, as_of)))
+    rows = features.with_earlier_values(dedup_readings(spark, data_dir, as_of), features.WIND)
     return rows.select(*SERIES_HOUR, "valor", *features.LAG_COLUMNS)
 
 

@@ -14,6 +14,7 @@ from airloom.models.selection import LOCAL, MODEL_KEY, PUBLISHED, active_forests
 from airloom.models.training import fit_forests, holdout_predictions
 from airloom.operators.datasets import hourly_dataset
 from airloom.operators.features import build_features, chronological_split, of_series, usable_readings
+from airloom.queries.features import live_features
 from airloom.queries.inputs import AS_OF, Inputs, workspace_at
 
 
@@ -80,6 +81,12 @@ def input_importance(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     return evaluation.input_importance(split, active_forests(of_series(inputs["station_models"])))
 
 
+def live_input_ranges(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """For each station and input, how often the newest snapshot leaves the range seen in training."""
+    split = chronological_split(Inputs(spark, data_dir).target_features(as_of))
+    return evaluation.inputs_out_of_range(split, of_series(live_features(spark, data_dir))).drop("magnitud")
+
+
 def monthly_backtest(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, months: int = 3) -> DataFrame:
     """Replay the retraining of each of the last months, and test its models on the month that followed."""
     this_month = datetime(as_of.year, as_of.month, 1)

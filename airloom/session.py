@@ -23,6 +23,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_count(spark: SparkSession, per_core: int = 1) -> int:
+    """A number of partitions for work that its size in bytes says little about; Spark would merge them."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), per_core * spark.sparkContext.defaultParallelism)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable) -> list:
     """Run independent steps at once and return their results, so that small ones leave no cores idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

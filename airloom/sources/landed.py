@@ -77,9 +77,9 @@ TRAFFIC_STATIONS = Layout(
     {name: name for name in ["id", "cod_cent", "nombre", "longitud", "latitud"]},
     tolerates_bad_bytes=True,
 )
-SNAPSHOT_LAYOUTS = (
-    AIR_MEASURE, WEATHER_MEASURE, TRAFFIC_MEASURE, AIR_STATIONS, WEATHER_STATIONS, TRAFFIC_STATIONS,
-)
+FEED_LAYOUTS = (AIR_MEASURE, WEATHER_MEASURE, TRAFFIC_MEASURE)
+CATALOG_LAYOUTS = (AIR_STATIONS, WEATHER_STATIONS, TRAFFIC_STATIONS)
+SNAPSHOT_LAYOUTS = (*FEED_LAYOUTS, *CATALOG_LAYOUTS)
 
 # The names under which the six files of a snapshot land.
 FILE_PATTERNS = (
@@ -137,9 +137,11 @@ class ParsedFiles:
         """
         rows = (self._by_layout[layout] if layout else self._rows).where(F.col("record_no").isNotNull())
         row_id = F.col("file_id").cast("decimal(19,0)") * 2**31 + F.col("record_no")
-        return rows.drop("problem").withColumns(
-            {"row_id": row_id, "snapshot_ts": snapshot_time(F.col("snapshot_id"))}
-        )
+        return rows.drop("problem").withColumn("row_id", row_id)
+
+    def by_snapshot(self, layout: Layout) -> DataFrame:
+        """The ``records`` of a layout with their ``snapshot_ts``, by which operators keep snapshots apart."""
+        return self.records(layout).withColumn("snapshot_ts", snapshot_time(F.col("snapshot_id")))
 
     def summary(self) -> DataFrame:
         """For each ``file_id``, whether it is ``readable`` and its ``n_records``."""

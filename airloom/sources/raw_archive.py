@@ -46,6 +46,11 @@ def landing_status(landed: DataFrame) -> DataFrame:
     )
 
 
+def newest_complete_snapshot(landed: DataFrame) -> str | None:
+    """The id of the newest snapshot of which all three categories have landed."""
+    return landing_status(landed).where("complete").agg(F.max("snapshot_id")).first()[0]
+
+
 def time_of(snapshot_id: str) -> datetime:
     """The time that a snapshot id stands for."""
     return datetime.strptime(snapshot_id, SNAPSHOT_ID_FORMAT)

@@ -76,9 +76,9 @@ class LiveAlerts(StreamJob):
         if not lacks_batch(self._totals, batch_id):
             return
         instant = ["estacion", "created_at"]
-        steps = materialize(batch.groupBy(*instant).agg(F.sum("abs_error").alias("errors"), F.count("*").alias("n_errors")))
+        steps = batch.groupBy(*instant).agg(F.sum("abs_error").alias("errors"), F.count("*").alias("n_errors"))
         # The carried totals have no time, which sorts them before the batch's own steps.
-        steps = steps.unionByName(self._totals.read(), allowMissingColumns=True)
+        steps = materialize(steps).unionByName(self._totals.read(), allowMissingColumns=True)
         if lacks_batch(self._alerts, batch_id):
             terms = {"total": F.col("errors"), "count": F.col("n_errors")}
             means = running_sums(steps, ["estacion"], ["created_at"], terms).select(

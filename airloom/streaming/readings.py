@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from airloom.domain import SERIES_HOUR, WEATHER, WEATHER_CODES
 from airloom.functions.times import naive, with_date
 from airloom.operators.features import WARM_UP_ROWS, in_time_order, with_earlier_values
-from airloom.operators.readings import VERSIONED_VALUE, live_cutoff, valid_readings, versioned_value
+from airloom.operators.readings import (
+    SERIES_DAY,
+    VERSIONED_VALUE,
+    live_cutoff,
+    pack_hours,
+    spread_over_cores,
+    valid_readings,
+    versioned_value,
+)
 from airloom.operators.weather import weather_readings
 from airloom.plans.workspace import Workspace
 from airloom.sources.landed import AIR_MEASURE, WEATHER_MEASURE, ParsedFiles
@@ -39,8 +47,14 @@ class Ingest(StreamJob):
         return self._readings.read()
 
 
-def _live_readings(air_feed: DataFrame) -> DataFrame:
-    return valid_readings(air_feed, live_cutoff()).select(*SERIES_HOUR, "valor", "snapshot_ts", "row_id")
+def _days(feed: DataFrame) -> DataFrame:
+    """What the jobs need of a wide feed. Columns are not pruned from within a micro-batch."""
+    return pack_hours(feed).select("row_id", "snapshot_ts", *SERIES_DAY, "raw_values", "flags")
+
+
+def _live_readings(batch: DataFrame) -> DataFrame:
+    readings = valid_readings(spread_over_cores(batch), live_cutoff())
+    return readings.select(*SERIES_HOUR, "valor", "snapshot_ts", "row_id")
 
 
 class FirstReadings(StreamJob):
@@ -49,12 +63,12 @@ class FirstReadings(StreamJob):
     name = "first_readings"
 
     def __init__(self, air_feed: DataFrame, workspace: Workspace):
-        super().__init__(_live_readings(air_feed), workspace)
+        super().__init__(_days(air_feed), workspace)
         self._readings = self.table("readings", f"{_KEY}, valor double, snapshot_ts timestamp_ntz")
         self._arrivals = FirstArrivals(self.table("seen", _KEY), SERIES_HOUR)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new_rows = self._arrivals.new_rows(batch)
+        new_rows = self._arrivals.new_rows(_live_readings(batch))
         if lacks_batch(self._readings, batch_id):
             self._readings.append(new_rows, batch=batch_id)
         self._arrivals.remember(new_rows, batch_id)
@@ -73,14 +87,14 @@ class SeriesFeatures(StreamJob):
     _VALUES = ["valor", "valor_lag1", "valor_lag24", "valor_roll24", "valor_std24"]
 
     def __init__(self, air_feed: DataFrame, workspace: Workspace):
-        super().__init__(_live_readings(air_feed), workspace)
+        super().__init__(_days(air_feed), workspace)
         values = ", ".join(f"{name} double" for name in self._VALUES)
         self._features = self.table("features", f"{_KEY}, {values}, ts_date date", partition_by="ts_date")
         self._tails = self.table("tails", f"{_KEY}, valor double")
         self._arrivals = FirstArrivals(self.table("seen", _KEY), SERIES_HOUR)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new_rows = self._arrivals.new_rows(batch)
+        new_rows = self._arrivals.new_rows(_live_readings(batch))
         if lacks_batch(self._tails, batch_id) and (oldest := oldest_open_hour(new_rows)):
             usable = new_rows.where(F.col("valor") >= 0).select(*SERIES_HOUR, "valor", F.lit(True).alias("is_new"))
             series = usable.unionByName(self._tails.read().withColumn("is_new", F.lit(False)))
@@ -111,18 +125,24 @@ class CurrentWeather(StreamJob):
     _SOURCES = [f"{name}_source" for name in WEATHER]
 
     def __init__(self, weather_feed: DataFrame, weather_sites: DataFrame, workspace: Workspace):
-        sources = [
-            F.when((F.col("magnitud") == code) & F.col("valor").isNotNull(), versioned_value()).alias(source)
-            for source, code in zip(self._SOURCES, WEATHER_CODES.values())
-        ]
-        super().__init__(weather_readings(weather_feed, live_cutoff()).select(*self._KEYS, *sources), workspace)
+        super().__init__(_days(weather_feed), workspace)
         self._capable = weather_sites.where("capable")
         variables = ", ".join(f"{name} double, {name}_source {VERSIONED_VALUE}" for name in WEATHER)
         schema = f"estacion_meteo bigint, ts timestamp_ntz, {variables}, updated_at timestamp_ntz, ts_date date"
         self._weather = self.table("weather", schema, partition_by="ts_date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(self._newest(batch).join(self._capable, "estacion_meteo", "left_semi"))
+        by_code = (
+            weather_readings(spread_over_cores(batch), live_cutoff())
+            .groupBy(*self._KEYS, "magnitud")
+            .agg(F.max(F.when(F.col("valor").isNotNull(), versioned_value())).alias("source"))
+        )
+        sources = [
+            F.when(F.col("magnitud") == code, F.col("source")).alias(source)
+            for source, code in zip(self._SOURCES, WEATHER_CODES.values())
+        ]
+        hourly = self._newest(by_code.select(*self._KEYS, *sources))
+        arrived = materialize(hourly.join(self._capable, "estacion_meteo", "left_semi"))
         self._weather.merge(arrived, lambda stored, new: self._newest(stored.unionByName(new)))
 
     def result(self) -> DataFrame:

@@ -11,7 +11,7 @@ from airloom.domain import TARGET_CODE
 from airloom.operators.catalogs import Sites
 from airloom.operators.datasets import FEED_NAMES, Feeds, hourly_dataset
 from airloom.operators.features import of_series
-from airloom.operators.readings import spread_over_cores
+from airloom.operators.readings import pack_hours, spread_over_cores
 from airloom.plans.hourly import score_snapshots
 from airloom.plans.workspace import Workspace
 from airloom.sources.scratch import materialize
@@ -52,6 +52,7 @@ class _ReadySnapshots(StreamJob):
     """Holds feed rows in an inbox, and builds the dataset of each ready snapshot that got new ones."""
 
     def __init__(self, feeds: Feeds, sites: Sites, workspace: Workspace):
+        feeds = Feeds(pack_hours(feeds.air), pack_hours(feeds.weather), feeds.traffic)
         tagged = [feed.withColumn("feed", F.lit(name)) for name, feed in feeds.by_name().items()]
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
         rows = rows.withColumn("tray", F.concat_ws("-", "feed", F.col("snapshot_ts").cast("date").cast("string")))

@@ -12,7 +12,11 @@ from xml.etree import ElementTree
 
 from airloom.domain import HOUR_COLUMNS, HOURS, WEATHER_CODES
 
-_ID_COLUMNS = {("air", "stations"): "CODIGO_CORTO", ("meteo", "stations"): "CÓDIGO_CORTO", ("traffic", "stations"): "id"}
+_ID_COLUMNS = {
+    ("air", "stations"): "CODIGO_CORTO",
+    ("meteo", "stations"): "CÓDIGO_CORTO",
+    ("traffic", "stations"): "id",
+}
 
 
 def number(text: str | None) -> float | None:

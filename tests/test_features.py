@@ -75,7 +75,8 @@ def test_the_split_needs_100_rows_and_keeps_time_order(spark):
     split = features.chronological_split(frame(spark, DATASET, rows))
     assert_same_rows(
         split.groupBy("estacion", "subset").agg({"ts": "max"}),
-        [(99, None, at(98)), (100, "train", at(79)), (100, "test", at(99)), (101, "train", at(79)), (101, "test", at(100))],
+        [(99, None, at(98)), (100, "train", at(79)), (100, "test", at(99))]
+        + [(101, "train", at(79)), (101, "test", at(100))],
     )
 
 

@@ -1,12 +1,14 @@
 """Reading and archiving fetched files, checked against Python's own parsers."""
 
 import hashlib
+import os
 from datetime import datetime
 from fnmatch import fnmatchcase
 
 import pytest
 
 from airloom.domain import CAPABILITY_COLUMNS, TRAFFIC
+from airloom.plans.intake import take_in_files
 from airloom.queries import files as queries
 from airloom.queries.streams import stream_ingest
 from airloom.sources.landed import FILE_PATTERNS
@@ -28,7 +30,9 @@ AWKWARD_PAYLOADS = {
         'CODIGO_CORTO;ESTACION;LATITUD\n1;"a;b ""c""";40,5\n2;"two\nlines";x\n3;5" pipe;1\n4;"";2\n5;"cut sh',
         'CODIGO_CORTO;ESTACION\n6;"' + 'long ""name"" ' * 4000 + '"\n',
     ],
-    ("meteo", "stations"): ["CÓDIGO_CORTO;VV (81);DV (82);T (83);HR (86);PB (87);P (89)\n1;X;X;X;X;X;X\n2;X;X;X;X;X;x\n3"],
+    ("meteo", "stations"): [
+        "CÓDIGO_CORTO;VV (81);DV (82);T (83);HR (86);PB (87);P (89)\n1;X;X;X;X;X;X\n2;X;X;X;X;X;x\n3",
+    ],
     ("traffic", "stations"): [b"i\xffd;nombre;cod_cent\n1;Ca\xf1ada \xc3\xb1 \xef\xbf\xbd;007\n", "ID;nombre\n1;a\n"],
     ("meteo", "measure"): [
         '{"records": [{"ESTACION": 104.0, "MAGNITUD": 83, "ANO": 2026, "MES": "3", "DIA": 1, "H01": -1.5e1,'
@@ -181,10 +185,32 @@ def test_the_archive_is_the_same_after_a_stop_and_a_rerun(spark, files, data_dir
 
 def test_one_snapshot_is_read_from_its_own_folders(spark, files, data_dir, workspace):
     expected = [
-        file | {"time_key": "0305", "readable": (found := plain.records(file)) is not None, "n_records": len(found or [])}
-        for file in archived(files)
+        file | {"time_key": "0305", "readable": found is not None, "n_records": len(found or [])}
+        for file, found in ((file, plain.records(file)) for file in archived(files))
         if file["snapshot_id"] == "20260401_030514"
     ]
     assert_same_rows(queries.scan_snapshot(spark, data_dir, workspace.root), expected)
     assert all("/time=0305/" in path for path in workspace.raw_archive.objects(["20260401_030514"]).inputFiles())
     assert queries.scan_snapshot(spark, data_dir, workspace.root, "20260402_000000").isEmpty()
+
+
+def test_downloads_are_taken_in_once_and_a_new_fetch_gets_a_higher_id(spark, tmp_path):
+    def download(name: str, payload: bytes, second: int):
+        path = tmp_path / "downloads" / "day=01" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(payload)
+        os.utime(path, (second, second))
+
+    def take_in():
+        return take_in_files(spark, str(tmp_path / "downloads"), str(tmp_path / "landed")).drop("modified_at")
+
+    feed, yearly = "measure_air_20260401_030514.csv", "archive_meteo_2025_north.csv"
+    download(feed, b"col1,col2\n1,2", 20)
+    download(yearly, b"\xff", 10)
+    download("notes.txt", b"x", 10)
+    described = ("20260401_030514", "air", "measure", None, feed)
+    older = (1, "", "meteo", "archive", 2025, yearly, b"\xff")
+    assert_same_rows(take_in(), [older, (2, *described, b"col1,col2\n1,2")])
+    assert take_in().isEmpty()
+    download(feed, b"retry", 30)
+    assert_same_rows(take_in(), [(3, *described, b"retry")])

@@ -6,7 +6,6 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from airloom.domain import MODEL_INPUTS, SERIES, TRAFFIC_SUMS, WEATHER
@@ -44,9 +43,8 @@ def test_a_tree_finds_a_step_exactly():
     inputs = np.random.default_rng(1).integers(0, 8, (400, len(MODEL_INPUTS))).astype(float)
     labels = np.where(inputs[:, 2] <= 3, 10.0, 30.0)
     trees = grow_forest(inputs, labels, range(3), ForestSettings(input_share=1))
-    assert [[(node["feature"], node["threshold"], node["leaf_value"]) for node in tree] for tree in trees.to_pylist()] == [
-        [("t", 3, None), (None, None, 10), (None, None, 30)]
-    ] * 3
+    grown = [[(node["feature"], node["threshold"], node["leaf_value"]) for node in tree] for tree in trees.to_pylist()]
+    assert grown == [[("t", 3, None), (None, None, 10), (None, None, 30)]] * 3
 
 
 def test_grown_trees_are_well_formed_and_walked_correctly():
@@ -102,13 +100,15 @@ def test_a_long_series_is_fitted_in_parts_that_load_and_predict_the_same(spark):
 
 def test_one_model_scores_rows_in_several_shards(spark):
     rows = made_up_features(spark, {1: 70_000, 2: 40_000})
-    model = frame(spark, "station_models", [(5, 9, 12, "local", at(0), None, [stump("t", 50, 1, 3), stump("t", 50, 1, 5)])])
+    trees = [stump("t", 50, 1, 3), stump("t", 50, 1, 5)]
+    model = frame(spark, "station_models", [(5, 9, 12, "local", at(0), None, trees)])
     counts = predict_with_one(rows, forests_of(model)).groupBy("y_pred").count()
     assert_same_rows(counts, rows.groupBy(F.expr("if(t <= 50, 1D, 4D) AS y_pred")).count())
 
 
 def test_a_model_serves_from_the_moment_it_is_saved(spark):
-    saves = [(1, "published", 1), (2, "published", 2.5), (3, "local", 4), (4, "local", 4), (5, "published", 5), (6, "Local", 5)]
+    saves = [(1, "published", 1), (2, "published", 2.5), (3, "local", 4), (4, "local", 4)]
+    saves += [(5, "published", 5), (6, "Local", 5)]
     models = frame(spark, "station_models", [(number, 1, 12, origin, at(hour)) for number, origin, hour in saves])
     rows = frame(spark, "estacion bigint, magnitud int, ts timestamp_ntz", [(1, 12, at(hour)) for hour in range(6)])
     expected = [(at(hour), number) for hour, number in enumerate([1, 1, 2, 4, 4], 1)]

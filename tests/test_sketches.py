@@ -26,7 +26,8 @@ def test_error_quantiles(spark, odd_dir):
 
 
 def test_reading_quantiles(spark, medium_dir):
-    valid = sql_result("all_readings", medium_dir).to_pandas().query("source == 'air_archive' and is_valid and valor >= 0")
+    readings = sql_result("all_readings", medium_dir).to_pandas()
+    valid = readings.query("source == 'air_archive' and is_valid and valor >= 0")
     months = valid.groupby([valid.magnitud, valid.ts.dt.year, valid.ts.dt.month]).valor
     rows = cleaning.approx_reading_quantiles(spark, medium_dir).collect()
     assert len(rows) == months.ngroups
@@ -50,7 +51,9 @@ def test_few_sensors_are_counted_exactly(spark, odd_dir):
 
 def test_large_counts_are_close_and_unmoved_by_repeats(spark):
     log = spark.range(200_000).selectExpr(
-        "id % 50000 AS estacion", "12 AS magnitud", "timestamp_ntz'2026-03-01' + INTERVAL 12 HOURS * (id DIV 50000) AS ts"
+        "id % 50000 AS estacion",
+        "12 AS magnitud",
+        "timestamp_ntz'2026-03-01' + INTERVAL 12 HOURS * (id DIV 50000) AS ts",
     )
     once = {row.period: row for row in sketches.log_repeats(log).collect()}
     assert {period: row.n_rows for period, row in once.items()} == {

@@ -2,7 +2,6 @@
 
 import os
 import time
-from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -128,7 +127,8 @@ def test_late_and_future_readings_with_state_that_stays_small(spark, small_dir,
     assert_same_rows(emitted.where("valor >= 90").select("ts"), [(at(5),)])
     assert workspace.table("first_readings/seen").read().count() == 2
 
-    assert_same_rows(SeriesFeatures(feed, workspace).catch_up(), sql_result("stream_series_features", deliveries.data_dir))
+    features = SeriesFeatures(feed, workspace).catch_up()
+    assert_same_rows(features, sql_result("stream_series_features", deliveries.data_dir))
     assert workspace.table("series_features/tails").read().count() == 24 + 2
 
 
