@@ -58,7 +58,8 @@ def snapshot_time(snapshot_id: Column) -> Column:
 
 
 def _rearranged_time(text: Column, pattern: str, iso_layout: str) -> Column:
-    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso_layout).try_cast("timestamp_ntz"))
+    # Text of another form matches the second branch, and the layout filled with empty groups is no time.
+    return F.regexp_replace(text, rf"{pattern}|(?s)\A.*", iso_layout).try_cast("timestamp_ntz")
 
 
 def clock_label(ts: Column) -> Column:

@@ -1,16 +1,13 @@
 """The registry: the one model that serves each series, and a record of those it had before."""
 
-import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from airloom.domain import SERIES
 from airloom.models.selection import MODEL_KEY, active_models, forests_of, preferred
-from airloom.sources.folder import Folder
-from airloom.sources.published import Journal, empty_table
+from airloom.sources.published import Store
 from airloom.sources.scratch import materialize
 from airloom.sources.tables import TREES_TYPE
 
@@ -32,17 +29,9 @@ class StagedForests(NamedTuple):
     rows: DataFrame
 
 
-class ModelRegistry:
+class ModelRegistry(Store):
     """Every change takes effect in one step, so a stop never leaves a series between two models."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self._folder = Folder(spark, location)
-        self._journal = Journal(spark, location)
-
-    def note(self, name: str):
-        return self._journal.read().get(name)
-
     def versions(self) -> DataFrame:
         """The description of every model ever saved, and whether it is the ``active`` one."""
         return self._read("versions")
@@ -76,9 +65,8 @@ class ModelRegistry:
 
     def stage(self, forests: DataFrame) -> StagedForests:
         """Write forests to their final place, from where they can be judged before ``activate``."""
-        name = f"forests-{uuid.uuid4().hex}"
-        forests.write.options(**_SMALL_ROW_GROUPS).parquet(self._folder / name)
-        return StagedForests(name, self._spark.read.schema(forests.schema).parquet(self._folder / name))
+        name = self._write(forests, **_SMALL_ROW_GROUPS)
+        return StagedForests(name, self._folder.read_parquet([name], forests.schema))
 
     def activate(self, entries: DataFrame, staged: StagedForests, **notes) -> None:
         """Make the staged forests, which ``entries`` describes, the models of their series."""
@@ -86,7 +74,7 @@ class ModelRegistry:
 
     def _commit(self, added: DataFrame, staged: StagedForests, **notes) -> None:
         changed = staged.rows.select(*SERIES).distinct()
-        kept = self.note("forests") or []
+        kept = self.notes().get("forests", [])
         # Models are read every hour and change once a month, so it pays to leave the replaced trees behind.
         if kept and not self.entries().join(changed, SERIES, "left_semi").isEmpty():
             kept = [self.stage(self.forests().join(changed, SERIES, "left_anti")).name]
@@ -97,14 +85,10 @@ class ModelRegistry:
             .withColumn("active", F.col("active") & F.col("changed").isNull())
             .drop("changed")
         )
-        name = f"versions-{uuid.uuid4().hex}"
-        earlier.unionByName(added).write.parquet(self._folder / name)
-        self._journal.record(versions=[name], forests=[*kept, staged.name], **notes)
+        self.record(versions=[self._write(earlier.unionByName(added))], forests=[*kept, staged.name], **notes)
 
     def _read(self, table: str) -> DataFrame:
-        schema = StructType.fromDDL(_SCHEMAS[table])
-        folders = [self._folder / name for name in self.note(table) or []]
-        return self._spark.read.schema(schema).parquet(*folders) if folders else empty_table(self._spark, schema)
+        return self._folder.read_parquet(self.notes().get(table, []), _SCHEMAS[table])
 
 
 def _describe(models: DataFrame) -> DataFrame:

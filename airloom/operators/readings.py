@@ -30,16 +30,6 @@ def pack_hours(wide: DataFrame) -> DataFrame:
     )
 
 
-def spread_over_cores(scanned: DataFrame) -> DataFrame:
-    """Share out a stored wide table that is too small to be split by size; each of its rows is 24 readings."""
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    days = pack_hours(scanned)
-    if scanned.select("row_id").rdd.getNumPartitions() >= cores:
-        return days
-    # Rows loaded together stay together, so that tasks can still combine them before the next shuffle.
-    return days.repartition(cores, F.shiftright("row_id", 8))
-
-
 def unpivot_hours(wide: DataFrame) -> DataFrame:
     """Give 24 rows for each wide row: ``hora``, ``ts``, ``raw_value``, ``valor`` and ``validacion``.
 

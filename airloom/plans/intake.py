@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from airloom.functions.parsing import whole_number
 from airloom.operators.ordering import number_rows
-from airloom.sources.published import empty_table
+from airloom.sources.folder import Folder, empty_table
 from airloom.sources.scratch import scratch_scope
 from airloom.sources.tables import SCHEMAS
 
@@ -38,11 +38,10 @@ def take_in_files(spark: SparkSession, download_dir: str, table_dir: str) -> Dat
     with scratch_scope():
         # Files are numbered by their listing alone, so that the payloads are not sorted.
         unseen = files.select("path", *fetch).join(known, fetch, "left_anti")
-        (
+        added = (
             number_rows(unseen, [], ["modified_at", "path"], "number")
             .join(files.select("path", F.col("content").alias("payload")), "path")
             .withColumns(details | {"file_id": F.col("number") + last_id})
-            .select(*schema.names)
-            .write.parquet(table_dir, mode="append")
         )
+        Folder(spark, table_dir).append_parquet(added.select(*schema.names))
     return spark.read.schema(schema).parquet(table_dir).where(F.col("file_id") > last_id)

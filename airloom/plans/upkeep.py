@@ -11,6 +11,7 @@ from airloom.operators import current_readings
 from airloom.operators.readings import unpivot_hours
 from airloom.plans.workspace import Workspace
 from airloom.sources.landed import AIR_ARCHIVE, WEATHER_ARCHIVE, ParsedFiles, current_files
+from airloom.sources.published import PublishedSet
 from airloom.sources.scratch import materialize, scratch_scope
 
 _ARCHIVE_COLUMNS = [
@@ -21,15 +22,18 @@ _ARCHIVE_COLUMNS = [
 
 def combine_archives(
     landed: DataFrame, workspace: Workspace, as_of: datetime, months: int = HISTORY_MONTHS
-) -> DataFrame:
-    """Stack the yearly files that cover the last months by column name, as one table for each category."""
-    files = current_files(landed).where(F.col("file_year").isin(years_covering(as_of, months)))
-    table = workspace.table("combined_archives", partition_by="category")
+) -> dict[str, DataFrame]:
+    """Stack the yearly files that cover the last months by column name, into tables ``air`` and ``weather``."""
+    layouts = {"air": AIR_ARCHIVE, "weather": WEATHER_ARCHIVE}
+    tables = PublishedSet(workspace.spark, workspace.path("combined_archives"))
     with scratch_scope():
-        parsed = ParsedFiles(files, [AIR_ARCHIVE, WEATHER_ARCHIVE])
+        files = current_files(landed).where(F.col("file_year").isin(years_covering(as_of, months)))
+        parsed = ParsedFiles(files, list(layouts.values()))
         parsed.report_unreadable(workspace.unreadable_files)
-        table.replace(unpivot_hours(parsed.records()).select(*_ARCHIVE_COLUMNS))
-    return table.read()
+        tables.replace(
+            {name: unpivot_hours(parsed.records(layout)).select(*_ARCHIVE_COLUMNS) for name, layout in layouts.items()}
+        )
+    return tables.read()
 
 
 def upsert_live_readings(archive: DataFrame, feed: DataFrame, workspace: Workspace) -> DataFrame:

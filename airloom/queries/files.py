@@ -91,7 +91,8 @@ def union_archives(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Stack the yearly archive files of the last six months by column name, as hourly readings."""
-    return combine_archives(Inputs(spark, data_dir)["landed_files"], workspace_at(spark, out_dir), as_of)
+    tables = combine_archives(Inputs(spark, data_dir)["landed_files"], workspace_at(spark, out_dir), as_of)
+    return tables["air"].union(tables["weather"])
 
 
 def _records(spark: SparkSession, data_dir: str, out_dir: str | None, *layouts: Layout) -> DataFrame:

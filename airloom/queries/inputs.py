@@ -8,10 +8,10 @@ from airloom.domain import HISTORY_MONTHS
 from airloom.operators import catalogs
 from airloom.operators.datasets import FEED_NAMES, Feeds, History
 from airloom.operators.features import build_features, of_series
-from airloom.operators.readings import spread_over_cores
+from airloom.operators.readings import pack_hours
 from airloom.plans.workspace import Workspace
 from airloom.sources.scratch import scratch_folder
-from airloom.sources.tables import Tables
+from airloom.sources.tables import Tables, spread_over_cores
 
 # The moment that queries take for "now" unless they are given another.
 AS_OF = datetime(2026, 4, 1)
@@ -22,7 +22,7 @@ class Inputs(Tables):
 
     def days(self, name: str) -> DataFrame:
         """One of the four wide tables, ready to be unpivoted."""
-        return spread_over_cores(self[name])
+        return spread_over_cores(pack_hours(self[name]))
 
     def air_sites(self) -> DataFrame:
         return catalogs.air_sites(self["air_stations"])

@@ -1,7 +1,6 @@
 """Where finished datasets are published for the jobs that come next."""
 
 import re
-import uuid
 from collections.abc import Iterable
 from datetime import datetime
 
@@ -10,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airloom.functions.times import naive
-from airloom.sources.folder import Folder
-from airloom.sources.published import Journal, PublishedTable, empty_table
+from airloom.sources.published import PublishedTable, Store
 
 
 def folder_name(run_id: str) -> str:
@@ -48,41 +46,28 @@ class SnapshotDatasets:
 
     def read_latest(self) -> DataFrame:
         """The dataset of the newest snapshot that was fully written."""
-        return self._table.read([self._table.note("latest")]).drop("run_id")
+        return self._table.read([self._table.notes().get("latest")]).drop("run_id")
 
     def latest_location(self) -> str | None:
         """The folder of that dataset, if it has any rows."""
-        return next(iter(self._table.locations([self._table.note("latest")])), None)
+        return next(iter(self._table.locations([self._table.notes().get("latest")])), None)
 
     def _runs(self) -> dict[str, str]:
-        return self._table.note("runs", {})
+        return self._table.notes().get("runs", {})
 
 
-class StationDatasets:
+class StationDatasets(Store):
     """One Parquet dataset for each station.
 
     Only the root folder is recorded, since the list of stations grows with the network.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self._folder = Folder(spark, location)
-        self._journal = Journal(spark, location)
-
     def replace(self, rows: DataFrame) -> None:
         """Write all stations anew; readers keep seeing the earlier set until this one is whole."""
-        root = f"write-{uuid.uuid4().hex}"
-        rows.hint("rebalance", "estacion").write.partitionBy("estacion").parquet(self._folder / root)
-        self._journal.record(root=root, schema=rows.schema.jsonValue())
+        self.record(datasets=[self._write(rows.hint("rebalance", "estacion"), "estacion"), rows.schema.jsonValue()])
 
     def read(self, station: int | None = None) -> DataFrame:
         """All stations' rows, or one station's without looking at the others."""
-        state = self._journal.read()
-        if not state:
-            raise FileNotFoundError(f"nothing has been published at {self._folder.uri}")
-        root, schema = state["root"], StructType.fromJson(state["schema"])
+        root, schema = self._required("datasets")
         name = root if station is None else f"{root}/estacion={station}"
-        if not self._folder.exists(name):
-            return empty_table(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", self._folder / root)
-        return reader.parquet(self._folder / name).select(*schema.names)
+        return self._folder.read_parquet([name] if self._folder.exists(name) else [], StructType.fromJson(schema))

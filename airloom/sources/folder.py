@@ -1,14 +1,19 @@
-"""The few file operations that jobs need besides Spark's readers and writers."""
+"""Folders of Parquet data and of small text files."""
 
-from pyspark.sql import SparkSession
+import secrets
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class Folder:
     """A folder on any file system that the session can reach, using the session's own credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path
+        self._spark = spark
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri = self._fs.makeQualified(self._path(location)).toString()
 
@@ -24,6 +29,20 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found or [])
 
+    def read_parquet(self, names: Sequence[str], schema: StructType | str) -> DataFrame:
+        """The rows in some subfolders, or in none. Names like ``day=01`` give the columns that the files lack."""
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        if not names:
+            return empty_table(self._spark, schema)
+        reader = self._spark.read.schema(schema).option("basePath", self.uri)
+        return reader.parquet(*[escape_glob(self / name) for name in names]).selectExpr(*schema.names)
+
+    def append_parquet(self, rows: DataFrame, *partition_by: str) -> None:
+        """Add rows to the plain Parquet table in this folder."""
+        # Under the default attempt number, this write would also publish the files that a killed one left.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+        writer.parquet(self.uri, mode="append", partitionBy=list(partition_by))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(self / name))
         try:
@@ -64,6 +83,11 @@ class TemporaryFolder:
         self._fs.cancelDeleteOnExit(self._path)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer recognises as empty."""
+    return spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)
+
+
 def escape_glob(path: str) -> str:
     """A glob pattern that matches just this path."""
     return "".join("\\" + char if char in "\\*?[]{}" else char for char in path)

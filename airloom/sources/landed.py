@@ -16,6 +16,7 @@ from airloom.session import side_by_side
 from airloom.sources.formats import csv_records, json_records, xml_records
 from airloom.sources.published import PublishedTable
 from airloom.sources.scratch import materialize
+from airloom.sources.tables import spread_over_cores
 
 logger = logging.getLogger(__name__)
 
@@ -88,10 +89,20 @@ FILE_PATTERNS = (
 )
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Give every core some files to parse, however small the table that holds them."""
+    return spread_over_cores(files, "file_id", block_bits=0)
+
+
 def last_fetches(files: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The row with the highest ``file_id`` of each file, chosen without reading any payload."""
+    """The row with the highest ``file_id`` of each file.
+
+    The superseded ids are found without the payloads. Retries are rare, so they are usually few enough to
+    be sent to the payloads, and those need no shuffle.
+    """
     winners = files.groupBy(*identity).agg(F.max("file_id").alias("file_id"))
-    return files.join(winners, [*identity, "file_id"], "left_semi")
+    superseded = materialize(files.select("file_id").join(winners, "file_id", "left_anti"))
+    return spread_files(files).join(superseded, "file_id", "left_anti")
 
 
 def current_files(landed: DataFrame) -> DataFrame:
@@ -166,8 +177,6 @@ def _parse(files: DataFrame, layout: Layout) -> DataFrame:
     decoded = drop_invalid_utf8(payload) if layout.tolerates_bad_bytes else F.try_validate_utf8(payload)
     documents = (
         files.where(layout.applies())
-        # Payloads compress so well that the scan's splits say little about the work in them.
-        .hint("rebalance", "file_id")
         .select(*FILE_COLUMNS, decoded.alias("text"))
         .withColumn("decoded", text.isNotNull())
         .withColumn("text", F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text))

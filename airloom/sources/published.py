@@ -2,7 +2,7 @@
 
 Spark's overwrite mode deletes before it writes, so a stop in between loses the table. Here every write
 goes to a new folder, and a small journal entry then names the folders that make up the table. Nothing is
-deleted, which also lets readers finish on the state they started with. A table has one writer at a time.
+deleted, which also lets readers finish on the state they started with. A store has one writer at a time.
 """
 
 import bisect
@@ -17,27 +17,47 @@ from pyspark.sql.types import StructType
 from airloom.sources.folder import Folder
 
 
-class Journal:
-    """A job's recorded state: numbered JSON files, of which the newest counts."""
+class Store:
+    """An output folder with a journal of notes: numbered JSON files, of which the newest counts."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._folder = Folder(spark, f"{location}/_journal")
+        self._folder = Folder(spark, location)
+
+    def __str__(self) -> str:
+        return self._folder.uri
 
-    def read(self) -> dict:
-        count = self._count()
-        return json.loads(self._folder.read_text(f"{count - 1}.json")) if count else {}
+    def exists(self) -> bool:
+        """Whether anything has been recorded."""
+        return self._journal_length() > 0
+
+    def notes(self) -> dict:
+        """Everything that is recorded, as of one moment."""
+        length = self._journal_length()
+        return json.loads(self._folder.read_text(_entry(length - 1))) if length else {}
 
     def record(self, **changes) -> None:
-        """Change some values in one atomic step and keep the others."""
-        number, draft = self._count(), f"{uuid.uuid4().hex}.draft"
-        self._folder.write_text(draft, json.dumps(self.read() | changes))
-        self._folder.rename(draft, f"{number}.json")
+        """Change some notes in one atomic step and keep the others."""
+        number, draft = self._journal_length(), f"_journal/{uuid.uuid4().hex}.draft"
+        self._folder.write_text(draft, json.dumps(self.notes() | changes))
+        self._folder.rename(draft, _entry(number))
+
+    def _write(self, rows: DataFrame, partition_by: str | None = None, **options: str) -> str:
+        """Write rows to a new subfolder and return its name. They count once a note names it."""
+        name = f"write=w{uuid.uuid4().hex}"
+        rows.write.options(**options).parquet(self._folder / name, partitionBy=partition_by)
+        return name
 
-    def _count(self) -> int:
+    def _required(self, note: str):
+        notes = self.notes()
+        if note not in notes:
+            raise FileNotFoundError(f"nothing has been published at {self}")
+        return notes[note]
+
+    def _journal_length(self) -> int:
         """Entries are numbered without gaps, so bisection finds the end without listing a long journal."""
 
         def is_free(number: int) -> bool:
-            return not self._folder.exists(f"{number}.json")
+            return not self._folder.exists(_entry(number))
 
         limit = 1
         while not is_free(limit):
@@ -45,7 +65,7 @@ class Journal:
         return bisect.bisect_left(range(limit), True, lo=limit // 2, key=is_free)
 
 
-class PublishedTable:
+class PublishedTable(Store):
     """A Parquet table, optionally partitioned by one non-null column such as a day or a run id.
 
     With ``gather``, a shuffle gives each partition few files while still splitting a large one over many
@@ -63,34 +83,22 @@ class PublishedTable:
         partition_by: str | None = None,
         gather: bool = True,
     ):
-        self._spark = spark
-        self._folder = Folder(spark, location)
-        self._journal = Journal(spark, location)
+        super().__init__(spark, location)
         self._schema = schema
         self._partition_by = partition_by
         self._gather = gather
 
-    def __str__(self) -> str:
-        return self._folder.uri
-
-    def exists(self) -> bool:
-        return bool(self._journal.read())
-
-    def note(self, name: str, default=None):
-        return self._journal.read().get(name, default)
-
-    def locations(self, partitions: Iterable[str] | None = None) -> list[str]:
-        """The plain Parquet folders that hold the table, or some of its partitions, right now."""
-        wanted = None if partitions is None else set(partitions)
-        return [self._folder / name for name in self._folders() if wanted is None or _partition(name) in wanted]
-
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows; other partitions than those named are not even listed."""
-        return self._read(self.locations(partitions))
+        return self._read(self._folders(partitions))
 
     def last_written(self) -> DataFrame:
         """The rows of the most recent write alone."""
-        return self._read([self._folder / name for name in self.note("last_written", [])])
+        return self._read(self.notes().get("last_written", []))
+
+    def locations(self, partitions: Iterable[str] | None = None) -> list[str]:
+        """The plain Parquet folders that hold the table, or some of its partitions, right now."""
+        return [self._folder / name for name in self._folders(partitions)]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows fall into."""
@@ -99,75 +107,50 @@ class PublishedTable:
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add rows."""
-        self._publish(rows, self._folders(), notes)
+        self.replace(rows, [], **notes)
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, **notes) -> None:
         """Put rows in the place of the whole table, or of the named partitions only."""
-        kept = []
-        if partitions is not None:
-            replaced = set(partitions)
-            kept = [name for name in self._folders() if _partition(name) not in replaced]
-        self._publish(rows, kept, notes)
+        column = self._partition_by
+        name = self._write(rows.hint("rebalance", column) if column and self._gather else rows, column)
+        written = self._folder.glob(f"{name}/{column}=*") if column else [name]
+        kept = sorted(set(self._folders()) - set(self._folders(partitions)))
+        self.record(folders=kept + written, last_written=written, schema=rows.schema.jsonValue(), **notes)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes) -> None:
         """Rewrite the partitions that ``changes`` fall into as ``combine(stored rows, changes)``."""
-        touched = self.partitions_of(changes)
+        touched = self.partitions_of(changes) if self._partition_by else None
         self.replace(combine(self.read(touched), changes), touched, **notes)
 
     def upsert(self, changes: DataFrame, keys: list[str], **notes) -> None:
         """Add rows in the place of any stored ones with the same keys."""
         self.merge(changes, lambda stored, new: stored.join(new, keys, "left_anti").unionByName(new), **notes)
 
-    def _folders(self) -> list[str]:
-        return self.note("folders", [])
+    def _folders(self, partitions: Iterable[str] | None = None) -> list[str]:
+        folders = self.notes().get("folders", [])
+        if partitions is None:
+            return folders
+        wanted = set(partitions)
+        return [name for name in folders if name.rpartition("=")[2] in wanted]
 
-    def _read(self, locations: list[str]) -> DataFrame:
-        schema = self._read_schema()
-        if not locations:
-            return empty_table(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", self._folder.uri)
-        return reader.parquet(*locations).selectExpr(*schema.names)
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self._folder.read_parquet(folders, self._schema or StructType.fromJson(self._required("schema")))
 
-    def _read_schema(self) -> StructType:
-        if self._schema:
-            return StructType.fromDDL(self._schema)
-        if recorded := self.note("schema"):
-            return StructType.fromJson(recorded)
-        raise FileNotFoundError(f"nothing has been published at {self._folder.uri}")
 
-    def _publish(self, rows: DataFrame, kept: list[str], notes: dict) -> None:
-        name = f"write=w{uuid.uuid4().hex}"
-        if self._partition_by and self._gather:
-            rows = rows.hint("rebalance", self._partition_by)
-        rows.write.parquet(self._folder / name, partitionBy=self._partition_by)
-        written = self._folder.glob(f"{name}/{self._partition_by}=*") if self._partition_by else [name]
-        self._journal.record(folders=kept + written, last_written=written, schema=rows.schema.jsonValue(), **notes)
-
-
-class PublishedSet:
+class PublishedSet(Store):
     """Several tables that belong together and are replaced in one step."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self._folder = Folder(spark, location)
-        self._journal = Journal(spark, location)
-
     def replace(self, tables: dict[str, DataFrame]) -> None:
-        root = f"write-{uuid.uuid4().hex}"
-        for name, rows in tables.items():
-            rows.write.parquet(self._folder / f"{root}/{name}")
-        self._journal.record(tables={name: f"{root}/{name}" for name in tables})
+        """Put these tables in the place of the whole set."""
+        self.record(tables={name: [self._write(rows), rows.schema.jsonValue()] for name, rows in tables.items()})
 
     def read(self) -> dict[str, DataFrame]:
         """The tables by name, all from the same write."""
-        folders = self._journal.read().get("tables", {})
-        return {name: self._spark.read.parquet(self._folder / folder) for name, folder in folders.items()}
-
-
-def _partition(folder_name: str) -> str:
-    return folder_name.rpartition("=")[2]
+        return {
+            name: self._folder.read_parquet([folder], StructType.fromJson(schema))
+            for name, (folder, schema) in self._required("tables").items()
+        }
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that the optimizer recognises as empty."""
-    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+def _entry(number: int) -> str:
+    return f"_journal/{number}.json"

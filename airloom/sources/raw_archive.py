@@ -3,14 +3,12 @@
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from airloom.functions.times import SNAPSHOT_ID_FORMAT, snapshot_time
-from airloom.sources.folder import Folder
 from airloom.sources.landed import last_fetches
-from airloom.sources.published import Journal, empty_table
+from airloom.sources.published import Store
 from airloom.sources.tables import SCHEMAS
 
 CATEGORIES = ("air", "meteo", "traffic")
@@ -56,41 +54,34 @@ def time_of(snapshot_id: str) -> datetime:
     return datetime.strptime(snapshot_id, SNAPSHOT_ID_FORMAT)
 
 
-class RawArchive:
+class RawArchive(Store):
     """Payloads as Parquet rows under ``category=/year=/month=/day=/time=``.
 
     Rows instead of one object per fetch spare the store millions of tiny files. The archive only grows:
     a retry is stored beside the fetch that it repeats, and takes its place when the archive is read.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self._folder = Folder(spark, location)
-        self._journal = Journal(spark, location)
-
     def store(self, landed: DataFrame) -> None:
         """Add the fetches that are not archived yet, and only then signal what has landed."""
         files = snapshot_files(landed)
-        snapshot_ids = [snapshot_id for (snapshot_id,) in files.select("snapshot_id").distinct().collect()]
-        levels = {name: F.substring("snapshot_id", at + 1, size) for name, (at, size) in _DATE_LEVELS.items()}
-        (
-            files.join(self.fetches(snapshot_ids), "file_id", "left_anti")
-            .withColumns(levels)
-            .hint("rebalance", "category", *levels)
-            .write.partitionBy("category", *levels)
-            .parquet(self._folder.uri, mode="append")
-        )
-        stored = landing_status(self.fetches(snapshot_ids)).collect()
+        offered = _snapshot_ids(files)
+        missing = files.join(self.fetches(offered), "file_id", "left_anti")
+        # Naming the snapshots that lack files keeps the payloads of all others out of the join.
+        if lacking := _snapshot_ids(missing):
+            levels = {name: F.substring("snapshot_id", at + 1, size) for name, (at, size) in _DATE_LEVELS.items()}
+            rows = missing.where(F.col("snapshot_id").isin(lacking)).withColumns(levels)
+            self._folder.append_parquet(rows.hint("rebalance", "category", *levels), "category", *levels)
+        stored = landing_status(self.fetches(offered)).collect()
         status = self.status() | {row.snapshot_id: row.asDict() for row in stored}
-        self._journal.record(snapshots=status, newest=max(status, default=None))
+        self.record(snapshots=status, newest=max(status, default=None))
 
     def status(self) -> dict[str, dict]:
         """The ``landing_status`` of every stored snapshot, by its id."""
-        return self._journal.read().get("snapshots", {})
+        return self.notes().get("snapshots", {})
 
     def newest_snapshot(self) -> str | None:
         """The id of the newest snapshot with any stored file."""
-        return self._journal.read().get("newest")
+        return self.notes().get("newest")
 
     def fetches(self, snapshot_ids: Iterable[str]) -> DataFrame:
         """Every stored fetch of these snapshots. No other snapshot's folder is touched."""
@@ -111,7 +102,8 @@ class RawArchive:
             for snapshot_id in snapshot_ids
         }
         candidates = [f"{category}/{path}" for category in self._folder.glob("category=*") for path in dated]
-        folders = [self._folder / name for name in candidates if self._folder.exists(name)]
-        if not folders:
-            return empty_table(self._spark, StructType.fromDDL(_SCHEMA))
-        return self._spark.read.schema(_SCHEMA).option("basePath", self._folder.uri).parquet(*folders)
+        return self._folder.read_parquet([name for name in candidates if self._folder.exists(name)], _SCHEMA)
+
+
+def _snapshot_ids(files: DataFrame) -> list[str]:
+    return [snapshot_id for (snapshot_id,) in files.select("snapshot_id").distinct().collect()]

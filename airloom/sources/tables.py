@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airloom.domain import CAPABILITY_COLUMNS, HOUR_COLUMNS, TRAFFIC
 from airloom.sources.folder import escape_glob
@@ -73,3 +74,15 @@ class Tables:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Only as a pattern does the file source accept a single file as well as a folder.
         return reader.parquet(f"{escape_glob(self.data_dir)}/{{{name}.parquet}}")
+
+
+def spread_over_cores(scanned: DataFrame, load_order: str = "row_id", block_bits: int = 8) -> DataFrame:
+    """Share out a table that is too small to be split by size, although each of its rows is much work.
+
+    A larger table is left as it is. Blocks of rows that were loaded together stay together, so that tasks
+    can still combine them before the next shuffle.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    if scanned.select(load_order).rdd.getNumPartitions() >= cores:
+        return scanned
+    return scanned.repartition(cores, F.shiftright(load_order, block_bits))

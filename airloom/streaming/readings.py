@@ -11,14 +11,14 @@ from airloom.operators.readings import (
     VERSIONED_VALUE,
     live_cutoff,
     pack_hours,
-    spread_over_cores,
     valid_readings,
     versioned_value,
 )
 from airloom.operators.weather import weather_readings
 from airloom.plans.workspace import Workspace
-from airloom.sources.landed import AIR_MEASURE, WEATHER_MEASURE, ParsedFiles
+from airloom.sources.landed import AIR_MEASURE, WEATHER_MEASURE, ParsedFiles, spread_files
 from airloom.sources.scratch import materialize
+from airloom.sources.tables import spread_over_cores
 from airloom.streaming.job import FirstArrivals, StreamJob, lacks_batch, oldest_open_hour
 
 _KEY = "estacion bigint, magnitud int, ts timestamp_ntz"
@@ -37,7 +37,7 @@ class Ingest(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if lacks_batch(self._readings, batch_id):
-            parsed = ParsedFiles(batch, [AIR_MEASURE, WEATHER_MEASURE])
+            parsed = ParsedFiles(spread_files(batch), [AIR_MEASURE, WEATHER_MEASURE])
             parsed.report_unreadable(self.workspace.unreadable_files)
             readings = valid_readings(parsed.records())
             columns = ["file_id", "record_no", "category", "snapshot_id", *SERIES_HOUR, "valor"]

@@ -11,10 +11,11 @@ from airloom.domain import TARGET_CODE
 from airloom.operators.catalogs import Sites
 from airloom.operators.datasets import FEED_NAMES, Feeds, hourly_dataset
 from airloom.operators.features import of_series
-from airloom.operators.readings import pack_hours, spread_over_cores
+from airloom.operators.readings import pack_hours
 from airloom.plans.hourly import score_snapshots
 from airloom.plans.workspace import Workspace
 from airloom.sources.scratch import materialize
+from airloom.sources.tables import spread_over_cores
 from airloom.streaming.job import StreamJob, lacks_batch
 
 
@@ -36,7 +37,7 @@ class SnapshotStatus(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         changed = materialize(batch)
-        self._status.replace(self._status.read().join(changed, "snapshot_ts", "left_anti").unionByName(changed))
+        self._status.upsert(changed, ["snapshot_ts"])
         ready = changed.where("ready").select("snapshot_ts")
         self._signals.append(ready.join(self.signals(), "snapshot_ts", "left_anti"))
 

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airloom.domain import CAPABILITY_COLUMNS, HOURS
-from airloom.sources.published import Journal
+from airloom.sources.published import Store
 from airloom.sources.tables import SCHEMAS
 
 START = datetime(2026, 3, 28)
@@ -139,14 +139,14 @@ class Stopped(Exception):
 @contextmanager
 def stopped_before_commit(number: int):
     """Expect the block to be stopped when its data is written but, for the n-th time, not yet recorded."""
-    record, calls = Journal.record, []
+    record, calls = Store.record, []
 
-    def record_or_stop(journal, **changes):
+    def record_or_stop(store, **changes):
         calls.append(changes)
         if len(calls) >= number:
             raise Stopped("stopped by the test")
-        record(journal, **changes)
+        record(store, **changes)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(Journal, "record", record_or_stop)
+        patch.setattr(Store, "record", record_or_stop)
         yield

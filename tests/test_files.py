@@ -4,6 +4,7 @@ import hashlib
 import os
 from datetime import datetime
 from fnmatch import fnmatchcase
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +13,7 @@ from airloom.plans.intake import take_in_files
 from airloom.queries import files as queries
 from airloom.queries.streams import stream_ingest
 from airloom.sources.landed import FILE_PATTERNS
+from airloom.sources.published import PublishedSet
 from tests import plain
 from tests.builders import frame, landed_file, read_table, stopped_before_commit, write_tables
 from tests.compare import assert_same_rows
@@ -139,8 +141,9 @@ def test_archives_of_the_needed_years_are_stacked_by_name(spark, files, data_dir
     needed = [file for file in plain.current(files) if file.get("file_year") in (2025, 2026)]
     stacked = queries.union_archives(spark, data_dir, workspace.root)
     assert_same_rows(stacked, plain.readings(needed, "archive", "air", "meteo"))
-    tables = [location.rpartition("/")[2] for location in workspace.table("combined_archives").locations()]
-    assert tables == ["category=air", "category=meteo"]
+    tables = PublishedSet(spark, workspace.path("combined_archives")).read()
+    assert_same_rows(tables["air"], plain.readings(needed, "archive", "air"))
+    assert_same_rows(tables["weather"], plain.readings(needed, "archive", "meteo"))
 
 
 def test_the_stream_takes_every_fetch_and_reports_the_unreadable(spark, files, data_dir, workspace):
@@ -183,6 +186,14 @@ def test_the_archive_is_the_same_after_a_stop_and_a_rerun(spark, files, data_dir
     assert archive.status()["20260401_030514"]["complete"]
 
 
+def test_files_left_by_a_killed_write_never_enter_the_archive(spark, workspace):
+    fetched = frame(spark, "landed_files", [landed_file(1, "air", "measure", "ESTACION")])
+    finished_task = "_temporary/0/task_202604010305_0001_m_000000/category=air/year=2026/month=04/day=01/time=0305"
+    fetched.drop("category").write.parquet(f"{workspace.raw_archive}/{finished_task}")
+    workspace.raw_archive.store(fetched)
+    assert workspace.raw_archive.objects().count() == 1
+
+
 def test_one_snapshot_is_read_from_its_own_folders(spark, files, data_dir, workspace):
     expected = [
         file | {"time_key": "0305", "readable": found is not None, "n_records": len(found or [])}
@@ -190,9 +201,15 @@ def test_one_snapshot_is_read_from_its_own_folders(spark, files, data_dir, works
         if file["snapshot_id"] == "20260401_030514"
     ]
     assert_same_rows(queries.scan_snapshot(spark, data_dir, workspace.root), expected)
-    assert all("/time=0305/" in path for path in workspace.raw_archive.objects(["20260401_030514"]).inputFiles())
     assert queries.scan_snapshot(spark, data_dir, workspace.root, "20260402_000000").isEmpty()
 
+    # With every other snapshot's files ruined for the test, any step that opened one would fail.
+    others = [path for path in Path(workspace.path("raw")).rglob("*.parquet") if "time=0305" not in path.parts]
+    assert others
+    for path in others:
+        path.write_bytes(b"ruined")
+    assert len(workspace.raw_archive.objects(["20260401_030514"]).collect()) == len(expected)
+
 
 def test_downloads_are_taken_in_once_and_a_new_fetch_gets_a_higher_id(spark, tmp_path):
     def download(name: str, payload: bytes, second: int):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airloom.models.selection import forests_of
 from airloom.sources.dataset_store import StationDatasets
-from airloom.sources.published import Journal, PublishedTable
+from airloom.sources.published import PublishedTable, Store
 from airloom.sources.scratch import materialize, scratch_scope, shared_folder
 from airloom.sources.sql_table import PredictionSqlTable
 from tests.builders import START, at, frame, stopped_before_commit, stump
@@ -21,16 +21,16 @@ ROWS = "key int, value string, day string"
 
 
 def test_a_journal_keeps_its_other_values(spark, tmp_path):
-    journal = Journal(spark, str(tmp_path))
-    assert journal.read() == {}
-    journal.record(fixed="yes")
+    store = Store(spark, str(tmp_path))
+    assert store.notes() == {}
+    store.record(fixed="yes")
     for number in range(10):
-        journal.record(number=number)
-        assert journal.read() == {"fixed": "yes", "number": number}
+        store.record(number=number)
+        assert store.notes() == {"fixed": "yes", "number": number}
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    table = PublishedTable(spark, str(tmp_path / "a folder" / "x=1"), ROWS, partition_by="day")
+    table = PublishedTable(spark, str(tmp_path / "a [folder]" / "x=1"), ROWS, partition_by="day")
     assert table.read().isEmpty()
     table.append(frame(spark, ROWS, [(1, "old", "01"), (2, "old", "02"), (3, "old", "02")]))
     untouched = table.locations(["01"])
