@@ -69,9 +69,7 @@ def apply_forests(
 
     # The aliases make these columns distinct from any that the rows took from the same table.
     stored = forests.select(*[F.col(name).alias(name) for name in dict.fromkeys([*keys, "model_id", "part", "trees"])])
-    # The optimizer moves this filter below the feature windows, which series without a model then skip.
-    served = rows.join(stored.select(*keys), list(keys), "left_semi")
-    return served.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInArrow(task, result_type)
+    return rows.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInArrow(task, result_type)
 
 
 def matrix(group: pa.Table, column: str = "features") -> np.ndarray:

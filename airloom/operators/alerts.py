@@ -1,11 +1,13 @@
 """Views that help to explain alerts: how long they last, how far they reach, and in what weather."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airloom.domain import SERIES_HOUR, WEATHER
-from airloom.functions.times import floor_hour, hours
-from airloom.operators.keys import first_loaded
+from airloom.functions.times import floor_hour, hours, naive
+from airloom.sources.scratch import materialize
 
 
 def alert_episodes(flagged: DataFrame) -> DataFrame:
@@ -54,15 +56,18 @@ def network_alert_hours(flagged: DataFrame) -> DataFrame:
     )
 
 
-def alerts_with_weather(flagged: DataFrame, dataset: DataFrame) -> DataFrame:
-    """Each alerting hour beside the dataset's first reading and the weather of that hour, if it has one."""
-    alerts = (
+def alerts_with_weather(flagged: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each alerting hour beside its reading and weather, from a dataset with one row at most for each hour."""
+    alerts = materialize(
         flagged.where("alerta")
         .groupBy(*SERIES_HOUR)
         .agg(F.count("*").alias("n_alerts"), F.max("abs_error").alias("peak_error"))
     )
-    context = ["valor", "estacion_meteo", *WEATHER]
-    first_readings = first_loaded(dataset.select("row_id", *SERIES_HOUR, *context), SERIES_HOUR)
-    return alerts.join(first_readings, SERIES_HOUR, "left").select(
-        *alerts.columns, F.col("row_id").isNotNull().alias("in_history"), *context
+    # The log is much shorter than the history, most of which can therefore stay out of the join.
+    (earliest,) = alerts.agg(F.min("ts")).first()
+    recent = readings.where(F.col("ts") >= naive(earliest or datetime.max)).withColumn("in_history", F.lit(True))
+    return (
+        alerts.join(recent, SERIES_HOUR, "left")
+        .select(*alerts.columns, "in_history", "valor", "estacion_meteo", *WEATHER)
+        .fillna({"in_history": False})
     )

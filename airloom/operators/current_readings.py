@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom.domain import SERIES_HOUR
-from airloom.operators.keys import first_loaded
-from airloom.operators.readings import VERSIONED_VALUE, live_cutoff, valid_readings, versioned_value
+from airloom.operators.readings import VERSIONED_VALUE, live_cutoff, valid_readings, versioned_value, without_repeats
 
 SCHEMA = (
     f"estacion bigint, magnitud int, ts timestamp_ntz, archived struct<valor double>, live {VERSIONED_VALUE}"
@@ -18,8 +17,7 @@ SCHEMA = (
 
 def archived_values(archive: DataFrame) -> DataFrame:
     """The starting table: each hour's first valid reading in the archive, as the struct ``archived``."""
-    firsts = first_loaded(valid_readings(archive).select("row_id", *SERIES_HOUR, "valor"), SERIES_HOUR)
-    return firsts.select(*SERIES_HOUR, F.struct("valor").alias("archived"))
+    return valid_readings(without_repeats(archive)).select(*SERIES_HOUR, F.struct("valor").alias("archived"))
 
 
 def live_values(feed: DataFrame) -> DataFrame:

@@ -12,10 +12,26 @@ from airloom.functions.predicates import all_of, present
 from airloom.functions.times import calendar_parts, months_before, naive, years_covering
 from airloom.operators.air import AIR_COLUMNS, clean_air
 from airloom.operators.catalogs import Sites
+from airloom.operators.features import of_series
 from airloom.operators.keys import snapshot_scope
-from airloom.operators.readings import DAY, fold_into_days, live_cutoff, pack_hours, valid_readings, with_hour_of
+from airloom.operators.readings import (
+    DAY,
+    fold_into_days,
+    live_cutoff,
+    pack_hours,
+    valid_readings,
+    with_hour_of,
+    without_repeats,
+)
 from airloom.operators.traffic import traffic_readings, weighted_traffic
-from airloom.operators.weather import STATION_DETAILS, assign_weather, clean_weather, weather_days, weather_hours
+from airloom.operators.weather import (
+    STATION_DETAILS,
+    assign_weather,
+    clean_weather,
+    weather_days,
+    weather_hours,
+    weather_readings,
+)
 from airloom.session import side_by_side
 from airloom.sources.scratch import materialize
 
@@ -33,14 +49,13 @@ class Feeds:
     traffic: DataFrame
 
     def by_name(self) -> dict[str, DataFrame]:
+        """The feeds under the names of ``FEED_NAMES``."""
         return {name: getattr(self, name) for name in FEED_NAMES}
 
-    def where(self, condition: Column) -> "Feeds":
-        return Feeds(**{name: feed.where(condition) for name, feed in self.by_name().items()})
-
     def of_snapshots(self, snapshots: list[datetime]) -> "Feeds":
         """Just these snapshots, by a filter that reaches the scans."""
-        return self.where(F.col("snapshot_ts").isin([naive(snapshot) for snapshot in snapshots]))
+        wanted = F.col("snapshot_ts").isin([naive(snapshot) for snapshot in snapshots])
+        return Feeds(**{name: feed.where(wanted) for name, feed in self.by_name().items()})
 
     def status(self) -> DataFrame:
         """Each snapshot's rows in each feed, and whether it is ``ready``: present in all three."""
@@ -134,14 +149,20 @@ class History:
         return clean_weather(weather_hours(self.weather_raw), self._weather_sites)
 
     def nearest(self) -> DataFrame:
-        """The reporting air stations that were assigned a weather station."""
-        reporting = valid_readings(self.air_raw).select("estacion").distinct()
-        return self._stations.where(F.col("estacion_meteo").isNotNull()).join(reporting, "estacion", "left_semi")
+        """The reporting air stations that are assigned a weather station."""
+        reporting = valid_readings(self.air_raw).select("estacion").distinct().join(self._air_sites, "estacion")
+        weather = weather_readings(self.weather_raw).where(F.col("valor").isNotNull())
+        return assign_weather(reporting, weather, self._weather_sites).where(F.col("estacion_meteo").isNotNull())
 
     def dataset(self) -> DataFrame:
-        """The air readings from the cut-off on with their hour's weather. Incomplete rows stay."""
-        readings = _readings_with_weather(self.air_raw, self._stations, self._weather_days, naive(self.cutoff))
-        return readings.selectExpr(*_COLUMNS).withColumns(calendar_parts(F.col("ts")))
+        """The air readings from the cut-off on with their hour's weather. Repeats and incomplete rows stay."""
+        return self._dataset_of(self.air_raw)
+
+    def first_readings(self, code: int | None = None) -> DataFrame:
+        """The ``dataset``, of one code or all, with only the first reading of each hour and so no ``row_id``."""
+        air = self.air_raw if code is None else of_series(self.air_raw, code)
+        days, _ = side_by_side(air.sparkSession, lambda: without_repeats(air), lambda: self._stations)
+        return self._dataset_of(days).drop("row_id")
 
     def row_counts(self) -> DataFrame:
         """The ``n_rows`` of each ``stage`` up to the dataset, counted without building any of them in full."""
@@ -160,6 +181,10 @@ class History:
             ),
         )
 
+    def _dataset_of(self, air: DataFrame) -> DataFrame:
+        readings = _readings_with_weather(air, self._stations, self._weather_days, naive(self.cutoff))
+        return readings.selectExpr(*_COLUMNS).withColumns(calendar_parts(F.col("ts")))
+
     @cached_property
     def _weather_days(self) -> DataFrame:
         # No cut-off here: a weather station is a candidate however old its readings are.

@@ -47,12 +47,16 @@ def of_series(rows: DataFrame, code: int = TARGET_CODE, stations: Sequence[int]
 def usable_readings(dataset: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each hour's first reading in a dataset, provided that its values are sound.
 
-    The order matters: an hour whose first reading is a fault is lost even if a repeat is good. The column
-    ``described`` tells whether both stations have a name and an altitude.
+    The order matters: an hour whose first reading is a fault is lost even if a repeat is good. A dataset
+    without ``row_id`` has had its repeats removed already. The column ``described`` tells whether both
+    stations have a name and an altitude.
     """
     keys = [*snapshot_scope(dataset), *SERIES_HOUR]
-    narrow = dataset.select(*keys, "row_id", "valor", *WEATHER, *carry, present(_DESCRIPTIONS).alias("described"))
-    return first_loaded(narrow, keys).where(non_negative(_NEVER_NEGATIVE)).drop("row_id")
+    columns = [*keys, "valor", *WEATHER, *carry, "described"]
+    rows = dataset.withColumn("described", present(_DESCRIPTIONS))
+    if "row_id" in rows.columns:
+        rows = first_loaded(rows.select("row_id", *columns), keys)
+    return rows.where(non_negative(_NEVER_NEGATIVE)).select(*columns)
 
 
 def in_time_order(readings: DataFrame) -> WindowSpec:

@@ -1,15 +1,22 @@
 """Reports on what the feeds hold and on what cleaning takes out of them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airloom.domain import LIVE_HOURS, SERIES, SERIES_HOUR, TARGET_CODE, VALID_FLAG, WEATHER
 from airloom.functions.predicates import present
-from airloom.functions.times import hours, seconds_between
+from airloom.functions.times import hours, seconds_between, with_date
 from airloom.operators.datasets import History, as_stage_rows
 from airloom.operators.features import usable_readings, with_features
 from airloom.operators.keys import first_loaded, look_up
-from airloom.operators.readings import SERIES_DAY, first_valid_rows, pack_hours, unpivot_hours
+from airloom.operators.readings import (
+    SERIES_DAY,
+    first_valid_rows,
+    pack_hours,
+    unpivot_hours,
+    valid_readings,
+    without_repeats,
+)
 
 STAGES = [
     "air_raw", "weather_raw", "air_clean", "weather_clean", "nearest", "historical", "usable", "features", "target",
@@ -38,8 +45,12 @@ def rejected_readings(wide: DataFrame) -> DataFrame:
 
 def series_inventory(readings: DataFrame, models: DataFrame) -> DataFrame:
     """Each series' span, its number of distinct hours, and whether ``models``, one to a series, covers it."""
-    spans = readings.groupBy(*SERIES).agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count_distinct("ts").alias("n_hours")
+    spans = (
+        with_date(readings)
+        .groupBy(*SERIES, "ts_date")
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), _hours_of_day().alias("n_hours"))
+        .groupBy(*SERIES)
+        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("n_hours").alias("n_hours"))
     )
     return spans.join(models, SERIES, "left").select(
         *spans.columns, F.col("model_id").isNotNull().alias("has_model")
@@ -63,12 +74,12 @@ def reading_revisions(readings: DataFrame, live_hours: int = LIVE_HOURS) -> Data
     )
 
 
-def stuck_runs(readings: DataFrame, min_hours: int = STUCK_HOURS) -> DataFrame:
+def stuck_runs(wide: DataFrame, min_hours: int = STUCK_HOURS) -> DataFrame:
     """The runs of consecutive hours in which a series repeats one sound value, as a frozen sensor does.
 
     Validation lets them through, and a model predicts them from its lags, so they raise no alert.
     """
-    firsts = first_loaded(readings.select("row_id", *SERIES_HOUR, "valor"), SERIES_HOUR).where(F.col("valor") >= 0)
+    firsts = valid_readings(without_repeats(wide)).where(F.col("valor") >= 0)
     # Within a run, the time and the rank among equal values advance together.
     rank = F.row_number().over(Window.partitionBy(*SERIES, "valor").orderBy("ts"))
     return (
@@ -82,21 +93,15 @@ def stuck_runs(readings: DataFrame, min_hours: int = STUCK_HOURS) -> DataFrame:
 
 def weather_coverage(dataset: DataFrame) -> DataFrame:
     """For each station and month, how many of its hours have all, some or none of the weather variables."""
-    complete, none = F.col("complete"), F.col("none")
-    station_hours = dataset.select(
-        "estacion",
-        "estacion_meteo",
-        "ts",
-        present(WEATHER).alias("complete"),
-        F.coalesce(*WEATHER).isNull().alias("none"),
-    ).distinct()
-    month = [F.year("ts").alias("year"), F.month("ts").alias("month")]
-    return station_hours.groupBy("estacion", *month, "estacion_meteo").agg(
-        F.count("*").alias("n_hours"),
-        F.count_if(complete).alias("n_complete"),
-        F.count_if(~complete & ~none).alias("n_partial"),
-        F.count_if(none).alias("n_none"),
-        (F.count_if(complete) / F.count("*")).alias("coverage"),
+    complete, none = present(WEATHER), F.coalesce(*WEATHER).isNull()
+    kinds = {"n_hours": F.lit(True), "n_complete": complete, "n_partial": ~complete & ~none, "n_none": none}
+    return (
+        with_date(dataset)
+        .groupBy("estacion", "ts_date", "estacion_meteo")
+        .agg(*[_hours_of_day(condition).alias(name) for name, condition in kinds.items()])
+        .groupBy("estacion", F.year("ts_date").alias("year"), F.month("ts_date").alias("month"), "estacion_meteo")
+        .agg(*[F.sum(name).alias(name) for name in kinds])
+        .withColumn("coverage", F.col("n_complete") / F.col("n_hours"))
     )
 
 
@@ -123,7 +128,7 @@ def unplaced_sources(feed: DataFrame, feed_code: str, sites: DataFrame, site_cod
 def stage_row_counts(history: History, code: int = TARGET_CODE) -> DataFrame:
     """How many rows survive each stage from the archives to the features of the target code."""
     complete = F.col("complete")
-    feature_counts = with_features(usable_readings(history.dataset())).agg(
+    feature_counts = with_features(usable_readings(history.first_readings())).agg(
         F.count("*").alias("usable"),
         F.count_if(complete).alias("features"),
         F.count_if(complete & (F.col("magnitud") == code)).alias("target"),
@@ -131,3 +136,9 @@ def stage_row_counts(history: History, code: int = TARGET_CODE) -> DataFrame:
     stage_no = F.array_position(F.lit(STAGES), F.col("stage")).cast("int")
     counts = history.row_counts().union(as_stage_rows(feature_counts))
     return counts.select(stage_no.alias("stage_no"), "stage", "n_rows")
+
+
+def _hours_of_day(condition: Column | None = None) -> Column:
+    """Aggregate over one day: its distinct hours with such a row. They are shuffled as bits, not as rows."""
+    bit = F.expr("shiftleft(1, hour(ts))")
+    return F.bit_count(F.bit_or(bit if condition is None else F.when(condition, bit).otherwise(0)))

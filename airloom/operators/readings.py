@@ -9,6 +9,8 @@ from airloom.domain import HOUR_COLUMNS, HOURS, LIVE_HOURS, SERIES, VALID_FLAG
 from airloom.functions.parsing import number
 from airloom.functions.predicates import present
 from airloom.functions.times import hours, midnight
+from airloom.operators.keys import snapshot_scope
+from airloom.sources.scratch import materialize
 
 DAY = ["ano", "mes", "dia"]
 SERIES_DAY = [*SERIES, *DAY]
@@ -48,9 +50,10 @@ def valid_readings(wide: DataFrame, since: Column | None = None) -> DataFrame:
     is_valid = F.col("validacion") == VALID_FLAG
     if since is None:
         return _hourly(days).where(is_valid)
-    too_early = F.col("too_early")
-    days = days.withColumn("too_early", since - F.col("day_start")).where(too_early <= hours(len(HOURS)))
-    return _hourly(days).where(is_valid & (hours(F.col("hora")) >= too_early)).drop("too_early")
+    # Comparing offsets within the day spares every reading a date calculation.
+    min_offset = F.col("min_offset")
+    days = days.withColumn("min_offset", since - F.col("day_start")).where(min_offset <= hours(len(HOURS)))
+    return _hourly(days).where(is_valid & (hours(F.col("hora")) >= min_offset)).drop("min_offset")
 
 
 def fold_into_days(hourly: DataFrame, keys: Sequence[str], values: Sequence[str], name: str) -> DataFrame:
@@ -79,13 +82,25 @@ def first_valid_rows(wide: DataFrame) -> DataFrame:
     firsts = ", ".join(f"min(row_id) FILTER (WHERE flags[{hour - 1}] = '{VALID_FLAG}')" for hour in HOURS)
     return (
         pack_hours(wide)
-        .groupBy(*SERIES_DAY)
+        .groupBy(*snapshot_scope(wide), *SERIES_DAY)
         .agg(F.expr(f"array({firsts})").alias("first_valid"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
         .drop("copies")
     )
 
 
+def without_repeats(wide: DataFrame) -> DataFrame:
+    """Take the flag off each hour that an earlier row has as valid, leaving one valid reading for each hour."""
+    repeated_days = materialize(first_valid_rows(wide))
+    flags = ", ".join(f"if(first_valid[{hour - 1}] < row_id, NULL, flags[{hour - 1}])" for hour in HOURS)
+    return (
+        pack_hours(wide)
+        .join(repeated_days, [*snapshot_scope(wide), *SERIES_DAY], "left")
+        .withColumn("flags", F.expr(f"if(first_valid IS NULL, flags, array({flags}))"))
+        .drop("first_valid")
+    )
+
+
 def live_cutoff(live_hours: int = LIVE_HOURS) -> Column:
     """The oldest time that a row's own snapshot still counts as live."""
     return F.col("snapshot_ts") - hours(live_hours)

@@ -51,7 +51,7 @@ def clean_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_readings(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The history reduced to one usable row for each series and hour."""
-    return usable_readings(Inputs(spark, data_dir).history(as_of).dataset()).drop("described")
+    return usable_readings(Inputs(spark, data_dir).history(as_of).first_readings()).drop("described")
 
 
 def upsert_live_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,7 +86,7 @@ def reading_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str, min_hours: int = quality.STUCK_HOURS) -> DataFrame:
     """The stretches in which an archived series repeats one value for half a day or more."""
-    return quality.stuck_runs(readings.valid_readings(Inputs(spark, data_dir).days("air_archive")), min_hours)
+    return quality.stuck_runs(Inputs(spark, data_dir).days("air_archive"), min_hours)
 
 
 def weather_coverage(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -34,7 +34,7 @@ def rolling_features(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 
 def build_features(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The complete feature rows of every series in the six-month history."""
-    return features.build_features(Inputs(spark, data_dir).history(as_of).dataset())
+    return features.build_features(Inputs(spark, data_dir).history(as_of).first_readings())
 
 
 def live_features(spark: SparkSession, data_dir: str) -> DataFrame:

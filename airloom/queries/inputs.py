@@ -4,10 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airloom.domain import HISTORY_MONTHS
+from airloom.domain import HISTORY_MONTHS, TARGET_CODE
 from airloom.operators import catalogs
 from airloom.operators.datasets import FEED_NAMES, Feeds, History
-from airloom.operators.features import build_features, of_series
+from airloom.operators.features import build_features
 from airloom.operators.readings import pack_hours
 from airloom.plans.workspace import Workspace
 from airloom.sources.scratch import scratch_folder
@@ -48,7 +48,7 @@ class Inputs(Tables):
 
     def target_features(self, as_of: datetime) -> DataFrame:
         """The history's feature rows for the code that models predict."""
-        return build_features(of_series(self.history(as_of).dataset()))
+        return build_features(self.history(as_of).first_readings(TARGET_CODE))
 
 
 def workspace_at(spark: SparkSession, out_dir: str | None, models_dir: str | None = None) -> Workspace:

@@ -5,12 +5,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.domain import SERIES, TRAFFIC_SUMS
+from airloom.domain import SERIES, TARGET_CODE, TRAFFIC_SUMS
 from airloom.functions.times import months_before
 from airloom.models import evaluation, pooled
 from airloom.models.gap_filling import fill_gaps
 from airloom.models.scoring import predict
-from airloom.models.selection import LOCAL, MODEL_KEY, PUBLISHED, active_forests, forests_of, with_deployed_model
+from airloom.models.selection import (
+    LOCAL,
+    MODEL_KEY,
+    PUBLISHED,
+    active_forests,
+    active_models,
+    forests_of,
+    with_deployed_model,
+)
 from airloom.models.training import fit_forests, holdout_predictions
 from airloom.operators.datasets import hourly_dataset
 from airloom.operators.features import build_features, chronological_split, of_series, usable_readings
@@ -50,7 +58,9 @@ def train_station_models(spark: SparkSession, data_dir: str, as_of: datetime = A
 def score_station_models(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Backfill six months of predictions with each series' active model."""
     inputs = Inputs(spark, data_dir)
-    return predict(build_features(inputs.history(as_of).dataset()), active_forests(inputs["station_models"]))
+    models = inputs["station_models"]
+    served = inputs.history(as_of).first_readings().join(active_models(models), SERIES, "left_semi")
+    return predict(build_features(served), active_forests(models))
 
 
 def score_as_deployed(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -113,5 +123,5 @@ def traffic_feature_trial(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_series_gaps(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Estimate the readings in gaps of up to a day with the station's active model."""
     inputs = Inputs(spark, data_dir)
-    usable = usable_readings(of_series(inputs.history(as_of).dataset()))
+    usable = usable_readings(inputs.history(as_of).first_readings(TARGET_CODE))
     return fill_gaps(usable, active_forests(of_series(inputs["station_models"]))).drop("magnitud")

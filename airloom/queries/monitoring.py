@@ -86,7 +86,7 @@ def network_alert_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alerts_with_weather(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each alerting hour beside its archived reading and weather."""
-    dataset = Inputs(spark, data_dir).history(as_of).dataset()
+    dataset = Inputs(spark, data_dir).history(as_of).first_readings()
     return alerts.alerts_with_weather(anomaly_flags(spark, data_dir), dataset)
 
 
