@@ -47,6 +47,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.floor((end - start).cast("decimal(20,6)")).cast("bigint")
 
 
+def as_instant(ts: Column) -> Column:
+    """A naive time, to the second, as the instant that reads the same in UTC. Watermarks need that type."""
+    return F.timestamp_seconds((ts - naive(datetime(1970, 1, 1))).cast("bigint"))
+
+
 def header_hour(text: Column) -> Column:
     """The hour of a traffic header like ``31/03/2026 8:02:11``, or null if it is no such time."""
     return _rearranged_time(text, _HEADER_TIME, "$3-$2-$1 $4:00:00")

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that do the hourly work as data arrives.
 
-Lateness is measured against each row's own snapshot, and readings may be dated in the future. A watermark
-on their time would let one such reading expire all others, so most jobs keep their state in small tables
-beside their output. Batches are aggregated before they meet that state, which takes care of hot keys.
+State that can expire is kept by Spark under a watermark. Figures that a row may change however late it comes
+are kept in the output table itself, and each micro-batch is merged into the days that it touches. Either
+way rows are aggregated before they meet the state, which takes care of hot keys.
 """

@@ -1,10 +1,12 @@
 """Streams of air and weather readings."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airloom.domain import SERIES_HOUR, WEATHER, WEATHER_CODES
-from airloom.functions.times import naive, with_date
+from airloom.domain import LIVE_HOURS, SERIES, SERIES_HOUR, WEATHER, WEATHER_CODES
+from airloom.functions.times import hours, naive, with_date
 from airloom.operators.features import WARM_UP_ROWS, in_time_order, with_earlier_values
 from airloom.operators.readings import (
     SERIES_DAY,
@@ -16,12 +18,15 @@ from airloom.operators.readings import (
 )
 from airloom.operators.weather import weather_readings
 from airloom.plans.workspace import Workspace
+from airloom.session import task_count
 from airloom.sources.landed import AIR_MEASURE, WEATHER_MEASURE, ParsedFiles, spread_files
 from airloom.sources.scratch import materialize
-from airloom.sources.tables import spread_over_cores
-from airloom.streaming.job import FirstArrivals, StreamJob, lacks_batch, oldest_open_hour
+from airloom.streaming.first_arrivals import FirstArrivals
+from airloom.streaming.job import StreamJob, lacks_batch
 
 _KEY = "estacion bigint, magnitud int, ts timestamp_ntz"
+# Copies of a day meet in one task and are combined there, but only within blocks of 2**16 loaded rows.
+_BLOCK_BITS = 16
 
 
 class Ingest(StreamJob):
@@ -48,67 +53,69 @@ class Ingest(StreamJob):
 
 
 def _days(feed: DataFrame) -> DataFrame:
-    """What the jobs need of a wide feed. Columns are not pruned from within a micro-batch."""
-    return pack_hours(feed).select("row_id", "snapshot_ts", *SERIES_DAY, "raw_values", "flags")
+    """A wide feed shared among the cores, since a snapshot may come as a single file."""
+    days = pack_hours(feed).select("row_id", "snapshot_ts", *SERIES_DAY, "raw_values", "flags")
+    return days.repartition(task_count(feed.sparkSession), *SERIES_DAY, F.shiftright("row_id", _BLOCK_BITS))
+
 
+class _AirArrivals(FirstArrivals):
+    """The air readings, each as the first snapshot that holds it as valid and live has it."""
 
-def _live_readings(batch: DataFrame) -> DataFrame:
-    readings = valid_readings(spread_over_cores(batch), live_cutoff())
-    return readings.select(*SERIES_HOUR, "valor", "snapshot_ts", "row_id")
+    def __init__(self, air_feed: DataFrame, workspace: Workspace):
+        readings = valid_readings(_days(air_feed), live_cutoff())
+        rows = readings.select(*SERIES_HOUR, "valor", "snapshot_ts", "row_id")
+        super().__init__(air_feed, rows, SERIES, "ts", workspace)
 
 
-class FirstReadings(StreamJob):
-    """Emits each air reading once, as the first snapshot that holds it as valid and live has it."""
+class FirstReadings(_AirArrivals):
+    """Emits each air reading once. Later revisions and withdrawals change nothing."""
 
     name = "first_readings"
 
     def __init__(self, air_feed: DataFrame, workspace: Workspace):
-        super().__init__(_days(air_feed), workspace)
+        super().__init__(air_feed, workspace)
         self._readings = self.table("readings", f"{_KEY}, valor double, snapshot_ts timestamp_ntz")
-        self._arrivals = FirstArrivals(self.table("seen", _KEY), SERIES_HOUR)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        new_rows = self._arrivals.new_rows(_live_readings(batch))
+    def on_arrival(self, rows: DataFrame, newest_snapshot: datetime, batch_id: int) -> None:
         if lacks_batch(self._readings, batch_id):
-            self._readings.append(new_rows, batch=batch_id)
-        self._arrivals.remember(new_rows, batch_id)
+            self._readings.append(rows, batch=batch_id)
 
     def result(self) -> DataFrame:
         return self._readings.read()
 
 
-class SeriesFeatures(StreamJob):
+class SeriesFeatures(_AirArrivals):
     """Keeps lag and rolling features current, correcting the rows after a reading that comes late.
 
-    Its state is the tail of each series: the hours that can still change and the 24 rows before them.
+    It stores the tail of each series: the hours that can still change and the 24 rows before them, which may
+    be of any age.
     """
 
     name = "series_features"
     _VALUES = ["valor", "valor_lag1", "valor_lag24", "valor_roll24", "valor_std24"]
 
     def __init__(self, air_feed: DataFrame, workspace: Workspace):
-        super().__init__(_days(air_feed), workspace)
+        super().__init__(air_feed, workspace)
         values = ", ".join(f"{name} double" for name in self._VALUES)
         self._features = self.table("features", f"{_KEY}, {values}, ts_date date", partition_by="ts_date")
         self._tails = self.table("tails", f"{_KEY}, valor double")
-        self._arrivals = FirstArrivals(self.table("seen", _KEY), SERIES_HOUR)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        new_rows = self._arrivals.new_rows(_live_readings(batch))
-        if lacks_batch(self._tails, batch_id) and (oldest := oldest_open_hour(new_rows)):
-            usable = new_rows.where(F.col("valor") >= 0).select(*SERIES_HOUR, "valor", F.lit(True).alias("is_new"))
-            series = usable.unionByName(self._tails.read().withColumn("is_new", F.lit(False)))
-            order = in_time_order(series)
-            marks = {
-                "changed": F.some("is_new").over(order.rowsBetween(-WARM_UP_ROWS, 0)),
-                "in_tail": F.coalesce(F.lead("ts", WARM_UP_ROWS).over(order) >= naive(oldest), F.lit(True)),
-            }
-            rows = materialize(with_earlier_values(series.withColumns(marks)))
-            if lacks_batch(self._features, batch_id):
-                changed = rows.where("changed").select(*SERIES_HOUR, *self._VALUES)
-                self._features.upsert(with_date(changed), SERIES_HOUR, batch=batch_id)
-            self._tails.replace(rows.where("in_tail").select(*SERIES_HOUR, "valor"), batch=batch_id)
-        self._arrivals.remember(new_rows, batch_id)
+    def on_arrival(self, rows: DataFrame, newest_snapshot: datetime, batch_id: int) -> None:
+        if not lacks_batch(self._tails, batch_id):
+            return
+        usable = rows.where(F.col("valor") >= 0).select(*SERIES_HOUR, "valor", F.lit(True).alias("is_new"))
+        series = self._tails.read().withColumn("is_new", F.lit(False)).unionByName(usable)
+        order = in_time_order(series)
+        oldest_open = naive(newest_snapshot) - hours(LIVE_HOURS)
+        marks = {
+            "changed": F.some("is_new").over(order.rowsBetween(-WARM_UP_ROWS, 0)),
+            "in_tail": F.coalesce(F.lead("ts", WARM_UP_ROWS).over(order) >= oldest_open, F.lit(True)),
+        }
+        series = materialize(with_earlier_values(series.withColumns(marks)))
+        if lacks_batch(self._features, batch_id):
+            changed = series.where("changed").select(*SERIES_HOUR, *self._VALUES)
+            self._features.upsert(with_date(changed), SERIES_HOUR, batch=batch_id)
+        self._tails.replace(series.where("in_tail").select(*SERIES_HOUR, "valor"), batch=batch_id)
 
     def result(self) -> DataFrame:
         return self._features.read().drop("ts_date")
@@ -133,7 +140,7 @@ class CurrentWeather(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         by_code = (
-            weather_readings(spread_over_cores(batch), live_cutoff())
+            weather_readings(batch, live_cutoff())
             .groupBy(*self._KEYS, "magnitud")
             .agg(F.max(F.when(F.col("valor").isNotNull(), versioned_value())).alias("source"))
         )

@@ -1,5 +1,7 @@
 """The stream of traffic readings."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,30 +11,28 @@ from airloom.operators.readings import live_cutoff
 from airloom.operators.traffic import traffic_readings, weighted_traffic
 from airloom.plans.workspace import Workspace
 from airloom.sources.scratch import materialize
-from airloom.streaming.job import FirstArrivals, StreamJob, lacks_batch
+from airloom.streaming.first_arrivals import FirstArrivals
+from airloom.streaming.job import lacks_batch
 
 
-class TrafficHistory(StreamJob):
+class TrafficHistory(FirstArrivals):
     """Accumulates each station's weighted traffic by the hour, counting a sensor's first row for an hour."""
 
     name = "traffic_history"
 
     def __init__(self, traffic_feed: DataFrame, stations: DataFrame, sensors: DataFrame, workspace: Workspace):
-        is_live = F.col("idelem").isNotNull() & (F.col("fecha") >= live_cutoff())
-        super().__init__(traffic_readings(traffic_feed).where(is_live), workspace)
+        live = traffic_readings(traffic_feed).where(F.col("idelem").isNotNull() & (F.col("fecha") >= live_cutoff()))
+        super().__init__(traffic_feed, live, ["idelem"], "fecha", workspace)
         self._stations, self._sensors = stations, sensors
         sums = ", ".join(f"{name} double" for name in TRAFFIC_SUMS)
         schema = f"estacion bigint, fecha timestamp_ntz, n_sensors bigint, {sums}, ts_date date"
         self._features = self.table("features", schema, partition_by="ts_date")
-        self._arrivals = FirstArrivals(self.table("seen", "idelem bigint, fecha timestamp_ntz"), ["idelem", "fecha"])
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        new_rows = self._arrivals.new_rows(batch)
+    def on_arrival(self, rows: DataFrame, newest_snapshot: datetime, batch_id: int) -> None:
         if lacks_batch(self._features, batch_id):
-            sums = weighted_traffic(new_rows.drop("snapshot_ts"), self._stations, self._sensors)
+            sums = weighted_traffic(rows.drop("snapshot_ts"), self._stations, self._sensors)
             sums = materialize(with_date(sums.withColumnRenamed("n_readings", "n_sensors"), "fecha"))
             self._features.merge(sums, _add_up, batch=batch_id)
-        self._arrivals.remember(new_rows, batch_id)
 
     def result(self) -> DataFrame:
         return self._features.read().drop("ts_date")

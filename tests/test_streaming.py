@@ -122,10 +122,14 @@ def test_late_and_future_readings_with_state_that_stays_small(spark, small_dir,
     deliveries.deliver("air_feed", snapshot(480, {19: {1: "2"}, 400: {1: "7"}}))
     feed = Inputs(spark, deliveries.data_dir).stream("air_feed", files_per_batch=1)
 
-    emitted = FirstReadings(feed, workspace).catch_up()
+    job = FirstReadings(feed, workspace)
+    query = job.start()
+    query.awaitTermination()
+    emitted = job.result()
     assert_same_rows(emitted, sql_result("stream_dedup_late", deliveries.data_dir))
     assert_same_rows(emitted.where("valor >= 90").select("ts"), [(at(5),)])
-    assert workspace.table("first_readings/seen").read().count() == 2
+    # What is left is the last snapshot's time, its own reading and the future one.
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
 
     features = SeriesFeatures(feed, workspace).catch_up()
     assert_same_rows(features, sql_result("stream_series_features", deliveries.data_dir))
