@@ -100,7 +100,7 @@ def compact_prediction_log(spark: SparkSession, data_dir: str, out_dir: str | No
 def prediction_sql_table(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Append the log to the dashboard's SQL table at a JDBC ``url``, and read the table back.
 
-    Without a URL it uses an in-memory database that only this process sees.
+    Without a URL it uses an embedded database that only this process sees.
     """
     table = PredictionSqlTable(spark, url) if url else PredictionSqlTable.in_process(spark)
     table.append(Inputs(spark, data_dir)["prediction_log"])
