@@ -42,10 +42,13 @@ def predict(
 def predict_with_one(features: DataFrame, forest: DataFrame) -> DataFrame:
     """Score all rows with a single model, by sending a copy of it to each shard of the rows."""
     shards = features.count() // _ROWS_PER_SHARD + 1
-    numbers = features.sparkSession.range(shards).select(F.col("id").alias("shard"))
-    # Joining on the part number lets many tasks make the copies.
-    parts = [part for (part,) in forest.select("part").collect()]
-    copies = numbers.withColumn("part", F.explode(F.lit(parts).cast("array<int>"))).join(forest, "part")
+    makers = min(shards, features.sparkSession.sparkContext.defaultParallelism)
+    # The model is copied in two steps, so that no single task has to make all the copies.
+    copies = (
+        forest.withColumn("maker", F.explode(F.sequence(F.lit(0), F.lit(makers - 1))))
+        .repartitionById(makers, "maker")
+        .withColumn("shard", F.explode(F.sequence(F.col("maker").cast("bigint"), F.lit(shards - 1), F.lit(makers))))
+    )
     return predict(features.withColumn("shard", F.pmod(F.xxhash64(*SERIES_HOUR), shards)), copies, ["shard"])
 
 

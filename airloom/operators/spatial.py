@@ -1,7 +1,6 @@
 """Exact spatial joins as equi-joins on grid cells. Both sides have positions ``st_x`` and ``st_y``."""
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +14,8 @@ _WORLD_M = 2.0**26
 _CUTS = 8
 _DEEPEST_LEVEL = 18
 CELL_CAPACITY = 256
+# A site or a box takes under 100 bytes, so this many of them can be sent to every executor.
+BROADCAST_ENTRIES = 200_000
 
 
 def radius_join(points: DataFrame, sites: DataFrame, radius_m: float, scope: Sequence[str] = ()) -> DataFrame:
@@ -49,6 +50,7 @@ def nearest_join(
     site_id: str,
     scope: Sequence[str] = (),
     cell_capacity: int = CELL_CAPACITY,
+    broadcast_entries: int = BROADCAST_ENTRIES,
 ) -> DataFrame:
     """Find each point's nearest site within its ``scope``, however far; ties go to the lowest id.
 
@@ -57,12 +59,24 @@ def nearest_join(
     still hold its nearest site, so neither dense clusters nor empty land make it meet all sites.
     """
     spots = materialize(sites.groupBy(*scope, "st_x", "st_y").agg(F.min(site_id).alias(site_id)))
+    n_spots, most_in_a_scope = spots.groupBy(*scope).count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+    grids = _grids_to_visit(spots, scope, cell_capacity) if most_in_a_scope > cell_capacity else {}
+
+    def in_cells(search: DataFrame, contents: DataFrame, n_entries: int) -> DataFrame:
+        keys = [*scope, "cell"]
+        if n_entries <= broadcast_entries:
+            return search.join(F.broadcast(contents), keys)
+        return look_up(search, contents, keys)
+
+    # A point is a few bytes but much arithmetic, so the cores and not the size decide on the tasks.
     search = points.select(*scope, point_id, "st_x", "st_y", _cell(0).alias("cell"))
-    levels = _search_levels(spots, scope, cell_capacity)
-    for coarse, fine in pairwise(levels):
-        search = _descend(search, _boxes(spots, scope, coarse, fine), scope, point_id)
+    search = search.repartition(points.sparkSession.sparkContext.defaultParallelism, *scope, point_id)
+    level = 0
+    for finer, n_cells in grids.items():
+        search = _descend(in_cells(search, _boxes(spots, scope, level, finer), n_cells), scope, point_id)
+        level = finer
 
-    members = spots.groupBy(*scope, _cell(levels[-1]).alias("cell")).agg(
+    members = spots.groupBy(*scope, _cell(level).alias("cell")).agg(
         F.collect_list(F.struct("st_x", "st_y", site_id)).alias("members")
     )
     offers = F.transform(
@@ -70,7 +84,7 @@ def nearest_join(
         lambda site: F.struct(_distance_to(site.st_x, site.st_y).alias("dist_m"), site[site_id].alias(site_id)),
     )
     return (
-        look_up(search, members, [*scope, "cell"])
+        in_cells(search, members, n_spots)
         .select(*scope, point_id, F.array_min(offers).alias("best"))
         .groupBy(*scope, point_id)
         .agg(F.min("best").alias("best"))
@@ -87,10 +101,11 @@ def _cell(level: Column | int) -> Column:
     return F.struct(*[F.floor((F.col(axis) + _WORLD_M / 2) / width).alias(axis) for axis in ("st_x", "st_y")])
 
 
-def _search_levels(spots: DataFrame, scope: Sequence[str], capacity: int) -> list[int]:
-    """The levels to visit: from 0 to the first whose cells all fit, past those with too few cells to matter."""
-    if spots.groupBy(*scope).count().where(F.col("count") > capacity).isEmpty():
-        return [0]
+def _grids_to_visit(spots: DataFrame, scope: Sequence[str], capacity: int) -> dict[int, int]:
+    """The levels to descend through, each with its number of occupied cells.
+
+    The first is the finest that a point can still search whole, and the last the first whose cells all fit.
+    """
     grids = (
         spots.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(_DEEPEST_LEVEL))))
         .groupBy("level", *scope, _cell(F.col("level")))
@@ -98,12 +113,12 @@ def _search_levels(spots: DataFrame, scope: Sequence[str], capacity: int) -> lis
         .groupBy("level", *scope)
         .agg(F.max("count").alias("fullest"), F.count("*").alias("cells"))
         .groupBy("level")
-        .agg(F.max("fullest").alias("fullest"), F.max("cells").alias("cells"))
+        .agg(F.max("fullest").alias("fullest"), F.max("cells").alias("cells"), F.sum("cells").alias("total"))
         .collect()
     )
     last = min((grid.level for grid in grids if grid.fullest <= capacity), default=_DEEPEST_LEVEL)
     first = max((grid.level for grid in grids if grid.cells <= capacity and grid.level <= last), default=1)
-    return [0, *range(first, last + 1)]
+    return {grid.level: grid.total for grid in sorted(grids) if first <= grid.level <= last}
 
 
 def _boxes(spots: DataFrame, scope: Sequence[str], coarse: int, fine: int) -> DataFrame:
@@ -122,8 +137,8 @@ def _boxes(spots: DataFrame, scope: Sequence[str], coarse: int, fine: int) -> Da
     )
 
 
-def _descend(search: DataFrame, boxes: DataFrame, scope: Sequence[str], point_id: str) -> DataFrame:
-    """Replace each of a point's cells by those within it that begin no farther away than some known site."""
+def _descend(search: DataFrame, scope: Sequence[str], point_id: str) -> DataFrame:
+    """Replace each of a point's cells by those of its ``boxes`` that begin no farther away than some known site."""
     x, y, zero = F.col("st_x"), F.col("st_y"), F.lit(0.0)
 
     def gap(box: Column) -> Column:
@@ -132,8 +147,7 @@ def _descend(search: DataFrame, boxes: DataFrame, scope: Sequence[str], point_id
     reach = F.array_min(F.transform("boxes", lambda box: _distance_to(box.west, box.westmost_y)))
     point = [*scope, point_id, "st_x", "st_y"]
     return (
-        look_up(search, boxes, [*scope, "cell"])
-        .withColumn("reach", reach)
+        search.withColumn("reach", reach)
         .select(*point, "reach", F.explode(F.filter("boxes", lambda box: gap(box) <= F.col("reach"))).alias("box"))
         .withColumn("reach", F.min("reach").over(Window.partitionBy(*scope, point_id)))
         .where(gap(F.col("box")) <= F.col("reach"))

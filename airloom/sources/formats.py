@@ -98,7 +98,7 @@ def _csv_fields(line: Column) -> Column:
         inside = F.replace(F.regexp_replace(field, _CSV_QUOTED, "$1"), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inside).otherwise(field)
 
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({_CSV_FIELD});"), 1)
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(f";({_CSV_FIELD})"), 1)
     return F.when(line.contains('"'), F.transform(with_quotes, unquoted)).otherwise(F.split(line, ";"))
 
 

@@ -29,7 +29,7 @@ AWKWARD_PAYLOADS = {
         "",
     ],
     ("air", "stations"): [
-        'CODIGO_CORTO;ESTACION;LATITUD\n1;"a;b ""c""";40,5\n2;"two\nlines";x\n3;5" pipe;1\n4;"";2\n5;"cut sh',
+        'CODIGO_CORTO;ESTACION;LATITUD\n1;"a;b ""c""";40,5\n2;"two\nlines";x\n3;5" pipe;1\n4;"";2\n5;"cut;40',
         'CODIGO_CORTO;ESTACION\n6;"' + 'long ""name"" ' * 4000 + '"\n',
     ],
     ("meteo", "stations"): [

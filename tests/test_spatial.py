@@ -41,12 +41,12 @@ def test_radius_join_finds_each_pair_once(spark):
     assert_same_rows(pairs.drop("st_x", "st_y"), expected)
 
 
-@pytest.mark.parametrize("capacity", [1000, 60, 3])
-def test_nearest_join_is_exact_at_any_depth(spark, capacity):
+@pytest.mark.parametrize("limits", [(1000, 1000), (1000, 0), (60, 1000), (3, 50)])
+def test_nearest_join_is_exact_at_any_depth_with_or_without_broadcasts(spark, limits):
     points, sites = scattered(3, 300), scattered(4, 400)
     points += [(0, 1000, 50.0, 50.0), (7, 1001, 0.0, 0.0)]
     expected = [(*key, *reversed(min(offers))) for key, offers in distances(points, sites).items() if offers]
-    found = nearest_join(frame(spark, POINTS, points), frame(spark, SITES, sites), "point", "site", ["zone"], capacity)
+    found = nearest_join(frame(spark, POINTS, points), frame(spark, SITES, sites), "point", "site", ["zone"], *limits)
     assert_same_rows(found, expected)
 
 
