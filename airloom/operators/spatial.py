@@ -68,9 +68,10 @@ def nearest_join(
             return search.join(F.broadcast(contents), keys)
         return look_up(search, contents, keys)
 
-    # A point is a few bytes but much arithmetic, so the cores and not the size decide on the tasks.
+    # A point is a few bytes but much arithmetic, so the cores and not the size decide on the tasks. Spark
+    # would drop a repartition by hash if the points had just been grouped by the same keys.
     search = points.select(*scope, point_id, "st_x", "st_y", _cell(0).alias("cell"))
-    search = search.repartition(points.sparkSession.sparkContext.defaultParallelism, *scope, point_id)
+    search = search.repartitionByRange(points.sparkSession.sparkContext.defaultParallelism, *scope, point_id)
     level = 0
     for finer, n_cells in grids.items():
         search = _descend(in_cells(search, _boxes(spots, scope, level, finer), n_cells), scope, point_id)

@@ -21,31 +21,39 @@ class Workspace:
     models_dir: str | None = None
 
     def path(self, name: str) -> str:
+        """A location inside the folder."""
         return f"{self.root}/{name}"
 
     def table(self, name: str, schema: str | None = None, partition_by: str | None = None) -> PublishedTable:
+        """A table inside the folder. With a ``schema`` it can be read before anything is written."""
         return PublishedTable(self.spark, self.path(name), schema, partition_by)
 
     @property
     def raw_archive(self) -> RawArchive:
+        """The fetched files, unchanged."""
         return RawArchive(self.spark, self.path("raw"))
 
     @property
     def unreadable_files(self) -> PublishedTable:
+        """The fetched files that could not be parsed, and why."""
         return self.table("unreadable_files", UNREADABLE_SCHEMA)
 
     @property
     def datasets(self) -> SnapshotDatasets:
+        """Each snapshot's air readings with weather and traffic."""
         return SnapshotDatasets(self.spark, self.path("hourly_datasets"))
 
     @property
     def history(self) -> PublishedTable:
+        """The dataset that retraining starts from."""
         return self.table("historical_dataset")
 
     @property
     def registry(self) -> ModelRegistry:
+        """The model of each series."""
         return ModelRegistry(self.spark, self.models_dir or self.path("models"))
 
     @property
     def log(self) -> PredictionLog:
+        """The predictions made so far."""
         return PredictionLog(self.spark, self.path("predictions"))

@@ -46,7 +46,7 @@ def clean_weather_history(spark: SparkSession, data_dir: str, as_of: datetime =
 def clean_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every traffic reading, typed and with its sensor's details."""
     inputs = Inputs(spark, data_dir)
-    return traffic.clean_traffic(traffic.traffic_readings(inputs["traffic_feed"]), inputs.traffic_sites())
+    return traffic.clean_traffic(inputs.traffic_readings(), inputs.traffic_sites())
 
 
 def dedup_readings(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -112,4 +112,4 @@ def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many traffic sensors report, and how many work, in each hour."""
-    return sketches.active_sensors(traffic.traffic_readings(Inputs(spark, data_dir)["traffic_feed"]))
+    return sketches.active_sensors(Inputs(spark, data_dir).traffic_readings())

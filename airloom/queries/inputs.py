@@ -9,6 +9,7 @@ from airloom.operators import catalogs
 from airloom.operators.datasets import FEED_NAMES, Feeds, History
 from airloom.operators.features import build_features
 from airloom.operators.readings import pack_hours
+from airloom.operators.traffic import traffic_readings
 from airloom.plans.workspace import Workspace
 from airloom.sources.scratch import scratch_folder
 from airloom.sources.tables import Tables, spread_over_cores
@@ -24,25 +25,36 @@ class Inputs(Tables):
         """One of the four wide tables, ready to be unpivoted."""
         return spread_over_cores(pack_hours(self[name]))
 
+    def traffic_readings(self) -> DataFrame:
+        """The traffic feed, typed."""
+        return traffic_readings(self["traffic_feed"])
+
     def air_sites(self) -> DataFrame:
+        """The entries of the air catalogue."""
         return catalogs.air_sites(self["air_stations"])
 
     def weather_sites(self) -> DataFrame:
+        """The entries of the weather catalogue."""
         return catalogs.weather_sites(self["weather_stations"])
 
     def traffic_sites(self) -> DataFrame:
+        """The entries of the traffic catalogue."""
         return catalogs.traffic_sites(self["traffic_sensors"])
 
     def sites(self) -> catalogs.Sites:
+        """The entries of all three catalogues."""
         return catalogs.Sites.from_catalogs(self["air_stations"], self["weather_stations"], self["traffic_sensors"])
 
     def feeds(self) -> Feeds:
+        """The three live feeds."""
         return Feeds(self.days("air_feed"), self.days("weather_feed"), self["traffic_feed"])
 
-    def feed_streams(self, files_per_batch: int | None = None) -> Feeds:
-        return Feeds(*[self.stream(f"{name}_feed", files_per_batch) for name in FEED_NAMES])
+    def feed_streams(self) -> Feeds:
+        """The three live feeds as streams."""
+        return Feeds(*[self.stream(f"{name}_feed") for name in FEED_NAMES])
 
     def history(self, as_of: datetime, months: int = HISTORY_MONTHS) -> History:
+        """The archived months before ``as_of``."""
         archives = self.days("air_archive"), self.days("weather_archive")
         return History(*archives, self.air_sites(), self.weather_sites(), as_of, months)
 

@@ -21,6 +21,7 @@ class Folder:
         return f"{self.uri}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether there is a file or subfolder of this name."""
         return self._fs.exists(self._path(self / name))
 
     def glob(self, pattern: str) -> list[str]:
@@ -44,6 +45,7 @@ class Folder:
         writer.parquet(self.uri, mode="append", partitionBy=list(partition_by))
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._fs.open(self._path(self / name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -51,6 +53,7 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Create a small file; it must not exist yet."""
         stream = self._fs.create(self._path(self / name), False)
         try:
             stream.write(text.encode())
@@ -79,6 +82,7 @@ class TemporaryFolder:
         fs.deleteOnExit(path)
 
     def discard(self) -> None:
+        """Remove the folder now, not when the application ends."""
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
 

@@ -44,6 +44,7 @@ class Layout:
     tolerates_bad_bytes: bool = False
 
     def applies(self) -> Column:
+        """Holds for the landed files that have this layout."""
         return (F.col("category") == self.category) & (F.col("kind") == self.kind)
 
 

@@ -26,6 +26,7 @@ class PredictionLog:
         self._table = PublishedTable(spark, location, schema, partition_by="ts_date")
 
     def read(self) -> DataFrame:
+        """Every logged row."""
         return self._table.read().drop("ts_date")
 
     def start_from(self, earlier_log: DataFrame) -> None:
@@ -49,5 +50,9 @@ class PredictionLog:
         self._append(marked.where("is_new"))
         return marked.drop("ts_date")
 
+    def compact(self) -> None:
+        """Gather the many small folders that hourly appends leave; the rows stay as they are."""
+        self._table.compact()
+
     def _append(self, rows: DataFrame) -> None:
         self._table.append(rows.select(*LOG_COLUMNS, "model_id", "ts_date"))

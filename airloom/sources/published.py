@@ -8,6 +8,7 @@ deleted, which also lets readers finish on the state they started with. A store
 import bisect
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,7 +116,7 @@ class PublishedTable(Store):
         name = self._write(rows.hint("rebalance", column) if column and self._gather else rows, column)
         written = self._folder.glob(f"{name}/{column}=*") if column else [name]
         kept = sorted(set(self._folders()) - set(self._folders(partitions)))
-        self.record(folders=kept + written, last_written=written, schema=rows.schema.jsonValue(), **notes)
+        self.record(folders=kept + written, schema=rows.schema.jsonValue(), **{"last_written": written} | notes)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes) -> None:
         """Rewrite the partitions that ``changes`` fall into as ``combine(stored rows, changes)``."""
@@ -126,12 +127,19 @@ class PublishedTable(Store):
         """Add rows in the place of any stored ones with the same keys."""
         self.merge(changes, lambda stored, new: stored.join(new, keys, "left_anti").unionByName(new), **notes)
 
+    def compact(self) -> None:
+        """Rewrite each partition that appends have spread over several folders as one."""
+        partitions = None
+        if self._partition_by:
+            partitions = [name for name, count in Counter(map(_partition, self._folders())).items() if count > 1]
+        self.replace(self.read(partitions), partitions, last_written=self.notes().get("last_written", []))
+
     def _folders(self, partitions: Iterable[str] | None = None) -> list[str]:
         folders = self.notes().get("folders", [])
         if partitions is None:
             return folders
         wanted = set(partitions)
-        return [name for name in folders if name.rpartition("=")[2] in wanted]
+        return [name for name in folders if _partition(name) in wanted]
 
     def _read(self, folders: list[str]) -> DataFrame:
         return self._folder.read_parquet(folders, self._schema or StructType.fromJson(self._required("schema")))
@@ -152,5 +160,9 @@ class PublishedSet(Store):
         }
 
 
+def _partition(folder_name: str) -> str:
+    return folder_name.rpartition("=")[2]
+
+
 def _entry(number: int) -> str:
     return f"_journal/{number}.json"

@@ -39,6 +39,17 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert table.locations(["01"]) == untouched
 
 
+def test_compaction_gathers_folders_and_keeps_rows_and_notes(spark, workspace):
+    table, rows = workspace.table("rows", ROWS, partition_by="day"), [(1, "a", "01"), (2, "b", "02"), (2, "b", "02")]
+    for batch, row in enumerate(rows):
+        table.append(frame(spark, ROWS, [row]), batch=batch)
+    untouched = table.locations(["01"])
+    table.compact()
+    assert_same_rows(table.read(), rows)
+    assert_same_rows(table.last_written(), rows[2:])
+    assert (table.locations(["01"]), len(table.locations()), table.notes()["batch"]) == (untouched, 2, 2)
+
+
 def test_a_stop_leaves_the_earlier_table_and_its_readers_alone(spark, workspace):
     table = workspace.table("numbers")
     with pytest.raises(FileNotFoundError):
@@ -98,6 +109,7 @@ def test_the_log_takes_each_hour_once(spark, workspace):
         workspace.log.start_from(frame(spark, "prediction_log", earlier))
         marked = workspace.log.append_new(scored.withColumn("model_id", F.lit(2**40)))
         assert_same_rows(marked.where("is_new").select("ts"), new_hours)
+        workspace.log.compact()
         assert_same_rows(workspace.log.read().drop("model_id"), [*earlier, (1, 12, at(2), at(9), 6, 6)])
 
 
