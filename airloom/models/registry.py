@@ -58,10 +58,10 @@ class ModelRegistry(Store):
 
     def add_missing(self, models: DataFrame) -> None:
         """Give each series that has no model its active one among ``models``; touch no other."""
-        missing = active_models(models).join(self.entries(), SERIES, "left_anti")
-        described = materialize(_describe(models.join(missing, MODEL_KEY, "left_semi")))
-        if not described.isEmpty():
-            self.activate(described, self.stage(forests_of(models, described)))
+        missing = materialize(active_models(models).join(self.entries(), SERIES, "left_anti"))
+        if not missing.isEmpty():
+            files = models.join(missing, MODEL_KEY, "left_semi")
+            self.activate(_describe(files), self.stage(forests_of(files)))
 
     def stage(self, forests: DataFrame) -> StagedForests:
         """Write forests to their final place, from where they can be judged before ``activate``."""

@@ -15,6 +15,11 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One hourly run generates more classes than the default 100, and would compile them all again next time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Two days of the network's readings are too much streaming state for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

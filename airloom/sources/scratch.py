@@ -12,7 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airloom.sources.folder import Folder, TemporaryFolder
+from airloom.sources.folder import Folder, TemporaryFolder, escape_glob
 
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_in_scope", default=None)
 
@@ -37,11 +37,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.uri
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return them as a table without lineage."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once and return them as a table without lineage, in another session if one is given."""
+    spark = spark or rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 @contextmanager

@@ -43,7 +43,8 @@ class FirstArrivals(StreamJob):
         # The aggregation also emits the keys that were merely repeated; their first snapshot is an old one.
         if handled := self._progress.notes().get("snapshot"):
             batch = batch.where(F.col("snapshot_ts") > naive(datetime.fromisoformat(handled)))
-        rows = materialize(batch)
+        # A stateful stream's own session has adaptive execution off, and so would not split skewed joins.
+        rows = materialize(batch, self.workspace.spark)
         (newest,) = rows.agg(F.max("snapshot_ts")).first()
         if newest:
             self.on_arrival(rows, newest, batch_id)

@@ -16,8 +16,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # The tables hold the hour that this zone skips in spring, and no result may notice.
-        "spark.sql.session.timeZone": "Europe/Madrid",
-        "spark.driver.extraJavaOptions": "-Duser.timezone=Europe/Madrid",
+        "spark.sql.session.timeZone": "Europe/Paris",
+        "spark.driver.extraJavaOptions": "-Duser.timezone=Europe/Paris",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
