@@ -159,10 +159,10 @@ class History:
         return self._dataset_of(self.air_raw)
 
     def first_readings(self, code: int | None = None) -> DataFrame:
-        """The ``dataset``, of one code or all, with only the first reading of each hour and so no ``row_id``."""
+        """The ``dataset``, of one code or all, with only the first reading of each hour, marked ``is_first``."""
         air = self.air_raw if code is None else of_series(self.air_raw, code)
         days, _ = side_by_side(air.sparkSession, lambda: without_repeats(air), lambda: self._stations)
-        return self._dataset_of(days).drop("row_id")
+        return self._dataset_of(days).withColumn("is_first", F.lit(True))
 
     def row_counts(self) -> DataFrame:
         """The ``n_rows`` of each ``stage`` up to the dataset, counted without building any of them in full."""

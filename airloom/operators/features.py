@@ -47,14 +47,16 @@ def of_series(rows: DataFrame, code: int = TARGET_CODE, stations: Sequence[int]
 def usable_readings(dataset: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each hour's first reading in a dataset, provided that its values are sound.
 
-    The order matters: an hour whose first reading is a fault is lost even if a repeat is good. A dataset
-    without ``row_id`` has had its repeats removed already. The column ``described`` tells whether both
-    stations have a name and an altitude.
+    The order matters: an hour whose first reading is a fault is lost even if a repeat is good. If the dataset
+    marks its first readings with ``is_first``, they need no shuffle to be found. The column ``described``
+    tells whether both stations have a name and an altitude.
     """
     keys = [*snapshot_scope(dataset), *SERIES_HOUR]
     columns = [*keys, "valor", *WEATHER, *carry, "described"]
     rows = dataset.withColumn("described", present(_DESCRIPTIONS))
-    if "row_id" in rows.columns:
+    if "is_first" in rows.columns:
+        rows = rows.where("is_first")
+    else:
         rows = first_loaded(rows.select("row_id", *columns), keys)
     return rows.where(non_negative(_NEVER_NEGATIVE)).select(*columns)
 
@@ -82,7 +84,7 @@ def with_earlier_values(readings: DataFrame, also_previous: Sequence[str] = ())
     columns in ``also_previous`` get a lag of one row.
     """
     order = in_time_order(readings)
-    # NaN stands for "no such row" meanwhile: null checks on 24 lags make the code too long for the JIT.
+    # NaN stands for "no such row" meanwhile, which keeps a null check for every term out of the arithmetic.
     valor = F.coalesce("valor", F.lit(math.nan))
     earlier = {f"_back{lag}": F.lag(valor, lag, math.nan).over(order) for lag in range(1, WARM_UP_ROWS + 1)}
     previous = {f"{name}_lag1": F.lag(name).over(order) for name in also_previous}

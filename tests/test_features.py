@@ -22,6 +22,12 @@ def reading(hour: int, valor: float | None = 1, station: int = 1, **more) -> dic
     return key | described | dict.fromkeys(WEATHER, 1) | more
 
 
+def test_series_are_selected_by_code_and_station(spark):
+    rows = frame(spark, DATASET, [reading(1, station=4), reading(1, station=8), reading(1, station=8, magnitud=7)])
+    assert_same_rows(features.of_series(rows).select("estacion"), [(4,), (8,)])
+    assert_same_rows(features.of_series(rows, 12, stations=[8, 9]).select("estacion", "magnitud"), [(8, 12)])
+
+
 def test_the_first_reading_decides_even_if_it_is_a_fault(spark):
     rows = [reading(1, -1), reading(1, 5, row_id=1), reading(2, None), reading(2, 5, row_id=1)]
     rows += [reading(3, t=-3), reading(4, t=None), reading(5, p=-1), reading(6, hr=None)]
