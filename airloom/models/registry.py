@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from airloom.domain import SERIES
 from airloom.models.selection import MODEL_KEY, active_models, forests_of, preferred
+from airloom.models.trees import FOREST_TYPE
 from airloom.sources.published import Store
 from airloom.sources.scratch import materialize
-from airloom.sources.tables import TREES_TYPE
 
 _SCHEMAS = {
     "versions": (
         "estacion bigint, magnitud int, model_id bigint, origin string, saved_at timestamp_ntz, rmse double, "
         "n_trees int, n_nodes bigint, n_train bigint, active boolean"
     ),
-    "forests": f"estacion bigint, magnitud int, model_id bigint, part int, trees {TREES_TYPE}",
+    "forests": f"estacion bigint, magnitud int, model_id bigint, part int, forest {FOREST_TYPE}",
 }
 # One row is a whole forest, and a reader decodes a row group at once.
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 2**20), "parquet.page.size.row.check.min": "1"}

@@ -66,12 +66,13 @@ def apply_forests(
     def task(group: pa.Table, parts: pa.Table) -> pa.Table:
         if not group.num_rows or not parts.num_rows:
             return arrow_schema.empty_table()
-        forest = Forest.from_arrow(parts.sort_by("part")["trees"].combine_chunks().flatten())
+        forest = Forest.from_arrow(parts.sort_by("part")["forest"].combine_chunks())
         result = pa.table(work(group, forest))
         return result.append_column("model_id", pa.repeat(parts["model_id"][0], len(result))).cast(arrow_schema)
 
     # The aliases make these columns distinct from any that the rows took from the same table.
-    stored = forests.select(*[F.col(name).alias(name) for name in dict.fromkeys([*keys, "model_id", "part", "trees"])])
+    names = dict.fromkeys([*keys, "model_id", "part", "forest"])
+    stored = forests.select(*[F.col(name).alias(name) for name in names])
     return rows.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInArrow(task, result_type)
 
 

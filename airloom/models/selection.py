@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airloom.domain import SERIES, SERIES_HOUR
+from airloom.domain import MODEL_INPUTS, SERIES, SERIES_HOUR
 from airloom.functions.times import ceil_hour
+from airloom.models.trees import FOREST_TYPE, LEAF
 from airloom.operators.keys import last_by
 
 MODEL_KEY = [*SERIES, "model_id"]
@@ -23,9 +24,23 @@ def active_models(models: DataFrame) -> DataFrame:
 
 
 def forests_of(models: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
-    """The trees of all model files, or of the ``chosen`` ones, as scoring takes them: in numbered parts."""
-    forests = models.select(*MODEL_KEY, F.lit(0).alias("part"), "trees")
-    return forests if chosen is None else forests.join(chosen, MODEL_KEY, "left_semi")
+    """The trees of all model files, or of the ``chosen`` ones, as scoring takes them: each a flat ``Forest``."""
+
+    def position(node: Column) -> Column:
+        found = F.array_position(F.lit(MODEL_INPUTS), node.feature)
+        unknown = F.raise_error(F.concat(F.lit("a stored tree tests the unknown input "), node.feature))
+        return F.when(node.feature.isNull(), LEAF).when(found > 0, found - 1).otherwise(unknown)
+
+    nodes = F.flatten("trees")
+    forest = F.struct(
+        F.transform("trees", F.size),
+        F.transform(nodes, position),
+        F.transform(nodes, lambda node: F.nvl2(node.feature, node.threshold, node.leaf_value)),
+        F.transform(nodes, lambda node: F.zeroifnull(node.left_node)),
+        F.transform(nodes, lambda node: F.zeroifnull(node.right_node)),
+    )
+    files = models if chosen is None else models.join(chosen, MODEL_KEY, "left_semi")
+    return files.select(*MODEL_KEY, F.lit(0).alias("part"), forest.cast(FOREST_TYPE).alias("forest"))
 
 
 def active_forests(models: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from airloom.domain import MODEL_INPUTS
+FOREST_TYPE = (
+    "struct<sizes array<int>, feature array<tinyint>, value array<double>, left array<int>, right array<int>>"
+)
+LEAF = -1
 
-_LEAF = -1
 # Trees are grown and walked side by side, in batches of about this many (tree, row) pairs.
 _PAIRS_PER_BATCH = 25_000
 
@@ -27,60 +28,51 @@ class ForestSettings:
 
 
 class Forest(NamedTuple):
-    """Trees as flat node arrays. ``starts`` holds each tree's first node, which its links count from."""
+    """Trees as flat arrays of nodes, one tree after the other; ``sizes`` has each tree's number of nodes.
 
-    starts: np.ndarray
+    ``feature`` is a position in the input vector, or ``LEAF``. ``value`` is a leaf's prediction, or else the
+    threshold. ``left`` and ``right`` count from the tree's root. Spark reads and shuffles such arrays in
+    less than half the time that lists of structs take.
+    """
+
+    sizes: np.ndarray
     feature: np.ndarray
-    threshold: np.ndarray
+    value: np.ndarray
     left: np.ndarray
     right: np.ndarray
-    value: np.ndarray
 
     @classmethod
-    def from_arrow(cls, trees: pa.ListArray) -> "Forest":
-        """Read trees in the stored form: lists of nodes that name the input they test."""
-        nodes, sizes = trees.flatten(), trees.value_lengths().to_numpy()
-        feature = pc.index_in(nodes.field("feature"), pa.array(MODEL_INPUTS))
-        if feature.null_count != nodes.field("feature").null_count:
-            raise ValueError("a stored tree tests something that is no model input")
-        fields = ("threshold", "left_node", "right_node", "leaf_value")
-        columns = [nodes.field(name).fill_null(0).to_numpy() for name in fields]
-        return cls(np.cumsum(sizes) - sizes, feature.fill_null(_LEAF).to_numpy(), *columns)
-
-    def to_arrow(self) -> pa.ListArray:
-        """The trees in the stored form."""
-        leaf = self.feature == _LEAF
-        fields = {
-            "feature": pa.array(MODEL_INPUTS).take(pa.array(self.feature, mask=leaf)),
-            "threshold": pa.array(self.threshold, mask=leaf),
-            "left_node": pa.array(self.left, pa.int32(), mask=leaf),
-            "right_node": pa.array(self.right, pa.int32(), mask=leaf),
-            "leaf_value": pa.array(self.value, mask=~leaf),
-        }
-        nodes = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-        return pa.ListArray.from_arrays(np.append(self.starts, len(nodes)), nodes)
+    def from_arrow(cls, parts: pa.StructArray) -> "Forest":
+        """The forest of all the trees in some values of ``FOREST_TYPE``."""
+        return cls(*[parts.field(name).flatten().to_numpy() for name in cls._fields])
+
+    def to_arrow(self) -> pa.StructArray:
+        """This forest as a single value of ``FOREST_TYPE``."""
+        types = (pa.int32(), pa.int8(), pa.float64(), pa.int32(), pa.int32())
+        lists = [pa.ListArray.from_arrays([0, len(items)], pa.array(items, kind)) for items, kind in zip(self, types)]
+        return pa.StructArray.from_arrays(lists, self._fields)
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """For each row, the mean over the trees of the leaf reached by going left up to the threshold."""
-        n_trees = len(self.starts)
+        n_trees, starts = len(self.sizes), np.cumsum(self.sizes) - self.sizes
         step = max(1, _PAIRS_PER_BATCH // n_trees)
         means = np.empty(len(inputs))
         for first in range(0, len(inputs), step):
             batch = inputs[first : first + step]
-            roots = np.tile(self.starts, len(batch))
+            roots = np.tile(starts, len(batch))
             reached = roots.copy()
-            walking = np.flatnonzero(self.feature[reached] != _LEAF)
+            walking = np.flatnonzero(self.feature[reached] != LEAF)
             while len(walking):
                 at = reached[walking]
-                goes_left = batch[walking // n_trees, self.feature[at]] <= self.threshold[at]
+                goes_left = batch[walking // n_trees, self.feature[at]] <= self.value[at]
                 reached[walking] = at = roots[walking] + np.where(goes_left, self.left[at], self.right[at])
-                walking = walking[self.feature[at] != _LEAF]
+                walking = walking[self.feature[at] != LEAF]
             means[first : first + step] = self.value[reached].reshape(-1, n_trees).mean(axis=1)
         return means
 
 
-def grow_forest(inputs: np.ndarray, labels: np.ndarray, tree_numbers: range, settings: ForestSettings) -> pa.ListArray:
-    """Grow some of a forest's trees, each on its own bootstrap sample, and return them in the stored form."""
+def grow_forest(inputs: np.ndarray, labels: np.ndarray, tree_numbers: range, settings: ForestSettings) -> Forest:
+    """Grow some of a forest's trees, each on its own bootstrap sample."""
     quantile_ranks = np.arange(1, settings.bins) * len(labels) // settings.bins
     cuts = np.sort(inputs, axis=0)[quantile_ranks].T
     binned = np.column_stack([np.searchsorted(cut, column) for cut, column in zip(cuts, inputs.T)])
@@ -90,8 +82,8 @@ def grow_forest(inputs: np.ndarray, labels: np.ndarray, tree_numbers: range, set
     for first in range(0, len(tree_numbers), step):
         numbers = tree_numbers[first : first + step]
         random = np.random.default_rng([settings.seed, numbers[0]])
-        batches.append(_grow_batch(binned, cuts, labels, len(numbers), settings, random).to_arrow())
-    return pa.concat_arrays(batches)
+        batches.append(_grow_batch(binned, cuts, labels, len(numbers), settings, random))
+    return Forest(*map(np.concatenate, zip(*batches)))
 
 
 def _grow_batch(binned, cuts, labels, n_trees, settings, random) -> Forest:
@@ -104,19 +96,20 @@ def _grow_batch(binned, cuts, labels, n_trees, settings, random) -> Forest:
     tree, levels, n_nodes = np.arange(n_trees), [], 0
     while len(tree):
         size = np.bincount(node, weight)
-        value = np.bincount(node, weight * labels[row]) / size
-        feature, cut = np.full(len(tree), _LEAF), np.zeros(len(tree), dtype=int)
+        mean = np.bincount(node, weight * labels[row]) / size
+        feature, cut = np.full(len(tree), LEAF), np.zeros(len(tree), dtype=int)
         divisible = (size >= 2 * settings.min_leaf) & (len(levels) < settings.max_depth)
         if divisible.any():
             node, row, weight = _within(divisible, node, row, weight)
-            residual = weight * (labels[row] - value[node])
+            residual = weight * (labels[row] - mean[node])
             renumbered = (np.cumsum(divisible) - 1)[node]
             best = _best_splits(binned, renumbered, row, weight, residual, settings, random)
             feature[divisible], cut[divisible] = best
-        divided = feature != _LEAF
+        divided = feature != LEAF
         left_child = 2 * (np.cumsum(divided) - 1)
         n_nodes += len(tree)
-        levels.append((tree, feature, cuts[feature, cut], np.where(divided, n_nodes + left_child, 0), value))
+        value = np.where(divided, cuts[feature, cut], mean)
+        levels.append((tree, feature, value, np.where(divided, n_nodes + left_child, 0)))
         node, row, weight = _within(divided, node, row, weight)
         node = left_child[node] + (binned[row, feature[node]] > cut[node])
         tree = np.repeat(tree[divided], 2)
@@ -150,12 +143,12 @@ def _best_splits(binned, node, row, weight, residual, settings, random) -> tuple
     gain = excess * excess * leaves_fit / np.maximum(balance, 1)
     nodes, best = np.arange(n_nodes), gain.max(axis=0).argmax(axis=0)
     gain = gain[:, best, nodes]
-    return np.where(gain.max(axis=0) > 0, tried[best, nodes], _LEAF), gain.argmax(axis=0)
+    return np.where(gain.max(axis=0) > 0, tried[best, nodes], LEAF), gain.argmax(axis=0)
 
 
-def _tree_by_tree(tree, feature, threshold, left, value) -> Forest:
+def _tree_by_tree(tree, feature, value, left) -> Forest:
     """Reorder nodes that are listed level by level, and count their links from their own tree's root."""
-    order = np.argsort(tree, kind="stable")
-    starts = np.searchsorted(tree[order], np.arange(tree.max() + 1))
-    left = (np.argsort(order)[left] - starts[tree])[order]
-    return Forest(starts, feature[order], threshold[order], left, left + 1, value[order])
+    order, sizes = np.argsort(tree, kind="stable"), np.bincount(tree)
+    roots = (np.cumsum(sizes) - sizes)[tree]
+    left = np.where(feature == LEAF, 0, np.argsort(order)[left] - roots)[order]
+    return Forest(sizes, feature[order], value[order], left, left + 1)

@@ -20,7 +20,7 @@ _WEATHER_DAY = (
 _AIR_DAY = f"{_WEATHER_DAY}, punto_muestreo string"
 
 # A forest is a list of trees and a tree a list of nodes, the root first. A leaf has no feature.
-TREES_TYPE = (
+_TREES = (
     "array<array<struct<feature string, threshold double, left_node int, right_node int, leaf_value double>>>"
 )
 
@@ -48,7 +48,7 @@ SCHEMAS = {
     ),
     "station_models": (
         "model_id bigint, estacion bigint, magnitud int, origin string, saved_at timestamp_ntz, rmse double, "
-        f"trees {TREES_TYPE}"
+        f"trees {_TREES}"
     ),
     "landed_files": (
         "file_id bigint, snapshot_id string, category string, kind string, file_year int, file_name string, "

@@ -3,9 +3,12 @@
 import math
 import statistics
 from datetime import datetime, timedelta
+from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from airloom.domain import MODEL_INPUTS, SERIES, TRAFFIC_SUMS, WEATHER
@@ -13,7 +16,7 @@ from airloom.models import evaluation, pooled
 from airloom.models.scoring import predict, predict_with_one
 from airloom.models.selection import forests_of, with_deployed_model
 from airloom.models.training import fit_forests, holdout_predictions
-from airloom.models.trees import Forest, ForestSettings, grow_forest
+from airloom.models.trees import LEAF, Forest, ForestSettings, grow_forest
 from airloom.operators.features import chronological_split
 from airloom.queries import models as queries
 from airloom.queries.inputs import AS_OF, Inputs
@@ -35,6 +38,17 @@ def made_up_features(spark, rows_by_station: dict[int, int]):
     return rows.withColumn("valor", F.expr("valor_lag1 + t / 2"))
 
 
+def as_node_lists(forest: Forest) -> list[list[dict]]:
+    """A flat forest in the form of a model file."""
+    nodes = (
+        {"feature": None, "threshold": None, "leaf_value": value}
+        if feature == LEAF
+        else {"feature": MODEL_INPUTS[feature], "threshold": value, "leaf_value": None, "left_node": a, "right_node": b}
+        for feature, value, a, b in zip(forest.feature, forest.value, forest.left, forest.right)
+    )
+    return [list(islice(nodes, size)) for size in forest.sizes]
+
+
 def pooled_error(rows, name: str) -> float:
     return math.sqrt(sum(row[name] ** 2 * row.n_test for row in rows) / sum(row.n_test for row in rows))
 
@@ -42,22 +56,22 @@ def pooled_error(rows, name: str) -> float:
 def test_a_tree_finds_a_step_exactly():
     inputs = np.random.default_rng(1).integers(0, 8, (400, len(MODEL_INPUTS))).astype(float)
     labels = np.where(inputs[:, 2] <= 3, 10.0, 30.0)
-    trees = grow_forest(inputs, labels, range(3), ForestSettings(input_share=1))
-    grown = [[(node["feature"], node["threshold"], node["leaf_value"]) for node in tree] for tree in trees.to_pylist()]
+    trees = as_node_lists(grow_forest(inputs, labels, range(3), ForestSettings(input_share=1)))
+    grown = [[(node["feature"], node["threshold"], node["leaf_value"]) for node in tree] for tree in trees]
     assert grown == [[("t", 3, None), (None, None, 10), (None, None, 30)]] * 3
 
 
 def test_grown_trees_are_well_formed_and_walked_correctly():
     chance = np.random.default_rng(2)
     inputs = chance.normal(size=(3000, len(MODEL_INPUTS)))
-    stored = grow_forest(inputs, inputs[:, 0] * inputs[:, 1], range(20), ForestSettings())
-    trees = stored.to_pylist()
+    forest = grow_forest(inputs, inputs[:, 0] * inputs[:, 1], range(20), ForestSettings())
+    trees = as_node_lists(forest)
     assert len({str(tree) for tree in trees}) == 20
     for tree in trees:
         children = [node[side] for node in tree for side in ("left_node", "right_node") if node["feature"]]
         assert sorted(children) == list(range(1, len(tree)))
     expected = [plain.prediction(trees, dict(zip(MODEL_INPUTS, row))) for row in inputs]
-    np.testing.assert_allclose(Forest.from_arrow(stored).predict(inputs), expected, atol=1e-12)
+    np.testing.assert_allclose(Forest.from_arrow(forest.to_arrow()).predict(inputs), expected, atol=1e-12)
 
 
 def test_a_station_forest_is_as_accurate_as_mllibs(spark):
@@ -106,6 +120,12 @@ def test_one_model_scores_rows_in_several_shards(spark):
     assert_same_rows(counts, rows.groupBy(F.expr("if(t <= 50, 1D, 4D) AS y_pred")).count())
 
 
+def test_a_model_that_tests_an_unknown_input_is_refused(spark):
+    model = frame(spark, "station_models", [(5, 1, 12, "local", at(0), None, [stump("ozone", 50, 1, 3)])])
+    with pytest.raises(SparkRuntimeException, match="unknown input ozone"):
+        predict(made_up_features(spark, {1: 1}), forests_of(model)).collect()
+
+
 def test_a_model_serves_from_the_moment_it_is_saved(spark):
     saves = [(1, "published", 1), (2, "published", 2.5), (3, "local", 4), (4, "local", 4)]
     saves += [(5, "published", 5), (6, "Local", 5)]
