@@ -8,7 +8,7 @@ from airloom.functions.predicates import present
 from airloom.functions.times import hours, seconds_between, with_date
 from airloom.operators.datasets import History, as_stage_rows
 from airloom.operators.features import usable_readings, with_features
-from airloom.operators.keys import first_loaded, look_up
+from airloom.operators.keys import look_up
 from airloom.operators.readings import (
     SERIES_DAY,
     first_valid_rows,
@@ -57,10 +57,9 @@ def series_inventory(readings: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
-def reading_revisions(readings: DataFrame, live_hours: int = LIVE_HOURS) -> DataFrame:
+def reading_revisions(feed: DataFrame, live_hours: int = LIVE_HOURS) -> DataFrame:
     """For each hour of a series, when snapshots first and last held it as valid and how its value changed."""
-    keys = ["snapshot_ts", *SERIES_HOUR]
-    versions = first_loaded(readings.select("row_id", *keys, "valor"), keys)
+    versions = valid_readings(without_repeats(feed))
     ts, first_seen = F.col("ts"), F.min("snapshot_ts")
     return versions.groupBy(*SERIES_HOUR).agg(
         first_seen.alias("first_seen"),

@@ -24,9 +24,9 @@ class Workspace:
         """A location inside the folder."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, schema: str | None = None, partition_by: str | None = None) -> PublishedTable:
+    def table(self, name: str, schema: str | None = None, **layout) -> PublishedTable:
         """A table inside the folder. With a ``schema`` it can be read before anything is written."""
-        return PublishedTable(self.spark, self.path(name), schema, partition_by)
+        return PublishedTable(self.spark, self.path(name), schema, **layout)
 
     @property
     def raw_archive(self) -> RawArchive:

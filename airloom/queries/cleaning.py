@@ -81,7 +81,7 @@ def series_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late live air readings first turn valid, and how they change from snapshot to snapshot."""
-    return quality.reading_revisions(readings.valid_readings(Inputs(spark, data_dir).days("air_feed")))
+    return quality.reading_revisions(Inputs(spark, data_dir).days("air_feed"))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str, min_hours: int = quality.STUCK_HOURS) -> DataFrame:

@@ -25,10 +25,13 @@ _REPORT_COLUMNS = [
 def monitoring_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF, days: int = REPORT_DAYS
 ) -> DataFrame:
-    """Refresh all of the dashboard's tables, and return each station's overall and recent state."""
-    inputs = Inputs(spark, data_dir)
-    log, display = inputs["prediction_log"], inputs["station_display"]
-    report = refresh_report(log, display, workspace_at(spark, out_dir), as_of, days)
+    """Refresh all of the dashboard's tables, and return each station's overall and recent state.
+
+    It reports on the log that the hourly jobs keep in ``out_dir``, or else on the one among the input tables.
+    """
+    inputs, workspace = Inputs(spark, data_dir), workspace_at(spark, out_dir)
+    log = workspace.log.read() if workspace.log.exists() else inputs["prediction_log"]
+    report = refresh_report(log, inputs["station_display"], workspace, as_of, days)
     return report["stations"].select(*_REPORT_COLUMNS)
 
 

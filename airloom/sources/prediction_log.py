@@ -25,13 +25,17 @@ class PredictionLog:
         schema = SCHEMAS["prediction_log"] + ", model_id bigint, ts_date date"
         self._table = PublishedTable(spark, location, schema, partition_by="ts_date")
 
+    def exists(self) -> bool:
+        """Whether the log has been created."""
+        return self._table.exists()
+
     def read(self) -> DataFrame:
         """Every logged row."""
         return self._table.read().drop("ts_date")
 
     def start_from(self, earlier_log: DataFrame) -> None:
         """Create the log from an earlier one's rows, unless it exists already."""
-        if not self._table.exists():
+        if not self.exists():
             self._append(with_date(earlier_log).withColumn("model_id", F.lit(None).cast("bigint")))
 
     def append_new(self, predictions: DataFrame) -> DataFrame:

@@ -42,9 +42,17 @@ class Store:
         self._folder.write_text(draft, json.dumps(self.notes() | changes))
         self._folder.rename(draft, _entry(number))
 
+    def unused_folders(self) -> list[str]:
+        """The writes that no note names any more, for expiry once no job is still reading or writing them."""
+        recorded = json.dumps(self.notes())
+        return [self._folder / name for name in self._folder.glob("write=*") if name not in recorded]
+
+    def _new_folder(self) -> str:
+        return f"write=w{uuid.uuid4().hex}"
+
     def _write(self, rows: DataFrame, partition_by: str | None = None, **options: str) -> str:
         """Write rows to a new subfolder and return its name. They count once a note names it."""
-        name = f"write=w{uuid.uuid4().hex}"
+        name = self._new_folder()
         rows.write.options(**options).parquet(self._folder / name, partitionBy=partition_by)
         return name
 

@@ -60,7 +60,7 @@ class _ReadySnapshots(StreamJob):
         super().__init__(rows, workspace)
         self._sites = sites
         self._columns = {name: feed.columns for name, feed in feeds.by_name().items()}
-        self._inbox = self.table("inbox", rows.schema.toNullable().toDDL(), partition_by="tray")
+        self._inbox = self.table("inbox", rows.schema.toNullable().toDDL(), partition_by="tray", gather=False)
 
     @abstractmethod
     def on_ready(self, dataset: DataFrame, snapshots: list[datetime]) -> None:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airloom.models.selection import forests_of
+from airloom.session import side_by_side
 from airloom.sources.dataset_store import StationDatasets
 from airloom.sources.published import PublishedTable, Store
 from airloom.sources.scratch import materialize, scratch_scope, shared_folder
@@ -61,6 +62,7 @@ def test_a_stop_leaves_the_earlier_table_and_its_readers_alone(spark, workspace)
     assert table.read().count() == 1
     table.replace(spark.range(3))
     assert (earlier.count(), table.read().count()) == (1, 3)
+    assert sorted(spark.read.parquet(folder).count() for folder in table.unused_folders()) == [1, 2]
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
@@ -72,6 +74,15 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert kept.count() == 3
 
 
+def test_steps_run_side_by_side_share_the_scope_and_pass_on_their_errors(spark):
+    with scratch_scope():
+        tables = side_by_side(spark, lambda: materialize(spark.range(1)), lambda: materialize(spark.range(2)))
+        assert [table.count() for table in tables] == [1, 2]
+    assert not any(Path(urlparse(file).path).exists() for table in tables for file in table.inputFiles())
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1, lambda: 1 / 0)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
