@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airloom.domain import HOUR_COLUMNS
 from airloom.operators import monitoring, traffic
-from airloom.operators.catalogs import traffic_sites
+from airloom.operators.catalogs import PLACE, traffic_sites
+from airloom.operators.datasets import History
 from airloom.operators.ordering import running_sums
 from airloom.queries import all_queries
 from airloom.queries.inputs import AS_OF, Inputs
@@ -82,6 +84,36 @@ def test_a_sensor_with_a_third_of_the_feed_is_split(spark, as_if_large):
     assert "skew=true" in executed_plan(traffic.clean_traffic(readings, sensors))
 
 
+def test_one_day_sent_as_a_third_of_the_archive_is_split_in_every_join(spark, small_dir, as_if_large):
+    inputs = Inputs(spark, small_dir)
+    hours = [f"string(hash(id, '{name}'))" if name.startswith("h") else "'V'" for name in HOUR_COLUMNS]
+    archive = with_hot_key(spark, "key").selectExpr(
+        "id AS row_id", "key + 101 AS estacion", "12 AS magnitud", "2026 AS file_year", "2026 AS ano",
+        "int(key % 12 + 1) AS mes", "int(key % 25 + 1) AS dia",
+        *[f"{value} AS {name}" for value, name in zip(hours, HOUR_COLUMNS)],
+    )
+    air = materialize(archive.where("row_id % 10 = 0"))
+    history = History(air, inputs["weather_archive"], inputs.air_sites(), inputs.weather_sites(), AS_OF)
+    totals = history.first_readings().agg(F.count("valor"), F.count("t"))
+    assert executed_plan(totals).count("skew=true") == 3
+    assert totals.first()[0] == 24 * air.select("estacion").distinct().count()
+
+
+def test_a_crowd_on_one_spot_is_not_paired_off(spark):
+    def crowd(code: str, size: int):
+        return materialize(spark.range(size).selectExpr(f"id AS {code}", *[f"1D AS {name}" for name in PLACE]))
+
+    # Pair by pair, these would be two billion rows.
+    stations, sensors = crowd("estacion", 20_000), crowd("id", 100_000)
+    readings = sensors.selectExpr(
+        "id AS idelem", "timestamp_ntz'2026-03-01' AS fecha", "1D AS intensidad", "0D AS ocupacion", "0D AS carga"
+    )
+    sums = traffic.weighted_traffic(readings, stations, sensors)
+    assert_same_rows(sums.groupBy("intensidad_w").count(), [(100_000, 20_000)])
+    groups = traffic.shared_sensor_groups(stations, sensors)
+    assert_same_rows(groups.drop("estacion").distinct(), [(0, 20_000, 100_000)])
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_sums_spread_even_identical_rows(spark, as_if_large, keys):
     rows = with_hot_key(spark, "key").selectExpr("key", "if(key = 0, 1, nullif(id % 97, 5)) AS value")

@@ -165,8 +165,8 @@ def test_ranges_of_time_return_each_sql_row_once(spark, time_type):
     rows = frame(spark, "prediction_log", [(1, 12, at(hour / 7), START, hour, None) for hour in range(57)])
     table = PredictionSqlTable.in_process(spark, time_type)
     table.append(rows)
-    assert table.read(connections=8).rdd.getNumPartitions() == 8
-    assert_same_rows(table.read(connections=8), rows)
+    assert table.read().rdd.getNumPartitions() == 8
+    assert_same_rows(table.read(), rows)
 
 
 def test_rows_of_a_repeated_task_never_reach_the_sql_table(spark, monkeypatch):
