@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom.domain import SERIES_HOUR
-from airloom.operators.readings import VERSIONED_VALUE, live_cutoff, valid_readings, versioned_value, without_repeats
+from airloom.operators.readings import VERSIONED_VALUE, first_readings, live_cutoff, valid_readings, versioned_value
 
 SCHEMA = (
     f"estacion bigint, magnitud int, ts timestamp_ntz, archived struct<valor double>, live {VERSIONED_VALUE}"
@@ -17,7 +17,7 @@ SCHEMA = (
 
 def archived_values(archive: DataFrame) -> DataFrame:
     """The starting table: each hour's first valid reading in the archive, as the struct ``archived``."""
-    return valid_readings(without_repeats(archive)).select(*SERIES_HOUR, F.struct("valor").alias("archived"))
+    return first_readings(archive).select(*SERIES_HOUR, F.struct("valor").alias("archived"))
 
 
 def live_values(feed: DataFrame) -> DataFrame:

@@ -17,11 +17,12 @@ from airloom.operators.keys import snapshot_scope
 from airloom.operators.readings import (
     DAY,
     fold_into_days,
+    is_first_reading,
     live_cutoff,
     pack_hours,
     valid_readings,
+    with_first_valid,
     with_hour_of,
-    without_repeats,
 )
 from airloom.operators.traffic import traffic_readings, weighted_traffic
 from airloom.operators.weather import (
@@ -156,13 +157,13 @@ class History:
 
     def dataset(self) -> DataFrame:
         """The air readings from the cut-off on with their hour's weather. Repeats and incomplete rows stay."""
-        return self._dataset_of(self.air_raw)
+        return self._dataset_of(self.air_raw, F.lit(True))
 
     def first_readings(self, code: int | None = None) -> DataFrame:
         """The ``dataset``, of one code or all, with only the first reading of each hour, marked ``is_first``."""
         air = self.air_raw if code is None else of_series(self.air_raw, code)
-        days, _ = side_by_side(air.sparkSession, lambda: without_repeats(air), lambda: self._stations)
-        return self._dataset_of(days).withColumn("is_first", F.lit(True))
+        days, _ = side_by_side(air.sparkSession, lambda: with_first_valid(air), lambda: self._stations)
+        return self._dataset_of(days, is_first_reading()).withColumn("is_first", F.lit(True))
 
     def row_counts(self) -> DataFrame:
         """The ``n_rows`` of each ``stage`` up to the dataset, counted without building any of them in full."""
@@ -181,9 +182,9 @@ class History:
             ),
         )
 
-    def _dataset_of(self, air: DataFrame) -> DataFrame:
+    def _dataset_of(self, air: DataFrame, wanted: Column) -> DataFrame:
         readings = _readings_with_weather(air, self._stations, self._weather_days, naive(self.cutoff))
-        return readings.selectExpr(*_COLUMNS).withColumns(calendar_parts(F.col("ts")))
+        return readings.where(wanted).selectExpr(*_COLUMNS).withColumns(calendar_parts(F.col("ts")))
 
     @cached_property
     def _weather_days(self) -> DataFrame:

@@ -8,15 +8,7 @@ from airloom.functions.predicates import present
 from airloom.functions.times import hours, seconds_between, with_date
 from airloom.operators.datasets import History, as_stage_rows
 from airloom.operators.features import usable_readings, with_features
-from airloom.operators.keys import look_up
-from airloom.operators.readings import (
-    SERIES_DAY,
-    first_valid_rows,
-    pack_hours,
-    unpivot_hours,
-    valid_readings,
-    without_repeats,
-)
+from airloom.operators.readings import first_readings, is_first_reading, unpivot_hours, with_first_valid
 
 STAGES = [
     "air_raw", "weather_raw", "air_clean", "weather_clean", "nearest", "historical", "usable", "features", "target",
@@ -26,17 +18,16 @@ STUCK_HOURS = 12
 
 def rejected_readings(wide: DataFrame) -> DataFrame:
     """The readings that validation discards, as they were sent, each with the first reason that applies."""
-    days = look_up(pack_hours(wide), first_valid_rows(wide), SERIES_DAY, "left")
     reason = (
         F.when(~present(SERIES), "no_key")
         .when(F.col("ts").isNull(), "bad_date")
         .when(~F.col("validacion").eqNullSafe(VALID_FLAG), "not_valid")
-        .when(F.element_at("first_valid", F.col("hora")) < F.col("row_id"), "repeated")
+        .when(~is_first_reading(), "repeated")
         .when(F.col("valor").isNull(), "not_number")
         .when(F.col("valor") < 0, "negative")
     )
     return (
-        unpivot_hours(days)
+        unpivot_hours(with_first_valid(wide))
         .withColumns({"raw_flag": F.col("validacion"), "reason": reason})
         .select("row_id", "hora", *SERIES_HOUR, "raw_value", "raw_flag", "reason")
         .where(F.col("reason").isNotNull())
@@ -59,7 +50,7 @@ def series_inventory(readings: DataFrame, models: DataFrame) -> DataFrame:
 
 def reading_revisions(feed: DataFrame, live_hours: int = LIVE_HOURS) -> DataFrame:
     """For each hour of a series, when snapshots first and last held it as valid and how its value changed."""
-    versions = valid_readings(without_repeats(feed))
+    versions = first_readings(feed)
     ts, first_seen = F.col("ts"), F.min("snapshot_ts")
     return versions.groupBy(*SERIES_HOUR).agg(
         first_seen.alias("first_seen"),
@@ -78,7 +69,7 @@ def stuck_runs(wide: DataFrame, min_hours: int = STUCK_HOURS) -> DataFrame:
 
     Validation lets them through, and a model predicts them from its lags, so they raise no alert.
     """
-    firsts = valid_readings(without_repeats(wide)).where(F.col("valor") >= 0)
+    firsts = first_readings(wide).where(F.col("valor") >= 0)
     # Within a run, the time and the rank among equal values advance together.
     rank = F.row_number().over(Window.partitionBy(*SERIES, "valor").orderBy("ts"))
     return (

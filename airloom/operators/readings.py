@@ -74,31 +74,30 @@ def with_hour_of(readings: DataFrame, name: str) -> DataFrame:
     return readings.select("*", F.inline(F.array(F.col(name)[F.col("hora")]))).drop(name)
 
 
-def first_valid_rows(wide: DataFrame) -> DataFrame:
-    """For each series and day sent more than once, ``first_valid``: per hour, the first row flagged valid.
+def with_first_valid(wide: DataFrame) -> DataFrame:
+    """Add ``first_valid`` to the days that were sent more than once: per hour, the first row to have it valid.
 
-    Finding repeats among days spares shuffling 24 times as many readings.
+    Finding repeats among days spares shuffling 24 times as many readings. ``is_first_reading`` reads it.
     """
+    days, keys = pack_hours(wide), [*snapshot_scope(wide), *SERIES_DAY]
     firsts = ", ".join(f"min(row_id) FILTER (WHERE flags[{hour - 1}] = '{VALID_FLAG}')" for hour in HOURS)
-    return (
-        pack_hours(wide)
-        .groupBy(*snapshot_scope(wide), *SERIES_DAY)
+    repeated_days = materialize(
+        days.groupBy(*keys)
         .agg(F.expr(f"array({firsts})").alias("first_valid"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
         .drop("copies")
     )
+    return days.join(repeated_days, keys, "left")
 
 
-def without_repeats(wide: DataFrame) -> DataFrame:
-    """Take the flag off each hour that an earlier row has as valid, leaving one valid reading for each hour."""
-    repeated_days = materialize(first_valid_rows(wide))
-    flags = ", ".join(f"if(first_valid[{hour - 1}] < row_id, NULL, flags[{hour - 1}])" for hour in HOURS)
-    return (
-        pack_hours(wide)
-        .join(repeated_days, [*snapshot_scope(wide), *SERIES_DAY], "left")
-        .withColumn("flags", F.expr(f"if(first_valid IS NULL, flags, array({flags}))"))
-        .drop("first_valid")
-    )
+def is_first_reading() -> Column:
+    """For a valid reading of a day ``with_first_valid``: whether no earlier row has its hour as valid."""
+    return F.coalesce(F.element_at("first_valid", F.col("hora")) == F.col("row_id"), F.lit(True))
+
+
+def first_readings(wide: DataFrame) -> DataFrame:
+    """The first valid reading of each series and hour, within each snapshot if there are any."""
+    return valid_readings(with_first_valid(wide)).where(is_first_reading()).drop("first_valid")
 
 
 def live_cutoff(live_hours: int = LIVE_HOURS) -> Column:
