@@ -10,6 +10,7 @@ _MANTISSA = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _NUMBER = _MANTISSA + r"(?:[eE][+-]?+[0-9]++)?+ *+\z"
 # Exact arithmetic on an exponent of millions would stall the task, and no such number fits 64 bits.
 _MODEST_NUMBER = _MANTISSA + r"(?:[eE][+-]?+0*[0-9]{1,4})? *+\z"
+_DIGITS = r"\A[0-9]++\z"
 
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 _ESCAPE = "\x01"
@@ -33,12 +34,14 @@ def coordinate(value: Column) -> Column:
 def whole_number(text: Column, data_type: str) -> Column:
     """A number without a fraction that fits ``data_type``, so ``103.0`` is 103.
 
-    It goes through a decimal because a double would corrupt ids above 2**53.
+    Anything but plain digits goes through a decimal, because a double would corrupt ids above 2**53.
     """
     exact = text.try_cast("decimal(38,19)")
     # The decimal alone would take a tiny number such as 1e-30 for 0.
     is_whole = (exact % 1 == 0) & (exact.cast("double") == text.try_cast("double"))
-    return F.when(text.rlike(_MODEST_NUMBER), F.when(is_whole, exact.try_cast(data_type)))
+    return F.when(text.rlike(_DIGITS), text.try_cast(data_type)).when(
+        text.rlike(_MODEST_NUMBER), F.when(is_whole, exact.try_cast(data_type))
+    )
 
 
 def drop_invalid_utf8(payload: Column) -> Column:

@@ -189,4 +189,7 @@ def _parse(files: DataFrame, layout: Layout) -> DataFrame:
         *[f"nullif(record.`{name}`, '') AS {column}" for column, name in layout.columns.items()],
     )
     ids = {name: kind for name, kind in _WHOLE_NUMBER_TYPES.items() if name in layout.columns}
-    return materialize(records.withColumns({name: whole_number(F.col(name), kind) for name, kind in ids.items()}))
+    # One conversion over an array: a copy for each column would make the code too long for the JIT compiler.
+    numbers = F.transform(F.array(*ids), lambda field: whole_number(field, "bigint"))
+    typed = {name: F.col("numbers")[index].try_cast(kind) for index, (name, kind) in enumerate(ids.items())}
+    return materialize(records.withColumn("numbers", numbers).withColumns(typed).drop("numbers"))
