@@ -24,6 +24,10 @@ class Folder:
         """Whether there is a file or subfolder of this name."""
         return self._fs.exists(self._path(self / name))
 
+    def size(self) -> int:
+        """The bytes in all files at this location."""
+        return self._fs.getContentSummary(self._path(self.uri)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted matches of a pattern, relative to this folder."""
         found = self._fs.globStatus(self._path(f"{escape_glob(self.uri)}/{pattern}"))
