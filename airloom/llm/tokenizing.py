@@ -20,14 +20,14 @@ def _byte_set(members: bytes) -> np.ndarray:
 
 
 _LETTER = _byte_set(string.ascii_letters.encode())
-# The first bytes of all characters that are white space by any definition.
-_MAY_BE_SPACE = _byte_set(bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]))
+# The first bytes of all characters that are white space by any definition, and of special tokens.
+_NO_WORD_START = _byte_set(bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]) + b"<[")
 
 
 class ChunkedEncoder:
     """Turns texts into lists of ids, and passes only the chunks that it has not met yet to ``encode_chunks``.
 
-    A chunk ends before a space or line feed that a visible character follows, and between a letter and a
+    A chunk ends before a space or line feed that a word follows, and between a letter and a
     comma or full stop. The tokenizer must always split there, as those do that first split text into words.
     """
 
@@ -58,7 +58,9 @@ class ChunkedEncoder:
 def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)
     gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    is_cut[gaps] = ~_MAY_BE_SPACE[data[gaps + 1]]
+    is_cut[gaps] = ~_NO_WORD_START[data[gaps + 1]]
+    # What follows a text's last byte belongs to the next text.
+    is_cut[text_offsets - 1] = False
     before_stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
     is_cut[before_stops + 1] = _LETTER[data[before_stops]]
     is_cut[text_offsets] = True
