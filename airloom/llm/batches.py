@@ -1,13 +1,12 @@
 """Working on Arrow batches of texts inside a task, in slices that keep its memory small."""
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _SLICE_SIZE = 2 << 20
@@ -24,19 +23,31 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
             yield batch.slice(start, stop - start)
 
 
-def convert_column(
-    rows: DataFrame, source: str, target: str, make_converter: Callable[[], Callable[[pa.Array], pa.Array]]
-) -> DataFrame:
-    """Trade the column ``source`` for ``target``, given as ``"name type"``. Each task makes its converter once."""
+def convert_column(rows: DataFrame, source: str, target: str, convert: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """Trade the column ``source`` for ``target``, given as ``"name type"``, and keep all others."""
     (field,) = StructType.fromDDL(target)
     rows = rows.drop(field.name)
 
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        converter = cache(make_converter)
+    def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, source):
-            yield batch.append_column(field.name, converter()(batch[source])).drop_columns(source)
+            yield batch.append_column(field.name, convert(batch[source])).drop_columns(source)
 
-    return rows.mapInArrow(convert, StructType([*rows.drop(source).schema, field]))
+    return rows.mapInArrow(convert_batches, StructType([*rows.drop(source).schema, field]))
+
+
+def once_per_worker(spark: SparkSession, data: object, prepare: Callable[[object], Callable]) -> Callable:
+    """A function for tasks that stands for ``prepare(data)``, where ``data`` is small enough to broadcast.
+
+    A Python worker keeps a broadcast from one task to the next, and so also the function and whatever that caches.
+    """
+    shared = spark.sparkContext.broadcast({"data": data})
+
+    def prepared(*arguments):
+        if "function" not in shared.value:
+            shared.value["function"] = prepare(shared.value["data"])
+        return shared.value["function"](*arguments)
+
+    return prepared
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from airloom.llm.batches import convert_column, offsets_of, places_in_runs
+from airloom.llm.batches import convert_column, offsets_of, once_per_worker, places_in_runs
 from airloom.llm.columns import whole_text
 from airloom.llm.tokenizing import ChunkedEncoder
 
@@ -49,13 +49,8 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     Every row stays, with its other columns. A null or empty text has no ids, and a text or word of any
     length is encoded whole.
     """
-    vocabulary = documents.sparkSession.sparkContext.broadcast(ranks)
-
-    def make_encoder() -> ChunkedEncoder:
-        encode_text = TreeEncoder(vocabulary.value).encode_text
-        return ChunkedEncoder(lambda chunks: pa.array(map(encode_text, chunks), pa.list_(pa.int32())))
-
-    return convert_column(documents.withColumn("text", whole_text()), "text", "ids array<int>", make_encoder)
+    encoder = once_per_worker(documents.sparkSession, ranks, _encoder)
+    return convert_column(documents.withColumn("text", whole_text()), "text", "ids array<int>", encoder)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -63,8 +58,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     A null or empty list gives no bytes. An id that is null or not in the vocabulary gives U+FFFD.
     """
-    vocabulary = encoded.sparkSession.sparkContext.broadcast(ranks)
-    return convert_column(encoded, "ids", "decoded binary", lambda: _decoder(vocabulary.value))
+    return convert_column(encoded, "ids", "decoded binary", once_per_worker(encoded.sparkSession, ranks, _decoder))
 
 
 class TreeEncoder:
@@ -126,6 +120,11 @@ class TreeEncoder:
         return tuple([self._shared[data[start:stop]] for start, stop in enumerate(end) if stop])
 
 
+def _encoder(ranks: dict[bytes, int]) -> ChunkedEncoder:
+    encode_text = TreeEncoder(ranks).encode_text
+    return ChunkedEncoder(lambda chunks: pa.array(map(encode_text, chunks), pa.list_(pa.int32())))
+
+
 def _decoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.Array]:
     by_id = {rank: token for token, rank in ranks.items()}
     unknown = max(by_id) + 1

@@ -94,7 +94,7 @@ def _hashed(vectors: DataFrame, lattice: LatticeHash) -> DataFrame:
 
     # Hashing is far more work than the size of the vectors suggests.
     spread = vectors.repartition(task_count(vectors.sparkSession)).select("node", F.lit(1).alias("weight"), "vector")
-    return convert_column(spread, "vector", "buckets array<long>", lambda: buckets_of)
+    return convert_column(spread, "vector", "buckets array<long>", buckets_of)
 
 
 def _by_dimension(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -105,7 +105,7 @@ def _sketched(rows: DataFrame, sketcher: OrderMinHash) -> DataFrame:
         buckets = pa.array(map(sketcher.buckets, shingles), pa.list_(pa.int64()))
         return pa.StructArray.from_arrays([weights, buckets], ["weight", "buckets"])
 
-    return convert_column(rows, "text", "sketch struct<weight int, buckets array<long>>", lambda: sketch)
+    return convert_column(rows, "text", "sketch struct<weight int, buckets array<long>>", sketch)
 
 
 def _spanning_links(tile: pa.Table, sketcher: OrderMinHash, threshold: float) -> pa.Table:

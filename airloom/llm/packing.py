@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airloom.llm.batches import offsets_of, places_in_runs, sliced, sums_of_runs
+from airloom.llm.batches import offsets_of, once_per_worker, places_in_runs, sliced, sums_of_runs
 from airloom.llm.bin_search import best_fit, improve
 from airloom.llm.columns import whole_text
 from airloom.llm.tokenizing import tokenizers_encoder
@@ -32,12 +32,10 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity:
     as little-endian 32-bit numbers. A null or empty text is the end id alone. Each row is a document of its
     own, even if its id is null or repeated. Other columns are ignored.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    encoder = once_per_worker(documents.sparkSession, Path(tokenizer_path).read_text("utf-8"), tokenizers_encoder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in sliced(batches, "text"):
-            encoder = encoder or tokenizers_encoder(definition.value)
             yield _pieces(batch["doc_id"], encoder(batch["text"]), end_id, capacity)
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))

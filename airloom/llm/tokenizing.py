@@ -11,9 +11,17 @@ from tokenizers import AddedToken, Tokenizer
 
 from airloom.llm.batches import offsets_of, utf8_bytes
 
-_CACHE_BYTES = 24 << 20
+# The cache is emptied when it is full in chunks, or in the ids and bytes that they take: at about 100 MB.
+_CACHED_CHUNKS = 1_500_000
+_CACHED_BYTES = 48 << 20
+_CHUNKS_PER_STEP = 1 << 15
 _CHUNKS_PER_CALL = 256
 
+_SLOT_BITS = 22
+_KEY_BYTES = 15
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
+
 
 def _byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
@@ -33,27 +41,93 @@ class ChunkedEncoder:
 
     def __init__(self, encode_chunks: Callable[[list[str]], pa.ListArray]):
         self._encode_chunks = encode_chunks
-        self._forget()
-
-    def _forget(self) -> None:
-        self._chunks = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._cache = _Cache()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        if self._chunks.nbytes + self._ids.nbytes > _CACHE_BYTES:
-            self._forget()
         data, offsets = utf8_bytes(texts)
-        cuts = _chunk_offsets(data, offsets)
-        chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        # Numbers are given in order of appearance, so the known chunks keep theirs.
-        n_known = len(self._chunks)
-        numbered = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        self._chunks = numbered.dictionary
-        new = self._chunks[n_known:].to_numpy(zero_copy_only=False).tolist()
-        self._ids = pa.concat_arrays([self._ids, self._encode_chunks(new)])
-        ids = self._ids.take(numbered.indices[n_known:])
+        cuts, padded = _chunk_offsets(data, offsets), data.tobytes() + bytes(16)
+        steps = range(0, len(cuts), _CHUNKS_PER_STEP)
+        ids = pa.concat_arrays([self._encode(padded, cuts[first : first + _CHUNKS_PER_STEP + 1]) for first in steps])
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values)
 
+    def _encode(self, data: bytes, cuts: np.ndarray) -> pa.ListArray:
+        if self._cache.is_full():
+            self._cache = _Cache()
+        entries, new = self._cache.enter(data, cuts)
+        self._cache.add_ids(self._encode_chunks([chunk.decode() for chunk in _chunks(data, cuts, new)]))
+        return self._cache.ids_of(entries)
+
+
+class _Cache:
+    """A hash table of chunks with linear probing, searched for a whole array of them at once.
+
+    A ``dict`` would need a Python object for every word of the corpus. Here the key is two integers: the bytes
+    and the length of a short chunk, or a serial number for the rare long one. Entry 0 marks a free slot.
+    """
+
+    def __init__(self):
+        room = _CACHED_CHUNKS + _CHUNKS_PER_STEP + 1
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._heads, self._tails = np.zeros((2, room), np.uint64)
+        self._offsets, self._ids = np.zeros(room + 1, np.int32), np.empty(_CACHED_BYTES // 4, np.int32)
+        self._size, self._long_chunks, self._long_bytes = 1, {}, 0
+
+    def is_full(self) -> bool:
+        return self._size > _CACHED_CHUNKS or 4 * int(self._offsets[self._size]) + self._long_bytes > _CACHED_BYTES
+
+    def enter(self, data: bytes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The entry of each chunk, and the chunks that got new entries, whose ids must be added next."""
+        heads, tails = self._keys(data, cuts)
+        waiting = np.arange(len(heads))
+        entries, new = np.empty_like(waiting), [waiting[:0]]
+        mixed = heads * _SCRAMBLE + tails
+        slots = ((mixed ^ mixed >> 32) * _SCRAMBLE >> 64 - _SLOT_BITS).view(np.int64)
+        while len(waiting):
+            # Of the chunks that reach the same free slot, the one that is written last takes it.
+            claims = np.flatnonzero(self._slots[slots] == 0)
+            self._slots[slots[claims]] = claims
+            winners = claims[self._slots[slots[claims]] == claims]
+            self._slots[slots[winners]] = added = self._size + np.arange(len(winners))
+            self._heads[added], self._tails[added] = heads[winners], tails[winners]
+            self._size += len(winners)
+            new.append(waiting[winners])
+
+            entries[waiting] = found = self._slots[slots].astype(np.int64)
+            others = np.flatnonzero((self._heads[found] != heads) | (self._tails[found] != tails))
+            waiting, heads, tails = waiting[others], heads[others], tails[others]
+            slots = (slots[others] + 1) % len(self._slots)
+        return entries, np.concatenate(new)
+
+    def add_ids(self, lists: pa.ListArray) -> None:
+        first = self._size - len(lists)
+        used, more = self._offsets[first], lists.values.to_numpy()
+        if used + len(more) > len(self._ids):
+            self._ids = np.resize(self._ids, used + len(more))
+        self._ids[used : used + len(more)] = more
+        self._offsets[first : self._size + 1] = used + lists.offsets.to_numpy()
+
+    def ids_of(self, entries: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(self._offsets[: self._size + 1], self._ids).take(entries)
+
+    def _keys(self, data: bytes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts, lengths = cuts[:-1], np.diff(cuts)
+        eight_from = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+        heads = eight_from[starts] & _FIRST_BYTES.take(lengths, mode="clip")
+        tails = (eight_from[starts + 8] & _FIRST_BYTES.take(lengths - 8, mode="clip")) << 8 | lengths.view(np.uint64)
+        long = np.flatnonzero(lengths > _KEY_BYTES)
+        heads[long], tails[long] = [self._serial_number(chunk) for chunk in _chunks(data, cuts, long)], 0
+        return heads, tails
+
+    def _serial_number(self, chunk: bytes) -> int:
+        if chunk not in self._long_chunks:
+            self._long_chunks[chunk] = len(self._long_chunks)
+            self._long_bytes += len(chunk) + 128
+        return self._long_chunks[chunk]
+
+
+def _chunks(data: bytes, cuts: np.ndarray, chosen: np.ndarray) -> list[bytes]:
+    return [data[start:stop] for start, stop in zip(cuts[chosen].tolist(), cuts[chosen + 1].tolist())]
+
 
 def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)

@@ -59,7 +59,8 @@ def test_unknown_ids_are_marked_and_no_rows_give_none(spark, ranks):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 @pytest.mark.parametrize("parse_special_tokens", [True, False])
 def test_chunks_give_the_ids_of_whole_texts_also_when_the_cache_overflows(name, parse_special_tokens, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 20_000)
+    for limit, value in {"_CACHED_BYTES": 40_000, "_CACHED_CHUNKS": 500, "_CHUNKS_PER_STEP": 50, "_SLOT_BITS": 10}.items():
+        monkeypatch.setattr(tokenizing, limit, value)
     plain = Tokenizer.from_file(tokenizer_file(name))
     plain.encode_special_tokens = not parse_special_tokens
     encoder = tokenizing.tokenizers_encoder(Path(tokenizer_file(name)).read_text("utf-8"), parse_special_tokens)
