@@ -1,27 +1,27 @@
-"""Taking each reading once from snapshots that arrive in order and repeat one another."""
+"""Taking each reading once from snapshots that arrive in order, in any number of pieces, and repeat one another."""
 
-from abc import abstractmethod
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom.domain import LIVE_HOURS
-from airloom.functions.times import as_instant, naive
+from airloom.functions.times import as_instant, with_date
 from airloom.operators.keys import first_by
 from airloom.plans.workspace import Workspace
-from airloom.sources.published import Store
 from airloom.sources.scratch import materialize
 from airloom.streaming.job import StreamJob
 
 
 class FirstArrivals(StreamJob):
-    """A job that is handed, once for each key and hour, the first row of the earliest snapshot to hold it.
+    """Keeps a table of the first row, for each key and hour, of the earliest snapshot to hold it.
 
     ``rows`` are the live rows that the stream ``feed`` gives, with their hour in the column ``hour``. A
     streaming aggregation picks the first, where ``dropDuplicates`` would take any row of a micro-batch. Its
     watermark forgets an hour once that is too old for later snapshots, so the state spans two days.
+
+    A snapshot may be spread over micro-batches. If a later piece holds an earlier row for some key, that
+    row takes the place of the stored one, so the result does not depend on how the files are batched.
     """
 
     output_mode = "update"
@@ -32,24 +32,35 @@ class FirstArrivals(StreamJob):
         clock = _watermarked(feed.select("snapshot_ts"), "snapshot_ts")
         timed = _watermarked(rows, hour).unionByName(clock, allowMissingColumns=True)
         firsts = first_by(timed, [*keys, "event_time"], "snapshot_ts", "row_id")
-        super().__init__(firsts.where(F.col(hour).isNotNull()).select(*rows.columns).drop("row_id"), workspace)
-        self._progress = Store(workspace.spark, workspace.path(self.name))
+        firsts = with_date(firsts.where(F.col(hour).isNotNull()).select(*rows.columns), hour)
+        super().__init__(firsts, workspace)
+        self._key = [*keys, hour]
+        self.firsts = self.table("firsts", firsts.schema.toNullable().toDDL(), partition_by="ts_date")
+
+    def on_arrival(self, changes: DataFrame, current: DataFrame, batch_id: int) -> None:
+        """Use a micro-batch's new or replaced rows. ``current`` is all first rows of their days, these included.
 
-    @abstractmethod
-    def on_arrival(self, rows: DataFrame, newest_snapshot: datetime, batch_id: int) -> None:
-        """Use the rows that are new in a micro-batch."""
+        After a stop this may be called for the batch again.
+        """
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # The aggregation also emits the keys that were merely repeated; their first snapshot is an old one.
-        if handled := self._progress.notes().get("snapshot"):
-            batch = batch.where(F.col("snapshot_ts") > naive(datetime.fromisoformat(handled)))
         # A stateful stream's own session has adaptive execution off, and so would not split skewed joins.
-        rows = materialize(batch, self.workspace.spark)
-        (newest,) = rows.agg(F.max("snapshot_ts")).first()
-        if newest:
-            self.on_arrival(rows, newest, batch_id)
-            self._progress.record(snapshot=newest.isoformat())
+        changes = materialize(batch, self.workspace.spark)
+        days = self.firsts.partitions_of(changes)
+        stored = self.firsts.read(days)
+        if self.firsts.locations(days):
+            # The aggregation also emits the keys that were merely repeated.
+            changes = materialize(changes.join(stored, [*self._key, "row_id"], "left_anti"))
+        if changes.isEmpty():
+            return
+        self.on_arrival(changes, stored.join(changes, self._key, "left_anti").unionByName(changes), batch_id)
+        if stored.join(changes, self._key, "left_semi").isEmpty():
+            self.firsts.append(changes)
+        else:
+            self.firsts.upsert(changes, self._key)
 
 
 def _watermarked(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn("event_time", as_instant(F.col(time))).withWatermark("event_time", f"{LIVE_HOURS} hours")
+    # A row right on the watermark is late, but the rest of a snapshot may still bring its oldest live hour.
+    delay = f"{LIVE_HOURS} hours 1 second"
+    return rows.withColumn("event_time", as_instant(F.col(time))).withWatermark("event_time", delay)

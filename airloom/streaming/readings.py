@@ -1,8 +1,6 @@
 """Streams of air and weather readings."""
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airloom.domain import LIVE_HOURS, SERIES, SERIES_HOUR, WEATHER, WEATHER_CODES
@@ -72,16 +70,8 @@ class FirstReadings(_AirArrivals):
 
     name = "first_readings"
 
-    def __init__(self, air_feed: DataFrame, workspace: Workspace):
-        super().__init__(air_feed, workspace)
-        self._readings = self.table("readings", f"{_KEY}, valor double, snapshot_ts timestamp_ntz")
-
-    def on_arrival(self, rows: DataFrame, newest_snapshot: datetime, batch_id: int) -> None:
-        if lacks_batch(self._readings, batch_id):
-            self._readings.append(rows, batch=batch_id)
-
     def result(self) -> DataFrame:
-        return self._readings.read()
+        return self.firsts.read().drop("row_id", "ts_date")
 
 
 class SeriesFeatures(_AirArrivals):
@@ -100,21 +90,27 @@ class SeriesFeatures(_AirArrivals):
         self._features = self.table("features", f"{_KEY}, {values}, ts_date date", partition_by="ts_date")
         self._tails = self.table("tails", f"{_KEY}, valor double")
 
-    def on_arrival(self, rows: DataFrame, newest_snapshot: datetime, batch_id: int) -> None:
+    def on_arrival(self, changes: DataFrame, current: DataFrame, batch_id: int) -> None:
         if not lacks_batch(self._tails, batch_id):
             return
-        usable = rows.where(F.col("valor") >= 0).select(*SERIES_HOUR, "valor", F.lit(True).alias("is_new"))
-        series = self._tails.read().withColumn("is_new", F.lit(False)).unionByName(usable)
+        (newest_snapshot,) = changes.agg(F.max("snapshot_ts")).first()
+        kept = self._tails.read().join(changes, SERIES_HOUR, "left_anti").withColumn("is_new", F.lit(False))
+        series = kept.unionByName(changes.select(*SERIES_HOUR, "valor", F.lit(True).alias("is_new")))
         order = in_time_order(series)
         oldest_open = naive(newest_snapshot) - hours(LIVE_HOURS)
-        marks = {
-            "changed": F.some("is_new").over(order.rowsBetween(-WARM_UP_ROWS, 0)),
-            "in_tail": F.coalesce(F.lead("ts", WARM_UP_ROWS).over(order) >= oldest_open, F.lit(True)),
-        }
-        series = materialize(with_earlier_values(series.withColumns(marks)))
+        series = materialize(
+            # A fault counts as a change too, since it may have replaced a usable reading.
+            series.withColumn("changed", F.some("is_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .where(F.col("valor") >= 0)
+            .withColumn("in_tail", F.coalesce(F.lead("ts", WARM_UP_ROWS).over(order) >= oldest_open, F.lit(True)))
+            .transform(with_earlier_values)
+        )
         if lacks_batch(self._features, batch_id):
-            changed = series.where("changed").select(*SERIES_HOUR, *self._VALUES)
-            self._features.upsert(with_date(changed), SERIES_HOUR, batch=batch_id)
+            changed = with_date(series.where("changed").select(*SERIES_HOUR, *self._VALUES))
+            outdated = changed.select(*SERIES_HOUR, "ts_date").union(changes.select(*SERIES_HOUR, "ts_date"))
+            days = self._features.partitions_of(outdated)
+            unchanged = self._features.read(days).join(outdated, SERIES_HOUR, "left_anti")
+            self._features.replace(unchanged.unionByName(changed), days, batch=batch_id)
         self._tails.replace(series.where("in_tail").select(*SERIES_HOUR, "valor"), batch=batch_id)
 
     def result(self) -> DataFrame:

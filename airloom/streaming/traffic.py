@@ -1,7 +1,5 @@
 """The stream of traffic readings."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,6 @@ from airloom.operators.traffic import traffic_readings, weighted_traffic
 from airloom.plans.workspace import Workspace
 from airloom.sources.scratch import materialize
 from airloom.streaming.first_arrivals import FirstArrivals
-from airloom.streaming.job import lacks_batch
 
 
 class TrafficHistory(FirstArrivals):
@@ -28,16 +25,11 @@ class TrafficHistory(FirstArrivals):
         schema = f"estacion bigint, fecha timestamp_ntz, n_sensors bigint, {sums}, ts_date date"
         self._features = self.table("features", schema, partition_by="ts_date")
 
-    def on_arrival(self, rows: DataFrame, newest_snapshot: datetime, batch_id: int) -> None:
-        if lacks_batch(self._features, batch_id):
-            sums = weighted_traffic(rows.drop("snapshot_ts"), self._stations, self._sensors)
-            sums = materialize(with_date(sums.withColumnRenamed("n_readings", "n_sensors"), "fecha"))
-            self._features.merge(sums, _add_up, batch=batch_id)
+    def on_arrival(self, changes: DataFrame, current: DataFrame, batch_id: int) -> None:
+        touched_hours = current.join(changes.select("fecha").distinct(), "fecha", "left_semi")
+        sums = weighted_traffic(touched_hours.drop("snapshot_ts"), self._stations, self._sensors)
+        sums = materialize(with_date(sums.withColumnRenamed("n_readings", "n_sensors"), "fecha"))
+        self._features.upsert(sums, ["estacion", "fecha"])
 
     def result(self) -> DataFrame:
         return self._features.read().drop("ts_date")
-
-
-def _add_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    totals = [F.sum(name).alias(name) for name in ["n_sensors", *TRAFFIC_SUMS]]
-    return stored.unionByName(arrived).groupBy("estacion", "fecha", "ts_date").agg(*totals)

@@ -17,7 +17,8 @@ from airloom.queries.inputs import AS_OF, Inputs
 from airloom.sources.tables import SCHEMAS
 from airloom.streaming.readings import FirstReadings, SeriesFeatures
 from airloom.streaming.service import Service
-from tests.builders import arrow_table, at, day_row, read_table, stopped_before_commit
+from airloom.streaming.traffic import TrafficHistory
+from tests.builders import arrow_table, at, day_row, listing, read_table, stopped_before_commit, write_tables
 from tests.compare import assert_same_rows, sql_result
 
 FEEDS = ["air_feed", "weather_feed", "traffic_feed"]
@@ -51,6 +52,12 @@ def in_order_of(column: str):
     return piece_numbers
 
 
+def through_snapshots(table: pa.Table, seed: int) -> np.ndarray:
+    """Cut a table into three in the order of its snapshots, but in the middle of them and not in load order."""
+    order = np.lexsort([np.random.default_rng(seed).random(table.num_rows), table["snapshot_ts"].to_numpy()])
+    return np.searchsorted([0.03, 0.55], np.argsort(order) / table.num_rows)
+
+
 def in_any_order(table: pa.Table, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).integers(3, size=table.num_rows)
 
@@ -58,11 +65,11 @@ def in_any_order(table: pa.Table, seed: int) -> np.ndarray:
 @pytest.mark.parametrize(
     "name, tables, arrival, last_commit",
     [
-        ("stream_dedup_late", ["air_feed"], in_order_of("snapshot_ts"), 2),
+        ("stream_dedup_late", ["air_feed"], through_snapshots, 1),
         ("stream_series_features", ["air_feed"], in_order_of("snapshot_ts"), 2),
-        ("stream_series_features", ["air_feed"], in_order_of("snapshot_ts"), 3),
+        ("stream_series_features", ["air_feed"], through_snapshots, 3),
         ("stream_weather_upsert", ["weather_feed"], in_any_order, 1),
-        ("stream_traffic_features", ["traffic_feed"], in_order_of("snapshot_ts"), 2),
+        ("stream_traffic_features", ["traffic_feed"], through_snapshots, 2),
         ("stream_snapshot_ready", FEEDS, in_any_order, 2),
         ("stream_enrich", FEEDS, in_any_order, 2),
         ("stream_score", FEEDS, in_order_of("snapshot_ts"), 2),
@@ -136,6 +143,28 @@ def test_late_and_future_readings_with_state_that_stays_small(spark, small_dir,
     assert workspace.table("series_features/tails").read().count() == 24 + 2
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+def test_the_first_row_wins_however_a_snapshot_is_batched(spark, tmp_path, workspace, files_per_batch):
+    sites = {"air_stations": [listing(1, 1, -3, 40)], "traffic_sensors": [listing(n, n, -3, 40) for n in (7, 8)]}
+    deliveries = Deliveries(tmp_path / "in", write_tables(tmp_path / "sites", **sites), ["air_feed", "traffic_feed"])
+    # Each later file holds an earlier row. Hour 24 of the day before is the oldest that is still live.
+    days = [(3, 0, {hour: str(hour) for hour in range(1, 25)}), (2, 0, {5: "-1", 6: "60"}), (1, -24, {24: "9"})]
+    for (row_id, day, values), sensor in zip(days, (7, 8, 7)):
+        air = day_row(row_id, 1, 12, at(day).date(), values, snapshot_ts=at(48))
+        deliveries.deliver("air_feed", arrow_table("air_feed", [air]))
+        traffic = row_id, at(48), "29/03/2026 23:00:00", sensor, str(10**row_id)
+        deliveries.deliver("traffic_feed", arrow_table("traffic_feed", [traffic]))
+
+    inputs = Inputs(spark, deliveries.data_dir)
+    air_feed, traffic_feed = (inputs.stream(name, files_per_batch) for name in ("air_feed", "traffic_feed"))
+    features = SeriesFeatures(air_feed, workspace)
+    assert_same_rows(features.catch_up(), sql_result("stream_series_features", deliveries.data_dir))
+    firsts = features.firsts.read().drop("row_id", "ts_date")
+    assert_same_rows(firsts, sql_result("stream_dedup_late", deliveries.data_dir))
+    sums = TrafficHistory(traffic_feed, inputs.air_sites(), inputs.traffic_sites(), workspace).catch_up()
+    assert_same_rows(sums, [(1, at(47), 2, 110, 0, 0)])
+
+
 def test_the_service_scores_later_snapshots_with_retrained_models(spark, medium_dir, tmp_path, workspace):
     files = read_table(medium_dir, "landed_files")
     is_early = pc.less(files["snapshot_id"], "20260401_02")
