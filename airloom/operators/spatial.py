@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airloom.functions.geo import distance
 from airloom.operators.keys import look_up
+from airloom.session import task_count
 from airloom.sources.scratch import materialize
 
 # Level 0 is one square that holds every position. Each further level cuts a cell into 8 by 8.
@@ -16,13 +17,23 @@ _DEEPEST_LEVEL = 18
 CELL_CAPACITY = 256
 # A site or a box takes under 100 bytes, so this many of them can be sent to every executor.
 BROADCAST_ENTRIES = 200_000
+SITES_PER_SALT = 128
 
 
-def radius_join(points: DataFrame, sites: DataFrame, radius_m: float, scope: Sequence[str] = ()) -> DataFrame:
+def radius_join(
+    points: DataFrame,
+    sites: DataFrame,
+    radius_m: float,
+    scope: Sequence[str] = (),
+    sites_per_salt: int = SITES_PER_SALT,
+) -> DataFrame:
     """Pair each point with the sites at most ``radius_m`` away that agree with it on ``scope``.
 
     The result has the points' columns, the sites' other than their position, and ``dist_m``. Cells are as
     wide as the radius, so a point only meets the sites of the nine cells around it, each of them once.
+
+    A crowded cell is small going in and quadratic coming out, which adaptive execution cannot see. So its sites
+    are dealt among salts, and its points are copied to each.
     """
 
     def cell(axis: str) -> Column:
@@ -35,11 +46,24 @@ def radius_join(points: DataFrame, sites: DataFrame, radius_m: float, scope: Seq
     cells = sites.withColumns({"cell_x": cell("st_x"), "cell_y": cell("st_y")}).withColumnsRenamed(
         {"st_x": "site_x", "st_y": "site_y"}
     )
+    keys = [*scope, "cell_x", "cell_y"]
+    salts = cells.groupBy(*keys).agg(F.ceil(F.count("*") / sites_per_salt).alias("n_salts"))
+    crowded = salts.where(F.col("n_salts") > 1)
+    if not crowded.isEmpty():
+
+        def salted(rows: DataFrame, salt: Column) -> DataFrame:
+            rows = look_up(rows, crowded, keys, "left").withColumn("salt", salt).drop("n_salts")
+            return rows.repartition(task_count(rows.sparkSession, 4), *keys, "salt")
+
+        n_salts = F.coalesce("n_salts", F.lit(1))
+        probes = salted(probes, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        cells = salted(cells, F.pmod(F.xxhash64(*cells.columns), n_salts))
+        keys = [*keys, "salt"]
     return (
-        probes.join(cells, [*scope, "cell_x", "cell_y"])
+        probes.join(cells, keys)
         .withColumn("dist_m", _distance_to(F.col("site_x"), F.col("site_y")))
         .where(F.col("dist_m") <= radius_m)
-        .drop("cell_x", "cell_y", "site_x", "site_y")
+        .drop("cell_x", "cell_y", "salt", "site_x", "site_y")
     )
 
 

@@ -64,11 +64,14 @@ def weighted_traffic(
         "weight", decay_weight(F.col("dist_m"), decay_m)
     )
     sums = [F.zeroifnull(F.sum(F.col(name) * F.col("weight"))).alias(f"{name}_w") for name in TRAFFIC]
+    # A sensor's repeats are summed before they are copied to the spots around it.
     by_spot = (
         readings.where(F.col("fecha").isNotNull())
+        .groupBy(*snapshot_scope(readings), "idelem", "fecha")
+        .agg(*[F.sum(name).alias(name) for name in TRAFFIC], F.count("*").alias("n_readings"))
         .join(weights, [*scope, "idelem"])
         .groupBy(*snapshot_scope(readings), *_SPOT, "fecha")
-        .agg(*sums, F.count("*").alias("n_readings"))
+        .agg(*sums, F.sum("n_readings").alias("n_readings"))
     )
     return _for_each_station(by_spot, stations)
 
@@ -109,29 +112,43 @@ def shared_sensor_groups(stations: DataFrame, sensors: DataFrame, radius_m: floa
 
     Gives each placed station its group's lowest code as ``group_id``, ``n_stations`` and ``n_sensors``.
     """
-    stations = materialize(placed(stations).select("estacion", *PLACE))
-    served = _sensors_near_spots(stations, sensors, radius_m)
-    # Linking a sensor's spots to the lowest of them connects as much as linking all their pairs would.
-    hubs = served.groupBy("idelem").agg(F.min("node").alias("hub"))
-    roots = connected_components(look_up(served, hubs, ["idelem"]).select("node", "hub"))
+    # No two places in such a square are a radius apart. If it holds both stations and sensors, they all belong
+    # together, so one of each stands for the rest and the pairs within a crowd collapse as they are made.
+    square = F.struct(*[F.floor(F.col(axis) * 1.5 / radius_m).alias(axis) for axis in ("st_x", "st_y")])
+    sites = (
+        placed(stations)
+        .select("estacion", "st_x", "st_y")
+        .unionByName(placed(sensors).select("id", "st_x", "st_y"), allowMissingColumns=True)
+        .withColumn("square", square)
+    )
+    mixed = sites.groupBy("square").agg(F.min("estacion").alias("node"), F.min("id").alias("unit")).dropna()
+    stand_ins = {"node": F.coalesce("node", "estacion"), "unit": F.coalesce("unit", "id")}
+    sites = materialize(look_up(sites, mixed, ["square"], "left").withColumns(stand_ins))
+    stations, sensors = sites.where(F.col("estacion").isNotNull()), sites.where(F.col("id").isNotNull())
+
+    spots = stations.groupBy("st_x", "st_y").agg(F.min("node").alias("node"))
+    pairs = radius_join(spots, sensors.select("unit", "st_x", "st_y").distinct(), radius_m)
+    served = materialize(pairs.select("node", "unit").distinct())
+    # Linking a sensor's stations to the lowest of them connects as much as linking all their pairs would.
+    hubs = served.groupBy("unit").agg(F.min("node").alias("hub"))
+    roots = connected_components(look_up(served, hubs, ["unit"]).select("node", "hub"))
 
     def in_groups(rows: DataFrame) -> DataFrame:
-        return rows.join(roots, "node", "left").withColumn("group_id", F.coalesce("root", "node"))
+        return rows.join(roots, "node", "left").select("estacion", "id", F.coalesce("root", "node").alias("group_id"))
 
-    members = in_groups(look_up(stations, _spots(stations).select(*_SPOT, "node"), _SPOT))
+    members = in_groups(look_up(stations.drop("node"), spots, ["st_x", "st_y"]))
     sizes = (
-        members.select("group_id", F.lit(True).alias("is_station"))
-        .union(in_groups(hubs.withColumnRenamed("hub", "node")).select("group_id", F.lit(False)))
+        members.union(in_groups(look_up(sensors, hubs, ["unit"]).withColumn("node", F.col("hub"))))
         .groupBy("group_id")
-        .agg(F.count_if("is_station").alias("n_stations"), F.count_if(~F.col("is_station")).alias("n_sensors"))
+        .agg(F.count("estacion").alias("n_stations"), F.count("id").alias("n_sensors"))
     )
     return look_up(members, sizes, ["group_id"]).select("estacion", "group_id", "n_stations", "n_sensors")
 
 
 def _spots(stations: DataFrame) -> DataFrame:
-    """The distinct places of the stations, each with the lowest code on it as ``node``."""
+    """The distinct places of the stations."""
     position = [F.min(axis).alias(axis) for axis in ("st_x", "st_y")]
-    return placed(stations).groupBy(*snapshot_scope(stations), *_SPOT).agg(F.min("estacion").alias("node"), *position)
+    return placed(stations).groupBy(*snapshot_scope(stations), *_SPOT).agg(*position)
 
 
 def _sensors_near_spots(stations: DataFrame, sensors: DataFrame, radius_m: float) -> DataFrame:

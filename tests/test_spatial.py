@@ -33,11 +33,12 @@ def distances(points: list[tuple], sites: list[tuple]) -> dict[tuple, list[tuple
     }
 
 
-def test_radius_join_finds_each_pair_once(spark):
+@pytest.mark.parametrize("sites_per_salt", [1000, 5])
+def test_radius_join_finds_each_pair_once(spark, sites_per_salt):
     points, sites = scattered(1, 150), scattered(2, 300)
     expected = [(*key, site, d) for key, offers in distances(points, sites).items() for d, site in offers if d <= 400]
     assert {0, 400} <= {row[-1] for row in expected}
-    pairs = radius_join(frame(spark, POINTS, points), frame(spark, SITES, sites), 400, ["zone"])
+    pairs = radius_join(frame(spark, POINTS, points), frame(spark, SITES, sites), 400, ["zone"], sites_per_salt)
     assert_same_rows(pairs.drop("st_x", "st_y"), expected)
 
 
