@@ -14,12 +14,12 @@ from airloom.sources.scratch import materialize
 _SCHEMAS = {
     "versions": (
         "estacion bigint, magnitud int, model_id bigint, origin string, saved_at timestamp_ntz, rmse double, "
-        "n_trees int, n_nodes bigint, n_train bigint, active boolean"
+        "n_trees int, n_nodes bigint, n_train bigint, n_test bigint, baseline_rmse double, active boolean"
     ),
     "forests": f"estacion bigint, magnitud int, model_id bigint, part int, forest {FOREST_TYPE}",
 }
 # One row is a whole forest, and a reader decodes a row group at once.
-_SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 2**20), "parquet.page.size.row.check.min": "1"}
+SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 2**20), "parquet.page.size.row.check.min": "1"}
 
 
 class StagedForests(NamedTuple):
@@ -56,6 +56,17 @@ class ModelRegistry(Store):
         versions = unseen.join(best, SERIES).withColumn("active", F.col("model_id") == F.col("best"))
         self._commit(versions.drop("best"), self.stage(forests_of(models, versions.where("active"))))
 
+    def save_active(self, models: DataFrame) -> None:
+        """``save`` each series' active model among ``models``, so that one added since the last run serves from now on."""
+        unseen = materialize(active_models(models).join(self.versions(), MODEL_KEY, "left_anti"))
+        if unseen.isEmpty():
+            return
+        files = models.join(unseen, MODEL_KEY, "left_semi")
+        if self.exists():
+            self.save(files)
+        else:
+            self.activate(_describe(files), self.stage(forests_of(files)))
+
     def add_missing(self, models: DataFrame) -> None:
         """Give each series that has no model its active one among ``models``; touch no other."""
         missing = materialize(active_models(models).join(self.entries(), SERIES, "left_anti"))
@@ -65,7 +76,7 @@ class ModelRegistry(Store):
 
     def stage(self, forests: DataFrame) -> StagedForests:
         """Write forests to their final place, from where they can be judged before ``activate``."""
-        name = self._write(forests, **_SMALL_ROW_GROUPS)
+        name = self._write(forests, **SMALL_ROW_GROUPS)
         return StagedForests(name, self._folder.read_parquet([name], forests.schema))
 
     def activate(self, entries: DataFrame, staged: StagedForests, **notes) -> None:
@@ -75,9 +86,11 @@ class ModelRegistry(Store):
     def _commit(self, added: DataFrame, staged: StagedForests, **notes) -> None:
         changed = staged.rows.select(*SERIES).distinct()
         kept = self.notes().get("forests", [])
-        # Models are read every hour and change once a month, so it pays to leave the replaced trees behind.
-        if kept and not self.entries().join(changed, SERIES, "left_semi").isEmpty():
-            kept = [self.stage(self.forests().join(changed, SERIES, "left_anti")).name]
+        # Models are read every hour and change once a month, so it pays to leave the replaced trees behind. Only the
+        # folders that hold any are written anew.
+        if outdated := self._folders_with(changed) if kept else []:
+            rest = self._folder.read_parquet(outdated, _SCHEMAS["forests"]).join(changed, SERIES, "left_anti")
+            kept = [*(name for name in kept if name not in outdated), self.stage(rest).name]
         earlier = (
             self.versions()
             .join(added, MODEL_KEY, "left_anti")
@@ -87,6 +100,11 @@ class ModelRegistry(Store):
         )
         self.record(versions=[self._write(earlier.unionByName(added))], forests=[*kept, staged.name], **notes)
 
+    def _folders_with(self, series: DataFrame) -> list[str]:
+        folder = F.element_at(F.split(F.input_file_name(), "/"), -2).alias("folder")
+        holding = self.forests().select(*SERIES, folder).join(series, SERIES, "left_semi")
+        return [name for (name,) in holding.select("folder").distinct().collect()]
+
     def _read(self, table: str) -> DataFrame:
         return self._folder.read_parquet(self.notes().get(table, []), _SCHEMAS[table])
 
@@ -100,4 +118,6 @@ def _describe(models: DataFrame) -> DataFrame:
         F.size("trees").alias("n_trees"),
         F.aggregate("trees", F.lit(0).cast("bigint"), lambda total, tree: total + F.size(tree)).alias("n_nodes"),
         F.lit(None).cast("bigint").alias("n_train"),
+        F.lit(None).cast("bigint").alias("n_test"),
+        F.lit(None).cast("double").alias("baseline_rmse"),
     )

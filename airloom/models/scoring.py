@@ -1,27 +1,35 @@
 """Applying stored forests to feature rows.
 
 Rows and trees meet in a co-grouped shuffle. A model is therefore neither broadcast, which would not hold
-as the network grows, nor copied onto each of its rows by a join.
+as the network grows, nor copied onto each of its rows by a join. An hour's rows are far smaller than the
+forests, so those are sent to where the forests are read instead.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from airloom.domain import SERIES, SERIES_HOUR
+from airloom.domain import MODEL_INPUTS, SERIES, SERIES_HOUR
 from airloom.models.trees import Forest
 from airloom.operators.features import input_vector
+from airloom.sources.scratch import materialize
 
 _ROWS_PER_SHARD = 50_000
+# A feature row takes some 300 bytes, so this many of them can be sent to every executor.
+BROADCAST_ROWS = 500_000
 
 
 def predict(
-    features: DataFrame, forests: DataFrame, keys: Sequence[str] = SERIES, carry: Sequence[str] = ()
+    features: DataFrame,
+    forests: DataFrame,
+    keys: Sequence[str] = SERIES,
+    carry: Sequence[str] = (),
+    inputs: Sequence[str] = MODEL_INPUTS,
 ) -> DataFrame:
     """Score each feature row with the one forest that shares its ``keys``; rows without one are dropped.
 
@@ -29,7 +37,7 @@ def predict(
     """
     columns = [*SERIES_HOUR, *carry]
     rows = features.select(
-        *dict.fromkeys([*columns, *keys]), F.col("valor").alias("y_real"), input_vector().alias("features")
+        *dict.fromkeys([*columns, *keys]), F.col("valor").alias("y_real"), input_vector(inputs).alias("features")
     )
 
     def score(group: pa.Table, forest: Forest) -> dict:
@@ -39,6 +47,42 @@ def predict(
     return apply_forests(rows, forests, keys, score, schema).select(*columns, "model_id", "y_real", "y_pred")
 
 
+def predict_in_place(
+    features: DataFrame, forests: DataFrame, carry: Sequence[str] = (), broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """Like ``predict`` by series, but without shuffling any forest as long as the rows are few enough to broadcast."""
+    features = materialize(features.select(*SERIES_HOUR, *carry, "valor", *MODEL_INPUTS))
+    if features.count() > broadcast_rows:
+        return predict(features, forests, carry=carry)
+    hour = F.struct("ts", *carry, F.col("valor").alias("y_real")).alias("hour")
+    rows = features.groupBy(*SERIES).agg(F.collect_list(F.struct(hour, input_vector().alias("features"))).alias("rows"))
+    parts = forests.join(F.broadcast(rows), SERIES).select(*SERIES, "model_id", "rows.hour", "rows.features", "forest")
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            forest = Forest.from_arrow(part["forest"])
+            predictions = forest.predict(matrix(pa.table({"features": part["features"].flatten()})))
+            scored = part.drop_columns(["features", "forest"]).append_column("y_pred", pa.array([predictions]))
+            yield scored.append_column("n_trees", pa.array([len(forest.sizes)]))
+
+    schema = f"{parts.drop('features', 'forest').schema.toNullable().toDDL()}, y_pred array<double>, n_trees bigint"
+    return (
+        parts.mapInArrow(score, schema)
+        .select(*SERIES, "model_id", "n_trees", F.inline(F.arrays_zip("hour", "y_pred")))
+        .groupBy(*SERIES, "hour", "model_id")
+        .agg(mean_of_parts().alias("y_pred"))
+        .select(*SERIES, "model_id", "hour.*", "y_pred")
+        .select(*SERIES_HOUR, *carry, "model_id", "y_real", "y_pred")
+    )
+
+
+def mean_of_parts() -> Column:
+    """Aggregate: a forest's prediction, from the ``y_pred`` and ``n_trees`` of its parts."""
+    y_pred = F.col("y_pred")
+    mean = F.sum(y_pred * F.col("n_trees")) / F.sum("n_trees")
+    return F.least(F.greatest(mean, F.min(y_pred)), F.max(y_pred))
+
+
 def predict_with_one(features: DataFrame, forest: DataFrame) -> DataFrame:
     """Score all rows with a single model, by sending a copy of it to each shard of the rows."""
     shards = features.count() // _ROWS_PER_SHARD + 1

@@ -11,20 +11,25 @@ FOREST_TYPE = (
 )
 LEAF = -1
 
-# Trees are grown and walked side by side, in batches of about this many (tree, row) pairs.
-_PAIRS_PER_BATCH = 25_000
+# Trees are grown and walked side by side, in batches of about this many (tree, row) pairs. Results do not depend on it.
+_PAIRS_GROWN = 6_000
+_PAIRS_WALKED = 25_000
+_SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How forests are grown. The leaf size and the share of inputs are Breiman's advice for regression."""
+    """How forests are grown. By default every split tries all values of all inputs, until the leaves are pure.
+
+    ``input_share`` is the part of the inputs that each split draws at random. A third, with leaves of 5, is
+    Breiman's advice for regression and gives much smaller forests.
+    """
 
     trees: int = 200
     seed: int = 42
-    max_depth: int = 10
-    min_leaf: int = 5
-    input_share: float = 1 / 3
-    bins: int = 32
+    max_depth: int | None = None
+    min_leaf: int = 1
+    input_share: float = 1.0
 
 
 class Forest(NamedTuple):
@@ -55,7 +60,7 @@ class Forest(NamedTuple):
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """For each row, the mean over the trees of the leaf reached by going left up to the threshold."""
         n_trees, starts = len(self.sizes), np.cumsum(self.sizes) - self.sizes
-        step = max(1, _PAIRS_PER_BATCH // n_trees)
+        step = max(1, _PAIRS_WALKED // n_trees)
         means = np.empty(len(inputs))
         for first in range(0, len(inputs), step):
             batch = inputs[first : first + step]
@@ -72,83 +77,100 @@ class Forest(NamedTuple):
 
 
 def grow_forest(inputs: np.ndarray, labels: np.ndarray, tree_numbers: range, settings: ForestSettings) -> Forest:
-    """Grow some of a forest's trees, each on its own bootstrap sample."""
-    quantile_ranks = np.arange(1, settings.bins) * len(labels) // settings.bins
-    cuts = np.sort(inputs, axis=0)[quantile_ranks].T
-    binned = np.column_stack([np.searchsorted(cut, column) for cut, column in zip(cuts, inputs.T)])
-    binned = binned.astype(np.min_scalar_type(settings.bins))
-    step = max(1, _PAIRS_PER_BATCH // len(labels))
-    batches = []
-    for first in range(0, len(tree_numbers), step):
-        numbers = tree_numbers[first : first + step]
-        random = np.random.default_rng([settings.seed, numbers[0]])
-        batches.append(_grow_batch(binned, cuts, labels, len(numbers), settings, random))
-    return Forest(*map(np.concatenate, zip(*batches)))
-
-
-def _grow_batch(binned, cuts, labels, n_trees, settings, random) -> Forest:
-    """Grow trees level by level. Nodes are numbered within their level, and ``tree`` names each one's tree."""
-    n_rows = len(labels)
-    draws = random.integers(n_rows, size=(n_trees, n_rows)) + n_rows * np.arange(n_trees)[:, None]
-    times_drawn = np.bincount(draws.ravel())
-    drawn = np.flatnonzero(times_drawn)
-    node, row, weight = drawn // n_rows, drawn % n_rows, times_drawn[drawn].astype(float)
-    tree, levels, n_nodes = np.arange(n_trees), [], 0
-    while len(tree):
-        size = np.bincount(node, weight)
-        mean = np.bincount(node, weight * labels[row]) / size
-        feature, cut = np.full(len(tree), LEAF), np.zeros(len(tree), dtype=int)
-        divisible = (size >= 2 * settings.min_leaf) & (len(levels) < settings.max_depth)
-        if divisible.any():
-            node, row, weight = _within(divisible, node, row, weight)
-            residual = weight * (labels[row] - mean[node])
-            renumbered = (np.cumsum(divisible) - 1)[node]
-            best = _best_splits(binned, renumbered, row, weight, residual, settings, random)
-            feature[divisible], cut[divisible] = best
-        divided = feature != LEAF
-        left_child = 2 * (np.cumsum(divided) - 1)
-        n_nodes += len(tree)
-        value = np.where(divided, cuts[feature, cut], mean)
-        levels.append((tree, feature, value, np.where(divided, n_nodes + left_child, 0)))
-        node, row, weight = _within(divided, node, row, weight)
-        node = left_child[node] + (binned[row, feature[node]] > cut[node])
-        tree = np.repeat(tree[divided], 2)
-    return _tree_by_tree(*map(np.concatenate, zip(*levels)))
-
-
-def _within(chosen: np.ndarray, node: np.ndarray, row: np.ndarray, weight: np.ndarray) -> tuple:
-    """The drawn rows that lie in the chosen nodes."""
-    inside = slice(None) if chosen.all() else np.flatnonzero(chosen[node])
-    return node[inside], row[inside], weight[inside]
-
-
-def _best_splits(binned, node, row, weight, residual, settings, random) -> tuple[np.ndarray, np.ndarray]:
-    """For each node, the input and cut that lower the squared error most, among inputs drawn at random."""
-    n_nodes, n_inputs, bins = node.max() + 1, binned.shape[1], settings.bins
-    n_tried = max(1, int(n_inputs * settings.input_share))
-    tried = np.argsort(random.random((n_nodes, n_inputs)), axis=1)[:, :n_tried].T.copy()
-    # Single precision is enough to rank splits, once the residuals are scaled into its range.
-    residual = residual / (np.abs(residual).max() or 1)
-    below, excess = sums = np.empty((2, bins, n_tried, n_nodes), dtype=np.float32)
-    row_start = row * n_inputs
-    for attempt, candidate in enumerate(tried):
-        cell = binned.take(row_start + candidate.take(node)) * n_nodes + node
-        below[:, attempt] = np.bincount(cell, weight, bins * n_nodes).reshape(bins, -1)
-        excess[:, attempt] = np.bincount(cell, residual, bins * n_nodes).reshape(bins, -1)
-    for cut in range(1, bins):
-        sums[:, cut] += sums[:, cut - 1]
-
-    balance = below * (below[-1] - below)
-    leaves_fit = balance >= settings.min_leaf * (below[-1] - settings.min_leaf)
-    gain = excess * excess * leaves_fit / np.maximum(balance, 1)
-    nodes, best = np.arange(n_nodes), gain.max(axis=0).argmax(axis=0)
-    gain = gain[:, best, nodes]
-    return np.where(gain.max(axis=0) > 0, tried[best, nodes], LEAF), gain.argmax(axis=0)
-
-
-def _tree_by_tree(tree, feature, value, left) -> Forest:
+    """Grow some of a forest's trees. A tree depends only on the rows, the settings and its own number."""
+    ranks = np.array([np.unique(column, return_inverse=True)[1] for column in inputs.T])
+    ranks = ranks.astype(np.min_scalar_type(len(labels)))
+    step = max(1, _PAIRS_GROWN // len(labels))
+    batches = (tree_numbers[first : first + step] for first in range(0, len(tree_numbers), step))
+    return Forest(*map(np.concatenate, zip(*(_Batch(inputs, ranks, labels, some, settings).grow() for some in batches))))
+
+
+class _Batch:
+    """Trees that grow together, level by level. A *sample* is a row that one of them drew, with its ``weight``."""
+
+    def __init__(self, inputs, ranks, labels, tree_numbers: range, settings: ForestSettings):
+        n_rows, generators = len(labels), [np.random.default_rng([settings.seed, number]) for number in tree_numbers]
+        drawn = np.array([np.bincount(random.integers(n_rows, size=n_rows), minlength=n_rows) for random in generators])
+        tree, self._row = np.nonzero(drawn)
+        self._inputs, self._settings = inputs, settings
+        self._weight, self._label, self._ranks = drawn[tree, self._row], labels[self._row], ranks[:, self._row].copy()
+        # The open nodes: their trees, their numbers of samples, and for each input a random number.
+        self._tree, self._counts = np.arange(len(generators)), np.bincount(tree)
+        self._lots = np.array([random.integers(2**64, size=len(ranks), dtype=np.uint64) for random in generators]).T
+        # For each input, the samples of the open nodes, by node and then by value.
+        self._order = np.lexsort([self._ranks, np.broadcast_to(tree.astype(np.uint16), self._ranks.shape)])
+
+    def grow(self) -> Forest:
+        levels, n_nodes = [], 0
+        while len(self._tree):
+            tree = self._tree
+            feature, value = self._divide(len(levels) != self._settings.max_depth)
+            divided = feature != LEAF
+            n_nodes += len(tree)
+            # The next level lists all left children and then all right ones.
+            left = n_nodes + np.cumsum(divided) - 1
+            levels.append((tree, feature, value, left * divided, (left + divided.sum()) * divided))
+        return _tree_by_tree(*map(np.concatenate, zip(*levels)))
+
+    def _divide(self, may_split: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Give each open node its feature and value, and open the children instead."""
+        order, counts = self._order, self._counts
+        starts, node = np.cumsum(counts) - counts, np.repeat(np.arange(len(counts)), counts)
+        places = np.arange(len(node))
+        label, weight = self._label[order[0]], self._weight[order[0]]
+        size = np.add.reduceat(weight, starts)
+        # Counted from one of its labels, the mean of a pure node is exact.
+        mean = label[starts] + np.add.reduceat(weight * (label - label[starts][node]), starts) / size
+        gains = self._gains(weight * (label - mean[node]), starts, node, size)
+
+        best = np.maximum.reduceat(gains, starts, axis=1)
+        # Inputs that cannot divide a node are drawn last.
+        draw = np.where(best > 0, self._lots | 1, 0)
+        if (n_tried := max(1, int(len(order) * self._settings.input_share))) < len(order):
+            best *= draw >= np.sort(draw, axis=0)[-n_tried]
+        highest = best.max(axis=0)
+        feature, divided = (draw * (best == highest)).argmax(axis=0), (highest > 0) & may_split
+        last_left = np.minimum.reduceat(np.where(gains[feature[node], places] == highest[node], places, len(node)), starts)
+
+        samples = order[feature[node], places]
+        low, high = (self._inputs[self._row[samples[last_left[divided] + side]], feature[divided]] for side in (0, 1))
+        value, middle = mean, low / 2 + high / 2
+        value[divided] = np.where((low <= middle) & (middle < high), middle, low)
+
+        side = np.zeros(len(self._row), np.int8)
+        side[samples] = np.where(places <= last_left[node], 1, 2) * divided[node]
+        sides, n_left = side.take(order), (last_left - starts + 1)[divided]
+        self._order = np.hstack([order.take(np.flatnonzero(sides == one)).reshape(len(order), -1) for one in (1, 2)])
+        self._tree, self._counts = np.tile(self._tree[divided], 2), np.concatenate([n_left, counts[divided] - n_left])
+        lots = np.hstack([self._lots[:, divided], ~self._lots[:, divided]]) * _SCRAMBLE
+        self._lots = (lots ^ lots >> 32) * _SCRAMBLE
+        return np.where(divided, feature, LEAF), value
+
+    def _gains(self, residual: np.ndarray, starts: np.ndarray, node: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """For each input and place, how much a split after that place lowers the squared error, or 0 if none can be."""
+        order = self._order
+        # Scaled residuals and weights are the halves of one integer. One running sum then gives both, and exactly, so
+        # a node is not affected by those before it.
+        spread = np.add.reduceat(np.abs(residual), starts)
+        packed = self._weight.copy()
+        packed[order[0]] += np.rint(residual / np.where(spread > 0, spread, 1)[node] * 2**30).astype(np.int64) << 32
+        sums = packed.take(order)
+        sums[:, starts[1:]] -= np.add.reduceat(sums[0], starts)[:-1]
+        halves = np.cumsum(sums, axis=1, out=sums).astype("<i8", copy=False).view("<i4")
+        below, gains = halves[:, 0::2].astype(np.float32), halves[:, 1::2].astype(np.float32)
+
+        above = size[node].astype(np.float32) - below
+        gains *= gains
+        gains /= np.maximum(below * above, 1)
+        ranks = self._ranks.take(order + len(self._row) * np.arange(len(order))[:, None])
+        possible = np.minimum(below, above) >= self._settings.min_leaf
+        possible[:, :-1] &= ranks[:, :-1] != ranks[:, 1:]
+        return np.multiply(gains, possible, out=gains)
+
+
+def _tree_by_tree(tree, feature, value, left, right) -> Forest:
     """Reorder nodes that are listed level by level, and count their links from their own tree's root."""
     order, sizes = np.argsort(tree, kind="stable"), np.bincount(tree)
-    roots = (np.cumsum(sizes) - sizes)[tree]
-    left = np.where(feature == LEAF, 0, np.argsort(order)[left] - roots)[order]
-    return Forest(sizes, feature[order], value[order], left, left + 1)
+    places = np.argsort(order) - (np.cumsum(sizes) - sizes)[tree]
+    links = [places[child[order]].astype(np.int32) for child in (left, right)]
+    return Forest(sizes, feature[order].astype(np.int8), value[order], *links)

@@ -9,15 +9,17 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from airloom.domain import MODEL_INPUTS, SERIES, TRAFFIC_SUMS, WEATHER
 from airloom.models import evaluation, pooled
-from airloom.models.scoring import predict, predict_with_one
+from airloom.models.scoring import predict, predict_in_place, predict_with_one
 from airloom.models.selection import forests_of, with_deployed_model
 from airloom.models.training import fit_forests, holdout_predictions
 from airloom.models.trees import LEAF, Forest, ForestSettings, grow_forest
-from airloom.operators.features import chronological_split
+from airloom.operators.features import chronological_split, input_vector
 from airloom.queries import models as queries
 from airloom.queries.inputs import AS_OF, Inputs
 from airloom.sources.scratch import materialize
@@ -56,9 +58,9 @@ def pooled_error(rows, name: str) -> float:
 def test_a_tree_finds_a_step_exactly():
     inputs = np.random.default_rng(1).integers(0, 8, (400, len(MODEL_INPUTS))).astype(float)
     labels = np.where(inputs[:, 2] <= 3, 10.0, 30.0)
-    trees = as_node_lists(grow_forest(inputs, labels, range(3), ForestSettings(input_share=1)))
+    trees = as_node_lists(grow_forest(inputs, labels, range(3), ForestSettings()))
     grown = [[(node["feature"], node["threshold"], node["leaf_value"]) for node in tree] for tree in trees]
-    assert grown == [[("t", 3, None), (None, None, 10), (None, None, 30)]] * 3
+    assert grown == [[("t", 3.5, None), (None, None, 10), (None, None, 30)]] * 3
 
 
 def test_grown_trees_are_well_formed_and_walked_correctly():
@@ -74,13 +76,65 @@ def test_grown_trees_are_well_formed_and_walked_correctly():
     np.testing.assert_allclose(Forest.from_arrow(forest.to_arrow()).predict(inputs), expected, atol=1e-12)
 
 
+def test_the_first_split_is_the_best_of_all_inputs_and_values():
+    chance = np.random.default_rng(3)
+    inputs, labels = chance.normal(size=(120, 5)).round(1), chance.normal(size=120)
+    for number in range(10):
+        drawn = np.random.default_rng([42, number]).integers(120, size=120)
+        x, y = inputs[drawn], labels[drawn]
+        errors = {
+            (feature, cut): sum(side.var() * len(side) for side in (y[x[:, feature] <= cut], y[x[:, feature] > cut]))
+            for feature in range(5)
+            for cut in np.unique(x[:, feature])[:-1]
+        }
+        feature, cut = min(errors, key=errors.get)
+        tree = grow_forest(inputs, labels, range(number, number + 1), ForestSettings())
+        assert tree.feature[0] == feature and ((x[:, feature] <= tree.value[0]) == (x[:, feature] <= cut)).all()
+        assert (tree.predict(x) == y).all()
+
+
+def test_depth_and_leaf_size_can_be_limited():
+    inputs = np.random.default_rng(4).normal(size=(500, 4))
+
+    def sizes(**limits):
+        return grow_forest(inputs, inputs.sum(axis=1), range(5), ForestSettings(**limits)).sizes
+
+    assert sizes(max_depth=3).max() == 15 and sizes(min_leaf=50).max() < 20 and sizes(input_share=0.25).min() > 500
+
+
+def test_the_number_of_parts_does_not_change_a_forest(spark):
+    split = materialize(chronological_split(made_up_features(spark, {1: 250})))
+    settings = ForestSettings(trees=40, input_share=0.5)
+    whole, *divided = (
+        holdout_predictions(fit_forests(split, SERIES, settings, rows_per_part=200 // n_parts), SERIES).toArrow()
+        for n_parts in (1, 2, 5)
+    )
+    for predictions in divided:
+        assert_same_rows(predictions, whole)
+
+
+def test_a_pooled_forest_in_cells_is_as_accurate_as_one_grown_whole(spark, tmp_path):
+    stuck = dict.fromkeys(["valor", *MODEL_INPUTS], F.lit(0.0))
+    rows = made_up_features(spark, {1: 1500, 2: 1500}).union(made_up_features(spark, {3: 1500}).withColumns(stuck))
+    split, store = materialize(chronological_split(rows)), pooled.PooledModelStore(spark, str(tmp_path))
+
+    def error(rows_per_cell: int, n_cells: int) -> float:
+        model = store.fit(split.where("subset = 'train'"), settings=ForestSettings(trees=10), rows_per_cell=rows_per_cell)
+        scored = pooled.predict_pooled(split.where("subset = 'test'"), model).collect()
+        assert (len(scored), model.subtrees.select("cell").distinct().count()) == (900, n_cells)
+        return plain.rmse(row.y_real - row.y_pred for row in scored)
+
+    assert error(500, 6) < 1.2 * error(5000, 1)
+
+
 def test_a_station_forest_is_as_accurate_as_mllibs(spark):
     settings = ForestSettings(trees=40, max_depth=8)
     split = materialize(chronological_split(made_up_features(spark, {1: 2000})))
     own = holdout_predictions(fit_forests(split, SERIES, settings), SERIES).collect()
-    model = pooled.fit_pooled(split.where("subset = 'train'"), settings=settings)
-    mllib = pooled.predict_pooled(split.where("subset = 'test'"), model).collect()
-    assert plain.rmse(r.y_real - r.y_pred for r in own) < 1.25 * plain.rmse(r.valor - r.y_pred for r in mllib)
+    rows = split.withColumn("features", array_to_vector(input_vector()))
+    learner = RandomForestRegressor(labelCol="valor", numTrees=40, maxDepth=8, featureSubsetStrategy="all", seed=1)
+    mllib = learner.fit(rows.where("subset = 'train'")).transform(rows.where("subset = 'test'")).collect()
+    assert plain.rmse(r.y_real - r.y_pred for r in own) < 1.25 * plain.rmse(r.valor - r.prediction for r in mllib)
 
 
 def test_a_forest_depends_on_its_own_training_rows_alone(spark):
@@ -105,11 +159,13 @@ def test_a_stuck_sensor_is_predicted_exactly(spark):
 
 def test_a_long_series_is_fitted_in_parts_that_load_and_predict_the_same(spark):
     split = materialize(chronological_split(made_up_features(spark, {1: 15_000, 2: 200})))
-    parts = materialize(fit_forests(split, SERIES, FEW_TREES).withColumn("model_id", F.col("estacion")))
+    parts = fit_forests(split, SERIES, FEW_TREES, rows_per_part=5000)
+    parts = materialize(parts.withColumn("model_id", F.col("estacion")))
     assert_same_rows(parts.select("estacion", "part", "n_trees"), [(1, 0, 3), (1, 1, 3), (1, 2, 2), (2, 0, 8)])
     columns = ["estacion", "ts", "y_real", "y_pred"]
-    reloaded = predict(split.where("subset = 'test'"), parts)
-    assert_same_rows(reloaded.select(columns), holdout_predictions(parts, SERIES).select(columns))
+    tests = split.where("subset = 'test'")
+    for reloaded in predict_in_place(tests, parts), predict_in_place(tests, parts, broadcast_rows=0):
+        assert_same_rows(reloaded.select(columns), holdout_predictions(parts, SERIES).select(columns))
 
 
 def test_one_model_scores_rows_in_several_shards(spark):
