@@ -67,6 +67,17 @@ def _rearranged_time(text: Column, pattern: str, iso_layout: str) -> Column:
     return F.regexp_replace(text, rf"{pattern}|(?s)\A.*", iso_layout).try_cast("timestamp_ntz")
 
 
+def time_key(ts: Column) -> Column:
+    """A time in a form that can name a folder: ``2026-04-01T03_05_14``."""
+    return F.replace(F.regexp_replace(ts.cast("string"), "[:.]", "_"), F.lit(" "), F.lit("T"))
+
+
+def time_key_of(moment: datetime) -> str:
+    """What ``time_key`` gives for this moment."""
+    text = moment.isoformat().rstrip("0") if moment.microsecond else moment.isoformat()
+    return text.replace(":", "_").replace(".", "_")
+
+
 def clock_label(ts: Column) -> Column:
     """A time as the dashboard shows it: ``08:00 31/03``."""
     return F.format_string("%02d:%02d %02d/%02d", F.hour(ts), F.minute(ts), F.day(ts), F.month(ts))

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airloom.functions.times import naive
+from airloom.functions.times import time_key, time_key_of
 from airloom.sources.published import PublishedTable, Store
 
+# This holds the load order of a table as well as the place of a record among fetched files.
+_ROW_ID_TYPE = "decimal(31,0)"
+
 
 def folder_name(run_id: str) -> str:
     """A run id in the form that names its folder, with ``_`` for ``:``, ``+``, ``.`` and the like."""
@@ -28,14 +31,18 @@ class SnapshotDatasets:
 
         A run is named after its snapshot's time, unless a scheduler gives ``run_id`` for a single one.
         """
-        names = {snapshot: folder_name(run_id or snapshot.isoformat()) for snapshot in snapshots}
+        names = {snapshot: folder_name(run_id) if run_id else time_key_of(snapshot) for snapshot in snapshots}
         if run_id and len(names) > 1:
             raise ValueError("a run id names the dataset of one snapshot")
         earlier, written = self._runs(), {snapshot.isoformat(): name for snapshot, name in names.items()}
         replaced = {*written.values(), *(earlier[time] for time in written if time in earlier)}
         runs = {time: name for time, name in earlier.items() if name not in replaced} | written
-        by_time = F.create_map(*[item for time, name in names.items() for item in (naive(time), F.lit(name))])
-        rows = dataset.withColumn("run_id", by_time.cast("map<timestamp_ntz, string>")[F.col("snapshot_ts")])
+        rows = dataset.withColumn("run_id", F.lit(folder_name(run_id)) if run_id else time_key(F.col("snapshot_ts")))
+        if "row_id" in rows.columns:
+            rows = rows.withColumn("row_id", F.col("row_id").cast(_ROW_ID_TYPE))
+        if len(names) > 1:
+            # Else every task would write a file for every snapshot of a backlog.
+            rows = rows.hint("rebalance", "run_id")
         self._table.replace(rows, replaced, runs=runs, latest=runs[max(runs)] if runs else None)
 
     def read(self, snapshots: Iterable[datetime] | None = None) -> DataFrame:

@@ -25,18 +25,18 @@ class PredictionLog:
         schema = SCHEMAS["prediction_log"] + ", model_id bigint, ts_date date"
         self._table = PublishedTable(spark, location, schema, partition_by="ts_date")
 
-    def exists(self) -> bool:
-        """Whether the log has been created."""
-        return self._table.exists()
-
     def read(self) -> DataFrame:
         """Every logged row."""
-        return self._table.read().drop("ts_date")
+        return self.read_by_day().drop("ts_date")
+
+    def read_by_day(self) -> DataFrame:
+        """Every logged row with its ``ts_date``, a filter on which leaves the other days unread."""
+        return self._table.read()
 
     def start_from(self, earlier_log: DataFrame) -> None:
-        """Create the log from an earlier one's rows, unless it exists already."""
-        if not self.exists():
-            self._append(with_date(earlier_log).withColumn("model_id", F.lit(None).cast("bigint")))
+        """Take over the rows of an earlier log, unless that was done before."""
+        if not self._table.notes().get("imported"):
+            self._append(with_date(earlier_log).withColumn("model_id", F.lit(None).cast("bigint")), imported=True)
 
     def append_new(self, predictions: DataFrame) -> DataFrame:
         """Log the predictions for hours that have none yet, so that a retry adds nothing.
@@ -58,5 +58,5 @@ class PredictionLog:
         """Gather the many small folders that hourly appends leave; the rows stay as they are."""
         self._table.compact()
 
-    def _append(self, rows: DataFrame) -> None:
-        self._table.append(rows.select(*LOG_COLUMNS, "model_id", "ts_date"))
+    def _append(self, rows: DataFrame, **notes) -> None:
+        self._table.append(rows.select(*LOG_COLUMNS, "model_id", "ts_date"), **notes)

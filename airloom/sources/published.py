@@ -109,6 +109,10 @@ class PublishedTable(Store):
         """The plain Parquet folders that hold the table, or some of its partitions, right now."""
         return [self._folder / name for name in self._folders(partitions)]
 
+    def partitions(self) -> list[str]:
+        """The partitions that hold any rows."""
+        return sorted(set(map(_partition, self._folders())))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows fall into."""
         values = rows.select(self._partition_by).distinct().select(F.col(self._partition_by).cast("string"))
@@ -119,11 +123,17 @@ class PublishedTable(Store):
         self.replace(rows, [], **notes)
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, **notes) -> None:
-        """Put rows in the place of the whole table, or of the named partitions only."""
+        """Put rows in the place of the whole table, or of the named partitions only.
+
+        Rows that are kept are read with the same schema afterwards, so the new ones must have it too.
+        """
+        kept = sorted(set(self._folders()) - set(self._folders(partitions)))
+        if kept and (stored := _types(StructType.fromJson(self._required("schema")))) != _types(rows.schema):
+            differing = sorted({name for name, _ in stored ^ _types(rows.schema)})
+            raise ValueError(f"the columns {differing} differ from those of the rows that {self} keeps")
         column = self._partition_by
         name = self._write(rows.hint("rebalance", column) if column and self._gather else rows, column)
         written = self._folder.glob(f"{name}/{column}=*") if column else [name]
-        kept = sorted(set(self._folders()) - set(self._folders(partitions)))
         self.record(folders=kept + written, schema=rows.schema.jsonValue(), **{"last_written": written} | notes)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes) -> None:
@@ -168,6 +178,10 @@ class PublishedSet(Store):
         }
 
 
+def _types(schema: StructType) -> set[tuple[str, str]]:
+    return {(field.name, field.dataType.simpleString()) for field in schema}
+
+
 def _partition(folder_name: str) -> str:
     return folder_name.rpartition("=")[2]
 

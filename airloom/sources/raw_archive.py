@@ -28,7 +28,8 @@ def snapshot_files(landed: DataFrame) -> DataFrame:
 def landing_status(landed: DataFrame) -> DataFrame:
     """For each snapshot: its ``n_files``, the categories that have ``landed``, and if it is ``complete``.
 
-    A category has landed once it has both a measure file and a stations file, readable or not.
+    A category has landed once it has both a measure file and a stations file, readable or not. ``digest``
+    changes with the set of its files.
     """
 
     def has_both_kinds(category: str):
@@ -39,7 +40,7 @@ def landing_status(landed: DataFrame) -> DataFrame:
     return (
         snapshot_files(landed)
         .groupBy("snapshot_id")
-        .agg(F.count("*").alias("n_files"), categories.alias("landed"))
+        .agg(F.count("*").alias("n_files"), F.bit_xor(F.xxhash64("file_id")).alias("digest"), categories.alias("landed"))
         .withColumn("complete", F.size("landed") == len(CATEGORIES))
     )
 
@@ -62,18 +63,21 @@ class RawArchive(Store):
     """
 
     def store(self, landed: DataFrame) -> None:
-        """Add the fetches that are not archived yet, and only then signal what has landed."""
-        files = snapshot_files(landed)
-        offered = _snapshot_ids(files)
-        missing = files.join(self.fetches(offered), "file_id", "left_anti")
-        # Naming the snapshots that lack files keeps the payloads of all others out of the join.
-        if lacking := _snapshot_ids(missing):
-            levels = {name: F.substring("snapshot_id", at + 1, size) for name, (at, size) in _DATE_LEVELS.items()}
-            rows = missing.where(F.col("snapshot_id").isin(lacking)).withColumns(levels)
-            self._folder.append_parquet(rows.hint("rebalance", "category", *levels), "category", *levels)
-        stored = landing_status(self.fetches(offered)).collect()
-        status = self.status() | {row.snapshot_id: row.asDict() for row in stored}
-        self.record(snapshots=status, newest=max(status, default=None))
+        """Add the fetches that are not archived yet, and only then signal what has landed.
+
+        The folders of a snapshot that is offered with just the files it has already are not touched.
+        """
+        files, status = snapshot_files(landed), self.status()
+        offered = landing_status(files).select("snapshot_id", "digest").collect()
+        changed = [name for name, digest in offered if digest != status.get(name, {}).get("digest")]
+        if not changed:
+            return
+        missing = files.where(F.col("snapshot_id").isin(changed)).join(self.fetches(changed), "file_id", "left_anti")
+        levels = {name: F.substring("snapshot_id", at + 1, size) for name, (at, size) in _DATE_LEVELS.items()}
+        rows = missing.withColumns(levels).hint("rebalance", "category", *levels)
+        self._folder.append_parquet(rows, "category", *levels)
+        status |= {row.snapshot_id: row.asDict() for row in landing_status(self.fetches(changed)).collect()}
+        self.record(snapshots=status, newest=max(status))
 
     def status(self) -> dict[str, dict]:
         """The ``landing_status`` of every stored snapshot, by its id."""
@@ -103,7 +107,3 @@ class RawArchive(Store):
         }
         candidates = [f"{category}/{path}" for category in self._folder.glob("category=*") for path in dated]
         return self._folder.read_parquet([name for name in candidates if self._folder.exists(name)], _SCHEMA)
-
-
-def _snapshot_ids(files: DataFrame) -> list[str]:
-    return [snapshot_id for (snapshot_id,) in files.select("snapshot_id").distinct().collect()]

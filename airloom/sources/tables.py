@@ -1,4 +1,4 @@
-"""The network's twelve input tables, read with declared schemas as batches or as streams."""
+"""The network's input tables, read with declared schemas as batches or as streams."""
 
 from dataclasses import dataclass
 
@@ -24,6 +24,11 @@ _TREES = (
     "array<array<struct<feature string, threshold double, left_node int, right_node int, leaf_value double>>>"
 )
 
+_FETCH = (
+    "file_id bigint, snapshot_id string, category string, kind string, file_year int, file_name string, "
+    "modified_at timestamp_ntz, payload binary"
+)
+
 SCHEMAS = {
     "air_feed": f"row_id bigint, snapshot_ts timestamp_ntz, {_AIR_DAY}",
     "air_archive": f"row_id bigint, file_year int, {_AIR_DAY}",
@@ -50,10 +55,8 @@ SCHEMAS = {
         "model_id bigint, estacion bigint, magnitud int, origin string, saved_at timestamp_ntz, rmse double, "
         f"trees {_TREES}"
     ),
-    "landed_files": (
-        "file_id bigint, snapshot_id string, category string, kind string, file_year int, file_name string, "
-        "modified_at timestamp_ntz, payload binary"
-    ),
+    "landed_files": _FETCH,
+    "further_files": _FETCH,
 }
 
 
@@ -67,6 +70,13 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
+    def version(self, *names: str) -> str:
+        """A text that changes whenever a file of these tables is added, removed or rewritten. None is opened."""
+        files = self.spark.read.format("binaryFile").load(
+            [f"{self.data_dir}/{name}.parquet" for name in names], recursiveFileLookup=True
+        )
+        return digest_of(files.select("path", "length", "modificationTime"))
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, those that appear later included."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
@@ -76,6 +86,11 @@ class Tables:
         return reader.parquet(f"{escape_glob(self.data_dir)}/{{{name}.parquet}}")
 
 
+def digest_of(rows: DataFrame) -> str:
+    """A short text that stands for a set of distinct rows, in any order."""
+    return "{}:{}".format(*rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first())
+
+
 def spread_over_cores(scanned: DataFrame, load_order: str = "row_id", block_bits: int = 8) -> DataFrame:
     """Share out a table that is too small to be split by size, although each of its rows is much work.
 

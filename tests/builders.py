@@ -1,6 +1,7 @@
 """Small tables for tests. All their stations, names and values are made up."""
 
 import random
+from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -86,10 +87,10 @@ _NEVER_NULL = {"row_id", "snapshot_ts", "file_year"}
 
 
 def write_odd_copy(data_dir: str, folder: Path) -> str:
-    """Copy a data folder, making every table but the landed files more awkward than it is."""
+    """Copy a data folder, making every table but the fetched files more awkward than it is."""
     for name in SCHEMAS:
         table = read_table(data_dir, name)
-        if name != "landed_files":
+        if not name.endswith("_files"):
             table = pa.Table.from_pylist(_odd_rows(name, table.to_pylist()), table.schema)
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
@@ -132,6 +133,20 @@ def settings(spark: SparkSession, changes: dict[str, str]):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def counted_calls(owner: type, *methods: str):
+    """Count the calls of some methods in a block, by name."""
+    calls = Counter()
+
+    def counting(name: str, method):
+        return lambda *arguments, **options: calls.update([name]) or method(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in methods:
+            patch.setattr(owner, name, counting(name, getattr(owner, name)))
+        yield calls
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

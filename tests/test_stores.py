@@ -1,6 +1,7 @@
 """What is stored reads back unchanged, and a stop never leaves half of it visible."""
 
 import math
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 from airloom.models.selection import forests_of
 from airloom.session import side_by_side
 from airloom.sources.dataset_store import StationDatasets
+from airloom.sources.folder import Folder
 from airloom.sources.published import PublishedTable, Store
+from airloom.sources.raw_archive import RawArchive
 from airloom.sources.scratch import materialize, scratch_scope, shared_folder
 from airloom.sources.sql_table import PredictionSqlTable
-from tests.builders import START, at, frame, stopped_before_commit, stump
+from tests.builders import START, at, counted_calls, frame, landed_file, stopped_before_commit, stump
 from tests.compare import assert_same_rows
 
 ROWS = "key int, value string, day string"
@@ -40,6 +43,30 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert table.locations(["01"]) == untouched
 
 
+def test_rows_of_another_schema_may_replace_a_table_but_not_join_it(spark, workspace):
+    table = workspace.table("rows", partition_by="day")
+    table.append(frame(spark, ROWS, [(1, "a", "01")]))
+    wider = frame(spark, ROWS.replace("int", "bigint"), [(2, "b", "02")])
+    with pytest.raises(ValueError, match="'key'"):
+        table.replace(wider, ["02"])
+    table.replace(wider)
+    assert_same_rows(table.read(), wider)
+
+
+def test_a_new_snapshot_takes_as_many_storage_calls_after_many_as_after_few(spark, tmp_path):
+    def calls_after(n_stored: int) -> Counter:
+        ids = [f"{at(hour):%Y%m%d_%H%M%S}" for hour in range(n_stored + 1)]
+        files = [landed_file(n, "air", "measure", "x", snapshot_id=name) for n, name in enumerate(ids)]
+        archive = RawArchive(spark, str(tmp_path / str(n_stored)))
+        archive.store(frame(spark, "landed_files", files[:-1]))
+        with counted_calls(Folder, "exists", "glob", "read_text", "read_parquet") as calls:
+            archive.store(frame(spark, "landed_files", files))
+        assert archive.newest_snapshot() == ids[-1]
+        return calls
+
+    assert calls_after(5) == calls_after(200)
+
+
 def test_compaction_gathers_folders_and_keeps_rows_and_notes(spark, workspace):
     table, rows = workspace.table("rows", ROWS, partition_by="day"), [(1, "a", "01"), (2, "b", "02"), (2, "b", "02")]
     for batch, row in enumerate(rows):
