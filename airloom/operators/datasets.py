@@ -1,5 +1,7 @@
 """The two datasets: the hourly one that is scored, and the history that models are trained on."""
 
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property, reduce
@@ -7,9 +9,9 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airloom.domain import HISTORY_MONTHS, LIVE_HOURS, TRAFFIC_SUMS, WEATHER
+from airloom.domain import HISTORY_MONTHS, LIVE_HOURS, TRAFFIC_SUMS, VALID_FLAG, WEATHER
 from airloom.functions.predicates import all_of, present
-from airloom.functions.times import calendar_parts, months_before, naive, years_covering
+from airloom.functions.times import calendar_parts, hours, months_before, naive, years_covering
 from airloom.operators.air import AIR_COLUMNS, clean_air
 from airloom.operators.catalogs import Sites
 from airloom.operators.features import of_series
@@ -29,6 +31,7 @@ from airloom.operators.weather import (
     STATION_DETAILS,
     assign_weather,
     clean_weather,
+    reporting_stations,
     weather_days,
     weather_hours,
     weather_readings,
@@ -54,10 +57,24 @@ class Feeds:
         return {name: getattr(self, name) for name in FEED_NAMES}
 
     def of_snapshots(self, snapshots: list[datetime]) -> "Feeds":
-        """Just these snapshots, by a filter that reaches the scans."""
+        """Just these snapshots."""
         wanted = F.col("snapshot_ts").isin([naive(snapshot) for snapshot in snapshots])
         return Feeds(**{name: feed.where(wanted) for name, feed in self.by_name().items()})
 
+    def newest_ready(self) -> tuple[list[datetime], "Feeds"]:
+        """The time of the newest ready snapshot, if there is one, and its rows.
+
+        A filter on a naive time skips no Parquet row groups. One on the load order does, and so keeps the older
+        snapshots from being decoded.
+        """
+        rows = [feed.select("snapshot_ts", "row_id", F.lit(name).alias("feed")) for name, feed in self.by_name().items()]
+        firsts = [F.min(F.when(F.col("feed") == name, F.col("row_id"))).alias(name) for name in FEED_NAMES]
+        ready = reduce(DataFrame.union, rows).groupBy("snapshot_ts").agg(*firsts).dropna()
+        if (newest := ready.orderBy(F.desc("snapshot_ts")).first()) is None:
+            return [], self.of_snapshots([])
+        recent = Feeds(**{name: feed.where(F.col("row_id") >= newest[name]) for name, feed in self.by_name().items()})
+        return [newest.snapshot_ts], recent.of_snapshots([newest.snapshot_ts])
+
     def status(self) -> DataFrame:
         """Each snapshot's rows in each feed, and whether it is ``ready``: present in all three."""
         rows = [feed.select("snapshot_ts", F.lit(name).alias("feed")) for name, feed in self.by_name().items()]
@@ -121,7 +138,8 @@ def _readings_with_weather(air: DataFrame, stations: DataFrame, weather: DataFra
 class History:
     """The stages from the yearly archives to the dataset of the ``months`` before ``as_of``.
 
-    Stages that others build on are computed once, when first asked for.
+    Stages that others build on are computed once, when first asked for. ``source`` gives a text that changes
+    with the inputs, by which a job knows a dataset that it has built before.
     """
 
     def __init__(
@@ -132,15 +150,23 @@ class History:
         weather_sites: DataFrame,
         as_of: datetime,
         months: int = HISTORY_MONTHS,
+        source: Callable[[], str] | None = None,
     ):
         needed = F.col("file_year").isin(years_covering(as_of, months))
         self.as_of = as_of
+        self.months = months
+        self._source = source
         self.cutoff = months_before(as_of, months)
         self.air_raw = air_archive.where(needed)
         self.weather_raw = weather_archive.where(needed)
         self._air_sites = air_sites
         self._weather_sites = weather_sites
 
+    @cached_property
+    def source(self) -> str:
+        """What the inputs are. Unknown ones are like no others."""
+        return self._source() if self._source else uuid.uuid4().hex
+
     def air_clean(self) -> DataFrame:
         """The valid air readings of the needed years' files, whatever their date."""
         return clean_air(self.air_raw, self._air_sites)
@@ -152,29 +178,41 @@ class History:
     def nearest(self) -> DataFrame:
         """The reporting air stations that are assigned a weather station."""
         reporting = valid_readings(self.air_raw).select("estacion").distinct().join(self._air_sites, "estacion")
-        weather = weather_readings(self.weather_raw).where(F.col("valor").isNotNull())
+        weather = reporting_stations(self.weather_raw)
         return assign_weather(reporting, weather, self._weather_sites).where(F.col("estacion_meteo").isNotNull())
 
     def dataset(self) -> DataFrame:
         """The air readings from the cut-off on with their hour's weather. Repeats and incomplete rows stay."""
         return self._dataset_of(self.air_raw, F.lit(True))
 
-    def first_readings(self, code: int | None = None) -> DataFrame:
-        """The ``dataset``, of one code or all, with only the first reading of each hour, marked ``is_first``."""
-        air = self.air_raw if code is None else of_series(self.air_raw, code)
-        days, _ = side_by_side(air.sparkSession, lambda: with_first_valid(air), lambda: self._stations)
+    def first_readings(self, code: int | None = None, stations: Sequence[int] | None = None) -> DataFrame:
+        """The ``dataset``, whole or ``of_series``, with only the first reading of each hour, marked ``is_first``."""
+        air = self.air_raw if code is None else of_series(self.air_raw, code, stations)
+        days, _ = side_by_side(air.sparkSession, lambda: with_first_valid(air), lambda: self._weather_days)
         return self._dataset_of(days, is_first_reading()).withColumn("is_first", F.lit(True))
 
     def row_counts(self) -> DataFrame:
         """The ``n_rows`` of each ``stage`` up to the dataset, counted without building any of them in full."""
-        by_station = valid_readings(self.air_raw).groupBy("estacion").agg(
-            F.count("*").alias("valid"), F.count_if(F.col("ts") >= naive(self.cutoff)).alias("recent")
+
+        def n_valid(wanted: Callable[[Column], Column]) -> Column:
+            return F.sum(F.size(F.filter("flags", lambda flag, index: (flag == VALID_FLAG) & wanted(index + 1))))
+
+        by_station = dated_days(self.air_raw).groupBy("estacion").agg(
+            n_valid(lambda _: F.lit(True)).alias("valid"),
+            n_valid(lambda hora: F.col("day_start") + hours(hora) >= naive(self.cutoff)).alias("recent"),
+        )
+        # A day's hours with any value are shuffled as the bits of one number.
+        capable_days = (
+            weather_readings(self.weather_raw)
+            .where(F.col("valor").isNotNull())
+            .groupBy("estacion_meteo", F.col("ts") - hours(F.col("hora")))
+            .agg(F.expr("bit_count(bit_or(shiftleft(1, hora)))").alias("n_hours"))
+            .join(self._weather_sites.where("capable"), "estacion_meteo", "left_semi")
         )
-        capable_days = self._weather_days.join(self._weather_sites.where("capable"), "estacion_meteo", "left_semi")
         return as_stage_rows(
             self.air_raw.agg(F.count("*").alias("air_raw")),
             self.weather_raw.agg(F.count("*").alias("weather_raw")),
-            capable_days.agg(F.sum(F.size("weather")).alias("weather_clean")),
+            capable_days.agg(F.sum("n_hours").alias("weather_clean")),
             by_station.join(self._stations, "estacion", "left").agg(
                 F.sum("valid").alias("air_clean"),
                 F.count("estacion_meteo").alias("nearest"),
@@ -188,12 +226,13 @@ class History:
 
     @cached_property
     def _weather_days(self) -> DataFrame:
-        # No cut-off here: a weather station is a candidate however old its readings are.
-        return materialize(weather_days(self.weather_raw))
+        chosen = self._stations.select(F.col("estacion_meteo").alias("estacion"))
+        return materialize(weather_days(self.weather_raw.join(chosen, "estacion", "left_semi"), naive(self.cutoff)))
 
     @cached_property
     def _stations(self) -> DataFrame:
-        return materialize(assign_weather(self._air_sites, self._weather_days, self._weather_sites))
+        # No cut-off here: a weather station is a candidate however old its readings are.
+        return materialize(assign_weather(self._air_sites, reporting_stations(self.weather_raw), self._weather_sites))
 
 
 def as_stage_rows(*counts: DataFrame) -> DataFrame:

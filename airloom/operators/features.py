@@ -41,7 +41,7 @@ _DESCRIPTIONS = ["nom_estacion", "altitud", "nom_estacion_meteo", "altitud_meteo
 def of_series(rows: DataFrame, code: int = TARGET_CODE, stations: Sequence[int] | None = None) -> DataFrame:
     """The rows of one measured quantity, at all stations or at those listed."""
     rows = rows.where(F.col("magnitud") == code)
-    return rows if stations is None else rows.where(F.col("estacion").isin(*stations))
+    return rows if stations is None else rows.where(F.col("estacion").isin(list(stations)))
 
 
 def usable_readings(dataset: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -85,8 +85,14 @@ def map_markers(stations: DataFrame) -> DataFrame:
     )
 
 
-def station_overview(flagged: DataFrame, display: DataFrame, period: Column) -> DataFrame:
-    """Each station's totals and display details, beside its accuracy, status and alerts in a period."""
+def station_overview(
+    flagged: DataFrame, display: DataFrame, period: Column, recent: DataFrame | None = None
+) -> DataFrame:
+    """Each station's totals and display details, beside its accuracy, status and alerts in a period.
+
+    ``recent`` spares a pass over the log if the caller has the period's flagged rows already.
+    """
+    recent = flagged.where(period) if recent is None else recent
     error = F.when(period, F.col("abs_error"))
     rows_in_period = F.count_if(period)
     totals = station_totals(
@@ -98,7 +104,7 @@ def station_overview(flagged: DataFrame, display: DataFrame, period: Column) ->
     return (
         with_display(totals, display)
         .withColumn("status", period_status(F.col("period_alerts"), F.col("period_rmse")))
-        .join(_alert_times(flagged.where(period & F.col("alerta"))), "estacion", "left")
+        .join(_alert_times(recent.where("alerta")), "estacion", "left")
     )
 
 

@@ -41,12 +41,17 @@ def unpivot_hours(wide: DataFrame) -> DataFrame:
     return _hourly(_with_day_start(wide))
 
 
+def dated_days(wide: DataFrame) -> DataFrame:
+    """The packed wide rows that have a station, a code and a real date, with that as ``day_start``."""
+    return _with_day_start(wide).where(present([*SERIES, "day_start"]))
+
+
 def valid_readings(wide: DataFrame, since: Column | None = None) -> DataFrame:
     """The readings flagged valid that have a station, a code and a time, from ``since`` on if given.
 
     Their ``valor`` may still be null or negative.
     """
-    days = _with_day_start(wide).where(present([*SERIES, "day_start"]))
+    days = dated_days(wide)
     is_valid = F.col("validacion") == VALID_FLAG
     if since is None:
         return _hourly(days).where(is_valid)

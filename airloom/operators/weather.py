@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airloom.domain import WEATHER, WEATHER_CODES
+from airloom.domain import VALID_FLAG, WEATHER, WEATHER_CODES
+from airloom.functions.parsing import number
 from airloom.operators.catalogs import placed
 from airloom.operators.keys import look_up, snapshot_scope
-from airloom.operators.readings import fold_into_days, valid_readings
+from airloom.operators.readings import dated_days, fold_into_days, valid_readings
 from airloom.operators.spatial import nearest_join
 
 STATION_DETAILS = ["altitud_meteo", "nom_estacion_meteo"]
@@ -20,6 +21,15 @@ def weather_readings(wide: DataFrame, since: Column | None = None) -> DataFrame:
     return valid_readings(wanted, since).withColumnRenamed("estacion", "estacion_meteo")
 
 
+def reporting_stations(wide: DataFrame) -> DataFrame:
+    """The ``estacion_meteo`` that have any ``weather_hours``. A day is left at its first value, not unpivoted."""
+    days = dated_days(wide.where(F.col("magnitud").isin(*WEATHER_CODES.values())))
+    has_value = F.exists(
+        F.arrays_zip("raw_values", "flags"), lambda hour: (hour.flags == VALID_FLAG) & number(hour.raw_values).isNotNull()
+    )
+    return days.where(has_value).select(F.col("estacion").alias("estacion_meteo")).distinct()
+
+
 def weather_hours(wide: DataFrame, since: Column | None = None) -> DataFrame:
     """One row for each station and hour with any value: the first non-null value of each variable.
 
