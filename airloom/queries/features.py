@@ -40,8 +40,7 @@ def build_features(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 def live_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows of the newest ready snapshot, built exactly as for training."""
     inputs = Inputs(spark, data_dir)
-    feeds = inputs.feeds()
-    newest = feeds.of_snapshots(feeds.ready_snapshots()[-1:])
+    _, newest = inputs.feeds().newest_ready()
     return features.build_features(hourly_dataset(newest, inputs.sites()))
 
 

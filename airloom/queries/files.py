@@ -10,11 +10,13 @@ from airloom.functions.parsing import number
 from airloom.functions.times import snapshot_time
 from airloom.operators.catalogs import is_capable, with_degrees
 from airloom.operators.readings import unpivot_hours
+from airloom.operators.site_versions import site_versions
 from airloom.operators.traffic import traffic_readings
 from airloom.plans.upkeep import combine_archives
 from airloom.queries.inputs import AS_OF, Inputs, workspace_at
 from airloom.sources import landed
 from airloom.sources.landed import Layout, ParsedFiles, current_files
+from airloom.sources.scratch import scratch_scope
 
 _RECORD = ["file_id", "record_no"]
 _READING = [*_RECORD, "hora", *SERIES_HOUR, "valor", "validacion"]
@@ -69,16 +71,8 @@ def scan_traffic_xml(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def scan_station_catalogs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The landed air and weather station catalogues as one typed table."""
     records = _records(spark, data_dir, out_dir, landed.AIR_STATIONS, landed.WEATHER_STATIONS)
-    return with_degrees(records).select(
-        *_RECORD,
-        "category",
-        "codigo_corto",
-        "nombre",
-        number(F.col("altitud")).alias("altitud"),
-        "longitud",
-        "latitud",
-        F.when(F.col("category") == landed.WEATHER_STATIONS.category, is_capable()).alias("capable"),
-    )
+    details = ["nombre", "altitud", "longitud", "latitud", "capable"]
+    return _typed_listings(records).select(*_RECORD, "category", "codigo_corto", *details)
 
 
 def scan_traffic_catalog_lenient(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -87,6 +81,18 @@ def scan_traffic_catalog_lenient(spark: SparkSession, data_dir: str, out_dir: st
     return with_degrees(records).select(*_RECORD, "id", "cod_cent", "nombre", "longitud", "latitud")
 
 
+def catalog_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the dated history of each station and sensor: when it moved, was renamed or changed equipment."""
+    workspace = workspace_at(spark, out_dir)
+    versions = workspace.table("site_versions")
+    with scratch_scope():
+        parsed = ParsedFiles(current_files(Inputs(spark, data_dir).fetched_files()), landed.CATALOG_LAYOUTS)
+        parsed.report_unreadable(workspace.unreadable_files)
+        keys = {"site_id": F.coalesce("codigo_corto", "id"), "snapshot_ts": snapshot_time(F.col("snapshot_id"))}
+        versions.replace(site_versions(_typed_listings(parsed.records()).withColumns(keys)))
+    return versions.read()
+
+
 def union_archives(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
@@ -99,3 +105,8 @@ def _records(spark: SparkSession, data_dir: str, out_dir: str | None, *layouts:
     parsed = ParsedFiles(current_files(Inputs(spark, data_dir)["landed_files"]), layouts)
     parsed.report_unreadable(workspace_at(spark, out_dir).unreadable_files)
     return parsed.records()
+
+
+def _typed_listings(records: DataFrame) -> DataFrame:
+    capable = F.when(F.col("category") == landed.WEATHER_STATIONS.category, is_capable())
+    return with_degrees(records).withColumns({"altitud": number(F.col("altitud")), "capable": capable})

@@ -1,6 +1,8 @@
 """The input tables of a data folder, in the shapes that operators and jobs take."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,7 @@ from airloom.operators.features import build_features
 from airloom.operators.readings import pack_hours
 from airloom.operators.traffic import traffic_readings
 from airloom.plans.workspace import Workspace
+from airloom.sources.folder import Folder
 from airloom.sources.scratch import scratch_folder
 from airloom.sources.tables import Tables, spread_over_cores
 
@@ -56,11 +59,19 @@ class Inputs(Tables):
     def history(self, as_of: datetime, months: int = HISTORY_MONTHS) -> History:
         """The archived months before ``as_of``."""
         archives = self.days("air_archive"), self.days("weather_archive")
-        return History(*archives, self.air_sites(), self.weather_sites(), as_of, months)
-
-    def target_features(self, as_of: datetime) -> DataFrame:
-        """The history's feature rows for the code that models predict."""
-        return build_features(self.history(as_of).first_readings(TARGET_CODE))
+        source = partial(self.version, "air_archive", "weather_archive", "air_stations", "weather_stations")
+        return History(*archives, self.air_sites(), self.weather_sites(), as_of, months, source)
+
+    def fetched_files(self) -> DataFrame:
+        """The landed files together with any further ones, such as older instalments and catalogues."""
+        has_further = Folder(self.spark, self.data_dir).exists("further_files.parquet")
+        return self["landed_files"].union(self["further_files"]) if has_further else self["landed_files"]
+
+    def target_features(
+        self, as_of: datetime, code: int = TARGET_CODE, stations: Sequence[int] | None = None
+    ) -> DataFrame:
+        """The history's feature rows for the code that models predict, at all stations or at those listed."""
+        return build_features(self.history(as_of).first_readings(code, stations))
 
 
 def workspace_at(spark: SparkSession, out_dir: str | None, models_dir: str | None = None) -> Workspace:

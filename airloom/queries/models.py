@@ -1,5 +1,6 @@
 """Queries that fit, store, apply and judge models."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from airloom.models.selection import (
     with_deployed_model,
 )
 from airloom.models.training import fit_forests, holdout_predictions
+from airloom.models.trees import ForestSettings
 from airloom.operators.datasets import hourly_dataset
 from airloom.operators.features import build_features, chronological_split, of_series, usable_readings
 from airloom.queries.features import live_features
@@ -48,10 +50,17 @@ def fill_missing_models(spark: SparkSession, data_dir: str, out_dir: str | None
     return registry.entries().select(*MODEL_KEY, "origin", "saved_at", "rmse", "n_trees", fetched)
 
 
-def train_station_models(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def train_station_models(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    code: int = TARGET_CODE,
+    stations: Sequence[int] | None = None,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
     """Fit every station's forest and return its predictions for the held-out hours."""
-    split = chronological_split(Inputs(spark, data_dir).target_features(as_of))
-    predictions = holdout_predictions(fit_forests(split, SERIES, keep_trees=False), SERIES)
+    split = chronological_split(Inputs(spark, data_dir).target_features(as_of, code, stations))
+    predictions = holdout_predictions(fit_forests(split, SERIES, settings, keep_trees=False), SERIES)
     return predictions.select("estacion", "ts", "y_real", "n_train", "y_pred")
 
 
@@ -97,27 +106,37 @@ def live_input_ranges(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     return evaluation.inputs_out_of_range(split, of_series(live_features(spark, data_dir))).drop("magnitud")
 
 
-def monthly_backtest(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, months: int = 3) -> DataFrame:
+def monthly_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    months: int = 3,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
     """Replay the retraining of each of the last months, and test its models on the month that followed."""
     this_month = datetime(as_of.year, as_of.month, 1)
     cutoffs = [months_before(this_month, back) for back in range(months, 0, -1)]
-    return evaluation.backtest(Inputs(spark, data_dir).target_features(as_of), cutoffs).drop("magnitud")
+    return evaluation.backtest(Inputs(spark, data_dir).target_features(as_of), cutoffs, settings).drop("magnitud")
 
 
 def network_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Fit and store one forest for the whole network, and judge it station by station."""
     store = pooled.PooledModelStore(spark, workspace_at(spark, out_dir).path("network_model"))
-    return pooled.network_model(chronological_split(Inputs(spark, data_dir).target_features(as_of)), store)
+    return pooled.network_model(chronological_split(Inputs(spark, data_dir).target_features(as_of)), store, settings)
 
 
-def traffic_feature_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_feature_trial(spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Test whether the weighted traffic sums, which the models leave out, would improve predictions."""
     inputs = Inputs(spark, data_dir)
     # A snapshot that is not ready has no rows with traffic sums, so none needs to be filtered out.
     dataset = of_series(hourly_dataset(inputs.feeds(), inputs.sites()))
-    return pooled.traffic_trial(build_features(dataset, carry=TRAFFIC_SUMS))
+    return pooled.traffic_trial(build_features(dataset, carry=TRAFFIC_SUMS), settings)
 
 
 def fill_series_gaps(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

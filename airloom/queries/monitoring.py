@@ -14,6 +14,7 @@ from airloom.operators.monitoring import in_period
 from airloom.operators.readings import valid_readings
 from airloom.plans.report import refresh_report
 from airloom.queries.inputs import AS_OF, Inputs, workspace_at
+from airloom.sources.scratch import materialize
 from airloom.sources.sql_table import PredictionSqlTable
 
 _REPORT_COLUMNS = [
@@ -23,14 +24,27 @@ _REPORT_COLUMNS = [
 
 
 def monitoring_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF, days: int = REPORT_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    days: int = REPORT_DAYS,
+    source: str = "input",
 ) -> DataFrame:
     """Refresh all of the dashboard's tables, and return each station's overall and recent state.
 
-    It reports on the log that the hourly jobs keep in ``out_dir``, or else on the one among the input tables.
+    ``source`` says which log it reports on: ``input`` for the input table, ``jobs`` for the one that the hourly jobs
+    keep in ``out_dir``, or the JDBC URL of the database with the dashboard's SQL table.
     """
     inputs, workspace = Inputs(spark, data_dir), workspace_at(spark, out_dir)
-    log = workspace.log.read() if workspace.log.exists() else inputs["prediction_log"]
+    if source == "input":
+        log = inputs["prediction_log"]
+    elif source == "jobs":
+        log = workspace.log.read_by_day()
+    elif source.startswith("jdbc:"):
+        log = materialize(PredictionSqlTable(spark, source).read())
+    else:
+        raise ValueError("the source must be 'input', 'jobs' or a JDBC URL")
     report = refresh_report(log, inputs["station_display"], workspace, as_of, days)
     return report["stations"].select(*_REPORT_COLUMNS)
 

@@ -4,8 +4,11 @@ Each reads its tables' files as a stream, stops when it has caught up, and retur
 with the same ``out_dir``, it takes in only the files that have appeared since.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from airloom.domain import TARGET_CODE
 from airloom.queries.inputs import Inputs, workspace_at
 from airloom.streaming.monitoring import DailyScorecard, LiveAlerts
 from airloom.streaming.readings import CurrentWeather, FirstReadings, Ingest, SeriesFeatures
@@ -53,12 +56,17 @@ def stream_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def stream_score(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, models_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    models_dir: str | None = None,
+    code: int = TARGET_CODE,
+    stations: Sequence[int] | None = None,
 ) -> DataFrame:
     """Score every snapshot as it arrives, and log each station's hour exactly once."""
     inputs, workspace = Inputs(spark, data_dir), workspace_at(spark, out_dir, models_dir)
-    workspace.registry.add_missing(inputs["station_models"])
-    return Score(inputs.feed_streams(), inputs.sites(), workspace).catch_up()
+    workspace.registry.save_active(inputs["station_models"])
+    return Score(inputs.feed_streams(), inputs.sites(), workspace, code, stations).catch_up()
 
 
 def stream_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

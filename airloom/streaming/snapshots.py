@@ -1,6 +1,7 @@
 """Streams that wait for a snapshot's three feeds, which may arrive in any order and in pieces."""
 
 from abc import abstractmethod
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial, reduce
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom.domain import TARGET_CODE
+from airloom.functions.times import time_key, time_key_of
 from airloom.operators.catalogs import Sites
 from airloom.operators.datasets import FEED_NAMES, Feeds, hourly_dataset
 from airloom.operators.features import of_series
@@ -50,13 +52,13 @@ class SnapshotStatus(StreamJob):
 
 
 class _ReadySnapshots(StreamJob):
-    """Holds feed rows in an inbox, and builds the dataset of each ready snapshot that got new ones."""
+    """Holds rows in a tray for each feed and snapshot, and builds the dataset of each ready one that got new rows."""
 
     def __init__(self, feeds: Feeds, sites: Sites, workspace: Workspace):
         feeds = Feeds(pack_hours(feeds.air), pack_hours(feeds.weather), feeds.traffic)
         tagged = [feed.withColumn("feed", F.lit(name)) for name, feed in feeds.by_name().items()]
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
-        rows = rows.withColumn("tray", F.concat_ws("-", "feed", F.col("snapshot_ts").cast("date").cast("string")))
+        rows = rows.withColumn("tray", F.concat_ws("-", "feed", time_key(F.col("snapshot_ts"))))
         super().__init__(rows, workspace)
         self._sites = sites
         self._columns = {name: feed.columns for name, feed in feeds.by_name().items()}
@@ -70,14 +72,18 @@ class _ReadySnapshots(StreamJob):
         if lacks_batch(self._inbox, batch_id):
             self._inbox.append(batch, batch=batch_id)
         touched = [time for (time,) in self._inbox.last_written().select("snapshot_ts").distinct().collect()]
-        air, weather, traffic = (self._held(name, touched) for name in FEED_NAMES)
-        ready = Feeds(air, weather, traffic).of_snapshots(touched).ready_snapshots()
-        feeds = Feeds(spread_over_cores(air), spread_over_cores(weather), traffic).of_snapshots(ready)
+        trays = set(self._inbox.partitions())
+        ready = sorted(time for time in touched if all(_tray(name, time) in trays for name in FEED_NAMES))
+        air, weather, traffic = (self._held(name, ready) for name in FEED_NAMES)
+        feeds = Feeds(spread_over_cores(air), spread_over_cores(weather), traffic)
         self.on_ready(hourly_dataset(feeds, self._sites), ready)
 
     def _held(self, feed: str, snapshots: list[datetime]) -> DataFrame:
-        trays = {f"{feed}-{snapshot.date()}" for snapshot in snapshots}
-        return self._inbox.read(trays).selectExpr(*self._columns[feed])
+        return self._inbox.read(_tray(feed, snapshot) for snapshot in snapshots).selectExpr(*self._columns[feed])
+
+
+def _tray(feed: str, snapshot: datetime) -> str:
+    return f"{feed}-{time_key_of(snapshot)}"
 
 
 class Enrich(_ReadySnapshots):
@@ -89,7 +95,9 @@ class Enrich(_ReadySnapshots):
         self.workspace.datasets.publish(dataset, snapshots)
 
     def result(self) -> DataFrame:
-        return self.workspace.datasets.read()
+        """The datasets of the snapshots that came through this stream. Other jobs may have published more."""
+        own = [time for (time,) in self._inbox.read().select("snapshot_ts").distinct().collect()]
+        return self.workspace.datasets.read(own).withColumn("row_id", F.col("row_id").try_cast("bigint"))
 
 
 class Score(_ReadySnapshots):
@@ -97,13 +105,20 @@ class Score(_ReadySnapshots):
 
     name = "score"
 
-    def __init__(self, feeds: Feeds, sites: Sites, workspace: Workspace, code: int = TARGET_CODE):
+    def __init__(
+        self,
+        feeds: Feeds,
+        sites: Sites,
+        workspace: Workspace,
+        code: int = TARGET_CODE,
+        stations: Sequence[int] | None = None,
+    ):
         super().__init__(feeds, sites, workspace)
-        self._code = code
+        self._code, self._stations = code, stations
 
     def on_ready(self, dataset: DataFrame, snapshots: list[datetime]) -> None:
-        predictions = score_snapshots(of_series(dataset, self._code), self.workspace.registry.forests())
-        self.workspace.log.append_new(predictions)
+        wanted = of_series(dataset, self._code, self._stations)
+        self.workspace.log.append_new(score_snapshots(wanted, self.workspace.registry.forests()))
 
     def result(self) -> DataFrame:
         return self.workspace.log.read()

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from airloom.domain import HOUR_COLUMNS
 from airloom.operators import monitoring, traffic
 from airloom.operators.catalogs import PLACE, traffic_sites
-from airloom.operators.datasets import History
+from airloom.operators.datasets import History, hourly_dataset
 from airloom.operators.ordering import running_sums
+from airloom.operators.spatial import radius_join
+from airloom.plans.hourly import score_snapshots
 from airloom.queries import all_queries
 from airloom.queries.inputs import AS_OF, Inputs
 from airloom.sources.scratch import materialize
@@ -114,6 +116,27 @@ def test_a_crowd_on_one_spot_is_not_paired_off(spark):
     assert_same_rows(groups.drop("estacion").distinct(), [(0, 20_000, 100_000)])
 
 
+def test_the_pairs_of_a_crowded_cell_are_made_by_many_tasks(spark, as_if_large):
+    def sites(code: str, count: int) -> DataFrame:
+        place = [f"rand({count + n}) * if(id % 3 = 0, 50, 500000) AS {axis}" for n, axis in enumerate(["st_x", "st_y"])]
+        return materialize(spark.range(count).selectExpr(f"id AS {code}", *place))
+
+    stations, sensors = sites("estacion", 900), sites("sensor", 18_000)
+    by_task = dict(radius_join(stations, sensors, 400).groupBy(F.spark_partition_id()).count().collect())
+    a, b = (rows.select("st_x", "st_y").toPandas().to_numpy() @ [1, 1j] for rows in (stations, sensors))
+    assert 5 * max(by_task.values()) < sum(by_task.values()) == sum((abs(b - point) <= 400).sum() for point in a)
+
+
+def test_hourly_scoring_shuffles_no_forest(spark, small_dir, workspace, as_if_large):
+    inputs = Inputs(spark, small_dir)
+    workspace.registry.save_active(inputs["station_models"])
+    _, newest = inputs.feeds().newest_ready()
+    assert "GreaterThanOrEqual(row_id," in executed_plan(newest.traffic)
+    plan = executed_plan(score_snapshots(hourly_dataset(newest, inputs.sites()), workspace.registry.forests()))
+    scan_to_scoring = re.search(r"MapInArrow(.*?)FileScan parquet \[[^\]]*forest", plan, re.DOTALL)[1]
+    assert "Exchange" not in scan_to_scoring
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_sums_spread_even_identical_rows(spark, as_if_large, keys):
     rows = with_hot_key(spark, "key").selectExpr("key", "if(key = 0, 1, nullif(id % 97, 5)) AS value")
