@@ -1,45 +1,66 @@
 """The command line: every query and job is a subcommand, and its parameters are the options."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from airloom.plans.intake import take_in_files
 from airloom.queries import all_queries
 from airloom.session import build_session
 
-_CONVERTERS = {int: int, datetime: datetime.fromisoformat}
+_READ_AS = {
+    int: {"type": int},
+    int | None: {"type": int},
+    float: {"type": float},
+    datetime: {"type": datetime.fromisoformat},
+    Sequence[int] | None: {"type": int, "nargs": "+"},
+}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="airloom", description="Run a job or a query over a folder of tables.")
+def build_parser(queries: dict[str, Callable] | None = None, prog: str = "airloom") -> argparse.ArgumentParser:
+    """A parser for these functions of a session, by default the network's queries and the intake of files."""
+    parser = argparse.ArgumentParser(prog=prog, description="Run a job or a query over a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for name, query in all_queries().items():
+    for name, query in (queries or all_queries() | {"take_in_files": take_in_files}).items():
         description = inspect.getdoc(query)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(query=query)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
-        for option in inspect.signature(query).parameters.values():
-            if option.default is not option.empty:
-                command.add_argument(
-                    "--" + option.name.replace("_", "-"),
-                    type=_CONVERTERS.get(option.annotation, str),
-                    default=option.default,
-                    help="default: %(default)s",
-                )
+        _add_parameters(command, query)
         command.add_argument("--save", metavar="DIR", help="write the result to a new Parquet folder")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> None:
+    """Required parameters become arguments and the others options. A group of settings gives one for each field."""
+    for parameter in inspect.signature(function).parameters.values():
+        if dataclasses.is_dataclass(parameter.annotation):
+            _add_parameters(command, parameter.annotation)
+        elif parameter.default is not parameter.empty:
+            option, reading = "--" + parameter.name.replace("_", "-"), _READ_AS.get(parameter.annotation, {})
+            command.add_argument(option, default=parameter.default, help="default: %(default)s", **reading)
+        elif parameter.name != "spark":
+            command.add_argument(parameter.name)
+
+
+def _call(function: Callable, options: dict):
+    arguments = {
+        name: _call(parameter.annotation, options) if dataclasses.is_dataclass(parameter.annotation) else options[name]
+        for name, parameter in inspect.signature(function).parameters.items()
+    }
+    return function(**arguments)
+
+
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one query, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     query, destination = options.pop("query"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("airloom").setLevel(logging.INFO)
-    result = query(build_session(), **options)
+    result = _call(query, options | {"spark": build_session()})
     if destination:
         result.write.parquet(destination)
     else:

@@ -1,13 +1,15 @@
+from collections.abc import Sequence
 from datetime import datetime
 
 from airloom import cli
+from airloom.models.trees import ForestSettings
 from airloom.queries import all_queries, monitoring
 from tests.compare import assert_same_rows
 
 
 def test_every_query_is_a_documented_subcommand():
     usage = cli.build_parser().format_help()
-    assert all(name in usage for name in all_queries())
+    assert all(name in usage for name in [*all_queries(), "take_in_files"])
 
 
 def test_options_reach_the_query_and_the_result_is_saved(spark, small_dir, tmp_path):
@@ -15,3 +17,15 @@ def test_options_reach_the_query_and_the_result_is_saved(spark, small_dir, tmp_p
     cli.main(["alert_details", small_dir, "--as-of", "2026-03-31T12:00", "--days", "2", "--save", saved])
     expected = monitoring.alert_details(spark, small_dir, datetime(2026, 3, 31, 12), 2)
     assert_same_rows(spark.read.parquet(saved), expected)
+
+
+def test_lists_of_stations_and_forest_settings_are_options(spark):
+    def query(spark, data_dir: str, stations: Sequence[int] | None = None, settings: ForestSettings = ForestSettings()):
+        """Notes its arguments."""
+        received.append((data_dir, stations, settings))
+        return spark.range(0)
+
+    received, parser = [], cli.build_parser({"query": query})
+    cli.main(["query", "tables"], parser)
+    cli.main(["query", "tables", "--stations", "4", "8", "--max-depth", "9", "--input-share", "0.5"], parser)
+    assert received == [("tables", None, ForestSettings()), ("tables", [4, 8], ForestSettings(max_depth=9, input_share=0.5))]
