@@ -18,6 +18,7 @@ from airloom.operators.features import of_series
 from airloom.operators.keys import snapshot_scope
 from airloom.operators.readings import (
     DAY,
+    dated_days,
     fold_into_days,
     is_first_reading,
     live_cutoff,
