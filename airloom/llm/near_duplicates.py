@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airloom.llm.alignment import banded_matches
-from airloom.llm.batches import convert_column, offsets_of, sums_of_runs
+from airloom.llm.batches import convert_column, offsets_of, sliced, sums_of_runs
 from airloom.llm.candidates import Candidates
 from airloom.llm.columns import content_address, whole_text
 from airloom.llm.order_minhash import OrderMinHash, label_occurrences
@@ -112,7 +112,7 @@ def _spanning_links(tile: pa.Table, sketcher: OrderMinHash, threshold: float) ->
     """Link each text of a tile to the lowest one that similar pairs connect it with."""
     tile = tile.sort_by("node")
     nodes, sides = tile["node"].to_numpy(), tile["side"].to_numpy()
-    shingles = sketcher.shingles(tile["text"].combine_chunks())
+    shingles = [own for batch in sliced(tile.to_batches(), "text") for own in sketcher.shingles(batch["text"])]
     sizes = np.array([len(one) for one in shingles])
     overlaps = _Overlaps(shingles)
     component, waiting = np.arange(len(nodes)), np.ones(len(nodes), bool)
@@ -141,12 +141,13 @@ class _Overlaps:
     """Counts the shingles that texts have in common, in any order. No alignment can match more."""
 
     def __init__(self, shingles: list[np.ndarray]):
-        labelled = np.concatenate([label_occurrences(one) for one in shingles])
-        codes = pa.array(labelled).dictionary_encode().indices.to_numpy()
-        is_shared = np.bincount(codes) > 1
-        by_text = np.split(codes, np.cumsum([len(one) for one in shingles])[:-1])
-        self._shared = [own[is_shared[own]] for own in by_text]
-        self._marks = np.zeros(len(is_shared), bool)
+        labelled = [label_occurrences(own) for own in shingles]
+        ordered = np.sort(np.concatenate(labelled))
+        # Only the shingles that two texts hold get a number, and the greatest so that every search ends on one.
+        shared = np.unique(np.append(ordered[1:][ordered[1:] == ordered[:-1]], ordered[-1]))
+        numbers = (np.searchsorted(shared, own) for own in labelled)
+        self._shared = [found[shared[found] == own] for found, own in zip(numbers, labelled)]
+        self._marks = np.zeros(len(shared), bool)
         self.n_shared = np.array([len(own) for own in self._shared])
 
     def between(self, one: int, others: np.ndarray) -> np.ndarray:
