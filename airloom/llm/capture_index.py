@@ -33,7 +33,11 @@ _MAX_KEY_CHARS = 256
 
 _SHARD_LINES = 2_000_000
 _BATCH_ROWS = 4096
-_URL = r"(?s)^(?:[a-z][a-z0-9+.-]*+://(?:[^/?#@]*+@)?(?:www\.)?([^/?#:]*+)(?::(?:80|443)(?![0-9]))?)?([^?#]*+)\??([^#]*+)"
+# Its groups are the host, the path after any port that is not a default one, and the query.
+_URL = (
+    r"^(?:[a-z][a-z0-9+.-]*+://(?:[^/?#@]*+@)?(?:www\.)?([^/?#:]*+)(?::(?:80|443)(?![0-9]))?)?"
+    r"([^?#]*+)\??([^#]*+)"
+)
 # A stretch of keys and the gzip member that covers it: a block, or the directory at the end of a shard's file.
 _ENTRY = "first_key string, last_key string, file string, offset long, length long"
 

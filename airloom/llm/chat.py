@@ -38,10 +38,10 @@ def unescape(text: Column) -> Column:
 def prefix_examples(turns: DataFrame, keep_unanswered: bool = False) -> DataFrame:
     """Make each assistant turn an example that has all earlier turns as context and only that reply to train on.
 
-    Takes ``conv_id``, ``turn``, ``role`` and ``text``, and ignores other columns. Returns ``conv_id``, the ``n_turns`` in the
-    example, its ``text``, the loss mask from ``loss_start`` to ``loss_end`` (code points from 0, end exclusive), and
-    whether it ``is_whole`` conversation. With ``keep_unanswered``, a conversation that does not end with a reply
-    gets one more example, whole and with an empty mask, so that no turn is lost.
+    Takes ``conv_id``, ``turn``, ``role`` and ``text``, and ignores other columns. Returns ``conv_id``, the
+    example's ``n_turns`` and ``text``, the loss mask from ``loss_start`` to ``loss_end`` (code points from 0, end
+    exclusive), and ``is_whole``: whether it holds all turns. With ``keep_unanswered``, a conversation that does not
+    end with a reply gets one more example, whole and with an empty mask, so that no turn is lost.
 
     Turns go by number with nulls last, then by role and text; a repeated row is another turn. A null role or text
     is empty, and the rows with a null id are one conversation. Nothing is cut, so a conversation has to fit in

@@ -68,9 +68,8 @@ def learn_decision_list(
     low on all rows or on those it was not grown on. Rows with a null or NaN in the label or a statistic
     teach nothing, and no rows give no rules. The result does not depend on order or partitioning.
     """
-    rounded = [F.format_string("%.1e", F.col(name).cast("double")).try_cast("double").alias(name) for name in statistics]
     examples = materialize(
-        labelled.select(*rounded, is_bad.alias("_is_bad"))
+        labelled.select(*map(_two_digits, statistics), is_bad.alias("_is_bad"))
         .dropna()
         .groupBy(*statistics)
         .agg(F.count_if("_is_bad").alias("_bad"), F.count_if(~F.col("_is_bad")).alias("_good"))
@@ -88,6 +87,10 @@ def learn_decision_list(
     return DecisionList(tuple(rules))
 
 
+def _two_digits(name: str) -> Column:
+    return F.format_string("%.1e", F.col(name).cast("double")).try_cast("double").alias(name)
+
+
 def _covers(rule: Conjunction) -> Column:
     return reduce(operator.and_, [condition.holds() for condition in rule], F.lit(True))
 

@@ -121,7 +121,8 @@ def _count_links(tile: pa.Table, least_cosine: float) -> pa.Table:
     linked |= linked.T
     has_links = linked.any(1)
     linked, nodes, copies = linked[np.ix_(has_links, has_links)], nodes[has_links], copies[has_links]
-    return pa.table({"node": nodes, "anchor": nodes[_first_reached(linked)], "copies": copies, "n_links": linked @ copies})
+    anchors = nodes[_first_reached(linked)]
+    return pa.table({"node": nodes, "anchor": anchors, "copies": copies, "n_links": linked @ copies})
 
 
 def _first_reached(linked: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ the log probabilities in each document: those of the frequent keys come from a b
 all others are joined in. So the models are whole however large they grow, and no frequent key enters a join.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airloom.llm.batches import offsets_of, sliced, split_words, sums_of_runs, utf8_bytes
+from airloom.llm.batches import sliced, split_words, sums_of_runs, utf8_bytes
 from airloom.llm.columns import whole_text
 from airloom.llm.context_tree import MAX_DEPTH, byte_probabilities
 from airloom.sources.scratch import materialize
@@ -51,7 +52,7 @@ def score_documents(documents: DataFrame, held_out: Column, depth: int = 4, head
     words = word_counts.selectExpr("word AS key", "n_all", "log10(2 * n_train + 1) AS log10_p")
 
     partial = materialize(_sum_heads(texts, _head(words, head_size), _head(grams, head_size), depth))
-    summed = partial.select("row", "doc_id", "held_out", *[partial[kind].dropFields("missed").alias(kind) for kind in ("words", "grams")])
+    summed = partial.withColumns({kind: F.col(kind).dropFields("missed") for kind in ("words", "grams")})
     for kind, model in ("words", words), ("grams", grams):
         summed = _add_tail(summed, partial.select("row", F.explode(f"{kind}.missed").alias("key")), model, kind)
 
@@ -64,7 +65,7 @@ def score_documents(documents: DataFrame, held_out: Column, depth: int = 4, head
         n_tokens.alias("n_tokens"),
         (F.col("words.n_found") + int(n_ends > 0)).alias("n_known"),
         F.lit(n_words + n_ends).cast("long").alias("train_tokens"),
-        (F.col("words.log10_p") + F.log10(F.lit(2 * n_ends + 1)) + n_tokens * F.log10(F.lit(unknown))).alias("base_score"),
+        (F.col("words.log10_p") + math.log10(2 * n_ends + 1) + n_tokens * math.log10(unknown)).alias("base_score"),
         F.col("grams.log10_p").alias("score"),
         (F.col("grams.log10_p") / F.log10(F.lit(0.5)) / F.col("grams.n_keys")).alias("bits_per_byte"),
     )
@@ -177,7 +178,8 @@ class _Head:
 
 def _add_tail(summed: DataFrame, missed: DataFrame, model: DataFrame, kind: str) -> DataFrame:
     """Add what the rare keys of each row contribute to its sums of one kind."""
-    tail = missed.join(model, "key").groupBy("row").agg(F.count("*").alias("n_found"), F.sum("log10_p").alias("log10_p"))
+    found = missed.join(model, "key")
+    tail = found.groupBy("row").agg(F.count("*").alias("n_found"), F.sum("log10_p").alias("log10_p"))
     whole = F.col(kind)
     for name in "n_found", "log10_p":
         whole = whole.withField(name, F.col(kind)[name] + F.coalesce(name, F.lit(0)))

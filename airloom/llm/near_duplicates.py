@@ -94,8 +94,8 @@ def _classify(
     leader = F.min(F.struct(F.isnull("doc_id"), "doc_id", "address"))
     classes = rooted.groupBy("root").agg(leader.alias("leader"), F.sum("copies").alias("class_size"))
     leads = F.col("address") == F.col("leader.address")
-    classified = look_up(rooted, classes, ["root"])
-    return rows, classified.select("address", F.col("leader.doc_id").alias("class_id"), "class_size", leads.alias("leads"))
+    classified = look_up(rooted, classes, ["root"]).withColumns({"class_id": F.col("leader.doc_id"), "leads": leads})
+    return rows, classified.select("address", "class_id", "class_size", "leads")
 
 
 def _sketched(rows: DataFrame, sketcher: OrderMinHash) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from airloom.llm.batches import offsets_of, places_in_runs, split_words
+from airloom.llm.batches import places_in_runs, split_words
 
 _HASHES_AT_ONCE = 1 << 20
 # The increment and multipliers of the SplitMix64 generator.

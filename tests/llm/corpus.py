@@ -18,10 +18,10 @@ ODD_TEXTS = [
     "",
     " \t\n\r\x0b\x0c ",
     "one",
-    "İstanbul ΣΊΣΥΦΟΣ straße é ́x 😀😀 中文，测试",
-    "a  b  c  d 　\n\n e\x1c \x85f \x00 g \n",
+    "İstanbul ΣΊΣΥΦΟΣ straße e\u0301 \u0301x 😀😀 中文，测试",
+    "a  b \u00a0c\u2003 d \u3000\n\n e\x1c \x85f \x00 g \n",
     "it's 12345, we'll see.They'VE <|endoftext|> gone ...x,y",
-    "﻿marked \0a,\1 text",
+    "\ufeffmarked \0a,\1 text",
 ]
 
 

@@ -24,7 +24,7 @@ def ranks() -> dict[bytes, int]:
 
 def awkward_texts(count: int) -> list[str]:
     chance = random.Random(1)
-    parts = [*"ab Z9'.,  \n\n\t\r\x1c\x85  é́Σ😀中", "'s", "'ll", "the", "<|endoftext|>"]
+    parts = [*"ab Z9'.,  \n\n\t\r\x1c\x85\u00a0\u2028é\u0301Σ😀中", "'s", "'ll", "the", "<|endoftext|>"]
     return ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(count)]
 
 
@@ -52,18 +52,20 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, ranks):
 
 def test_unknown_ids_are_marked_and_no_rows_give_none(spark, ranks):
     lists = frame(spark, "n int, ids array<int>", [(0, None), (1, []), (2, [64, -1, None, 10**6, 65])])
-    assert dict(bpe.decode(lists, ranks).collect()) == {0: b"", 1: b"", 2: "a���b".encode()}
+    assert dict(bpe.decode(lists, ranks).collect()) == {0: b"", 1: b"", 2: "a\ufffd\ufffd\ufffdb".encode()}
     assert bpe.decode(bpe.encode(frame(spark, TEXTS, []), ranks), ranks).isEmpty()
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 @pytest.mark.parametrize("parse_special_tokens", [True, False])
 def test_chunks_give_the_ids_of_whole_texts_also_when_the_cache_overflows(name, parse_special_tokens, monkeypatch):
-    for limit, value in {"_CACHED_BYTES": 40_000, "_CACHED_CHUNKS": 500, "_CHUNKS_PER_STEP": 50, "_SLOT_BITS": 10}.items():
+    limits = {"_CACHED_BYTES": 40_000, "_CACHED_CHUNKS": 500, "_CHUNKS_PER_STEP": 50, "_SLOT_BITS": 10}
+    for limit, value in limits.items():
         monkeypatch.setattr(tokenizing, limit, value)
     plain = Tokenizer.from_file(tokenizer_file(name))
     plain.encode_special_tokens = not parse_special_tokens
     encoder = tokenizing.tokenizers_encoder(Path(tokenizer_file(name)).read_text("utf-8"), parse_special_tokens)
     texts = [*ODD_TEXTS[1:], *awkward_texts(2000)]
     for some in [[""], *(texts[first : first + 100] for first in range(0, len(texts), 100))]:
-        assert encoder(pa.array(some)).to_pylist() == [plain.encode(text, add_special_tokens=False).ids for text in some]
+        expected = [plain.encode(text, add_special_tokens=False).ids for text in some]
+        assert encoder(pa.array(some)).to_pylist() == expected

@@ -43,7 +43,10 @@ def test_odd_and_long_conversations_are_read_back_unchanged(spark):
     chance = random.Random(2)
     roles = ["assistant", "assistant", "user", "system", "Assistant", "assistant<|im_sep|>", "a\nb", None]
     texts = [*ODD_TEXTS, *hostile_texts(400)]
-    rows = [(chance.choice([0, 0, None, n]), chance.choice([None, n // 2]), chance.choice(roles), text) for n, text in enumerate(texts)]
+    rows = [
+        (chance.choice([0, 0, None, n]), chance.choice([None, n // 2]), chance.choice(roles), text)
+        for n, text in enumerate(texts)
+    ]
     rows += [*rows[:20], (-1, 0, "assistant", prose(1, 200_000))]
 
     expected = []

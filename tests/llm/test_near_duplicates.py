@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from airloom.llm.alignment import banded_matches
 from airloom.llm.candidates import Candidates
@@ -112,7 +111,7 @@ def test_bucket_mates_meet_in_exactly_one_tile(spark):
 
 
 def test_a_crowd_that_its_hub_settles_costs_linear_work(spark):
-    crowd = spark.range(20_000).select(F.col("id").alias("node"), F.lit(1).alias("weight"), F.lit([1, 2]).alias("buckets"))
+    crowd = spark.range(20_000).selectExpr("id AS node", "1 AS weight", "array(1, 2) AS buckets")
     candidates = Candidates(crowd, 100)
     assert candidates.hub_tiles().count() == 19_999 + 200
     assert candidates.tiles(crowd).isEmpty()

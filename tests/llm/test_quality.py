@@ -32,7 +32,8 @@ def test_statistics_equal_plain_counts(spark):
     texts = ["".join(chance.choices(["a ", "b ", "😀#", "\n", "\r"], k=chance.randrange(70))) for _ in range(300)]
     texts += [*ODD_TEXTS, "a " * 5, "a " * 6, f"a b c d e {prose(1, 40)} a b c d e", prose(2, 100_000, 20)]
     counted = quality.with_statistics(with_clashing(numbered(spark, texts), "n_words", "base_failed", "counts"))
-    assert_same_rows(counted.select("doc_id", *COUNTS), [(n, *plain_counts(text or "")) for n, text in enumerate(texts)])
+    expected = [(doc_id, *plain_counts(text or "")) for doc_id, text in enumerate(texts)]
+    assert_same_rows(counted.select("doc_id", *COUNTS), expected)
 
 
 def test_hidden_rules_are_recovered_despite_wrong_labels_and_any_partitioning(spark):
@@ -42,7 +43,8 @@ def test_hidden_rules_are_recovered_despite_wrong_labels_and_any_partitioning(sp
     labelled, label = rows.where("id < 4000"), truth != (F.col("id") % 33 == 0)
     learned = learn_decision_list(labelled, names, label)
     assert learned == learn_decision_list(labelled.repartition(3), names, label)
-    assert sorted(sorted(condition.statistic for condition in rule) for rule in learned.rules[:2]) == [["x", "y"], ["z"]]
+    tested = [sorted(condition.statistic for condition in rule) for rule in learned.rules]
+    assert sorted(tested[:2]) == [["x", "y"], ["z"]]
     assert rows.where("id >= 4000").where(learned.first_match().isNotNull() != truth).count() < 40
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airloom.llm import warc
 from airloom.llm.capture_index import CaptureIndex, url_key
+from airloom.llm.tables import SCHEMAS
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.corpus import prose, with_clashing
@@ -25,7 +26,7 @@ PAGES = [
     (3, "https://example.com/a", SMALL),
     (4, None, SMALL),
     (6, "", None),
-    (7, "http://example.com/line\r\nWARC-Type: x y ", "\r\n\r\nWARC/1.1\r\n\r\n"),
+    (7, "http://example.com/line\r\nWARC-Type: x y\u2028", "\r\n\r\nWARC/1.1\r\n\r\n"),
     (8, "http://example.com/" + "long" * 500, prose(1, 700_000)),
 ]
 
@@ -43,7 +44,7 @@ def plain_records(folder: Path) -> list[tuple[dict, bytes]]:
 
 def test_pages_survive_the_round_trip_and_copies_become_revisits(spark, tmp_path):
     folder = tmp_path / "odd name 100%"
-    pages = with_clashing(frame(spark, "page_id long, url string, html string", PAGES), "digest", "payload", "record")
+    pages = with_clashing(frame(spark, SCHEMAS["pages"], PAGES), "digest", "payload", "record")
     index = CaptureIndex(spark, str(folder / "index"))
     index.build(warc.write_archives(pages.repartition(2), str(folder), NOON), block_lines=2)
     records = warc.read_records(index.captures_of(pages), str(folder))
@@ -92,7 +93,7 @@ def test_a_search_finds_a_key_in_all_its_blocks_and_reads_no_others(spark, tmp_p
 
 
 def test_a_damaged_record_is_reported_with_its_place(spark, tmp_path):
-    captures = warc.write_archives(frame(spark, "page_id long, url string, html string", PAGES[:1]), str(tmp_path), NOON)
+    captures = warc.write_archives(frame(spark, SCHEMAS["pages"], PAGES[:1]), str(tmp_path), NOON)
     (archive,) = tmp_path.glob("*.warc.gz")
     # The test overwrites the record's checksum.
     archive.write_bytes(archive.read_bytes()[:-8] + bytes(8))
