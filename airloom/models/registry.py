@@ -57,7 +57,7 @@ class ModelRegistry(Store):
         self._commit(versions.drop("best"), self.stage(forests_of(models, versions.where("active"))))
 
     def save_active(self, models: DataFrame) -> None:
-        """``save`` each series' active model among ``models``, so that one added since the last run serves from now on."""
+        """``save`` each series' active model among ``models``, so that a newly added one serves at once."""
         unseen = materialize(active_models(models).join(self.versions(), MODEL_KEY, "left_anti"))
         if unseen.isEmpty():
             return

@@ -82,7 +82,8 @@ def grow_forest(inputs: np.ndarray, labels: np.ndarray, tree_numbers: range, set
     ranks = ranks.astype(np.min_scalar_type(len(labels)))
     step = max(1, _PAIRS_GROWN // len(labels))
     batches = (tree_numbers[first : first + step] for first in range(0, len(tree_numbers), step))
-    return Forest(*map(np.concatenate, zip(*(_Batch(inputs, ranks, labels, some, settings).grow() for some in batches))))
+    grown = [_Batch(inputs, ranks, labels, numbers, settings).grow() for numbers in batches]
+    return Forest(*map(np.concatenate, zip(*grown)))
 
 
 class _Batch:
@@ -130,7 +131,8 @@ class _Batch:
             best *= draw >= np.sort(draw, axis=0)[-n_tried]
         highest = best.max(axis=0)
         feature, divided = (draw * (best == highest)).argmax(axis=0), (highest > 0) & may_split
-        last_left = np.minimum.reduceat(np.where(gains[feature[node], places] == highest[node], places, len(node)), starts)
+        is_best = gains[feature[node], places] == highest[node]
+        last_left = np.minimum.reduceat(np.where(is_best, places, len(node)), starts)
 
         samples = order[feature[node], places]
         low, high = (self._inputs[self._row[samples[last_left[divided] + side]], feature[divided]] for side in (0, 1))

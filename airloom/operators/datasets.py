@@ -68,9 +68,8 @@ class Feeds:
         A filter on a naive time skips no Parquet row groups. One on the load order does, and so keeps the older
         snapshots from being decoded.
         """
-        rows = [feed.select("snapshot_ts", "row_id", F.lit(name).alias("feed")) for name, feed in self.by_name().items()]
         firsts = [F.min(F.when(F.col("feed") == name, F.col("row_id"))).alias(name) for name in FEED_NAMES]
-        ready = reduce(DataFrame.union, rows).groupBy("snapshot_ts").agg(*firsts).dropna()
+        ready = self._all_rows().groupBy("snapshot_ts").agg(*firsts).dropna()
         if (newest := ready.orderBy(F.desc("snapshot_ts")).first()) is None:
             return [], self.of_snapshots([])
         recent = Feeds(**{name: feed.where(F.col("row_id") >= newest[name]) for name, feed in self.by_name().items()})
@@ -78,9 +77,8 @@ class Feeds:
 
     def status(self) -> DataFrame:
         """Each snapshot's rows in each feed, and whether it is ``ready``: present in all three."""
-        rows = [feed.select("snapshot_ts", F.lit(name).alias("feed")) for name, feed in self.by_name().items()]
         return (
-            reduce(DataFrame.union, rows)
+            self._all_rows()
             .groupBy("snapshot_ts")
             .agg(*[F.count_if(F.col("feed") == name).alias(f"n_{name}") for name in FEED_NAMES])
             .withColumn("ready", all_of(F.col(f"n_{name}") > 0 for name in FEED_NAMES))
@@ -90,6 +88,10 @@ class Feeds:
         """The times of the ready snapshots, oldest first. There is about one for each hour."""
         return sorted(snapshot for (snapshot,) in self.status().where("ready").select("snapshot_ts").collect())
 
+    def _all_rows(self) -> DataFrame:
+        rows = [feed.selectExpr("snapshot_ts", "row_id", f"'{name}' AS feed") for name, feed in self.by_name().items()]
+        return reduce(DataFrame.union, rows)
+
 
 def hourly_dataset(feeds: Feeds, sites: Sites, live_hours: int = LIVE_HOURS) -> DataFrame:
     """Each snapshot's live air readings with the nearest station's weather and the traffic near them.

@@ -25,7 +25,8 @@ def reporting_stations(wide: DataFrame) -> DataFrame:
     """The ``estacion_meteo`` that have any ``weather_hours``. A day is left at its first value, not unpivoted."""
     days = dated_days(wide.where(F.col("magnitud").isin(*WEATHER_CODES.values())))
     has_value = F.exists(
-        F.arrays_zip("raw_values", "flags"), lambda hour: (hour.flags == VALID_FLAG) & number(hour.raw_values).isNotNull()
+        F.arrays_zip("raw_values", "flags"),
+        lambda hour: (hour.flags == VALID_FLAG) & number(hour.raw_values).isNotNull(),
     )
     return days.where(has_value).select(F.col("estacion").alias("estacion_meteo")).distinct()
 

@@ -37,10 +37,11 @@ def landing_status(landed: DataFrame) -> DataFrame:
         return F.when(F.size(kinds) == len(SNAPSHOT_KINDS), category)
 
     categories = F.array_compact(F.array(*map(has_both_kinds, CATEGORIES)))
+    digest = F.bit_xor(F.xxhash64("file_id"))
     return (
         snapshot_files(landed)
         .groupBy("snapshot_id")
-        .agg(F.count("*").alias("n_files"), F.bit_xor(F.xxhash64("file_id")).alias("digest"), categories.alias("landed"))
+        .agg(F.count("*").alias("n_files"), digest.alias("digest"), categories.alias("landed"))
         .withColumn("complete", F.size("landed") == len(CATEGORIES))
     )
 

@@ -28,4 +28,5 @@ def test_lists_of_stations_and_forest_settings_are_options(spark):
     received, parser = [], cli.build_parser({"query": query})
     cli.main(["query", "tables"], parser)
     cli.main(["query", "tables", "--stations", "4", "8", "--max-depth", "9", "--input-share", "0.5"], parser)
-    assert received == [("tables", None, ForestSettings()), ("tables", [4, 8], ForestSettings(max_depth=9, input_share=0.5))]
+    changed = ForestSettings(max_depth=9, input_share=0.5)
+    assert received == [("tables", None, ForestSettings()), ("tables", [4, 8], changed)]

@@ -119,7 +119,7 @@ def test_a_pooled_forest_in_cells_is_as_accurate_as_one_grown_whole(spark, tmp_p
     split, store = materialize(chronological_split(rows)), pooled.PooledModelStore(spark, str(tmp_path))
 
     def error(rows_per_cell: int, n_cells: int) -> float:
-        model = store.fit(split.where("subset = 'train'"), settings=ForestSettings(trees=10), rows_per_cell=rows_per_cell)
+        model = store.fit(split.where("subset = 'train'"), MODEL_INPUTS, ForestSettings(trees=10), rows_per_cell)
         scored = pooled.predict_pooled(split.where("subset = 'test'"), model).collect()
         assert (len(scored), model.subtrees.select("cell").distinct().count()) == (900, n_cells)
         return plain.rmse(row.y_real - row.y_pred for row in scored)

@@ -29,7 +29,7 @@ def logged(station: int, hour: float, y_pred: float | None, created: float = 0)
     return station, 12, at(hour), at(created), 0.0, y_pred
 
 
-def model(model_id: int, station: int, origin: str, low: float = 0, high: float = 0, rmse: float | None = None) -> tuple:
+def model(model_id: int, station: int, origin: str, low: float = 0, high: float = 0, rmse=None) -> tuple:
     """Predicts ``low`` up to a temperature of 10, and else ``high``."""
     return model_id, station, 12, origin, START, rmse, [stump("t", 10, low, high)]
 
@@ -49,11 +49,10 @@ def test_rings_are_cumulative_and_their_means_skip_faults(spark):
     place = "longitud double, latitud double, st_x double, st_y double"
     stations = frame(spark, f"estacion bigint, {place}", [(1, 0, 0, 0, 0)])
     sensors = frame(spark, f"id bigint, {place}", [(7, 1, 1, 60, 80), (8, 2, 2, 300, 0), (9, 3, 3, 301, 0)])
-    readings = frame(
-        spark,
-        "idelem bigint, fecha timestamp_ntz, intensidad double, ocupacion double, carga double",
-        [(7, at(8), 10, -1, None), (7, at(32), 20, None, 4), (7, None, 9, 9, 9), (8, at(8), 60, 3, 0), (9, at(8), 9, 9, 9)],
-    )
+    rows = [(7, at(8), 10, -1, None), (7, at(32), 20, None, 4), (7, None, 9, 9, 9)]
+    rows += [(8, at(8), 60, 3, 0), (9, at(8), 9, 9, 9)]
+    schema = "idelem bigint, fecha timestamp_ntz, intensidad double, ocupacion double, carga double"
+    readings = frame(spark, schema, rows)
     expected = rows_of(
         "estacion ring_m hour n_sensors n_readings mean_intensidad mean_ocupacion mean_carga",
         (1, 100, 8, 1, 2, 15, None, 4),
@@ -102,7 +101,8 @@ def test_revisions_compare_numbers_and_exactly_two_days_is_not_too_late(spark, t
 
 def test_the_inventory_counts_distinct_hours_of_any_year(spark, tmp_path):
     archive = [day_row(1, 1, 12, DAY, {1: "x", 24: "-1"}), day_row(2, 1, 12, DAY, {1: "3"})]
-    archive += [day_row(3, 1, 8, date(2024, 1, 1), {5: "1"}), day_row(4, 2, 12, DAY, {}), day_row(5, None, 12, DAY, {1: "1"})]
+    archive += [day_row(3, 1, 8, date(2024, 1, 1), {5: "1"})]
+    archive += [day_row(4, 2, 12, DAY, {}), day_row(5, None, 12, DAY, {1: "1"})]
     data_dir = write_tables(tmp_path, air_archive=archive, station_models=[model(1, 1, "published")])
     expected = rows_of(
         "estacion magnitud first_ts last_ts n_hours has_model",
@@ -124,7 +124,8 @@ def test_a_stuck_run_needs_twelve_sound_hours_without_a_gap(spark, tmp_path):
 
 
 def test_a_station_alerts_once_in_an_hour_and_ties_go_to_the_lowest_code(spark):
-    log = [logged(2, 0, 9), logged(2, 0, 9), *[logged(2, 1, 0)] * 4, logged(1, 0, 9), logged(3, 0, None), logged(3, 2, None)]
+    log = [logged(2, 0, 9), logged(2, 0, 9), *[logged(2, 1, 0)] * 4, logged(1, 0, 9)]
+    log += [logged(3, 0, None), logged(3, 2, None)]
     expected = rows_of(
         "ts n_stations n_alerting alert_share worst_estacion worst_error",
         (at(0), 3, 1, 1 / 3, 1, 9),
@@ -152,9 +153,10 @@ def test_an_alert_gets_the_first_archived_reading_or_stays_without(spark, tmp_pa
 
 
 def test_drift_counts_each_recent_hour_once_and_needs_a_stored_error(spark, tmp_path):
+    log = [*[logged(1, -72, 1)] * 3, logged(1, 0, 7), logged(1, -73, 99), logged(2, 0, 1), logged(4, 0, 1)]
     data_dir = write_tables(
         tmp_path,
-        prediction_log=[*[logged(1, -72, 1)] * 3, logged(1, 0, 7), logged(1, -73, 99), logged(2, 0, 1), logged(4, 0, 1)],
+        prediction_log=log,
         station_models=[model(10, 1, "local", rmse=2), model(20, 2, "local", rmse=0), model(30, 3, "local", rmse=1)],
     )
     expected = rows_of(
@@ -167,9 +169,10 @@ def test_drift_counts_each_recent_hour_once_and_needs_a_stored_error(spark, tmp_
 
 
 def test_an_hour_with_a_missing_prediction_is_unscored(spark, tmp_path):
+    values = {1: "0", 2: "-1", 3: "5", 4: "-1", 24: "5"}
     data_dir = write_tables(
         tmp_path,
-        air_archive=[day_row(1, 1, 12, DAY, {1: "0", 2: "-1", 3: "5", 4: "-1", 24: "5"}), day_row(2, 1, 12, DAY, {2: "5"})],
+        air_archive=[day_row(1, 1, 12, DAY, values), day_row(2, 1, 12, DAY, {2: "5"})],
         prediction_log=[logged(1, 1, 1), logged(1, 1, None), logged(1, 2, math.nan), logged(1, 24, 1)],
     )
     expected = rows_of(
@@ -208,9 +211,10 @@ def test_the_ends_of_the_training_range_are_inside_it(spark):
 
 
 def test_a_site_that_changes_back_starts_another_version(spark):
-    schema = "site_id bigint, snapshot_ts timestamp_ntz, row_id bigint, nombre string, longitud double, latitud double, "
+    schema = "site_id bigint, snapshot_ts timestamp_ntz, row_id bigint, nombre string, "
+    schema += "longitud double, latitud double, altitud double, capable boolean"
     rows = [(1, at(0), 1, "a"), (1, at(2), 2, "a"), (1, at(2), 3, "repeat"), (1, at(3), 4, "A"), (1, at(4), 5, "a")]
-    listings = frame(spark, schema + "altitud double, capable boolean", [*rows, (None, at(1), 6), (1, None, 7)])
+    listings = frame(spark, schema, [*rows, (None, at(1), 6), (1, None, 7)])
     versions = site_versions(listings.withColumn("category", F.lit("air")))
     expected = [(1, at(0), at(3), at(2), "a"), (2, at(3), at(4), at(3), "A"), (3, at(4), None, at(4), "a")]
     assert_same_rows(versions.select("version_no", "valid_from", "valid_to", "last_seen", "nombre"), expected)
