@@ -42,7 +42,7 @@ def test_a_query_agrees_with_its_sql_and_copes_with_empty_tables(spark, small_di
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     def document(doc_id, text):
-        return doc_id, text, None, "made up", text and len(text)
+        return doc_id, text, None, "made up", len(text) if text else None
 
     clean = [document(n, prose(n, 60)) for n in range(20)] + [document(None, prose(99, 6000))]
     # The junk and the password are made up for the test.
