@@ -16,38 +16,40 @@ from airloom.operators.keys import look_up
 from airloom.sources.scratch import materialize
 
 
+def bucket_members(items: DataFrame) -> DataFrame:
+    """A row for each item's non-negative ``node`` and ``weight`` in each of its ``buckets`` that is shared."""
+    entries = items.select("node", "weight", F.explode("buckets").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("lowest"))
+    return materialize(entries.join(materialize(buckets.where(F.col("size") > 1)), "bucket"))
+
+
 class Candidates:
-    """The items, known by a non-negative ``node``, that share one of their ``buckets`` with another.
+    """The tiles of some ``bucket_members``, as ``tile``, ``node``, ``side`` and ``group``.
 
-    The ``weight`` of a block's items adds up to about ``block_weight``. Tiles are returned as ``tile``, ``node`` and
-    ``side``, and two items of a tile are to be compared if their sides add up to 0.
+    Two items of a tile are to be compared if their sides add up to 0. The weights of a block add up to about
+    ``block_weight``.
     """
 
-    def __init__(self, items: DataFrame, block_weight: int):
-        self._block_weight = block_weight
-        entries = items.select("node", "weight", F.explode("buckets").alias("bucket"))
-        buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("lowest"))
-        self._members = materialize(entries.join(materialize(buckets.where(F.col("size") > 1)), "bucket"))
+    def __init__(self, members: DataFrame, block_weight: int):
+        self._members, self._block_weight = members, block_weight
         self._placed = self._cut_into_blocks(materialize(self._groups()))
 
-    def nodes(self) -> DataFrame:
-        """The items that have any bucket mate. No others appear in a tile."""
-        return self._placed.select("node")
-
     def hub_tiles(self) -> DataFrame:
         """Tiles that pair each block of the heavy groups, on side 1, with its group's hub, on side -1."""
         is_hub = F.col("node") == F.col("hub")
         blocks = F.when(is_hub, F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(F.array("block"))
         visits = self._placed.where(F.col("n_blocks") > 1).withColumn("block", F.explode(blocks))
         side = F.when(is_hub, -1).otherwise(1)
-        return visits.select(F.concat_ws(" ", "group", "block").alias("tile"), "node", side.alias("side"))
+        return visits.select(F.concat_ws(" ", "group", "block").alias("tile"), "node", side.alias("side"), "group")
 
     def tiles(self, core: DataFrame) -> DataFrame:
-        """Tiles in which all bucket mates meet, except two of one group whose ``node`` is listed in ``core``."""
+        """Tiles in which all bucket mates meet, except two of one group whose ``node`` is listed in ``core``.
+
+        Each core is a group of its own, known by its negative number.
+        """
         placed = self._placed
         if not core.isEmpty():
             marked = placed.join(core.select("node", F.lit(True).alias("in_core")), "node", "left")
-            # A core becomes a group of its own, known by its negative number.
             group = F.when(F.col("in_core"), -1 - F.col("group")).otherwise(F.col("group"))
             placed = self._cut_into_blocks(marked.select("node", group.alias("group"), "weight", "mates"))
         seated = self._members.select("node", "bucket").join(placed.select("node", "group", "block"), "node")
@@ -64,7 +66,7 @@ class Candidates:
         home, away = F.concat_ws(" ", "group", "block"), F.concat_ws(" ", "host", "host_block")
         tile = F.concat_ws(" ", F.least(home, away), F.greatest(home, away))
         side = F.when(home < away, -1).when(home > away, 1).otherwise(0)
-        return visits.select(tile.alias("tile"), "node", side.alias("side"))
+        return visits.select(tile.alias("tile"), "node", side.alias("side"), "group")
 
     def _groups(self) -> DataFrame:
         """Name each item's group after the lowest item within two buckets. Any grouping would give the same pairs."""

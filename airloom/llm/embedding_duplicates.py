@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airloom.llm.batches import convert_column
-from airloom.llm.candidates import Candidates
+from airloom.llm.candidates import Candidates, bucket_members
 from airloom.llm.lattice import LatticeHash
 from airloom.operators.components import connected_components
 from airloom.operators.keys import look_up
@@ -48,7 +48,7 @@ def embedding_components(
         .withColumn("node", F.monotonically_increasing_id())
     )
     lattice = LatticeHash.tuned(vectors.count(), threshold, recall)
-    candidates = Candidates(materialize(_hashed(vectors, lattice)), block_vectors)
+    candidates = Candidates(bucket_members(materialize(_hashed(vectors, lattice))), block_vectors)
 
     def links_in(tiles: DataFrame, least_cosine: float) -> DataFrame:
         def link_tile(tile: pa.Table) -> pa.Table:

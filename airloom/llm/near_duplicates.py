@@ -4,10 +4,13 @@ The *similarity* of two texts is the share of matches in the best alignment of t
 ``matches / (shingles of both - matches)``. For copies that keep their order this is the Jaccard similarity of the
 shingles, and every moved passage lowers it. A class is the texts that chains of similar ones connect.
 
-Exact copies are reduced to one text first. Only sketches are shuffled to find candidates, and pairs exist only
+Exact copies are reduced to one text first, and only sketches are shuffled to find candidates. Texts that merely
+share a common passage would crowd its buckets, and are ruled out by their other shingles. Pairs exist only
 inside a task, which aligns two texts only if they are not connected yet and share enough shingles.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from airloom.llm.alignment import banded_matches
 from airloom.llm.batches import convert_column, offsets_of, sliced, sums_of_runs
-from airloom.llm.candidates import Candidates
+from airloom.llm.candidates import Candidates, bucket_members
 from airloom.llm.columns import content_address, whole_text
 from airloom.llm.order_minhash import OrderMinHash, label_occurrences
 from airloom.operators.components import connected_components
@@ -26,6 +29,9 @@ THRESHOLD = 0.8
 BLOCK_SHINGLES = 1 << 19
 # Short texts count as this long, which bounds the number of texts in a block.
 _LEAST_WEIGHT = 256
+# Keeps rounding from parting two texts right at the threshold.
+_SLACK = 1e-9
+_SEVERAL = -1
 
 
 def near_duplicate_classes(
@@ -72,13 +78,15 @@ def _classify(
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch"))
         .select(F.monotonically_increasing_id().alias("node"), "address", "doc_id", "copies", "sketch.*")
     )
-    candidates = Candidates(texts, block_shingles)
+    members = bucket_members(texts)
 
     # The id picks one copy of each text. As part of the key, it also spreads the other copies over all tasks.
     copy = F.xxhash64("doc_id").alias("copy")
-    wanted = materialize(texts.join(candidates.nodes(), "node").select("node", "address", copy))
+    wanted = materialize(texts.join(members.select("node").distinct(), "node").select("node", "address", copy))
     found = addressed.select("address", copy, "text").join(wanted, ["address", "copy"])
     contents = materialize(found.select("node", "text").dropDuplicates(["node"]))
+    members = materialize(members.join(_mostly_unique(contents, sketcher, threshold), "node", "left_anti"))
+    candidates = Candidates(members, block_shingles)
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, sketcher, threshold)
@@ -108,18 +116,43 @@ def _sketched(rows: DataFrame, sketcher: OrderMinHash) -> DataFrame:
     return convert_column(rows, "text", "sketch struct<weight int, buckets array<long>>", sketch)
 
 
+def _mostly_unique(contents: DataFrame, sketcher: OrderMinHash, threshold: float) -> DataFrame:
+    """The texts with too many shingles that no other candidate has to be similar to any."""
+
+    def list_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text"):
+            labelled = [label_occurrences(own) for own in sketcher.shingles(batch["text"])]
+            sizes = np.array([len(own) for own in labelled])
+            shingles, firsts, counts = np.unique(np.concatenate(labelled), return_index=True, return_counts=True)
+            rows = np.repeat(np.arange(len(sizes)), sizes)[firsts]
+            nodes = np.where(counts > 1, _SEVERAL, batch["node"].to_numpy()[rows])
+            yield pa.record_batch({"shingle": shingles.view(np.int64), "node": nodes, "size": sizes[rows]})
+
+    return (
+        contents.mapInArrow(list_owners, "shingle long, node long, size long")
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("slices"), F.min("size").alias("size"))
+        .where((F.col("node") != _SEVERAL) & (F.col("slices") == 1))
+        .groupBy("node", "size")
+        .count()
+        .where(1 - F.col("count") / F.col("size") < threshold - _SLACK)
+    )
+
+
 def _spanning_links(tile: pa.Table, sketcher: OrderMinHash, threshold: float) -> pa.Table:
     """Link each text of a tile to the lowest one that similar pairs connect it with."""
     tile = tile.sort_by("node")
-    nodes, sides = tile["node"].to_numpy(), tile["side"].to_numpy()
+    nodes, sides, groups = (tile[name].to_numpy() for name in ("node", "side", "group"))
     shingles = [own for batch in sliced(tile.to_batches(), "text") for own in sketcher.shingles(batch["text"])]
     sizes = np.array([len(one) for one in shingles])
     overlaps = _Overlaps(shingles)
-    component, waiting = np.arange(len(nodes)), np.ones(len(nodes), bool)
+    # The texts of a core are connected already, so the first of them stands for all.
+    _, firsts, numbers = np.unique(np.where(groups < 0, groups, nodes), return_index=True, return_inverse=True)
+    component, waiting = firsts[numbers], np.ones(len(nodes), bool)
     # The texts with the least of their own go first, as they connect the most.
     for one in np.argsort(sizes - overlaps.n_shared, kind="stable"):
         waiting[one] = False
-        needed = np.ceil((sizes + sizes[one]) * threshold / (1 + threshold) - 1e-9).astype(int)
+        needed = np.ceil((sizes + sizes[one]) * threshold / (1 + threshold) - _SLACK).astype(int)
         possible = np.minimum(overlaps.n_shared, overlaps.n_shared[one]) >= needed
         others = np.flatnonzero(waiting & possible & (sides == -sides[one]) & (component != component[one]))
         common = overlaps.between(one, others)
@@ -128,7 +161,7 @@ def _spanning_links(tile: pa.Table, sketcher: OrderMinHash, threshold: float) ->
             low, high = sorted(component[[one, other]])
             if low != high and _align(shingles[one], shingles[other], int(n_common), int(needed[other])):
                 component[component == high] = low
-    linked = component != np.arange(len(nodes))
+    linked = firsts[component[firsts] != firsts]
     return pa.table({"node": nodes[linked], "other": nodes[component[linked]]})
 
 

@@ -9,8 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from airloom.llm import near_duplicates
 from airloom.llm.alignment import banded_matches
-from airloom.llm.candidates import Candidates
+from airloom.llm.candidates import Candidates, bucket_members
 from airloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from airloom.llm.order_minhash import OrderMinHash
 from tests.builders import frame
@@ -95,6 +96,16 @@ def test_odd_rows_are_classed_by_their_texts_and_one_of_each_class_stays(spark):
     assert_same_rows(drop_near_duplicates(documents), [rows[at] + ("other",) * 5 for at in (0, 3, 5, 6, 8, 11, 12)])
 
 
+def test_texts_that_only_share_a_passage_are_never_compared(spark, monkeypatch):
+    def must_not_compare(*arguments):
+        raise AssertionError("a tile was made")
+
+    monkeypatch.setattr(near_duplicates, "_spanning_links", must_not_compare)
+    texts = [f"{prose(0, 80)} {prose(seed, 25)}" for seed in range(1, 500)]
+    assert sum(shared_buckets(texts[0], other) > 0 for other in texts[1:21]) > 10
+    assert near_duplicate_classes(numbered(spark, texts)).where("class_size = 1").count() == len(texts)
+
+
 def test_no_documents_have_no_classes(spark):
     assert near_duplicate_classes(frame(spark, TEXTS, [])).isEmpty()
 
@@ -103,7 +114,7 @@ def test_bucket_mates_meet_in_exactly_one_tile(spark):
     chance = random.Random(2)
     buckets = [[*chance.sample(range(1, 300), 2), *[0] * (node % 3 == 0)] for node in range(150)]
     items = frame(spark, "node long, weight int, buckets array<long>", [(n, 1, own) for n, own in enumerate(buckets)])
-    tiles = Candidates(items, 8).tiles(items.limit(0)).toPandas()
+    tiles = Candidates(bucket_members(items), 8).tiles(items.limit(0)).toPandas()
     met = tiles.merge(tiles, on="tile").query("node_x < node_y and side_x + side_y == 0")
     pairs = list(zip(met.node_x, met.node_y))
     assert len(pairs) == len(set(pairs)) and tiles.tile.value_counts().max() < 40
@@ -112,6 +123,6 @@ def test_bucket_mates_meet_in_exactly_one_tile(spark):
 
 def test_a_crowd_that_its_hub_settles_costs_linear_work(spark):
     crowd = spark.range(20_000).selectExpr("id AS node", "1 AS weight", "array(1, 2) AS buckets")
-    candidates = Candidates(crowd, 100)
+    candidates = Candidates(bucket_members(crowd), 100)
     assert candidates.hub_tiles().count() == 19_999 + 200
     assert candidates.tiles(crowd).isEmpty()
