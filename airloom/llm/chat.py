@@ -59,14 +59,15 @@ def prefix_examples(turns: DataFrame, keep_unanswered: bool = False) -> DataFram
         F.explode(F.array(_targets(F.col("turns"), keep_unanswered))).alias("targets"),
     )
     is_long = F.size("targets") > _EXAMPLES_PER_PART
-    # Examples grow with the square of the turns. Only the transcript is shuffled, once for each part.
+    # Examples grow with the square of the turns. Only the transcript is shuffled, once for each task at most.
+    n_tasks = task_count(turns.sparkSession)
+    n_parts = F.least(F.ceil(F.size("targets") / _EXAMPLES_PER_PART), F.lit(n_tasks))
     parts = (
         targets.where(is_long)
-        .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("targets"), F.lit(_EXAMPLES_PER_PART))))
-        .withColumn("targets", F.slice("targets", "first", _EXAMPLES_PER_PART))
-        .withColumn("transcript", F.left("transcript", F.element_at("targets", -1).end))
-        .repartition(task_count(turns.sparkSession), "conv_id", "first")
-        .drop("first")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+        .withColumn("targets", F.filter("targets", lambda _, at: at % n_parts == F.col("part")))
+        .repartition(n_tasks, "conv_id", "part")
+        .drop("part")
     )
     examples = targets.where(~is_long).unionByName(parts).select("conv_id", "transcript", F.inline("targets"))
     text = F.left("transcript", "end").alias("text")
