@@ -81,6 +81,8 @@ class Candidates:
 
     def _cut_into_blocks(self, grouped: DataFrame) -> DataFrame:
         n_blocks = F.least(F.count("*"), F.ceil(F.sum("weight") / self._block_weight))
-        groups = grouped.groupBy("group").agg(n_blocks.alias("n_blocks"), F.max_by("node", "mates").alias("hub"))
+        # Without the tie-break, a task that is run again could give its group a second hub.
+        hub = F.max(F.struct("mates", "node")).node
+        groups = grouped.groupBy("group").agg(n_blocks.alias("n_blocks"), hub.alias("hub"))
         block = F.pmod(F.xxhash64("node"), F.col("n_blocks"))
         return materialize(look_up(grouped, groups, ["group"]).withColumn("block", block))
