@@ -9,7 +9,7 @@ from collections.abc import Hashable, Sequence
 def banded_matches(first: Sequence[Hashable], second: Sequence[Hashable], wanted: int) -> int:
     """The most elements that an alignment matches, if that is at least ``wanted``; else some lower number.
 
-    Such an alignment skips few elements of either sequence, so only a band round the diagonal is computed.
+    Such an alignment skips few elements of either sequence, so only a band around the diagonal is computed.
     """
     behind, ahead = len(first) - wanted, len(second) - wanted
     if min(behind, ahead) < 0:

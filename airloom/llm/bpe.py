@@ -3,7 +3,7 @@
 Encodings form a monoid: the product of two is the encoding of their bytes laid end to end. A sequence of
 tokens is the encoding of its own bytes exactly if every two neighbours are, because the first merge across
 any boundary would also happen between those two alone. A product therefore only has to re-encode a window
-round the seam. Once the window's first and last tokens come out unchanged, all neighbours are valid again
+around the seam. Once the window's first and last tokens come out unchanged, all neighbours are valid again
 and no token outside it can change.
 """
 
@@ -27,6 +27,7 @@ from airloom.llm.tokenizing import ChunkedEncoder
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _LEAF_BYTES = 8
+_CUT_STEP = 64
 _REMEMBERED_BYTES = 16
 _REMEMBERED_WINDOWS = 1 << 17
 _DECODE_FAN_IN = 64
@@ -82,7 +83,8 @@ class TreeEncoder:
         """The tokens of some bytes, as the product of those of their halves."""
         if len(data) <= self._leaf_bytes:
             return self._merge_short(data)
-        middle = len(data) // 2
+        # A cut on a regular grid keeps a long run of one byte in step, so that its windows stay small.
+        middle = len(data) // 2 // _CUT_STEP * _CUT_STEP or len(data) // 2
         return self.join(self.reduce(data[:middle]), self.reduce(data[middle:]))
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
