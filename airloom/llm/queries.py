@@ -58,7 +58,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, on shingles of five words at a similarity of 0.8."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return near_duplicate_classes(read_table(spark, data_dir, "documents")).select("doc_id", "class_id")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
