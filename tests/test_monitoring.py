@@ -78,3 +78,16 @@ def test_the_report_delivers_all_the_dashboards_tables(spark, odd_dir, workspace
     }
     for table, statement in statements.items():
         assert_same_rows(report[table], sql_result(statement, odd_dir))
+
+
+def test_the_report_reads_the_log_three_times(spark, small_dir, workspace):
+    inputs, rows_read = Inputs(spark, small_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    log = inputs["prediction_log"]
+    refresh_report(log.mapInArrow(counted, log.schema), inputs["station_display"], workspace, AS_OF)
+    assert rows_read.value == 3 * log.count()
