@@ -125,12 +125,11 @@ class PublishedTable(Store):
     def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, **notes) -> None:
         """Put rows in the place of the whole table, or of the named partitions only.
 
-        Rows that are kept are read with the same schema afterwards, so the new ones must have it too.
+        Kept and new rows are read with one schema afterwards, so a column may be added but not change its type.
         """
         kept = sorted(set(self._folders()) - set(self._folders(partitions)))
-        if kept and (stored := _types(StructType.fromJson(self._required("schema")))) != _types(rows.schema):
-            differing = sorted({name for name, _ in stored ^ _types(rows.schema)})
-            raise ValueError(f"the columns {differing} differ from those of the rows that {self} keeps")
+        if kept and (changed := _retyped(StructType.fromJson(self._required("schema")), rows.schema)):
+            raise ValueError(f"the columns {changed} have other types in the rows that {self} keeps")
         column = self._partition_by
         name = self._write(rows.hint("rebalance", column) if column and self._gather else rows, column)
         written = self._folder.glob(f"{name}/{column}=*") if column else [name]
@@ -178,8 +177,9 @@ class PublishedSet(Store):
         }
 
 
-def _types(schema: StructType) -> set[tuple[str, str]]:
-    return {(field.name, field.dataType.simpleString()) for field in schema}
+def _retyped(stored: StructType, new: StructType) -> list[str]:
+    old_types, new_types = ({field.name: field.dataType.simpleString() for field in own} for own in (stored, new))
+    return [name for name, kind in new_types.items() if old_types.get(name, kind) != kind]
 
 
 def _partition(folder_name: str) -> str:
