@@ -21,6 +21,7 @@ from airloom.llm.batches import convert_column, offsets_of, sliced, sums_of_runs
 from airloom.llm.candidates import Candidates, bucket_members
 from airloom.llm.columns import content_address, whole_text
 from airloom.llm.order_minhash import OrderMinHash, label_occurrences
+from airloom.llm.sieve import sieve
 from airloom.operators.components import connected_components
 from airloom.operators.keys import look_up
 from airloom.sources.scratch import materialize
@@ -59,10 +60,13 @@ def drop_near_duplicates(
     """Keep exactly one row of each class, with all its columns: one with the lowest ``doc_id``, nulls last."""
     _, texts = _classify(documents, threshold, sketcher, block_shingles)
     rows = documents.select(F.struct("*").alias("row"), content_address(whole_text()).alias("address"))
+    copied = materialize(texts.where(F.col("class_size") > 1).select("address", "leads"))
+    doubtful, single = sieve(rows, copied, ["address"])
     # Spark applies this limit before the shuffle too, so a text with many copies sends one from each task.
     place = F.row_number().over(Window.partitionBy("address").orderBy(F.col("row.doc_id").asc_nulls_last()))
-    firsts = rows.withColumn("place", place).where(F.col("place") == 1)
-    return firsts.join(texts.where(~F.col("leads")), "address", "left_anti").select("row.*")
+    firsts = doubtful.withColumn("place", place).where(F.col("place") == 1)
+    leaders = firsts.join(copied, "address", "left").where(F.coalesce("leads", F.lit(True)))
+    return single.select("row.*").union(leaders.select("row.*"))
 
 
 def _classify(
@@ -83,7 +87,8 @@ def _classify(
     # The id picks one copy of each text. As part of the key, it also spreads the other copies over all tasks.
     copy = F.xxhash64("doc_id").alias("copy")
     wanted = materialize(texts.join(members.select("node").distinct(), "node").select("node", "address", copy))
-    found = addressed.select("address", copy, "text").join(wanted, ["address", "copy"])
+    doubtful, _ = sieve(addressed.select("address", copy, "text"), wanted, ["address", "copy"])
+    found = doubtful.join(wanted, ["address", "copy"])
     contents = materialize(found.select("node", "text").dropDuplicates(["node"]))
     members = materialize(members.join(_mostly_unique(contents, sketcher, threshold), "node", "left_anti"))
     candidates = Candidates(members, block_shingles)

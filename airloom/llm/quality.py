@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airloom.llm.columns import WORD, content_address, let, whole_text
 from airloom.llm.decision_list import DecisionList, learn_decision_list
+from airloom.llm.sieve import sieve
 from airloom.operators.keys import look_up
 from airloom.sources.scratch import materialize
 
@@ -68,8 +69,10 @@ def drop_rejected(documents: DataFrame, labels: DataFrame, **settings) -> DataFr
     key = F.struct(content_address(whole_text()).alias("address"), F.xxhash64("doc_id").alias("copy")).alias("key")
     statistics = materialize(with_statistics(documents.select("doc_id", "text", key)).drop("text"))
     judged = with_verdict(statistics, learn_quality_rules(statistics, labels, **settings))
-    rejected = materialize(judged.where(~F.col("kept")).select("key").distinct())
-    return documents.select(F.struct("*").alias("row"), key).join(rejected, "key", "left_anti").select("row.*")
+    rejected = materialize(judged.where(~F.col("kept")).select("key", "kept").distinct())
+    doubtful, clean = sieve(documents.select(F.struct("*").alias("row"), key), rejected, ["key"])
+    cleared = doubtful.join(rejected, "key", "left").where(F.isnull("kept"))
+    return clean.select("row.*").union(cleared.select("row.*"))
 
 
 def _split_and_count(text: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.llm.columns import content_address, let, running, whole_text
+from airloom.llm.sieve import sieve
 from airloom.sources.published import PublishedTable
 from airloom.sources.scratch import materialize
 
@@ -75,8 +76,10 @@ class SecretLedger:
         """
         self._record_unseen(versions, path)
         rows = versions.drop("findings").select(F.struct("*").alias("row"), content_address(whole_text()).alias("blob"))
-        # Most blobs are clean and left out, so Spark can often broadcast the rest. Else it splits a hot blob.
-        found = rows.join(materialize(self._findings()), "blob", "left")
+        findings = materialize(self._findings())
+        # Most rows are clean and stay out of this join. Among the others, adaptive execution splits a hot blob.
+        doubtful, clean = sieve(rows, findings, ["blob"])
+        found = doubtful.join(findings, "blob", "left").unionByName(clean, allowMissingColumns=True)
         return found.select("row.*", F.coalesce("findings", F.array()).alias("findings"))
 
     def _record_unseen(self, versions: DataFrame, path: Sequence[str]) -> None:
