@@ -26,6 +26,15 @@ from airloom.llm.tokenizing import ChunkedEncoder
 # The pattern that the rank files were trained with. Tokens never cross from one match into the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode added after version 16, in hexadecimal. To tiktoken they are neither.
+_NEWER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 _LEAF_BYTES = 8
 _CUT_STEP = 64
 _REMEMBERED_BYTES = 16
@@ -62,13 +71,21 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return convert_column(encoded, "ids", "decoded binary", once_per_worker(encoded.sparkSession, ranks, _decoder))
 
 
+def splitter() -> Callable[[str], list[str]]:
+    """A function that gives the matches of ``SPLIT_PATTERN`` in a text, by the character classes of Unicode 16."""
+    newer = regex.sub(r"\s*(\w+)\s*", lambda found: chr(int(found[1], 16)), _NEWER_CODE_POINTS)
+    narrowed = regex.sub(r"\\p\{[LN]\}", lambda found: f"[{found[0]}--[{newer}]]", SPLIT_PATTERN)
+    split_ascii, split_any = regex.compile(SPLIT_PATTERN).findall, regex.compile(narrowed, regex.VERSION1).findall
+    return lambda text: split_ascii(text) if text.isascii() else split_any(text)
+
+
 class TreeEncoder:
     """Encodes the halves of a piece recursively and joins them."""
 
     def __init__(self, ranks: dict[bytes, int], leaf_bytes: int = _LEAF_BYTES):
         self._ranks = ranks
         self._leaf_bytes = leaf_bytes
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split = splitter()
         self._shared = {token: token for token in ranks}
         self._merge_short = lru_cache(_REMEMBERED_WINDOWS)(self.merge)
 

@@ -50,6 +50,15 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, ranks):
         assert (row["kept_ids"], row["decoded"], row["extra"]) == (plain.encode_ordinary(text), text.encode(), "other")
 
 
+@pytest.mark.parametrize("member, character_class", [("a", r"\p{L}"), ("1", r"\p{N}"), ("!", r"[^\s\p{L}\p{N}]")])
+def test_every_code_point_is_in_the_class_that_tiktoken_gives_it(member, character_class):
+    every = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("class", pat_str=character_class, mergeable_ranks=single_bytes, special_tokens={})
+    expected, split = set(bytes(matcher.encode_ordinary("".join(every))).decode()), bpe.splitter()
+    assert not expected ^ {character for character in every if len(split(member + character)) == 1}
+
+
 def test_unknown_ids_are_marked_and_no_rows_give_none(spark, ranks):
     lists = frame(spark, "n int, ids array<int>", [(0, None), (1, []), (2, [64, -1, None, 10**6, 65])])
     assert dict(bpe.decode(lists, ranks).collect()) == {0: b"", 1: b"", 2: "a\ufffd\ufffd\ufffdb".encode()}
