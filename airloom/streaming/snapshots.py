@@ -1,6 +1,5 @@
 """Streams that wait for a snapshot's three feeds, which may arrive in any order and in pieces."""
 
-from abc import abstractmethod
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial, reduce
@@ -16,7 +15,7 @@ from airloom.operators.features import of_series
 from airloom.operators.readings import pack_hours
 from airloom.plans.hourly import score_snapshots
 from airloom.plans.workspace import Workspace
-from airloom.sources.scratch import materialize
+from airloom.sources.scratch import materialize, scratch_scope
 from airloom.sources.tables import spread_over_cores
 from airloom.streaming.job import StreamJob, lacks_batch
 
@@ -52,7 +51,7 @@ class SnapshotStatus(StreamJob):
 
 
 class _ReadySnapshots(StreamJob):
-    """Holds rows in a tray for each feed and snapshot, and builds the dataset of each ready one that got new rows."""
+    """Holds rows in a tray for each feed and snapshot, from which the datasets of ready snapshots are built."""
 
     def __init__(self, feeds: Feeds, sites: Sites, workspace: Workspace):
         feeds = Feeds(pack_hours(feeds.air), pack_hours(feeds.weather), feeds.traffic)
@@ -64,19 +63,17 @@ class _ReadySnapshots(StreamJob):
         self._columns = {name: feed.columns for name, feed in feeds.by_name().items()}
         self._inbox = self.table("inbox", rows.schema.toNullable().toDDL(), partition_by="tray", gather=False)
 
-    @abstractmethod
-    def on_ready(self, dataset: DataFrame, snapshots: list[datetime]) -> None:
-        """Use the dataset of these snapshots. After a stop this may be called for them again."""
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def _take_in(self, batch: DataFrame, batch_id: int) -> list[datetime]:
+        """Store a micro-batch once, and name the ready snapshots that it has rows for."""
         if lacks_batch(self._inbox, batch_id):
             self._inbox.append(batch, batch=batch_id)
         touched = [time for (time,) in self._inbox.last_written().select("snapshot_ts").distinct().collect()]
         trays = set(self._inbox.partitions())
-        ready = sorted(time for time in touched if all(_tray(name, time) in trays for name in FEED_NAMES))
-        air, weather, traffic = (self._held(name, ready) for name in FEED_NAMES)
-        feeds = Feeds(spread_over_cores(air), spread_over_cores(weather), traffic)
-        self.on_ready(hourly_dataset(feeds, self._sites), ready)
+        return sorted(time for time in touched if all(_tray(name, time) in trays for name in FEED_NAMES))
+
+    def _dataset(self, snapshots: list[datetime]) -> DataFrame:
+        air, weather, traffic = (self._held(name, snapshots) for name in FEED_NAMES)
+        return hourly_dataset(Feeds(spread_over_cores(air), spread_over_cores(weather), traffic), self._sites)
 
     def _held(self, feed: str, snapshots: list[datetime]) -> DataFrame:
         return self._inbox.read(_tray(feed, snapshot) for snapshot in snapshots).selectExpr(*self._columns[feed])
@@ -91,8 +88,9 @@ class Enrich(_ReadySnapshots):
 
     name = "enrich"
 
-    def on_ready(self, dataset: DataFrame, snapshots: list[datetime]) -> None:
-        self.workspace.datasets.publish(dataset, snapshots)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        ready = self._take_in(batch, batch_id)
+        self.workspace.datasets.publish(self._dataset(ready), ready)
 
     def result(self) -> DataFrame:
         """The datasets of the snapshots that came through this stream. Other jobs may have published more."""
@@ -101,7 +99,12 @@ class Enrich(_ReadySnapshots):
 
 
 class Score(_ReadySnapshots):
-    """Scores each ready snapshot with the registry's models of the moment, logging every hour once."""
+    """Scores each ready snapshot with the registry's models of the moment, logging every hour once.
+
+    Snapshots land whole and in order, but the micro-batches of a backlog may cut through them, and a logged
+    prediction is final. So during ``catch_up`` the newest ready snapshot waits until a later one is ready or nothing
+    is left to read. A stream that keeps running scores at once, and must not limit its files per batch.
+    """
 
     name = "score"
 
@@ -115,10 +118,30 @@ class Score(_ReadySnapshots):
     ):
         super().__init__(feeds, sites, workspace)
         self._code, self._stations = code, stations
+        self._catching_up = False
+
+    def catch_up(self) -> DataFrame:
+        self._catching_up = True
+        try:
+            self.start().awaitTermination()
+        finally:
+            self._catching_up = False
+        with scratch_scope():
+            self._score([])
+        return self.result()
 
-    def on_ready(self, dataset: DataFrame, snapshots: list[datetime]) -> None:
-        wanted = of_series(dataset, self._code, self._stations)
-        self.workspace.log.append_new(score_snapshots(wanted, self.workspace.registry.forests()))
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._score(self._take_in(batch, batch_id))
 
     def result(self) -> DataFrame:
         return self.workspace.log.read()
+
+    def _score(self, arrived: list[datetime]) -> None:
+        waited = self._inbox.notes().get("waiting", [])
+        due = sorted({*arrived, *map(datetime.fromisoformat, waited)})
+        waiting = [due.pop().isoformat()] if due and self._catching_up else []
+        if due:
+            wanted = of_series(self._dataset(due), self._code, self._stations)
+            self.workspace.log.append_new(score_snapshots(wanted, self.workspace.registry.forests()))
+        if waiting != waited:
+            self._inbox.record(waiting=waiting)

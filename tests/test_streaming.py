@@ -12,9 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from airloom.models.trees import ForestSettings
+from airloom.operators.datasets import Feeds
 from airloom.queries import jobs, streams
 from airloom.queries.inputs import AS_OF, Inputs
 from airloom.sources.tables import SCHEMAS
+from airloom.streaming import snapshots
 from airloom.streaming.readings import FirstReadings, SeriesFeatures
 from airloom.streaming.service import Service
 from airloom.streaming.traffic import TrafficHistory
@@ -165,6 +167,42 @@ def test_the_first_row_wins_however_a_snapshot_is_batched(spark, tmp_path, works
     assert_same_rows(sums, [(1, at(47), 2, 110, 0, 0)])
 
 
+def test_a_snapshot_that_batches_cut_through_is_scored_whole(spark, small_dir, tmp_path, workspace):
+    expected = sql_result("stream_score", small_dir)
+    first = pc.min(expected["created_at"])
+    deliveries = Deliveries(tmp_path / "in", small_dir, FEEDS)
+    for name in FEEDS:
+        rows = read_table(small_dir, name).filter(pc.field("snapshot_ts") == first)
+        if name == "air_feed":
+            # The first file repeats the second with other values, but was loaded later and so does not count.
+            repeats = [row | {"row_id": row["row_id"] + 2**40, "h23": "777", "h24": "777"} for row in rows.to_pylist()]
+            deliveries.deliver(name, arrow_table(name, repeats))
+        deliveries.deliver(name, rows)
+
+    inputs = Inputs(spark, deliveries.data_dir)
+    workspace.registry.save_active(inputs["station_models"])
+    feeds = Feeds(*[inputs.stream(name, files_per_batch=1) for name in FEEDS])
+    logged = snapshots.Score(feeds, inputs.sites(), workspace).catch_up()
+    assert_same_rows(logged, expected.filter(pc.field("created_at") == first))
+
+
+@pytest.mark.parametrize("n_stored", [5, 200])
+def test_a_new_snapshot_is_built_from_its_own_files_only(spark, small_dir, tmp_path, workspace, monkeypatch, n_stored):
+    deliveries, files_read = Deliveries(tmp_path / "in", small_dir, FEEDS), []
+    inputs = Inputs(spark, deliveries.data_dir)
+
+    def note_files(feeds: Feeds, sites):
+        files_read[:] = [file for feed in feeds.by_name().values() for file in feed.inputFiles()]
+        return feeds.traffic.limit(0)
+
+    monkeypatch.setattr(snapshots, "hourly_dataset", note_files)
+    for hours in range(n_stored), [n_stored]:
+        for name in FEEDS:
+            deliveries.deliver(name, arrow_table(name, [(hour, at(hour)) for hour in hours]))
+        snapshots.Enrich(inputs.feed_streams(), inputs.sites(), workspace).start().awaitTermination()
+    assert spark.read.parquet(*files_read).count() == len(FEEDS)
+
+
 def test_the_service_scores_later_snapshots_with_retrained_models(spark, medium_dir, tmp_path, workspace):
     files = read_table(medium_dir, "landed_files")
     is_early = pc.less(files["snapshot_id"], "20260401_02")
