@@ -52,6 +52,11 @@ class Inputs(Tables):
         """The three live feeds."""
         return Feeds(self.days("air_feed"), self.days("weather_feed"), self["traffic_feed"])
 
+    def feed_version(self) -> str:
+        """The ``version`` of all that the hourly datasets are built from. Take it before reading any of that."""
+        feeds = [f"{name}_feed" for name in FEED_NAMES]
+        return self.version(*feeds, "air_stations", "weather_stations", "traffic_sensors")
+
     def feed_streams(self) -> Feeds:
         """The three live feeds as streams."""
         return Feeds(*[self.stream(f"{name}_feed") for name in FEED_NAMES])

@@ -26,10 +26,13 @@ class SnapshotDatasets:
     def __init__(self, spark: SparkSession, location: str):
         self._table = PublishedTable(spark, location, partition_by="run_id", gather=False)
 
-    def publish(self, dataset: DataFrame, snapshots: Iterable[datetime], run_id: str | None = None) -> None:
+    def publish(
+        self, dataset: DataFrame, snapshots: Iterable[datetime], run_id: str | None = None, source: str | None = None
+    ) -> None:
         """Replace the datasets of these snapshots, also where no rows are left, and keep all others.
 
-        A run is named after its snapshot's time, unless a scheduler gives ``run_id`` for a single one.
+        A run is named after its snapshot's time, unless a scheduler gives ``run_id`` for a single one. ``source``
+        stands for inputs whose newest ready snapshot is among these, so that ``newest_of`` can find that again.
         """
         names = {snapshot: folder_name(run_id) if run_id else time_key_of(snapshot) for snapshot in snapshots}
         if run_id and len(names) > 1:
@@ -43,7 +46,13 @@ class SnapshotDatasets:
         if len(names) > 1:
             # Else every task would write a file for every snapshot of a backlog.
             rows = rows.hint("rebalance", "run_id")
-        self._table.replace(rows, replaced, runs=runs, latest=runs[max(runs)] if runs else None)
+        newest_of = {source: max(written)} if source and written else {}
+        self._table.replace(rows, replaced, runs=runs, latest=runs[max(runs)] if runs else None, newest_of=newest_of)
+
+    def newest_of(self, source: str) -> datetime | None:
+        """The newest ready snapshot of these inputs, if the last datasets to be published were built from them."""
+        time = self._table.notes().get("newest_of", {}).get(source)
+        return datetime.fromisoformat(time) if time else None
 
     def read(self, snapshots: Iterable[datetime] | None = None) -> DataFrame:
         """The rows of some published snapshots, or of all."""

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +10,14 @@ from pyspark.sql import functions as F
 from airloom.domain import HOUR_COLUMNS
 from airloom.operators import monitoring, traffic
 from airloom.operators.catalogs import PLACE, traffic_sites
-from airloom.operators.datasets import History, hourly_dataset
+from airloom.operators.datasets import Feeds, History, hourly_dataset
 from airloom.operators.ordering import running_sums
 from airloom.operators.spatial import radius_join
 from airloom.plans.hourly import score_snapshots
 from airloom.queries import all_queries
 from airloom.queries.inputs import AS_OF, Inputs
 from airloom.sources.scratch import materialize
-from tests.builders import frame, listing, settings
+from tests.builders import arrow_table, at, frame, listing, settings
 from tests.compare import assert_same_rows, sql_result
 
 
@@ -137,6 +138,17 @@ def test_hourly_scoring_shuffles_no_forest(spark, small_dir, workspace, as_if_la
     assert "Exchange" not in scan_to_scoring
 
 
+@pytest.mark.parametrize("n_snapshots", [5, 200])
+def test_only_the_newest_snapshots_values_are_decoded(spark, tmp_path, n_snapshots):
+    rows = [(row_id, at(row_id // 50)) for row_id in range(50 * n_snapshots)]
+    pq.write_table(arrow_table("traffic_feed", rows), tmp_path / "traffic_feed.parquet", row_group_size=50)
+    feed = Inputs(spark, str(tmp_path))["traffic_feed"]
+    snapshots, newest = Feeds(feed, feed, feed).newest_ready()
+    assert snapshots == [at(n_snapshots - 1)] and newest.traffic.toArrow().num_rows == 50
+    scan = newest.traffic._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 50
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_sums_spread_even_identical_rows(spark, as_if_large, keys):
     rows = with_hot_key(spark, "key").selectExpr("key", "if(key = 0, 1, nullif(id % 97, 5)) AS value")
