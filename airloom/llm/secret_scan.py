@@ -87,20 +87,28 @@ class SecretLedger:
             content_address(whole_text()).alias("blob"), F.xxhash64(*path).alias("copy"), whole_text().alias("text")
         )
         seen = self.entries.read().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
-        unseen = materialize(
+        blobs = materialize(
             copies.groupBy("blob")
-            .agg(F.min("copy").alias("copy"))
+            .agg(F.min("copy").alias("copy"), F.count("*").alias("n_copies"))
             .join(seen, "blob", "left")
-            .select("blob", "copy", F.array_except(self._versions(), F.coalesce("seen", F.array())).alias("rules"))
-            .where(F.size("rules") > 0)
+            .withColumn("rules", F.array_except(self._versions(), F.coalesce("seen", F.array())))
+            .drop("seen")
         )
-        if unseen.isEmpty():
+        is_unseen = F.size("rules") > 0
+        is_repeat = (F.col("n_copies") > 1) | (F.size("rules") < len(self._rules))
+        n_unseen, n_repeats = blobs.agg(F.count_if(is_unseen), F.count_if(is_repeat)).first()
+        if not n_unseen:
             return
-        by_rule = [F.when(F.array_contains("rules", rule.version), _spans(F.col("text"), rule)) for rule in self._rules]
+        # Only texts that may be of the rarer kind are shuffled. The others are scanned or skipped where they lie.
+        if n_repeats < n_unseen:
+            doubtful, new = sieve(copies, blobs.where(is_repeat), ["blob"])
+        else:
+            doubtful, new = sieve(copies, blobs.where(is_unseen), ["blob", "copy"])[0], copies.limit(0)
         # One copy stands for each blob. As part of the key, it also spreads the other copies over all tasks.
-        scanned = copies.join(unseen, ["blob", "copy"]).select(
-            "blob", "rules", F.flatten(F.array_compact(F.array(*by_rule))).alias("spans")
-        )
+        chosen = doubtful.join(blobs.where(is_unseen).drop("n_copies"), ["blob", "copy"])
+        due = chosen.unionByName(new.withColumn("rules", self._versions()))
+        by_rule = [F.when(F.array_contains("rules", rule.version), _spans(F.col("text"), rule)) for rule in self._rules]
+        scanned = due.select("blob", "rules", F.flatten(F.array_compact(F.array(*by_rule))).alias("spans"))
         self.entries.append(scanned.dropDuplicates(["blob"]))
 
     def _findings(self) -> DataFrame:
