@@ -18,7 +18,7 @@ from airloom.models import evaluation, pooled
 from airloom.models.scoring import predict, predict_in_place, predict_with_one
 from airloom.models.selection import forests_of, with_deployed_model
 from airloom.models.training import fit_forests, holdout_predictions
-from airloom.models.trees import LEAF, Forest, ForestSettings, grow_forest
+from airloom.models.trees import LEAF, Forest, ForestSettings, _SplitSearch, grow_forest
 from airloom.operators.features import chronological_split, input_vector
 from airloom.queries import models as queries
 from airloom.queries.inputs import AS_OF, Inputs
@@ -93,6 +93,48 @@ def test_the_first_split_is_the_best_of_all_inputs_and_values():
         assert (tree.predict(x) == y).all()
 
 
+@pytest.mark.parametrize("min_leaf", [1, 4])
+def test_every_split_is_the_best_in_nodes_of_any_size(min_leaf):
+    chance = np.random.default_rng(5)
+    inputs, labels = chance.normal(size=(300, 4)).round(1), chance.normal(size=300)
+    inputs[chance.random(inputs.shape) < 0.1] = np.nan
+    tree = grow_forest(inputs, labels, range(1), ForestSettings(min_leaf=min_leaf))
+
+    def error(rows, goes_left):
+        sides = labels[rows[goes_left]], labels[rows[~goes_left]]
+        return sum(side.var() * len(side) for side in sides) if min(map(len, sides)) >= min_leaf else math.inf
+
+    waiting = [(0, np.random.default_rng([42, 0]).integers(300, size=300))]
+    while waiting:
+        node, rows = waiting.pop()
+        lowest = min(error(rows, column <= cut) for column in inputs[rows].T for cut in np.unique(column))
+        if tree.feature[node] == LEAF:
+            assert lowest == math.inf and tree.value[node] == pytest.approx(labels[rows].mean())
+        else:
+            goes_left = inputs[rows, tree.feature[node]] <= tree.value[node]
+            assert error(rows, goes_left) == pytest.approx(lowest)
+            waiting += [(tree.left[node], rows[goes_left]), (tree.right[node], rows[~goes_left])]
+
+
+def test_splits_are_sought_in_bulk_and_never_in_a_pure_node(monkeypatch):
+    searched, best_splits = [], _SplitSearch.best_splits
+
+    def counting(search, nodes):
+        searched.append(len(nodes.number))
+        return best_splits(search, nodes)
+
+    monkeypatch.setattr(_SplitSearch, "best_splits", counting)
+    inputs = np.random.default_rng(6).normal(size=(500, 4))
+    forest = grow_forest(inputs, inputs.sum(axis=1), range(200), ForestSettings())
+    assert sum(searched) == (forest.feature != LEAF).sum() and len(searched) < 40
+
+
+def test_a_tree_tells_apart_more_values_than_sixteen_bits_can_rank():
+    inputs = np.arange(70_000.0)[:, None]
+    tree = grow_forest(inputs, (inputs[:, 0] > 68_000) * 1.0, range(1), ForestSettings())
+    assert tree.value.tolist() == [pytest.approx(68_000, abs=5), 0, 1]
+
+
 def test_depth_and_leaf_size_can_be_limited():
     inputs = np.random.default_rng(4).normal(size=(500, 4))
 
