@@ -165,3 +165,16 @@ def stopped_before_commit(number: int):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Store, "record", record_or_stop)
         yield
+
+
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Run a query and count the rows that each of its shuffles writes."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    counts, waiting = [], [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        if step.nodeName() == "Exchange":
+            counts.append(step.metrics().apply("shuffleRecordsWritten").value())
+        waiting += map(step.children().apply, range(step.children().size()))
+    return counts

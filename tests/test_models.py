@@ -24,7 +24,7 @@ from airloom.queries import models as queries
 from airloom.queries.inputs import AS_OF, Inputs
 from airloom.sources.scratch import materialize
 from tests import plain
-from tests.builders import at, frame, read_table, stump
+from tests.builders import at, frame, read_table, shuffled_rows, stump
 from tests.compare import assert_same_rows, sql_result
 
 FEW_TREES = ForestSettings(trees=8, max_depth=6)
@@ -155,6 +155,15 @@ def test_the_number_of_parts_does_not_change_a_forest(spark):
         assert_same_rows(predictions, whole)
 
 
+@pytest.mark.parametrize(("n_parts", "n_copies"), [(5, 1), (8, 2)])
+def test_several_parts_are_grown_from_one_copy_of_the_rows(spark, n_parts, n_copies):
+    split = materialize(chronological_split(made_up_features(spark, {1: 250})))
+    parts = fit_forests(split, SERIES, FEW_TREES, keep_trees=False, rows_per_part=200 // n_parts)
+    assert shuffled_rows(parts) == [250 * n_copies]
+    numbers, n_trees = zip(*parts.select("part", "n_trees").collect())
+    assert sorted(numbers) == list(range(n_parts)) and sum(n_trees) == FEW_TREES.trees
+
+
 def test_a_pooled_forest_in_cells_is_as_accurate_as_one_grown_whole(spark, tmp_path):
     stuck = dict.fromkeys(["valor", *MODEL_INPUTS], F.lit(0.0))
     rows = made_up_features(spark, {1: 1500, 2: 1500}).union(made_up_features(spark, {3: 1500}).withColumns(stuck))
