@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from airloom.domain import MODEL_INPUTS, SERIES, TRAFFIC_SUMS, WEATHER
 from airloom.models import evaluation, pooled
+from airloom.models.registry import ModelRegistry
 from airloom.models.scoring import predict, predict_in_place, predict_with_one
 from airloom.models.selection import forests_of, with_deployed_model
 from airloom.models.training import fit_forests, holdout_predictions
@@ -219,6 +220,14 @@ def test_a_long_series_is_fitted_in_parts_that_load_and_predict_the_same(spark):
         assert_same_rows(reloaded.select(columns), holdout_predictions(parts, SERIES).select(columns))
 
 
+def test_stored_forests_lose_nothing_and_take_few_bytes_for_each_node(spark, tmp_path):
+    parts = materialize(fit_forests(chronological_split(made_up_features(spark, {1: 2000})), SERIES))
+    stored = ModelRegistry(spark, str(tmp_path)).stage(parts).rows.toArrow().sort_by("part")
+    assert stored.equals(parts.toArrow().sort_by("part"))
+    n_bytes = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert n_bytes < 4 * sum(stored["n_nodes"].to_pylist())
+
+
 def test_one_model_scores_rows_in_several_shards(spark):
     rows = made_up_features(spark, {1: 70_000, 2: 40_000})
     trees = [stump("t", 50, 1, 3), stump("t", 50, 1, 5)]
