@@ -179,6 +179,23 @@ def test_a_pooled_forest_in_cells_is_as_accurate_as_one_grown_whole(spark, tmp_p
     assert error(500, 6) < 1.2 * error(5000, 1)
 
 
+def test_rows_tested_in_shards_while_fitting_get_the_stored_forests_predictions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pooled, "_SCORED_PER_TASK", 30)
+    split = materialize(chronological_split(made_up_features(spark, {1: 300, 2: 300, 3: 50})))
+    train, test = split.where("subset = 'train'"), split.where("NOT subset <=> 'train'")
+    store = pooled.PooledModelStore(spark, str(tmp_path))
+    tested = store.fit_and_test(train, test, MODEL_INPUTS, FEW_TREES, 200, ["subset"])
+    assert tested.count() == 170 and store.load().subtrees.count() == 3
+    assert_same_rows(tested, pooled.predict_pooled(test, store.load(), ["subset"]))
+
+
+def test_judging_the_network_model_reads_no_stored_tree(spark, tmp_path):
+    split = chronological_split(made_up_features(spark, {1: 150}))
+    scores = pooled.network_model(split, pooled.PooledModelStore(spark, str(tmp_path)), FEW_TREES)
+    assert "forest#" not in scores._jdf.queryExecution().executedPlan().toString()
+    assert scores.first().n_test == 30
+
+
 def test_a_station_forest_is_as_accurate_as_mllibs(spark):
     settings = ForestSettings(trees=40, max_depth=8)
     split = materialize(chronological_split(made_up_features(spark, {1: 2000})))
