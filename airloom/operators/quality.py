@@ -3,12 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airloom.domain import LIVE_HOURS, SERIES, SERIES_HOUR, TARGET_CODE, VALID_FLAG, WEATHER
+from airloom.domain import HOURS, LIVE_HOURS, SERIES, SERIES_HOUR, TARGET_CODE, VALID_FLAG, WEATHER
 from airloom.functions.predicates import present
 from airloom.functions.times import hours, seconds_between, with_date
 from airloom.operators.datasets import History, as_stage_rows
 from airloom.operators.features import usable_readings, with_features
-from airloom.operators.readings import first_readings, is_first_reading, unpivot_hours, with_first_valid
+from airloom.operators.readings import (
+    first_readings,
+    is_first_reading,
+    unpivot_hours,
+    with_first_valid,
+    with_first_values,
+)
 
 STAGES = [
     "air_raw", "weather_raw", "air_clean", "weather_clean", "nearest", "historical", "usable", "features", "target",
@@ -69,18 +75,48 @@ def stuck_runs(wide: DataFrame, min_hours: int = STUCK_HOURS) -> DataFrame:
 
     Validation lets them through, and a model predicts them from its lags, so they raise no alert.
     """
-    firsts = first_readings(wide).where(F.col("valor") >= 0)
-    # Within a run, the time and the rank among equal values advance together.
-    rank = F.row_number().over(Window.partitionBy(*SERIES, "valor").orderBy("ts"))
+    in_order = Window.partitionBy(*SERIES, "valor").orderBy("end_ts").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        firsts.withColumn("run", F.col("ts") - hours(rank))
+        _pieces_of_runs(wide, min_hours)
+        # Within a run, the time and the count of hours with its value advance together.
+        .withColumn("run", F.col("end_ts") - hours(F.sum("n_hours").over(in_order)))
         .groupBy(*SERIES, "valor", "run")
-        .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n_hours"))
+        .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("n_hours").alias("n_hours"))
         .where(F.col("n_hours") >= min_hours)
         .drop("run")
     )
 
 
+def _pieces_of_runs(wide: DataFrame, min_hours: int) -> DataFrame:
+    """The stretches of one sound value within a wide row that are long enough, or that another row could continue.
+
+    A short one between two other values can join no run. That drops nearly all hours before anything is sorted.
+    """
+    before, last = F.col("before"), F.col("last")
+
+    def value_at(hora: Column) -> Column:
+        return F.get("first_values", hora - 1)
+
+    ends = F.filter(F.lit(list(HOURS)), lambda hora: ~value_at(hora).eqNullSafe(value_at(hora + 1)))
+    beside_gap = value_at(before).isNull() | value_at(last + 1).isNull()
+    may_continue = (before == 0) | (last == len(HOURS)) | (beside_gap & F.col("first_valid").isNotNull())
+    return (
+        with_first_values(wide)
+        .withColumn("ends", ends)
+        # An inner explode would add a filter that parses the day's values again for every hour.
+        .select("*", F.posexplode_outer("ends").alias("piece", "last"))
+        .withColumns({"before": F.zeroifnull(F.get("ends", F.col("piece") - 1)), "valor": value_at(last)})
+        .where((F.col("valor") >= 0) & (may_continue | (last - before >= min_hours)))
+        .select(
+            *SERIES,
+            "valor",
+            (F.col("day_start") + hours(before + 1)).alias("start_ts"),
+            (F.col("day_start") + hours(last)).alias("end_ts"),
+            (last - before).alias("n_hours"),
+        )
+    )
+
+
 def weather_coverage(dataset: DataFrame) -> DataFrame:
     """For each station and month, how many of its hours have all, some or none of the weather variables."""
     complete, none = present(WEATHER), F.coalesce(*WEATHER).isNull()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from airloom.domain import TRAFFIC_SUMS, WEATHER_CODES
 from airloom.operators import quality, readings, traffic, weather
 from airloom.queries import cleaning, jobs
-from tests.builders import START, at, day_row, frame, listing, write_tables
+from tests.builders import START, at, day_row, frame, listing, shuffled_rows, write_tables
 from tests.compare import assert_same_rows
 
 DAY = START.date()
@@ -120,3 +120,20 @@ def test_weighted_traffic_is_a_sum_and_only_nulls_give_zero(spark):
         traffic.weighted_traffic(rows, stations, sensors).select("estacion", *TRAFFIC_SUMS, "n_readings"),
         [(1, *sums, 2), (2, *sums, 2), (3, 0, 0, 0, 1)],
     )
+
+
+def test_stuck_runs_cross_days_and_resent_rows_without_shuffling_every_hour(spark):
+    changing = {hour: str(hour) for hour in range(1, 25)}
+    rows = [day_row(day, 1, 12, at(24 * day).date(), changing) for day in range(100)]
+    rows += [
+        day_row(100, 2, 12, DAY, changing | {23: "0", 24: "-0"}),
+        day_row(101, 2, 12, at(24).date(), dict.fromkeys(changing, "0")),
+        day_row(102, 2, 12, at(48).date(), changing | {1: "0.0"}),
+        day_row(103, 3, 12, DAY, dict.fromkeys(range(4, 16, 2), "7") | {16: "fault"}),
+        day_row(104, 3, 12, DAY, dict.fromkeys(range(3, 20), "7") | {4: "9"}),
+        day_row(105, 4, 12, DAY, changing | dict.fromkeys(range(5, 17), "50")),
+    ]
+    runs = quality.stuck_runs(frame(spark, "air_archive", rows))
+    assert max(shuffled_rows(runs)) < 3 * len(rows)
+    expected = [(2, 12, 0, at(23), at(49), 27), (3, 12, 7, at(3), at(15), 13), (4, 12, 50, at(5), at(16), 12)]
+    assert_same_rows(runs, expected)
