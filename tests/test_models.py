@@ -25,7 +25,7 @@ from airloom.queries import models as queries
 from airloom.queries.inputs import AS_OF, Inputs
 from airloom.sources.scratch import materialize
 from tests import plain
-from tests.builders import at, frame, read_table, shuffled_rows, stump
+from tests.builders import at, counted_calls, frame, read_table, shuffled_rows, stump
 from tests.compare import assert_same_rows, sql_result
 
 FEW_TREES = ForestSettings(trees=8, max_depth=6)
@@ -345,6 +345,17 @@ def test_the_trial_notices_traffic_that_matters(spark):
     assert errors["traffic"] < errors["base"] / 2
 
 
+def test_the_trial_stores_no_forest_and_scores_as_a_stored_one_would(spark, tmp_path):
+    added = dict.fromkeys(TRAFFIC_SUMS, F.lit(1.0)) | {"snapshot_ts": F.col("ts")}
+    split = materialize(chronological_split(made_up_features(spark, {1: 200})).withColumns(added))
+    with counted_calls(pooled.PooledModelStore, "record") as calls:
+        errors = dict(pooled.traffic_trial(split, FEW_TREES).select("variant", "rmse").collect())
+    assert not calls
+    model = pooled.PooledModelStore(spark, str(tmp_path)).fit(split.where("subset = 'train'"), settings=FEW_TREES)
+    scored = pooled.predict_pooled(split.where("subset = 'test'"), model).collect()
+    assert errors["base"] == pytest.approx(plain.rmse(row.y_real - row.y_pred for row in scored))
+
+
 def active_trees(data_dir: str) -> dict[int, tuple]:
     trees = {row["model_id"]: row["trees"] for row in read_table(data_dir, "station_models").to_pylist()}
     active = [row for row in sql_result("active_models", data_dir).to_pylist() if row["magnitud"] == 12]
