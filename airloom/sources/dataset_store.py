@@ -47,7 +47,8 @@ class SnapshotDatasets:
             # Else every task would write a file for every snapshot of a backlog.
             rows = rows.hint("rebalance", "run_id")
         newest_of = {source: max(written)} if source and written else {}
-        self._table.replace(rows, replaced, runs=runs, latest=runs[max(runs)] if runs else None, newest_of=newest_of)
+        latest, all_in = runs[max(runs)] if runs else None, min(names.values()) if len(names) == 1 else None
+        self._table.replace(rows, replaced, all_in, runs=runs, latest=latest, newest_of=newest_of)
 
     def newest_of(self, source: str) -> datetime | None:
         """The newest ready snapshot of these inputs, if the last datasets to be published were built from them."""

@@ -11,6 +11,7 @@ from airloom.sources.scratch import materialize
 from airloom.sources.tables import SCHEMAS
 
 LOG_COLUMNS = [*SERIES_HOUR, "created_at", "y_real", "y_pred"]
+_IMPORTED_PER_TASK = 500_000
 
 
 def with_missing_as_null(log: DataFrame) -> DataFrame:
@@ -24,6 +25,7 @@ class PredictionLog:
     def __init__(self, spark: SparkSession, location: str):
         schema = SCHEMAS["prediction_log"] + ", model_id bigint, ts_date date"
         self._table = PublishedTable(spark, location, schema, partition_by="ts_date")
+        self._bulk_writer = PublishedTable(spark, location, schema, partition_by="ts_date", gather=False)
 
     def read(self) -> DataFrame:
         """Every logged row."""
@@ -34,9 +36,21 @@ class PredictionLog:
         return self._table.read()
 
     def start_from(self, earlier_log: DataFrame) -> None:
-        """Take over the rows of an earlier log, unless that was done before."""
-        if not self._table.notes().get("imported"):
-            self._append(with_date(earlier_log).withColumn("model_id", F.lit(None).cast("bigint")), imported=True)
+        """Take over the rows of an earlier log, unless that was done before.
+
+        A task sorts all that it writes, so each gets a bounded range of the rows, however many of them share a day.
+        """
+        if self._table.notes().get("imported"):
+            return
+        cores = earlier_log.sparkSession.sparkContext.defaultParallelism
+        n_ranges = max(cores, earlier_log.count() // _IMPORTED_PER_TASK + 1)
+        rows = (
+            with_date(earlier_log)
+            .withColumn("place", F.monotonically_increasing_id())
+            .repartitionByRange(n_ranges, "ts_date", "place")
+            .select(*LOG_COLUMNS, F.lit(None).cast("bigint").alias("model_id"), "ts_date")
+        )
+        self._bulk_writer.append(rows, imported=True)
 
     def append_new(self, predictions: DataFrame) -> DataFrame:
         """Log the predictions for hours that have none yet, so that a retry adds nothing.

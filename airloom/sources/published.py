@@ -122,17 +122,23 @@ class PublishedTable(Store):
         """Add rows."""
         self.replace(rows, [], **notes)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, **notes) -> None:
+    def replace(
+        self, rows: DataFrame, partitions: Iterable[str] | None = None, all_in: str | None = None, **notes
+    ) -> None:
         """Put rows in the place of the whole table, or of the named partitions only.
 
         Kept and new rows are read with one schema afterwards, so a column may be added but not change its type.
+        If the rows are known to be ``all_in`` one partition, tasks write them as they come instead of sorting them.
         """
         kept = sorted(set(self._folders()) - set(self._folders(partitions)))
         if kept and (changed := _retyped(StructType.fromJson(self._required("schema")), rows.schema)):
             raise ValueError(f"the columns {changed} have other types in the rows that {self} keeps")
         column = self._partition_by
-        name = self._write(rows.hint("rebalance", column) if column and self._gather else rows, column)
-        written = self._folder.glob(f"{name}/{column}=*") if column else [name]
+        if all_in:
+            written = self._write_partition(rows.drop(column), all_in)
+        else:
+            name = self._write(rows.hint("rebalance", column) if column and self._gather else rows, column)
+            written = self._folder.glob(f"{name}/{column}=*") if column else [name]
         self.record(folders=kept + written, schema=rows.schema.jsonValue(), **{"last_written": written} | notes)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes) -> None:
@@ -151,6 +157,12 @@ class PublishedTable(Store):
             partitions = [name for name, count in Counter(map(_partition, self._folders())).items() if count > 1]
         self.replace(self.read(partitions), partitions, last_written=self.notes().get("last_written", []))
 
+    def _write_partition(self, rows: DataFrame, partition: str) -> list[str]:
+        """Write one partition's folder, and list it unless it has no rows."""
+        name = f"{self._new_folder()}/{self._partition_by}={partition}"
+        rows.write.parquet(self._folder / name)
+        return [] if self._folder.read_parquet([name], rows.schema).isEmpty() else [name]
+
     def _folders(self, partitions: Iterable[str] | None = None) -> list[str]:
         folders = self.notes().get("folders", [])
         if partitions is None:

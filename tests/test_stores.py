@@ -7,11 +7,14 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from airloom.models.selection import forests_of
 from airloom.session import side_by_side
+from airloom.sources import prediction_log
 from airloom.sources.dataset_store import StationDatasets
 from airloom.sources.folder import Folder
 from airloom.sources.published import PublishedTable, Store
@@ -207,3 +210,29 @@ def test_rows_of_a_repeated_task_never_reach_the_sql_table(spark, monkeypatch):
     monkeypatch.setattr(PredictionSqlTable, "_insert", insert_as_if_retried)
     table.append(frame(spark, "prediction_log", [(1, 12, START, START, 1, 2)]))
     assert (table.read().count(), repeats) == (1, [])
+
+
+def test_one_snapshot_is_published_without_the_sort_of_a_partitioned_write(spark, workspace, monkeypatch):
+    parquet = DataFrameWriter.parquet
+
+    def unpartitioned(writer, path, **options):
+        assert not options.get("partitionBy")
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", unpartitioned)
+    dataset = frame(spark, "snapshot_ts timestamp_ntz, valor double", [(at(1), 10), (at(1), 11)])
+    workspace.datasets.publish(dataset, [at(1)])
+    assert_same_rows(workspace.datasets.read_latest(), dataset)
+    assert workspace.datasets.latest_location().endswith("/run_id=2026-03-28T01_00_00")
+    workspace.datasets.publish(dataset.where("valor < 0"), [at(1)])
+    assert workspace.datasets.latest_location() is None and workspace.datasets.read().isEmpty()
+
+
+def test_an_earlier_log_is_taken_over_in_bounded_ranges_even_if_all_rows_are_equal(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(prediction_log, "_IMPORTED_PER_TASK", 100)
+    earlier = materialize(frame(spark, "prediction_log", [(1, 12, at(1), at(2), 3, 4)] * 2000))
+    log = prediction_log.PredictionLog(spark, str(tmp_path))
+    for _ in range(2):
+        log.start_from(earlier)
+    assert_same_rows(log.read().drop("model_id"), earlier)
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) <= 150
