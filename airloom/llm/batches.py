@@ -12,13 +12,13 @@ from pyspark.sql.types import StructType
 _SLICE_SIZE = 2 << 20
 
 
-def sliced(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each has some two million bytes or elements in ``column``. Rows stay whole."""
+def sliced(batches: Iterable[pa.RecordBatch], column: str, size: int = _SLICE_SIZE) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each has about ``size`` bytes or elements in ``column``. Rows stay whole."""
     for batch in batches:
         values = batch[column]
         measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
         starts = offsets_of(measure(values).fill_null(0).to_numpy())[:-1]
-        cuts = np.flatnonzero(np.diff(starts // _SLICE_SIZE, prepend=-1)).tolist()
+        cuts = np.flatnonzero(np.diff(starts // size, prepend=-1)).tolist()
         for start, stop in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, stop - start)
 

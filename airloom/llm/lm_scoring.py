@@ -6,12 +6,13 @@ all others are joined in. So the models are whole however large they grow, and n
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,9 @@ from airloom.sources.scratch import materialize
 # This byte never occurs in UTF-8. It ends each text and fills the context before its first byte.
 _END_BYTE = 0xFF
 _MAX_HEAD_WORD_BYTES = 48
-_COUNTED_AT_ONCE = 1_000_000
+# These bound a task's memory, and results do not depend on them. Each byte of a slice becomes several 8-byte numbers.
+_SLICE_BYTES = 1 << 19
+_COUNTED_AT_ONCE = 250_000
 _PARTIAL = "struct<n_keys long, n_found long, log10_p double, missed array<{}>>"
 
 
@@ -95,31 +98,35 @@ def _count_keys(texts: DataFrame, depth: int) -> DataFrame:
     """For each ``word`` and each ``gram``, how often it occurs in all texts and in the training texts."""
     schema = pa.schema({"word": pa.string(), "gram": pa.int64(), "n_all": pa.int64(), "n_train": pa.int64()})
 
-    def tally(batch: pa.RecordBatch) -> Iterator[pa.Table]:
-        trains = ~batch["held_out"].to_numpy(zero_copy_only=False)
-        for kind, (keys, offsets) in _keys(batch["text"], depth).items():
-            numbers, n_keys = keys.indices.to_numpy(), len(keys.dictionary)
-            n_train = np.bincount(numbers[np.repeat(trains, np.diff(offsets))], minlength=n_keys)
-            yield pa.table({kind: keys.dictionary, "n_all": np.bincount(numbers, minlength=n_keys), "n_train": n_train})
-
-    def added_up(tallies: list[pa.Table]) -> list[pa.RecordBatch]:
-        rows = pa.concat_tables([schema.empty_table(), *tallies], promote_options="default")
-        sums = rows.group_by(["word", "gram"], use_threads=False).aggregate([("n_all", "sum"), ("n_train", "sum")])
-        return sums.rename_columns(schema.names).to_batches(max_chunksize=1 << 16)
+    def added_up(kind: str, tallies: list[pa.Table]) -> list[pa.RecordBatch]:
+        rows = pa.concat_tables(tallies)
+        sums = _tally(kind, rows[kind].combine_chunks().dictionary_encode(), rows["n_all"], rows["n_train"])
+        return pa.concat_tables([schema.empty_table(), sums], promote_options="default").to_batches(1 << 16)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = []
-        for batch in sliced(batches, "text"):
-            tallies += tally(batch)
-            if sum(map(len, tallies)) >= _COUNTED_AT_ONCE:
-                yield from added_up(tallies)
-                tallies = []
-        yield from added_up(tallies)
+        waiting = defaultdict(list)
+        for batch in sliced(batches, "text", _SLICE_BYTES):
+            trains = ~batch["held_out"].to_numpy(zero_copy_only=False)
+            for kind, (keys, offsets) in _keys(batch["text"], depth).items():
+                waiting[kind].append(_tally(kind, keys, None, np.repeat(trains, np.diff(offsets))))
+                if sum(map(len, waiting[kind])) >= _COUNTED_AT_ONCE:
+                    yield from added_up(kind, waiting.pop(kind))
+        while waiting:
+            yield from added_up(*waiting.popitem())
+        # A Python worker outlives its task, and Arrow would keep the freed memory meanwhile.
+        pa.default_memory_pool().release_unused()
 
     counted = texts.select("held_out", "text").mapInArrow(count, "word string, gram long, n_all long, n_train long")
     return counted.groupBy("word", "gram").agg(F.sum("n_all").alias("n_all"), F.sum("n_train").alias("n_train"))
 
 
+def _tally(kind: str, keys: pa.DictionaryArray, n_all: ArrayLike | None, n_train: ArrayLike) -> pa.Table:
+    """The sums of two counts for each distinct key. Without ``n_all``, each key counts once."""
+    numbers, n_keys = keys.indices.to_numpy(), len(keys.dictionary)
+    sums = [np.bincount(numbers, counts, n_keys).astype(np.int64) for counts in (n_all, n_train)]
+    return pa.table([keys.dictionary, *sums], [kind, "n_all", "n_train"])
+
+
 def _totals(counts: DataFrame) -> tuple[int, int, int]:
     """The training texts, their words and their distinct words."""
     is_end, is_word = F.col("gram").bitwiseAND(255) == _END_BYTE, F.isnotnull("word")
@@ -145,35 +152,33 @@ def _sum_heads(texts: DataFrame, word_head: pa.Table, gram_head: pa.Table, depth
     shared = texts.sparkSession.sparkContext.broadcast({"word": word_head, "gram": gram_head})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        heads = None
-        for batch in sliced(batches, "text"):
-            heads = heads or {kind: _Head(table) for kind, table in shared.value.items()}
-            sums = {f"{kind}s": heads[kind].add_up(*keys) for kind, keys in _keys(batch["text"], depth).items()}
+        for batch in sliced(batches, "text", _SLICE_BYTES):
+            found = _keys(batch["text"], depth)
+            sums = {f"{kind}s": _sum_head(shared.value[kind], *keys) for kind, keys in found.items()}
             yield pa.record_batch({"doc_id": batch["doc_id"], "held_out": batch["held_out"]} | sums)
+        pa.default_memory_pool().release_unused()
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, held_out boolean, words {_PARTIAL.format('string')}, grams {_PARTIAL.format('long')}"
     return texts.mapInArrow(add_up, schema).withColumn("row", F.monotonically_increasing_id())
 
 
-class _Head:
-    def __init__(self, table: pa.Table):
-        self._keys = pd.Index(table["key"].to_numpy())
-        # A key that is not found has the place -1.
-        self._log10_p = np.append(table["log10_p"].to_numpy(), 0.0)
-
-    def add_up(self, keys: pa.DictionaryArray, offsets: np.ndarray) -> pa.StructArray:
-        places = self._keys.get_indexer(keys.dictionary.to_numpy(zero_copy_only=False))
-        numbers = keys.indices.to_numpy()
-        misses = np.flatnonzero((places < 0)[numbers])
-        miss_offsets = np.searchsorted(misses, offsets)
-        fields = {
-            "n_keys": np.diff(offsets),
-            "n_found": np.diff(offsets - miss_offsets),
-            "log10_p": sums_of_runs(self._log10_p[places][numbers], offsets),
-            "missed": pa.ListArray.from_arrays(miss_offsets, keys.dictionary.take(numbers[misses])),
-        }
-        return pa.StructArray.from_arrays(fields.values(), fields.keys())
+def _sum_head(head: pa.Table, keys: pa.DictionaryArray, offsets: np.ndarray) -> pa.StructArray:
+    # The head is looked up among the far fewer keys of a slice, so that no task has to hold an index of it.
+    places = pc.index_in(head["key"], value_set=keys.dictionary)
+    found, n_keys = places.drop_null().to_numpy(), len(keys.dictionary)
+    log10_p, is_missed = np.zeros(n_keys), np.ones(n_keys, bool)
+    log10_p[found], is_missed[found] = head["log10_p"].filter(places.is_valid()).to_numpy(), False
+    numbers = keys.indices.to_numpy()
+    misses = np.flatnonzero(is_missed[numbers])
+    miss_offsets = np.searchsorted(misses, offsets)
+    fields = {
+        "n_keys": np.diff(offsets),
+        "n_found": np.diff(offsets - miss_offsets),
+        "log10_p": sums_of_runs(log10_p[numbers], offsets),
+        "missed": pa.ListArray.from_arrays(miss_offsets, keys.dictionary.take(numbers[misses])),
+    }
+    return pa.StructArray.from_arrays(fields.values(), fields.keys())
 
 
 def _add_tail(summed: DataFrame, missed: DataFrame, model: DataFrame, kind: str) -> DataFrame:

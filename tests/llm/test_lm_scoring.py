@@ -2,8 +2,10 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +76,29 @@ def test_held_out_prose_is_coded_in_fewer_bits_than_its_shuffled_letters(spark):
 def test_with_nothing_to_learn_from_a_byte_takes_eight_bits(spark):
     scores = score_documents(numbered(spark, ["a b"]), F.lit(True), depth=1)
     assert_same_rows(scores, [(0, True, 3, 0, 0, 0.0, 32 * math.log10(0.5), 8.0)])
+
+
+def test_both_passes_over_the_texts_need_little_memory_in_a_task(spark, monkeypatch):
+    documents = spark.range(0, 400, numPartitions=1).selectExpr(
+        "id AS doc_id", "array_join(sequence(id * 1000, id * 1000 + 999), ' ') AS text"
+    )
+    passes, map_in_arrow = [], type(documents).mapInArrow
+
+    def recording(rows, task, schema):
+        passes.append((rows, task))
+        return map_in_arrow(rows, task, schema)
+
+    monkeypatch.setattr(type(documents), "mapInArrow", recording)
+    scored = score_documents(documents, F.col("doc_id") < 100, depth=1)
+    totals = scored.groupBy("held_out", "n_tokens", "n_known", "train_tokens").count()
+    assert_same_rows(totals, [(True, 1001, 1, 300_300, 100), (False, 1001, 1001, 300_300, 300)])
+    assert len(passes) == 2
+    for rows, task in passes:
+        batches, before = rows.toArrow().to_batches(), pa.total_allocated_bytes()
+        tracemalloc.start()
+        try:
+            in_arrow = max(pa.total_allocated_bytes() - before for _ in task(iter(batches)))
+            _, in_python = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+        assert in_arrow + in_python < 40 * 2**20
