@@ -2,6 +2,7 @@
 
 import math
 import statistics
+import tracemalloc
 from datetime import datetime, timedelta
 from itertools import islice
 
@@ -130,6 +131,34 @@ def test_splits_are_sought_in_bulk_and_never_in_a_pure_node(monkeypatch):
     assert sum(searched) == (forest.feature != LEAF).sum() and len(searched) < 40
 
 
+def test_the_split_search_needs_few_bytes_for_each_value(monkeypatch):
+    peaks, best_splits = [], _SplitSearch.best_splits
+
+    def measuring(search, nodes):
+        tracemalloc.start()
+        try:
+            return best_splits(search, nodes)
+        finally:
+            peaks.append(tracemalloc.get_traced_memory()[1] / (len(nodes.row) * len(MODEL_INPUTS)))
+            tracemalloc.stop()
+
+    monkeypatch.setattr(_SplitSearch, "best_splits", measuring)
+    inputs = np.random.default_rng(7).normal(size=(6300, len(MODEL_INPUTS)))
+    for number in range(2):
+        grow_forest(inputs, inputs.sum(axis=1), range(number, number + 1), ForestSettings(max_depth=1))
+    assert peaks[-1] < 23
+
+
+@pytest.mark.parametrize("n_rows", [2**13, 2**13 + 1])
+def test_a_tree_fits_its_rows_on_both_sides_of_the_limit_of_short_keys(n_rows):
+    inputs = np.random.default_rng(8).normal(size=(n_rows, 40))
+    labels = (inputs[:, -1] > 2) * 5.0 + (inputs[:, 0] > -2)
+    tree = grow_forest(inputs, labels, range(1), ForestSettings())
+    drawn = np.random.default_rng([42, 0]).integers(n_rows, size=n_rows)
+    assert tree.feature[tree.feature != LEAF].tolist() == [39, 0, 0]
+    assert (tree.predict(inputs[drawn]) == labels[drawn]).all()
+
+
 def test_a_tree_tells_apart_more_values_than_sixteen_bits_can_rank():
     inputs = np.arange(70_000.0)[:, None]
     tree = grow_forest(inputs, (inputs[:, 0] > 68_000) * 1.0, range(1), ForestSettings())
