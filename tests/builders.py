@@ -61,6 +61,18 @@ def landed_file(file_id: int, category: str, kind: str, payload: bytes | str, **
     } | more
 
 
+def steady_readings(spark: SparkSession, n_stations: int, n_hours: int) -> DataFrame:
+    """A dataset in which stations 1, 2 and so on have a sound reading for each of the hours from ``START`` on."""
+    return spark.range(n_stations * n_hours).selectExpr(
+        "id AS row_id",
+        f"id DIV {n_hours} + 1 AS estacion",
+        "12 AS magnitud",
+        f"timestamp_ntz'{START}' + INTERVAL 1 HOUR * (id % {n_hours}) AS ts",
+        *[f"double(id % 7) AS {name}" for name in ("valor", "vv", "dv", "t", "hr", "pb", "p")],
+        *[f"'1' AS {name}" for name in ("nom_estacion", "altitud", "nom_estacion_meteo", "altitud_meteo")],
+    )
+
+
 def stump(feature: str, threshold: float, low: float, high: float) -> list[dict]:
     return [
         {"feature": feature, "threshold": threshold, "left_node": 1, "right_node": 2},

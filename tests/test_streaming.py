@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from airloom.models.trees import ForestSettings
 from airloom.operators.datasets import Feeds
+from airloom.plans import hourly
 from airloom.queries import jobs, streams
 from airloom.queries.inputs import AS_OF, Inputs
 from airloom.sources.tables import SCHEMAS
@@ -20,7 +21,18 @@ from airloom.streaming import snapshots
 from airloom.streaming.readings import FirstReadings, SeriesFeatures
 from airloom.streaming.service import Service
 from airloom.streaming.traffic import TrafficHistory
-from tests.builders import arrow_table, at, day_row, listing, read_table, stopped_before_commit, write_tables
+from tests.builders import (
+    arrow_table,
+    at,
+    day_row,
+    frame,
+    listing,
+    read_table,
+    steady_readings,
+    stopped_before_commit,
+    stump,
+    write_tables,
+)
 from tests.compare import assert_same_rows, sql_result
 
 FEEDS = ["air_feed", "weather_feed", "traffic_feed"]
@@ -223,6 +235,32 @@ def test_the_service_scores_later_snapshots_with_retrained_models(spark, medium_
     assert later.join(workspace.registry.entries(), "model_id", "left_anti").isEmpty()
 
 
+def test_after_retraining_the_service_predicts_only_the_hours_that_the_log_lacks(spark, workspace, monkeypatch):
+    def save_models(stations: list[int], value: int) -> None:
+        rows = [(10 * value + n, n, 12, "local", at(value), None, [stump("t", 0, value, value)]) for n in stations]
+        workspace.registry.save_active(frame(spark, "station_models", rows))
+
+    def counting(features, *arguments, **options):
+        predicted.append(features.count())
+        return predict_in_place(features, *arguments, **options)
+
+    dataset = steady_readings(spark, 3, 26).withColumn("snapshot_ts", F.expr(f"timestamp_ntz'{at(26)}'"))
+    workspace.datasets.publish(dataset, [at(26)])
+    save_models([1], 5)
+    hourly.score_latest(workspace)
+
+    predicted, predict_in_place = [], hourly.predict_in_place
+    monkeypatch.setattr(hourly, "predict_in_place", counting)
+    monkeypatch.setattr("airloom.streaming.service.run_monthly", lambda *_: save_models([1, 2, 4], 7))
+    for _ in range(2):
+        Service(None, workspace).retrain(None)
+
+    expected = [(station, at(hour), value) for station, value in ((1, 5.0), (2, 7.0)) for hour in (24, 25)]
+    assert_same_rows(workspace.log.read().select("estacion", "ts", "y_pred"), expected)
+    assert_same_rows(workspace.table("skipped_stations").read(), [(3, 12, "no_model"), (4, 12, "too_few_rows")])
+    assert predicted == [2, 0]
+
+
 def test_both_chains_at_once_log_every_hour_once(spark, small_dir, workspace):
     logged = jobs.continuous_service(spark, small_dir, workspace.root)
     hours = ["estacion", "ts", "y_real"]
