@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom.domain import HOUR_COLUMNS
+from airloom.models import training
+from airloom.models.trees import ForestSettings
 from airloom.operators import monitoring, traffic
 from airloom.operators.catalogs import PLACE, traffic_sites
 from airloom.operators.datasets import Feeds, History, hourly_dataset
 from airloom.operators.ordering import running_sums
 from airloom.operators.spatial import radius_join
 from airloom.plans.hourly import score_snapshots
+from airloom.plans.monthly import retrain
 from airloom.queries import all_queries
 from airloom.queries.inputs import AS_OF, Inputs
 from airloom.sources.scratch import materialize
-from tests.builders import arrow_table, at, frame, listing, settings
+from tests.builders import arrow_table, at, frame, listing, settings, steady_readings
 from tests.compare import assert_same_rows, sql_result
 
 
@@ -160,3 +163,10 @@ def test_running_sums_spread_even_identical_rows(spark, as_if_large, keys):
     groups = result.groupby(keys or (lambda _: 0))
     assert result.equals(result.sort_values([*keys, "value", "key"], kind="stable"))
     assert (result["rank"] == groups.cumcount() + 1).all() and (result.total == groups.key.cumsum()).all()
+
+
+def test_retraining_a_large_network_takes_more_tasks_than_the_cores_alone_would_get(spark, workspace, monkeypatch):
+    monkeypatch.setattr(training, "task_count", lambda *_: 1)
+    outcome = retrain(steady_readings(spark, 60, 1024), workspace.registry, AS_OF, ForestSettings(trees=1))
+    assert_same_rows(outcome.groupBy("status", "n_train", "rmse").count(), [("trained", 800, 0.0, 60)])
+    assert len(workspace.registry.forests().inputFiles()) == 3
